@@ -1,0 +1,73 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import column_list, literal_array
+from tillhouse.session import shuffle_partitions
+
+_PROBE_FRACTION = 0.01
+_MIN_PROBED_ROWS = 10
+_SLICES_PER_TASK = 2
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``. No job runs to find out.
+
+    Spark sizes a join as the product of its sides, so the size of the files read counts as well.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plans = rows._jdf.queryExecution()
+    scans = plans.analyzed().collectLeaves()
+    scanned = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return scanned <= limit or plans.optimizedPlan().stats().sizeInBytes() <= max(limit, 1)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Map the hash of each key that would overload a task to the number of slices it needs.
+
+    A key is hot from half of a task's fair share, so there are at most two per shuffle partition,
+    whatever the size of ``rows``. The shares come from a probe that only steers the split.
+    """
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
+    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(slices + 1))
+    probed = counts.pop(None, 0)
+    return {
+        key_hash: math.ceil(slices * count / probed)
+        for key_hash, count in counts.items()
+        if count >= _MIN_PROBED_ROWS and slices * count > probed
+    }
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join possibly skewed ``rows`` to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    While a side is small, this is a plain join and Spark broadcasts by its own size check. Beyond
+    that both sides are shuffled, with the rows of each hot key (null included) cut into slices and
+    the table's matching rows repeated for every slice. The result is that of ``rows.join`` either way.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be a {how} join")
+    keys = column_list(on)
+    hot = {} if rows.isStreaming or is_small(table) or is_small(rows) else hot_keys(rows, keys)
+    if not hot:
+        return rows.join(table, keys, how)
+
+    entries = [{"key_hash": key_hash, "slices": slices} for key_hash, slices in hot.items()]
+    plan = rows.sparkSession.range(1).select(F.inline(literal_array(entries, "struct<key_hash:bigint,slices:int>")))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    slices = F.coalesce("slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        planned = side.join(F.broadcast(plan), key_hash == F.col("key_hash"), "left")
+        return planned.select(*side.columns, salt.alias("salt"))
+
+    # A rerun task gets the same rows again, though maybe in another order. So the partition number
+    # is a salt that survives the loss of an executor, which a random number is not.
+    spread = salted(rows, F.spark_partition_id() % slices)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -1,0 +1,102 @@
+"""Which stores are alike, and what each could add to its range."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.clustering import k_means
+from tillhouse.operators.frames import overall
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import assign_ids, running_totals
+from tillhouse.plans.star import STORE_PRODUCT, Star
+from tillhouse.sources.scratch import materialize
+
+_PEER_GROUPS = 4
+_RANGE_DIMENSIONS = 512
+_HALF_LIFE_DAYS = 365
+# A peer group's liking for a product is pulled to the chain's, as if this many average stores joined it.
+_PRIOR_STORES = 5
+_RANKS_PER_PAGE = 256
+
+
+def _shares(lines: DataFrame) -> DataFrame:
+    """Each ``dimension``'s share of a store's ``lines``, as ``value``."""
+    totals = lines.groupBy("store_id").agg(F.sum("lines").alias("store_lines"))
+    return lines.join(totals, "store_id").withColumn("value", F.col("lines") / F.col("store_lines"))
+
+
+def store_segments(spark: SparkSession, location: str, *, segments: int = 4) -> DataFrame:
+    """Cluster stores by the mix of categories on their sale lines.
+
+    A segment is named after its lowest store id. ``distance`` tells how far a store's mix is from
+    the mean mix of its segment.
+    """
+    sold = Star(spark, location).sales_with("category").where(F.col("units_sold") > 0)
+    # In a struct, a missing category is a value that can be joined on like any other.
+    lines = materialize(sold.groupBy("store_id", F.struct("category").alias("kind")).agg(F.count("*").alias("lines")))
+    kinds, kind_count = assign_ids(lines.select("kind").distinct(), "kind", 0)
+    profiles = _shares(lines).join(kinds.withColumnRenamed("id", "dimension"), "kind")
+    stores = k_means(profiles, "store_id", kind_count, segments)
+    names = stores.groupBy("cluster").agg(F.min("store_id").alias("segment"))
+    sizes = lines.groupBy("store_id").agg(F.sum("lines").alias("lines"))
+    return sizes.join(lookup(stores, names, "cluster"), "store_id").select("store_id", "lines", "segment", "distance")
+
+
+def _peer_groups(ranges: DataFrame) -> DataFrame:
+    """Each store's ``cluster``, by the products it sells hashed into a fixed number of dimensions."""
+    dimension = (F.pmod(F.xxhash64("product_id"), F.lit(_RANGE_DIMENSIONS)) + 1).alias("dimension")
+    profiles = _shares(ranges.groupBy("store_id", dimension).agg(F.sum("lines").alias("lines")))
+    return k_means(profiles, "store_id", _RANGE_DIMENSIONS, _PEER_GROUPS).drop("distance")
+
+
+def _rankings(ranges: DataFrame, peers: DataFrame) -> DataFrame:
+    """Each cluster's ``score`` for every product, and the ``page`` of the cluster's ranking that it is on."""
+    sizes = dict(peers.groupBy("cluster").count().collect()) or {0: 0}
+    chain = F.sum("liking") / max(sum(sizes.values()), 1)
+    scores = [
+        F.struct(
+            F.lit(cluster).alias("cluster"),
+            (
+                (F.sum(F.when(F.col("cluster") == cluster, F.col("liking")).otherwise(0)) + _PRIOR_STORES * chain)
+                / (size + _PRIOR_STORES)
+            )
+            .cast("double")
+            .alias("score"),
+        )
+        for cluster, size in sizes.items()
+    ]
+    products = lookup(ranges, peers, "store_id").groupBy("product_id").agg(F.array(*scores).alias("scores"))
+    order = ["cluster", F.desc("score"), "product_id"]
+    ranked, totals = running_totals(products.select("product_id", F.inline("scores")), order, {"place": F.lit(1)})
+    rank = F.pmod(F.col("place") - 1, F.lit(max(totals["place"] // len(sizes), 1)))
+    return ranked.select("cluster", "product_id", "score", F.floor(rank / _RANKS_PER_PAGE).alias("page"))
+
+
+def recommend_store_products(spark: SparkSession, location: str, *, top: int = 10, held_out_days: int = 91) -> DataFrame:
+    """Recommend to each store products that it never sold and that stores with a similar range sell well.
+
+    The last ``held_out_days`` are kept from the model, and ``sold_later`` shows whether they bore a
+    recommendation out. A store that sells n products finds its best new ones among its peers' first
+    n + ``top``, so the exact best are found without scoring every product for every store.
+    """
+    sales = Star(spark, location).dated_sales().where(F.col("units_sold") > 0)
+    aged = sales.withColumn("age", F.datediff(overall(sales, F.max("day")), "day") - held_out_days)
+    trained_on = F.col("age") >= 0
+    # Decimal, so that sums don't depend on their order and equal scores are really equal.
+    liking = F.log1p(F.count_if(trained_on)) * F.pow(F.lit(0.5), F.min(F.when(trained_on, F.col("age"))) / _HALF_LIFE_DAYS)
+    pairs = materialize(
+        aged.groupBy(STORE_PRODUCT).agg(
+            F.count_if(trained_on).alias("lines"),
+            liking.cast("decimal(12,6)").alias("liking"),
+            F.bool_or(~trained_on).alias("sold_later"),
+        )
+    )
+    ranges = pairs.where(F.col("lines") > 0)
+    peers = _peer_groups(ranges)
+
+    last_page = F.floor((F.col("count") + top - 1) / _RANKS_PER_PAGE)
+    pages = ranges.groupBy("store_id").count().join(peers, "store_id")
+    pages = pages.select("store_id", "cluster", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
+    offers = pages.join(_rankings(ranges, peers), ["cluster", "page"]).join(pairs, STORE_PRODUCT, "left")
+    position = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("score"), "product_id"))
+    best = offers.where(F.coalesce("lines", F.lit(0)) == 0).withColumn("position", position).where(F.col("position") <= top)
+    return best.select("store_id", "position", "product_id", "score", F.coalesce("sold_later", F.lit(False)).alias("sold_later"))
