@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import is_small, lookup
+from tillhouse.operators.skew import is_small, lookup
 
 # Five keys to a word, five bits each: under 1% false positives for 3.2 bytes a key, index included.
 _KEYS_PER_WORD = 5
@@ -55,17 +55,18 @@ class BloomFilter(NamedTuple):
 
 
 def narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop most ``history`` rows whose key isn't in ``incoming``, where they are read.
+    """Drop most ``history`` rows whose key isn't in ``incoming``, right where they are read.
 
-    Matching a batch against years of history then shuffles about a batch's worth of rows. No match
-    is ever dropped. If ``incoming`` has too many rows for a filter that can be broadcast, the
-    history is returned whole for the join to shuffle.
+    Matching a batch against years of history then shuffles about a batch's worth of rows, and no
+    match is ever dropped. A small batch sends its keys to the history, and a larger one a Bloom
+    filter of them. Beyond what can be broadcast, the history is returned whole for the join to shuffle.
     """
-    if is_small(history):
-        return history
-    row_count = incoming.count()
+    wanted = incoming.select(*keys)
+    if is_small(wanted):
+        return history.join(F.broadcast(wanted), list(keys), "left_semi")
+    row_count = wanted.count()
     if row_count > MAX_BROADCAST_KEYS:
         return history
-    words, word_count = BloomFilter.of(incoming, keys, row_count)
+    words, word_count = BloomFilter.of(wanted, keys, row_count)
     probed = history.withColumn("word", _word(keys, word_count)).join(F.broadcast(words), "word")
     return probed.where(_all_bits_set(keys)).select(history.columns)

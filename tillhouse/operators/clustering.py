@@ -19,6 +19,17 @@ def _quality(model: KMeansModel) -> tuple[int, float]:
     return sum(size > 0 for size in model.summary.clusterSizes), -round(model.summary.trainingCost, 9)
 
 
+def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
+    # The row solver, because the block solver fails if there are fewer distinct points than clusters.
+    start = partial(KMeans, k=clusters, initSteps=clusters, maxIter=300, tol=1e-9, solver="row")
+    points = points.persist()
+    try:
+        fits = [partial(start(seed=seed).fit, points) for seed in range(_RESTARTS)]
+        return max(side_by_side(points.sparkSession, *fits), key=_quality)
+    finally:
+        points.unpersist()
+
+
 def k_means(profiles: DataFrame, owner: str, dimensions: int, clusters: int) -> DataFrame:
     """Each owner's ``cluster`` and its ``distance`` from that cluster's mean.
 
@@ -26,24 +37,17 @@ def k_means(profiles: DataFrame, owner: str, dimensions: int, clusters: int) ->
     Of several seeded starts the best is kept. The points are partitioned and ordered by owner
     first, because a seed only repeats a run if the rows come in the same order.
     """
-    entries = profiles.groupBy(owner).agg(F.map_from_entries(F.collect_list(F.struct("dimension", "value"))).alias("known"))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda at: F.coalesce(F.col("known")[at], F.lit(0.0)))
-    points = materialize(entries.select(owner, dense.alias("point")))
+    entries = F.map_from_entries(F.collect_list(F.struct("dimension", "value")))
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    dense = F.transform(axes, lambda axis: F.coalesce(F.col("entries")[axis], F.lit(0.0)))
+    points = materialize(profiles.groupBy(owner).agg(entries.alias("entries")).select(owner, dense.alias("point")))
     size = points.count()
     if size == 0:
         return points.select(owner, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     points = points.withColumn("features", array_to_vector("point"))
-    ordered = points.repartition(size // _POINTS_PER_TASK + 2, owner).sortWithinPartitions(owner).persist()
-    try:
-        starts = [
-            KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300, tol=1e-9, predictionCol="cluster")
-            for seed in range(_RESTARTS)
-        ]
-        best = max(side_by_side(profiles.sparkSession, *(partial(start.fit, ordered) for start in starts)), key=_quality)
-    finally:
-        ordered.unpersist()
-    mean = literal_array([centre.tolist() for centre in best.clusterCenters()], "array<double>")[F.col("cluster")]
+    model = _best_model(points.repartition(size // _POINTS_PER_TASK + 2, owner).sortWithinPartitions(owner), clusters)
+    mean = literal_array([centre.tolist() for centre in model.clusterCenters()], "array<double>")[F.col("cluster")]
     squares = F.zip_with("point", mean, lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return best.transform(points).select(owner, "cluster", distance.alias("distance"))
+    return model.setPredictionCol("cluster").transform(points).select(owner, "cluster", distance.alias("distance"))

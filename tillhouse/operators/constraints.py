@@ -1,25 +1,45 @@
 """Check rows against the constraints that their table declares and Parquet doesn't enforce."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import TableSpec
+from tillhouse.model.tables import Field, TableSpec
 from tillhouse.operators.frames import stack
 
+_log = logging.getLogger(__name__)
+
+
+class ConstraintError(ValueError):
+    """Rows break a constraint of the table that they are meant for."""
+
 
 def _finding(kind: str, columns: Sequence[str], violations: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.lit(",".join(columns)).alias("columns"), violations.alias("violations"))
+    named = F.lit(",".join(columns))
+    return F.struct(F.lit(kind).alias("kind"), named.alias("columns"), violations.alias("violations"))
+
+
+def _faults(field: Field, given_type: str) -> dict[str, Column]:
+    value, faults = F.col(field.name), {}
+    if field.required:
+        faults["required"] = value.isNull()
+    if field.max_length:
+        faults["max_length"] = F.length(value) > field.max_length
+    if given_type != field.type:
+        faults["type"] = value.isNotNull() & value.try_cast(field.type).isNull()
+    return faults
 
 
 def _value_checks(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    findings = []
-    for field in spec.fields:
-        if field.required:
-            findings.append(_finding("required", [field.name], F.count_if(F.isnull(field.name))))
-        if field.max_length:
-            findings.append(_finding("max_length", [field.name], F.count_if(F.length(field.name) > field.max_length)))
+    types = dict(rows.dtypes)
+    findings = [
+        _finding(kind, [field.name], F.count_if(fault))
+        for field in spec.fields
+        if field.name in types
+        for kind, fault in _faults(field, types[field.name]).items()
+    ]
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
@@ -30,14 +50,20 @@ def _key_check(rows: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
 
 
 def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per declared constraint: ``table_name``, ``kind``, ``columns`` and ``violations``.
+    """One row per constraint on the columns of ``rows``: ``table_name``, ``kind``, ``columns``, ``violations``.
 
-    For ``required`` and ``max_length`` that counts the offending values. For ``primary_key`` and
-    ``business_key`` it counts the rows beyond the first of each key; a null key equals no other.
+    For ``required``, ``max_length`` and ``type`` that counts the offending values. For ``primary_key``
+    and ``business_key`` it counts the rows beyond the first of each key; a null key equals no other.
     """
-    checks = [_value_checks(rows, spec)]
-    if spec.primary_key:
-        checks.append(_key_check(rows, "primary_key", [spec.primary_key]))
-    if spec.business_key:
-        checks.append(_key_check(rows, "business_key", spec.business_key))
-    return stack(checks).select(F.lit(spec.name).alias("table_name"), "*")
+    keys = {"primary_key": (spec.primary_key,), "business_key": spec.business_key}
+    key_checks = [_key_check(rows, kind, key) for kind, key in keys.items() if key and set(key) <= set(rows.columns)]
+    return stack([_value_checks(rows, spec), *key_checks]).select(F.lit(spec.name).alias("table_name"), "*")
+
+
+def enforce(rows: DataFrame, spec: TableSpec, tolerated: Collection[str] = ()) -> None:
+    """Raise :class:`ConstraintError` if a constraint is broken. The ``tolerated`` kinds only log a warning."""
+    for found in count_violations(rows, spec).where(F.col("violations") > 0).collect():
+        message = f"{spec.name}: {found.violations} rows break the {found.kind} constraint on {found.columns}"
+        if found.kind not in tolerated:
+            raise ConstraintError(message)
+        _log.warning(message)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import tiled_pairs
+from tillhouse.operators.skew import lookup
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import Scratch, materialize
 
@@ -55,7 +55,9 @@ def _probe(candidates: DataFrame, large: DataFrame, context: list[str], min_bask
     return with_both.select(*context, "basket", *_PAIR)
 
 
-def _occurrences(items: DataFrame, context: list[str], min_baskets: int, max_listed: int, scratch: Scratch) -> DataFrame:
+def _occurrences(
+    items: DataFrame, context: list[str], min_baskets: int, max_listed: int, scratch: Scratch
+) -> DataFrame:
     """A row per basket and pair in it; complete for every pair that has ``min_baskets`` in its context."""
     basket = [*context, "basket"]
     sizes = items.groupBy(basket).agg(F.count("*").alias("basket_size"))
@@ -65,9 +67,8 @@ def _occurrences(items: DataFrame, context: list[str], min_baskets: int, max_lis
 
     listed = _listed_pairs(lookup(items, large_baskets, basket, "left_anti"), basket)
     large = scratch.materialize(lookup(items, large_baskets, basket))
-    sightings = stack(
-        [listed.withColumn("listed", F.lit(1)), _prefix_pairs(large, context, min_baskets).withColumn("listed", F.lit(0))]
-    )
+    suggested = _prefix_pairs(large, context, min_baskets).withColumn("listed", F.lit(0))
+    sightings = listed.withColumn("listed", F.lit(1)).unionByName(suggested)
     candidates = scratch.materialize(sightings.groupBy(*context, *_PAIR).agg(F.sum("listed").alias("listed")))
     return listed.unionByName(_probe(candidates, large, context, min_baskets))
 

@@ -1,10 +1,9 @@
 """Iterative graph algorithms on edge lists with the columns ``a`` and ``b``. Edges have no direction."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import lookup, with_group_aggregates
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import Scratch, materialize
 
@@ -18,19 +17,15 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"), *others)
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour."""
-    moved = lookup(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    return lookup(links, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    moved = lookup(links, _lowest_neighbours(links), "high")
+    moved = with_group_aggregates(links, "high", {"lowest": F.min("low")})
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -58,39 +53,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(lookup(members, sizes, "component").unionByName(roots)).select("node", "component", "size")
 
 
+def _routes(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each arc with the share of its node's score that it carries, and the slice of the node it belongs to."""
+    targets = nodes.select(F.col("node").alias("neighbour"), F.col("slices").alias("neighbour_slices"))
+    return lookup(lookup(arcs, nodes, "node"), targets, "neighbour").select(
+        "node",
+        F.pmod(F.xxhash64("neighbour"), F.col("slices")).alias("slice"),
+        "neighbour",
+        "neighbour_slices",
+        (F.col("weight") / F.col("strength")).alias("share"),
+    )
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice: int = _EDGES_PER_SLICE) -> DataFrame:
     """Weighted PageRank over edges with a ``weight``: ``node``, ``neighbours`` and ``score``, summing to 1.
 
-    The edges are partitioned once, so an iteration shuffles only scores. A hub's edges are cut into
-    slices, and its score is sent to each of them.
+    The edges are partitioned once, so an iteration shuffles only scores. If there are hubs, their
+    edges are cut into slices, at the price of a second shuffle that sends a score to each slice.
     """
     spark = edges.sparkSession
     arcs = both_directions(edges)
     with Scratch(spark) as scratch:
         degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
         nodes = scratch.materialize(degrees.withColumn("slices", F.ceil(F.col("neighbours") / edges_per_slice)))
-        even_share = 1 / max(nodes.count(), 1)
-
-        targets = nodes.select(F.col("node").alias("neighbour"), F.col("slices").alias("neighbour_slices"))
-        routes = lookup(lookup(arcs, nodes, "node"), targets, "neighbour").select(
-            "node",
-            F.pmod(F.xxhash64("neighbour"), F.col("slices")).alias("slice"),
-            "neighbour",
-            "neighbour_slices",
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
-        routes = routes.repartition(shuffle_partitions(spark), "node", "slice").persist(StorageLevel.MEMORY_AND_DISK)
+        node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("slices") > 1)).first()
+        even_share = 1 / max(node_count, 1)
+        address = ["node", "slice"] if hubs else ["node"]
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        inflow = F.sum(F.col("score") * F.col("share"))
+        next_state = [F.max("neighbour_slices"), (1 - damping) * even_share + damping * inflow]
+
+        routes = _routes(arcs, nodes).repartition(shuffle_partitions(spark), *address).persist()
         try:
             scores = nodes.select("node", "slices", F.lit(even_share).alias("score"))
-            for iteration in range(1, iterations + 1):
-                sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-                received = routes.join(sent.hint("shuffle_hash"), ["node", "slice"]).groupBy(
-                    F.col("neighbour").alias("node"), F.col("neighbour_slices").alias("slices")
-                )
-                inflow = F.sum(F.col("score") * F.col("share"))
-                scores = received.agg(((1 - damping) * even_share + damping * inflow).alias("score"))
-                if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
+            for iteration in range(iterations):
+                if iteration and iteration % _ITERATIONS_PER_WRITE == 0:
                     scores = scratch.materialize(scores)
+                sent = scores.withColumn("slice", every_slice) if hubs else scores
+                received = routes.join(sent.hint("shuffle_hash"), address).groupBy("neighbour")
+                scores = received.agg(*next_state).toDF("node", "slices", "score")
             return materialize(nodes.join(scores, "node").select("node", "neighbours", "score"))
         finally:
             routes.unpersist()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SECONDS_PER_HOUR, seconds_after, time_slot
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import lookup
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
@@ -27,50 +27,57 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> Dat
     return lookup(rows, timeline, [key, time], "left").select(*rows.columns, "version.*")
 
 
-def validity_periods(observations: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
-    """Turn observations, unique on key and time, into a key's numbered versions of ``values``.
-
-    An observation that differs from the one before opens a ``version`` at ``valid_from``; it lasts
-    until ``valid_to``, when the next one opens. Changes are found within each hour, and the hours
-    are then stitched together.
-    """
-    hour_key = [key, "hour"]
-    in_hour = Window.partitionBy(hour_key).orderBy(time)
-    over_hours = Window.partitionBy(key).orderBy("hour")
-    backwards = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-
-    seen = observations.select(key, time, F.struct(*values).alias("state"), time_slot(time, SECONDS_PER_HOUR).alias("hour"))
-    steps = (
-        seen.withColumn("unchanged", F.lag("state").over(in_hour).eqNullSafe(F.col("state")))
+def _steps_within_hours(observations: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+    """Each hour's first observation and its changes, numbered as ``step``, with the time of the ``next_step``."""
+    in_hour = Window.partitionBy(key, "hour").orderBy(time)
+    return (
+        observations.select(key, time, F.struct(*values).alias("state"))
+        .withColumn("hour", time_slot(time, SECONDS_PER_HOUR))
+        .withColumn("unchanged", F.lag("state").over(in_hour).eqNullSafe(F.col("state")))
         .where(~F.col("unchanged"))
         .withColumns({"step": F.row_number().over(in_hour), "next_step": F.lead(time).over(in_hour)})
     )
-    hours = steps.groupBy(hour_key).agg(
+
+
+def _stitch_hours(steps: DataFrame, key: str, time: str) -> DataFrame:
+    """Per hour: the ``offset`` from steps to versions, and the time of the ``next_opening`` after the hour.
+
+    ``continued`` is 1 if the hour's first step opens no version because it repeats the state before.
+    """
+    forwards = Window.partitionBy(key).orderBy("hour")
+    later_hours = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = steps.groupBy(key, "hour").agg(
         F.count("*").alias("steps"),
         F.min_by("state", "step").alias("first_state"),
         F.max_by("state", "step").alias("last_state"),
         F.min(time).alias("first_step"),
         F.min("next_step").alias("second_step"),
     )
-    # An hour's first step opens no version if it only continues the state of the hour before.
-    hours = hours.withColumn("continued", F.lag("last_state").over(over_hours).eqNullSafe(F.col("first_state")).cast("int"))
+    continued = F.lag("last_state").over(forwards).eqNullSafe(F.col("first_state")).cast("int")
     first_opening = F.when(F.col("continued") == 1, F.col("second_step")).otherwise(F.col("first_step"))
-    stitched = hours.select(
-        *hour_key,
+    return hours.withColumn("continued", continued).select(
+        key,
+        "hour",
         "continued",
-        (F.sum(F.col("steps") - F.col("continued")).over(over_hours) - F.col("steps")).alias("offset"),
-        F.min(first_opening).over(backwards).alias("next_opening"),
+        (F.sum(F.col("steps") - F.col("continued")).over(forwards) - F.col("steps")).alias("offset"),
+        F.min(first_opening).over(later_hours).alias("next_opening"),
     )
-    return (
-        steps.join(stitched, hour_key)
-        .where(F.col("step") > F.col("continued"))
-        .select(
-            key,
-            (F.col("offset") + F.col("step")).cast("int").alias("version"),
-            "state.*",
-            F.col(time).alias("valid_from"),
-            F.coalesce("next_step", "next_opening").alias("valid_to"),
-        )
+
+
+def validity_periods(observations: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+    """Turn observations, unique on key and time, into a key's numbered versions of ``values``.
+
+    An observation that differs from the one before opens a ``version`` at ``valid_from``; it lasts
+    until ``valid_to``, when the next one opens.
+    """
+    steps = _steps_within_hours(observations, key, time, values)
+    openings = steps.join(_stitch_hours(steps, key, time), [key, "hour"]).where(F.col("step") > F.col("continued"))
+    return openings.select(
+        key,
+        (F.col("offset") + F.col("step")).cast("int").alias("version"),
+        "state.*",
+        F.col(time).alias("valid_from"),
+        F.coalesce("next_step", "next_opening").alias("valid_to"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.frames import column_list
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import is_small, lookup
 
 
 def _one_per_key(rows: DataFrame, keys: list[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
@@ -29,7 +29,10 @@ def last_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]
 def unseen(rows: DataFrame, existing: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """The rows whose key isn't in ``existing``, which may be far larger. A null key matches nothing."""
     keys = column_list(key)
-    return lookup(rows, narrow(existing.select(keys), rows, keys).dropna().distinct(), keys, "left_anti")
+    seen = existing.select(keys)
+    if not is_small(seen):
+        seen = narrow(seen, rows, keys).distinct()
+    return lookup(rows, seen, keys, "left_anti")
 
 
 def update(rows: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> DataFrame:

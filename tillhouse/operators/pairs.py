@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import with_group_aggregates
 from tillhouse.session import shuffle_partitions
 
 
@@ -17,8 +17,8 @@ def tiled_pairs(rows: DataFrame, groups: Sequence[str], member: str, tile_size:
     squared rows, and a large group is shared among all tasks.
     """
     others = [column for column in rows.columns if column not in groups]
-    sizes = rows.groupBy(*groups).count().where(F.col("count") > 1)
-    blocked = lookup(rows, sizes, groups).withColumn("blocks", F.ceil(F.col("count") / tile_size))
+    sized = with_group_aggregates(rows, groups, {"members": F.count("*")}).where(F.col("members") > 1)
+    blocked = sized.withColumn("blocks", F.ceil(F.col("members") / tile_size))
     own_block = F.pmod(F.xxhash64(member), F.col("blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tile = [*groups, "block_a", "block_b"]

@@ -54,7 +54,8 @@ def with_percentiles(histogram: DataFrame, groups: Sequence[str], value: str, pe
     ``histogram`` has a ``count`` per group and value, for a value with few distinct levels.
     """
     group = Window.partitionBy(*groups)
-    ranked = histogram.withColumns({"through": F.sum("count").over(group.orderBy(value)), "size": F.sum("count").over(group)})
+    count = F.sum("count")
+    ranked = histogram.withColumns({"through": count.over(group.orderBy(value)), "size": count.over(group)})
     found = {
         name: F.min(F.when(100 * F.col("through") >= percent * F.col("size"), F.col(value))).over(group)
         for name, percent in percents.items()

@@ -1,9 +1,13 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and group windows that stay balanced when one key holds a large share of the rows.
+
+Both look for hot keys first and cost nothing extra where there are none. Adaptive execution alone
+is not enough: it splits no window, and no join that has an aggregate on its key as one side.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import column_list, literal_array
@@ -23,15 +27,18 @@ def is_small(rows: DataFrame) -> bool:
     plans = rows._jdf.queryExecution()
     scans = plans.analyzed().collectLeaves()
     scanned = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return scanned <= limit or plans.optimizedPlan().stats().sizeInBytes() <= max(limit, 1)
+    return scanned <= limit or plans.optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of slices it needs.
 
     A key is hot from half of a task's fair share, so there are at most two per shuffle partition,
-    whatever the size of ``rows``. The shares come from a probe that only steers the split.
+    whatever the size of ``rows``. The shares come from a probe, which steers the plan and has no
+    bearing on any result.
     """
+    if rows.isStreaming or is_small(rows):
+        return {}
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
     counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(slices + 1))
@@ -46,28 +53,47 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    While a side is small, this is a plain join and Spark broadcasts by its own size check. Beyond
+    While the table is small, this is a plain join and Spark broadcasts by its own size check. Beyond
     that both sides are shuffled, with the rows of each hot key (null included) cut into slices and
     the table's matching rows repeated for every slice. The result is that of ``rows.join`` either way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = column_list(on)
-    hot = {} if rows.isStreaming or is_small(table) or is_small(rows) else hot_keys(rows, keys)
+    hot = {} if is_small(table) else hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    entries = [{"key_hash": key_hash, "slices": slices} for key_hash, slices in hot.items()]
-    plan = rows.sparkSession.range(1).select(F.inline(literal_array(entries, "struct<key_hash:bigint,slices:int>")))
+    entries = [{"hot_hash": key_hash, "hot_slices": slices} for key_hash, slices in hot.items()]
+    entries = literal_array(entries, "struct<hot_hash:bigint,hot_slices:int>")
+    splits = F.broadcast(rows.sparkSession.range(1).select(F.inline(entries)))
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    slices = F.coalesce("slices", F.lit(1))
+    slices = F.coalesce("hot_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        planned = side.join(F.broadcast(plan), key_hash == F.col("key_hash"), "left")
-        return planned.select(*side.columns, salt.alias("salt"))
+        return side.join(splits, key_hash == F.col("hot_hash"), "left").select(*side.columns, salt.alias("salt"))
 
     # A rerun task gets the same rows again, though maybe in another order. So the partition number
     # is a salt that survives the loss of an executor, which a random number is not.
     spread = salted(rows, F.spark_partition_id() % slices)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def with_group_aggregates(rows: DataFrame, by: str | Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over each row's group, as a window partitioned ``by`` the group would.
+
+    Only ordinary groups go through a window. Hot groups are aggregated in parallel, and their rows
+    stay where they are and get the results by a broadcast, which is as short as the list of hot keys.
+    """
+    keys = column_list(by)
+    windowed = {name: aggregate.over(Window.partitionBy(keys)) for name, aggregate in aggregates.items()}
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.withColumns(windowed)
+
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    hot_rows = rows.where(is_hot).withColumn("hot_group", F.struct(*keys))
+    results = hot_rows.groupBy("hot_group").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    hot_rows = hot_rows.join(F.broadcast(results), "hot_group").drop("hot_group")
+    return rows.where(~is_hot).withColumns(windowed).unionByName(hot_rows)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import tiled_pairs
+from tillhouse.operators.skew import lookup
 from tillhouse.session import shuffle_partitions
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.frames import scalar
 from tillhouse.operators.graph import both_directions, connected_components, page_rank
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -55,7 +55,8 @@ def product_families(spark: SparkSession, location: str, *, min_baskets: int = 3
     """
     items = _basket_items(spark, location)
     strong = 100 * F.col("together") >= min_percent * F.greatest("baskets_a", "baskets_b")
-    links = materialize(_pairs_with_baskets(items, min_baskets).where(strong).selectExpr("product_a AS a", "product_b AS b"))
+    pairs = _pairs_with_baskets(items, min_baskets)
+    links = materialize(pairs.where(strong).selectExpr("product_a AS a", "product_b AS b"))
     products = items.select(F.col("item").alias("node")).distinct()
     link_counts = both_directions(links).groupBy("node").count()
     return (

@@ -37,12 +37,14 @@ def receipt_totals(star: Star) -> DataFrame:
     )
 
 
-def average_basket(baskets: DataFrame) -> DataFrame:
+def average_basket(baskets: DataFrame, exact_items: bool = False) -> DataFrame:
     price_per_item = exact_quotient(F.col("basket_turnover"), F.col("total_items"))
+    whole_items = F.expr("sum(total_items) div count(*)")
+    items = exact_quotient(F.sum("total_items"), F.count("*")) if exact_items else whole_items
     return baskets.withColumn("price_per_item", price_per_item).agg(
         exact_quotient(F.sum("basket_turnover"), F.count("*")).alias("avg_turnover"),
         exact_quotient(F.sum("price_per_item"), F.count("price_per_item")).alias("avg_price_per_item"),
-        F.expr("sum(total_items) div count(*)").alias("avg_items_per_basket"),
+        items.alias("avg_items_per_basket"),
     )
 
 
@@ -51,13 +53,14 @@ def basket_totals(spark: SparkSession, location: str) -> DataFrame:
     return receipt_totals(Star(spark, location))
 
 
-def basket_averages(spark: SparkSession, location: str) -> DataFrame:
-    """The mean basket: its amount, its price per item and its items, the last cut to a whole number.
+def basket_averages(spark: SparkSession, location: str, *, exact_items: bool = False) -> DataFrame:
+    """The mean basket: its amount, its price per item and its number of items.
 
     The price per item is the mean of each basket's own quotient, so a big basket weighs no more than
-    a small one. A basket whose items cancel out is left out of that mean only.
+    a small one. A basket whose items cancel out is left out of that mean only. The number of items
+    is cut to a whole number unless ``exact_items`` is set.
     """
-    return average_basket(receipt_totals(Star(spark, location)))
+    return average_basket(receipt_totals(Star(spark, location)), exact_items)
 
 
 def basket_trends(spark: SparkSession, location: str) -> DataFrame:

@@ -61,8 +61,6 @@ def turnover_literal_gap(spark: SparkSession, location: str) -> DataFrame:
         ]
     )
     intended, literal = total(F.col("units") * F.col("price")), total(F.col("units") * F.col("literal_price"))
-    return (
-        units.join(prices, "product_id")
-        .groupBy("product_name", "year")
-        .agg(intended.alias("turnover"), literal.alias("literal_turnover"), (literal - intended).cast(TOTAL).alias("gap"))
-    )
+    gap = (literal - intended).cast(TOTAL)
+    years = units.join(prices, "product_id").groupBy("product_name", "year")
+    return years.agg(intended.alias("turnover"), literal.alias("literal_turnover"), gap.alias("gap"))

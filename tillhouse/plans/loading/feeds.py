@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import as_type
 from tillhouse.model.entities import INVENTORY, PRODUCT, SALES, STORE, Entity
 from tillhouse.model.tables import FEED_LINES, ROW_KEY, Field, TableSpec, derived_table
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import unseen
+from tillhouse.operators.skew import with_group_aggregates
 from tillhouse.plans.loading.clock import run_time_for
+from tillhouse.plans.loading.staging import stage_rows
 from tillhouse.session import side_by_side
-from tillhouse.sources.inserts import insert_numbered, insert_unseen
+from tillhouse.sources.inserts import insert_unseen
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, open_target
 
-_BATCH_KEY = ["row_batch_id", "row_key"]
-
 
 def refused_lines(entity: Entity) -> TableSpec:
     """The quarantine for an entity's lines that could not be staged."""
@@ -61,22 +59,15 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
         .when(_any([F.length(field.name) > field.max_length for field in fields if field.max_length]), "too_long")
         .when(_any([text.isNotNull() & F.isnull(field.name) for field, text in texts.items()]), "bad_value")
     )
-    checked = typed.withColumn("fault", fault)
-    first_lines = checked.where(F.isnull("fault")).groupBy(_BATCH_KEY).agg(F.min("line_id").alias("first_line_id"))
+    first_good_line = {"first_line_id": F.min(F.when(F.isnull("fault"), F.col("line_id")))}
+    checked = typed.withColumn("fault", fault).drop("texts")
+    checked = with_group_aggregates(checked, entity.staging.business_key, first_good_line)
     status = F.coalesce("fault", F.when(F.col("line_id") > F.col("first_line_id"), "duplicate"), F.lit("staged"))
-    judged = lookup(checked, first_lines, _BATCH_KEY, "left").withColumn("status", status)
+    judged = checked.withColumn("status", status)
     values = [F.when(F.col("status") == "staged", F.col(field.name)).alias(field.name) for field in fields]
     return judged.select(*lines.columns, "status", *values)
 
 
-def stage_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, run_time: datetime) -> DataFrame:
-    """Put typed rows, unique on batch and key, into staging unless they are there. Returns those added."""
-    staging = warehouse.table(entity.staging)
-    if staging.version():
-        rows = unseen(rows, staging.read(), _BATCH_KEY)
-    return insert_numbered(staging, rows.withColumn("row_created", F.lit(run_time)), _BATCH_KEY)
-
-
 def stage_feed(warehouse: Warehouse, entity: Entity, batch_ids: Sequence[int] | None, run_time: datetime) -> DataFrame:
     """Stage an entity's good lines and quarantine the others. Returns every line's status and fields."""
     lines = warehouse.read(FEED_LINES, batch_ids).where(F.col("entity") == entity.name)

@@ -1,24 +1,20 @@
 """Create the warehouse tables, empty or from an existing set of tables."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import WAREHOUSE_TABLES, TableSpec
-from tillhouse.operators.constraints import count_violations
+from tillhouse.model.tables import WAREHOUSE_TABLES
+from tillhouse.operators.constraints import enforce
 from tillhouse.operators.frames import stack
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
-
-class ConstraintError(ValueError):
-    """Rows lack a required value or repeat a primary key, which all jobs rely on."""
+# No job goes wrong over these, so rows that break them are carried over with a warning.
+_TOLERATED = ("max_length", "business_key")
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -27,14 +23,6 @@ def create_tables(warehouse: Warehouse) -> None:
         warehouse.table(spec).reset()
 
 
-def _validate(rows: DataFrame, spec: TableSpec) -> None:
-    for found in count_violations(rows, spec).where(F.col("violations") > 0).collect():
-        message = f"{spec.name}: {found.violations} rows break the {found.kind} constraint on {found.columns}"
-        if found.kind in ("required", "primary_key"):
-            raise ConstraintError(message)
-        _log.warning(message)
-
-
 def _recreate(table: Table, rows: DataFrame) -> DataFrame:
     table.reset()
     rows_after_reset = table.read().count()
@@ -60,6 +48,6 @@ def init_warehouse(spark: SparkSession, location: str, *, target: str | None = N
     source = Warehouse(spark, location)
     warehouse = Warehouse(spark, target or Scratch(spark).location)
     inputs = {spec: source.read(spec) for spec in WAREHOUSE_TABLES}
-    side_by_side(spark, *(partial(_validate, rows, spec) for spec, rows in inputs.items()))
+    side_by_side(spark, *(partial(enforce, rows, spec, _TOLERATED) for spec, rows in inputs.items()))
     copies = [partial(_recreate, warehouse.table(spec), rows) for spec, rows in inputs.items()]
     return stack(side_by_side(spark, *copies))

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import as_integer
 from tillhouse.functions.text import names_where
 from tillhouse.model.entities import DATE_LINK, PRODUCT_LINK, Fact, Link
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.warehouse import Warehouse
 
+_BEFORE_ALL_BATCHES = -(2**63)
+
 
 def keyed_rows(warehouse: Warehouse, link: Link) -> DataFrame:
     """The linked table's rows that a staged fact can name, with the link's key and id columns added."""
     key = F.col("date") if link == DATE_LINK else as_integer(F.col("row_key"))
-    keyed = warehouse.read(link.table).withColumns({link.key_column: key, link.id_column: F.col(link.table.primary_key)})
-    return keyed.where(F.col(link.key_column).isNotNull())
+    added = {link.key_column: key, link.id_column: F.col(link.table.primary_key)}
+    return warehouse.read(link.table).withColumns(added).where(F.isnotnull(link.key_column))
 
 
 def _attach(staged: DataFrame, rows: DataFrame, link: Link) -> DataFrame:
@@ -30,7 +32,8 @@ def _attach(staged: DataFrame, rows: DataFrame, link: Link) -> DataFrame:
 
 def _attach_as_of_batch(staged: DataFrame, rows: DataFrame, link: Link, arrivals: DataFrame) -> DataFrame:
     first_batches = arrivals.groupBy("row_key").agg(F.min("row_batch_id").alias("arrival"))
-    dated = lookup(rows, first_batches, "row_key", "left").withColumn("arrival", F.coalesce("arrival", F.lit(-(2**63))))
+    dated = lookup(rows, first_batches, "row_key", "left")
+    dated = dated.withColumn("arrival", F.coalesce("arrival", F.lit(_BEFORE_ALL_BATCHES)))
     # A key is known from the arrival of its first row and ambiguous from that of its second.
     place = F.row_number().over(Window.partitionBy(link.key_column).orderBy("arrival", link.id_column))
     members = (

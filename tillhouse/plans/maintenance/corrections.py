@@ -9,8 +9,8 @@ from tillhouse.model.entities import FACTS, Fact
 from tillhouse.model.tables import FACT_SALES, STG_SALES
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.frames import distinct_values, stack
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import update
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.dimensions import latest_rows
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
@@ -25,7 +25,7 @@ def apply_sales_corrections(spark: SparkSession, location: str, *, target: str |
     """
     warehouse = open_target(spark, location, target)
     sales = warehouse.table(FACT_SALES)
-    staged = warehouse.read(STG_SALES).where(F.isnotnull("units_sold")).select("row_key", "row_batch_id", "id", "units_sold")
+    staged = warehouse.read(STG_SALES).select("row_key", "row_batch_id", "id", "units_sold").dropna()
     resent = latest_rows(staged).selectExpr("row_key", "units_sold AS new_units", "row_batch_id AS new_batch_id")
     published = narrow(sales.read(), staged, ["row_key"]).selectExpr(
         "id", "row_key", "units_sold AS old_units", "row_batch_id AS old_batch_id"

@@ -10,7 +10,7 @@ from tillhouse.functions.text import folded, is_informative
 from tillhouse.model.tables import DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, derived_table
 from tillhouse.operators.frames import distinct_values, stack
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import lookup, with_group_aggregates
 from tillhouse.session import side_by_side
 from tillhouse.sources.inserts import insert_unseen
 from tillhouse.sources.table import Table
@@ -24,14 +24,15 @@ def duplicate_links(products: DataFrame) -> DataFrame:
 
     Each product is linked to the lowest id of its kind only, so many copies make no more edges than rows.
     """
-    by_number = products.select("id", as_integer(F.col("row_key")).alias("number"))
-    by_name = products.select("id", "category", folded(F.col("name")).alias("name")).where(is_informative(F.col("name")))
-    links = []
-    for alike in (by_number.dropna(), by_name.dropna()):
-        traits = alike.columns[1:]
-        lowest = alike.groupBy(traits).agg(F.min("id").alias("b"), F.count("*").alias("copies")).where(F.col("copies") > 1)
-        links.append(lookup(alike, lowest, traits).select(F.col("id").alias("a"), "b"))
-    return stack(links)
+    traits = products.withColumns({"number": as_integer(F.col("row_key")), "name": folded(F.col("name"))})
+    comparable = {
+        ("number",): F.isnotnull("number"),
+        ("category", "name"): F.isnotnull("category") & is_informative(F.col("name")),
+    }
+    return stack(
+        with_group_aggregates(traits.where(usable), kind, {"b": F.min("id")}).select(F.col("id").alias("a"), "b")
+        for kind, usable in comparable.items()
+    )
 
 
 def _repoint(facts: Table, merges: DataFrame) -> None:
@@ -55,10 +56,11 @@ def merge_duplicate_products(spark: SparkSession, location: str, *, target: str
     facts = {"sales_moved": warehouse.table(FACT_SALES), "counts_moved": warehouse.table(FACT_INVENTORY)}
     report = groups
     for column, table in facts.items():
-        moved = table.read().groupBy("product_id").agg(F.count("*").alias(column)).join(merges, "product_id", "left_semi")
-        report = report.join(moved, "product_id", "left")
+        moved = lookup(table.read(), merges, "product_id", "left_semi")
+        report = report.join(moved.groupBy("product_id").agg(F.count("*").alias(column)), "product_id", "left")
 
     insert_unseen(warehouse.table(PRODUCT_MERGES), merges, "product_id")
     side_by_side(spark, *(partial(_repoint, table, merges) for table in facts.values()))
-    dimension.overwrite(products.join(merges, F.col("id") == F.col("product_id"), "left_anti"), last_id=dimension.last_id())
+    survivors = products.join(merges, F.col("id") == F.col("product_id"), "left_anti")
+    dimension.overwrite(survivors, last_id=dimension.last_id())
     return report.fillna(0, subset=list(facts))

@@ -31,12 +31,10 @@ SALES_EXPORT = derived_table(
 )
 
 _SUMMARY_KEY = ["year_month", "store_id", "product_id"]
+_SUMMARY_NUMBERS = ["store_id", "product_id", "lines", "units", "first_batch_id", "last_batch_id"]
 SALES_SUMMARY = TableSpec(
     "sales_summary",
-    (
-        Field("year_month", "string", required=True),
-        *(Field(name, "bigint") for name in ("store_id", "product_id", "lines", "units", "first_batch_id", "last_batch_id")),
-    ),
+    (Field("year_month", "string", required=True), *(Field(name, "bigint") for name in _SUMMARY_NUMBERS)),
     partition_by=("year_month",),
     starts_empty=True,
 )
@@ -56,29 +54,43 @@ def export_sales_star(spark: SparkSession, location: str, *, target: str | None
     return export.read()
 
 
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_SUMMARY_KEY).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.min("first_batch_id").alias("first_batch_id"),
+        F.max("last_batch_id").alias("last_batch_id"),
+    )
+
+
 def merge_into_summary(warehouse: Warehouse, batch_ids: Collection[int]) -> None:
     """Add batches to the monthly summary, reading only their sales and rewriting only their months.
 
-    The summary notes its batches in the same commit as its rows, so none is ever added twice.
+    The summary notes its batches in the same commit as its rows, so none is ever added twice. If one
+    of them has been corrected, added to or rolled back since, the summary is made again from scratch.
     """
-    summary = warehouse.table(SALES_SUMMARY)
-    merged = summary.note("batch_ids", [])
-    new = sorted(set(batch_ids) - set(merged))
-    if not new:
+    summary, facts = warehouse.table(SALES_SUMMARY), warehouse.table(FACT_SALES)
+    merged = set(summary.note("batch_ids", []))
+    wanted = merged | set(batch_ids)
+    if merged and summary.note("fingerprint") != facts.fingerprint(merged):
+        merged = set()
+    if wanted == merged:
         return
-    sales = Star(warehouse.spark, warehouse.location).attach(warehouse.read(FACT_SALES, new), "year_month")
-    additions = sales.where(F.isnotnull("year_month")).selectExpr(
-        *_SUMMARY_KEY, "1 AS lines", "units_sold AS units", "row_batch_id AS first_batch_id", "row_batch_id AS last_batch_id"
-    )
-    months = distinct_values(additions, "year_month") if merged else []
-    rows = summary.read(months).unionByName(additions).groupBy(_SUMMARY_KEY)
-    totals = rows.agg(
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        F.min("first_batch_id").alias("first_batch_id"),
-        F.max("last_batch_id").alias("last_batch_id"),
+
+    sales = Star(warehouse.spark, warehouse.location).attach(facts.read(wanted - merged), "year_month")
+    rows = sales.where(F.isnotnull("year_month")).selectExpr(
+        *_SUMMARY_KEY,
+        "1 AS lines",
+        "units_sold AS units",
+        "row_batch_id AS first_batch_id",
+        "row_batch_id AS last_batch_id",
     )
-    summary.replace_partitions(months, totals, batch_ids=sorted([*merged, *new]))
+    notes = {"batch_ids": sorted(wanted), "fingerprint": facts.fingerprint(wanted)}
+    if merged:
+        months = distinct_values(rows, "year_month")
+        summary.replace_partitions(months, _summed(summary.read(months).unionByName(rows)), **notes)
+    else:
+        summary.overwrite(_summed(rows), **notes)
 
 
 def refresh_sales_summary(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:

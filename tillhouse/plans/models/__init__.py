@@ -1,8 +1,9 @@
 """Forecasts and learned models for buying and for repairing the product dimension."""
 
-from tillhouse.plans.models.assortment import recommend_store_products, store_segments
 from tillhouse.plans.models.catalogue import estimate_missing_costs, predict_product_category
 from tillhouse.plans.models.demand import forecast_store_demand, product_sales_trends, smoothed_product_demand
+from tillhouse.plans.models.recommendations import recommend_store_products
+from tillhouse.plans.models.segments import store_segments
 from tillhouse.plans.models.stockouts import stockout_risk
 
 __all__ = [

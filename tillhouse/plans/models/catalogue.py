@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, is_informative
 from tillhouse.operators.frames import overall
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import with_percentiles
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.star import Star
 
 _TEST_ONE_IN = 5
@@ -74,5 +74,5 @@ def estimate_missing_costs(spark: SparkSession, location: str) -> DataFrame:
     shares = with_percentiles(histogram, groups, "step", {"median": 50}).where(F.col("step") == F.col("median"))
     own = shares.where(~F.col("pooled")).select("category", "median")
     median = F.coalesce("median", overall(shares.where("pooled"), F.max("median")))
-    estimate = F.col("price") * F.exp(median * _COST_SHARE_STEP)
-    return lookup(products, own, "category", "left").select("product_id", "split", "cost", estimate.alias("estimated_cost"))
+    estimate = (F.col("price") * F.exp(median * _COST_SHARE_STEP)).alias("estimated_cost")
+    return lookup(products, own, "category", "left").select("product_id", "split", "cost", estimate)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_number, week_start
 from tillhouse.functions.money import ratio
 from tillhouse.operators.frames import overall, scalar
-from tillhouse.operators.joins import lookup
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -85,34 +84,44 @@ def _chain_forecast(units_by_week: dict[int, int], horizon: int) -> list[float]:
     return [now * (1 + swing) / 2 for swing in swings]
 
 
+def _remembered_units(memory: float) -> Column:
+    """The units before week 0, each week weighing ``memory`` times the next; null if there are none."""
+    weight = F.when(F.col("week") < 0, F.pow(F.lit(memory), -F.col("week")))
+    return F.sum(weight * F.greatest("units", F.lit(0)))
+
+
+def _series_shares(weekly: DataFrame, horizon: int) -> DataFrame:
+    """Each series that began before week 0, with its expected ``share`` of the chain and its ``actuals``."""
+    stores = weekly.groupBy("store_id").agg(
+        _remembered_units(_STORE_MEMORY).alias("recent"), _remembered_units(_MIX_MEMORY).alias("usual")
+    )
+    actuals = [F.sum(F.when(F.col("week") == week, F.col("units")).otherwise(0)) for week in range(horizon)]
+    series = weekly.groupBy("store_id", "category").agg(
+        _remembered_units(_MIX_MEMORY).alias("own"), F.array(actuals).alias("actuals")
+    )
+    share = ratio(F.col("recent"), overall(stores, F.sum("recent"))) * ratio(F.col("own"), F.col("usual"))
+    begun = series.where(F.isnotnull("own")).join(stores, "store_id")
+    return begun.withColumn("share", F.coalesce(share, F.lit(0.0)))
+
+
 def forecast_store_demand(spark: SparkSession, location: str, *, horizon: int = 8) -> DataFrame:
     """Forecast the latest ``horizon`` weeks per store and category from the weeks before, beside the actuals.
 
     Single series are too thin to show a season, so the forecast goes top down: the chain's units,
     times the store's recent share of the chain, times the category's long-run share of the store.
     """
-    sales = Star(spark, location).dated_sales("category")
-    weekly = sales.groupBy("store_id", "category", week_start("day").alias("week_start"))
-    weekly = materialize(weekly.agg(F.sum("units_sold").alias("units")))
-    test_start = F.date_from_unix_date(F.lit(scalar(weekly, F.unix_date(F.max("week_start")) - 7 * (horizon - 1))))
-    weekly = weekly.withColumn("week", (F.datediff("week_start", test_start) / 7).cast("int"))
-    week, units = F.col("week"), F.col("units")
-
-    last_year = weekly.where(week.between(-_WEEKS_PER_YEAR - _LEVEL_WEEKS, -1))
-    chain = _chain_forecast(dict(last_year.groupBy("week").agg(F.sum("units")).collect()), horizon)
-
-    def remembered(memory: float) -> Column:
-        return F.sum(F.when(week < 0, F.greatest(units, F.lit(0)) * F.pow(F.lit(memory), -week)))
+    sales = Star(spark, location).dated_sales("category").withColumn("monday", F.unix_date(week_start("day")))
+    weekly = materialize(sales.groupBy("store_id", "category", "monday").agg(F.sum("units_sold").alias("units")))
+    first_monday = (scalar(weekly, F.max("monday")) or 0) - 7 * (horizon - 1)
+    weekly = weekly.withColumn("week", ((F.col("monday") - first_monday) / 7).cast("int"))
 
-    stores = weekly.groupBy("store_id").agg(remembered(_STORE_MEMORY).alias("recent"), remembered(_MIX_MEMORY).alias("usual"))
-    actuals = F.array(*(F.sum(F.when(week == ahead, units).otherwise(0)) for ahead in range(horizon)))
-    series = weekly.groupBy("store_id", "category").agg(remembered(_MIX_MEMORY).alias("own"), actuals.alias("actuals"))
-    share = ratio(F.col("recent"), overall(stores, F.sum("recent"))) * ratio(F.col("own"), F.col("usual"))
-    shared = lookup(series.where(F.isnotnull("own")), stores, "store_id").withColumn("share", F.coalesce(share, F.lit(0.0)))
-    return shared.select("*", F.posexplode("actuals").alias("ahead", "actual_units")).select(
+    last_year = weekly.where(F.col("week").between(-_WEEKS_PER_YEAR - _LEVEL_WEEKS, -1))
+    chain = _chain_forecast(dict(last_year.groupBy("week").agg(F.sum("units")).collect()), horizon)
+    weeks = _series_shares(weekly, horizon).select("*", F.posexplode("actuals").alias("week", "actual_units"))
+    return weeks.select(
         "store_id",
         "category",
-        F.date_add(test_start, 7 * F.col("ahead")).alias("week_start"),
+        F.date_from_unix_date(first_monday + 7 * F.col("week")).alias("week_start"),
         "actual_units",
-        (F.col("share") * F.lit(chain)[F.col("ahead")]).alias("forecast_units"),
+        (F.col("share") * F.lit(chain)[F.col("week")]).alias("forecast_units"),
     )

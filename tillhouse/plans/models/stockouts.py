@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import last_per_key
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.star import STORE_PRODUCT, Star
 from tillhouse.sources.scratch import Scratch, materialize
 

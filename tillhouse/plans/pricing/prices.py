@@ -8,9 +8,9 @@ from tillhouse.functions.parsing import as_integer
 from tillhouse.model.entities import PRODUCT
 from tillhouse.model.tables import DIM_PRODUCT, MONEY, STG_SALES, derived_table
 from tillhouse.operators.history import as_of_join, validity_periods
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import last_per_key
 from tillhouse.operators.rules import repair
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.dimensions import latest_rows
 from tillhouse.plans.star import Star
 from tillhouse.sources.warehouse import Warehouse, open_target
@@ -33,6 +33,14 @@ def _repaired_products(warehouse: Warehouse) -> DataFrame:
     return repair(warehouse.read(PRODUCT.staging), PRODUCT.rules)
 
 
+def _known_amounts(warehouse: Warehouse) -> DataFrame:
+    """Published and ``staged`` amounts with the time they were ``seen``. Published ones have a null batch."""
+    shared = ["id", "row_key", "cost", "price"]
+    staged = _repaired_products(warehouse).selectExpr(*shared, "true AS staged", "row_created AS seen", "row_batch_id")
+    published = warehouse.read(DIM_PRODUCT).selectExpr(*shared, "false AS staged", "row_modified AS seen")
+    return staged.unionByName(published, allowMissingColumns=True).where(F.isnotnull("row_key"))
+
+
 def product_price_history(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
     """Store and return each product's versions of cost and price, with the period in which each held.
 
@@ -40,11 +48,8 @@ def product_price_history(spark: SparkSession, location: str, *, target: str | N
     instant a staged row beats the published one, and then the higher id wins.
     """
     warehouse = open_target(spark, location, target)
-    amounts = ["cost", "price"]
-    published = warehouse.read(DIM_PRODUCT).selectExpr("row_key", "row_modified AS seen", "false AS staged", "id", *amounts)
-    staged = _repaired_products(warehouse).selectExpr("row_key", "row_created AS seen", "true AS staged", "id", *amounts)
-    keyed = published.unionByName(staged).where(F.isnotnull("row_key"))
-    versions = validity_periods(last_per_key(keyed, ["row_key", "seen"], ["staged", "id"]), "row_key", "seen", amounts)
+    observations = last_per_key(_known_amounts(warehouse), ["row_key", "seen"], ["staged", "id"])
+    versions = validity_periods(observations, "row_key", "seen", ["cost", "price"])
     history = warehouse.table(PRICE_HISTORY)
     history.overwrite(versions.withColumn("is_current", F.isnull("valid_to")))
     return history.read()
@@ -56,17 +61,14 @@ def price_sales_as_of_batch(spark: SparkSession, location: str) -> DataFrame:
     That is the last ``staged`` price up to that batch, else the ``published`` one, else ``none``.
     """
     warehouse = Warehouse(spark, location)
-    staged = _repaired_products(warehouse).withColumn("price_source", F.lit("staged"))
-    published = warehouse.read(DIM_PRODUCT).withColumns({"price_source": F.lit("published"), "row_batch_id": F.lit(None)})
-    prices = staged.unionByName(published.select(staged.columns)).select(
-        as_integer(F.col("row_key")).alias("product_key"), "row_batch_id", "id", "price_source", "price"
-    )
-    versions = last_per_key(prices, ["product_key", "row_batch_id"], ["id"]).drop("id")
+    prices = _known_amounts(warehouse).withColumn("product_key", as_integer(F.col("row_key")))
+    versions = last_per_key(prices.drop("row_key", "cost", "seen"), ["product_key", "row_batch_id"], ["id"]).drop("id")
+    source = F.when(F.isnull("staged"), "none").when(F.col("staged"), "staged").otherwise("published")
     return as_of_join(warehouse.read(STG_SALES), versions, "product_key", "row_batch_id").select(
         F.col("id").alias("staged_id"),
         "product_key",
         "row_batch_id",
-        F.coalesce("price_source", F.lit("none")).alias("price_source"),
+        source.alias("price_source"),
         "price",
         (F.col("units_sold") * F.col("price")).cast(TOTAL).alias("turnover"),
     )

@@ -9,8 +9,8 @@ from tillhouse.model.entities import FACTS, PRODUCT_LINK, STORE_LINK, Fact, Link
 from tillhouse.model.tables import DIM_PRODUCT, ERROR_LOG, FACT_SALES, WAREHOUSE_TABLES
 from tillhouse.operators.constraints import count_violations
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import tiled_pairs
+from tillhouse.operators.skew import lookup, with_group_aggregates
 from tillhouse.operators.typos import one_edit_pairs
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -57,7 +57,8 @@ def check_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def _used_ids(warehouse: Warehouse, fact: Fact) -> DataFrame:
     rows = warehouse.read(fact.table).withColumnRenamed(fact.quantity, "quantity")
-    ids = rows.unpivot(["quantity", "row_batch_id"], [link.id_column for link in fact.links], "column_name", "missing_value")
+    id_columns = [link.id_column for link in fact.links]
+    ids = rows.unpivot(["quantity", "row_batch_id"], id_columns, "column_name", "missing_value")
     return ids.groupBy(F.lit(fact.table.name).alias("table_name"), "column_name", "missing_value").agg(
         F.count("*").alias("fact_rows"),
         F.sum("quantity").alias("quantity"),
@@ -66,6 +67,11 @@ def _used_ids(warehouse: Warehouse, fact: Fact) -> DataFrame:
     )
 
 
+def _known_ids(warehouse: Warehouse, link: Link) -> DataFrame:
+    ids = warehouse.read(link.table).select(F.lit(link.id_column), link.table.primary_key)
+    return ids.toDF("column_name", "missing_value")
+
+
 def check_fact_references(spark: SparkSession, location: str) -> DataFrame:
     """Store ids, product ids and date keys that facts hold and no dimension has. Reports drop those facts.
 
@@ -73,10 +79,7 @@ def check_fact_references(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, location)
     links = dict.fromkeys(link for fact in FACTS for link in fact.links)
-    known = stack(
-        warehouse.read(link.table).select(F.lit(link.id_column), link.table.primary_key).toDF("column_name", "missing_value")
-        for link in links
-    )
+    known = stack(_known_ids(warehouse, link) for link in links)
     used = stack(_used_ids(warehouse, fact) for fact in FACTS)
     return used.join(known, known.columns, "left_anti").select(used.columns)
 
@@ -88,13 +91,14 @@ def double_loaded_sales(spark: SparkSession, location: str) -> DataFrame:
     """
     content = [field.name for field in FACT_SALES.payload]
     sales = Warehouse(spark, location).read(FACT_SALES)
-    batches = sales.groupBy(content).agg(F.min("row_batch_id").alias("first"), F.max("row_batch_id").alias("last"))
-    # Repeated contents are few, so the sales usually meet them without a second shuffle.
-    repeated = materialize(batches.where(F.col("first") < F.col("last")))
-    copies = materialize(lookup(sales, repeated, content))
-    originals = copies.where(F.col("row_batch_id") == F.col("first")).groupBy(content).agg(F.min("id").alias("original_id"))
-    return lookup(copies.where(F.col("row_batch_id") > F.col("first")), originals, content).select(
-        "id", "row_key", "row_batch_id", "units_sold", "original_id", F.col("first").alias("original_batch_id")
+    traced = with_group_aggregates(sales, content, {"original": F.min(F.struct("row_batch_id", "id"))})
+    return traced.where(F.col("row_batch_id") > F.col("original.row_batch_id")).select(
+        "id",
+        "row_key",
+        "row_batch_id",
+        "units_sold",
+        F.col("original.id").alias("original_id"),
+        F.col("original.row_batch_id").alias("original_batch_id"),
     )
 
 

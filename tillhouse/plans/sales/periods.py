@@ -55,8 +55,9 @@ def sales_by_period(spark: SparkSession, location: str) -> DataFrame:
 
 def avg_period_turnover(spark: SparkSession, location: str) -> DataFrame:
     """The chain's mean turnover per year, month, week and day, over the periods that have sales."""
-    days = Star(spark, location).matched_sales(*_PERIOD_ATTRIBUTES, "price").groupBy(_PERIOD_ATTRIBUTES).agg(turnover())
-    periods = days.select("turnover", _each_period()).groupBy("grain", "period").agg(total("turnover").alias("turnover"))
+    sales = Star(spark, location).matched_sales(*_PERIOD_ATTRIBUTES, "price")
+    days = sales.groupBy(_PERIOD_ATTRIBUTES).agg(turnover()).select("turnover", _each_period())
+    periods = days.groupBy("grain", "period").agg(total("turnover").alias("turnover"))
     grains = periods.groupBy("grain").agg(F.count("*").alias("periods"), total("turnover").alias("total_turnover"))
     return grains.withColumn("avg_turnover", exact_quotient(F.col("total_turnover"), F.col("periods")))
 

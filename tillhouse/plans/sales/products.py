@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import TOTAL, ratio, total, turnover
+from tillhouse.functions.money import TOTAL, ratio, total
 from tillhouse.operators.numbering import running_totals
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import Scratch
@@ -17,11 +17,12 @@ def top_products_per_store(spark: SparkSession, location: str, *, top: int = 10)
     """
     star = Star(spark, location)
     store_year = ["store_id", "year"]
-    sales = star.dated_sales("price").withColumn("year", F.year("day"))
-    sold = sales.groupBy(*store_year, "product_id").agg(F.sum("units_sold").alias("units"), turnover())
+    sold = star.dated_sales().groupBy("store_id", F.year("day").alias("year"), "product_id")
+    sold = sold.agg(F.sum("units_sold").alias("units")).join(star.products.select("product_id", "price"), "product_id")
+    sold = sold.withColumn("turnover", (F.col("units") * F.col("price")).cast(TOTAL))
     # The totals are a separate aggregate. With only a rank in the window, Spark keeps each task's
     # leaders before the shuffle, so no task has to hold a whole store.
-    totals = sales.groupBy(store_year).agg(turnover().alias("store_turnover"))
+    totals = sold.groupBy(store_year).agg(total("turnover").alias("store_turnover"))
     position = F.row_number().over(Window.partitionBy(store_year).orderBy(F.desc("turnover"), "product_id"))
     leaders = sold.withColumn("position", position).where(F.col("position") <= top).join(totals, store_year)
     share = ratio(F.col("turnover"), F.col("store_turnover")).alias("share")

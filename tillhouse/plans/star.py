@@ -2,12 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FACT_SALES
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import overall
 from tillhouse.operators.merge import last_per_key
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.warehouse import Warehouse
 
 STORE_PRODUCT = ["store_id", "product_id"]
@@ -73,6 +74,15 @@ class Star:
         """The sales to which the calendar gives a ``day``."""
         return self.sales_with("day", *attributes).where(F.col("day").isNotNull())
 
+    def last_sale_day(self) -> Column:
+        """The chain's latest day with a sale. Finding it reads one column of the sales."""
+        return overall(self.dated_sales(), F.max("day"))
+
+    def sales_since(self, first_day: Column) -> DataFrame:
+        """The dated sales from a day on. A bound on ``date_key`` lets the scan skip older files."""
+        first_key = overall(self.calendar.where(F.col("day") >= first_day), F.min("date_key"))
+        return self.attach(self.sales.where(F.col("date_key") >= first_key), "day").where(F.col("day") >= first_day)
+
     def latest_counts(self) -> DataFrame:
         """Each store's and product's ``in_stock`` by the last count of the highest batch."""
         counts = self.counts.select(*STORE_PRODUCT, "row_batch_id", "id", "in_stock")

@@ -22,8 +22,7 @@ def stock_cover(spark: SparkSession, location: str) -> DataFrame:
     (less than 28 days) and ``ok``.
     """
     star = Star(spark, location)
-    sales = star.dated_sales()
-    recent = sales.where(F.datediff(overall(sales, F.max("day")), "day") < COVER_WINDOW_DAYS)
+    recent = star.sales_since(F.date_sub(star.last_sale_day(), COVER_WINDOW_DAYS - 1))
     pace = recent.groupBy(STORE_PRODUCT).agg(F.sum("units_sold").alias("units_28d"))
     in_stock, units = F.col("in_stock"), F.col("units_28d")
     status = (
@@ -58,8 +57,9 @@ def stock_movements(spark: SparkSession, location: str) -> DataFrame:
     star = Star(spark, location)
     pair_day = [*STORE_PRODUCT, "day"]
     counts = star.counts.select(*STORE_PRODUCT, utc_day("row_created").alias("day"), "id", "in_stock")
+    counts = last_per_key(counts, pair_day, ["id"]).withColumn("units", F.lit(0))
     sales = star.dated_sales().groupBy(pair_day).agg(F.sum("units_sold").alias("units"))
-    events = last_per_key(counts, pair_day, ["id"]).withColumn("units", F.lit(0)).unionByName(sales, allowMissingColumns=True)
+    events = counts.unionByName(sales, allowMissingColumns=True)
 
     timeline = Window.partitionBy(STORE_PRODUCT).orderBy("day", F.asc_nulls_last("id"))
     sold_before = F.sum("units").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -12,7 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -20,10 +24,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillhouse")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,7 +11,9 @@ Data files are never changed or removed, so a DataFrame keeps reading the versio
 A table has one writer at a time.
 """
 
+import hashlib
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
 from functools import reduce
@@ -45,17 +47,39 @@ class Version(NamedTuple):
     parts: list[Part]
     notes: dict[str, Any]
 
+    def holding(self, partitions: Collection) -> list[Part]:
+        """The parts that may have rows of the given partitions."""
+        wanted = {None, *map(str, partitions)}
+        return [part for part in self.parts if part.partition in wanted]
+
+    @property
+    def mixed_parts(self) -> list[Part]:
+        """The parts that are not laid out by partition."""
+        return self.holding([])
+
+
+def _version_file(name: str, number: int) -> str:
+    return f"{name}/versions/{number:010d}.json"
+
 
 def latest_version(warehouse: Folder, name: str) -> Version | None:
-    files = [file for file in warehouse.names(f"{name}/versions") if file.endswith(".json")]
-    if not files:
+    """A table's newest version. They are numbered from 1 without gaps, so a few probes find it."""
+
+    def is_missing(number: int) -> bool:
+        return not warehouse.has(_version_file(name, number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 4
+    number = bisect_left(range(beyond), True, lo=1, key=is_missing) - 1
+    if number == 0:
         return None
-    saved = Version(**json.loads(warehouse.read_text(f"{name}/versions/{files[-1]}")))
+    saved = Version(**json.loads(warehouse.read_text(_version_file(name, number))))
     return saved._replace(parts=[Part(*part) for part in saved.parts])
 
 
 def save_version(warehouse: Folder, name: str, version: Version) -> None:
-    warehouse.create_text(f"{name}/versions/{version.number:010d}.json", json.dumps(version._asdict()))
+    warehouse.create_text(_version_file(name, version.number), json.dumps(version._asdict()))
 
 
 class Table:
@@ -82,9 +106,7 @@ class Table:
         version = self._current(must_exist=True)
         if partitions is None:
             return self._scan(version.parts, version.ddl)
-        wanted = {None, *map(str, partitions)}
-        parts = [part for part in version.parts if part.partition in wanted]
-        return self._scan(parts, version.ddl).where(self._partition().isin(list(partitions)))
+        return self._scan(version.holding(partitions), version.ddl).where(self._partition().isin(list(partitions)))
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the declared schema."""
@@ -95,7 +117,7 @@ class Table:
         """The partitions that have rows, as text."""
         version = self._current(must_exist=True)
         found = {part.partition for part in version.parts if part.root}
-        if mixed := [part for part in version.parts if not part.root]:
+        if mixed := version.mixed_parts:
             values = self._scan(mixed, version.ddl).select(self._partition()).distinct()
             found.update(str(value) for (value,) in values.collect())
         return found
@@ -104,6 +126,11 @@ class Table:
         """The batches of a table that is partitioned by batch, in ascending order."""
         return sorted(map(int, self.partitions()))
 
+    def fingerprint(self, partitions: Collection) -> str:
+        """A value that stays the same for as long as the given partitions are not written to."""
+        paths = sorted(part.path for part in self._current().holding(partitions))
+        return hashlib.sha256(json.dumps(paths).encode()).hexdigest()
+
     def last_id(self) -> int:
         """The highest id given so far, or 0. Once noted, it outlasts the rows, so ids are never reused."""
         noted = self.note("last_id")
@@ -132,10 +159,10 @@ class Table:
         A plain file that mixes partitions is split up the first time this touches it.
         """
         version = self._current()
-        replaced = {None, *map(str, partitions)}
-        kept = [part for part in version.parts if part.partition not in replaced]
+        replaced = set(version.holding(partitions))
+        kept = [part for part in version.parts if part not in replaced]
         added = [] if rows is None else [rows.select(self.spec.columns)]
-        if mixed := [part for part in version.parts if not part.root]:
+        if mixed := version.mixed_parts:
             added.append(self._scan(mixed, version.ddl).where(~self._partition().isin(list(partitions))))
         written = self._write(reduce(DataFrame.unionByName, added)) if added else []
         self._commit(version, kept + written, notes)

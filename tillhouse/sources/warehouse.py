@@ -1,6 +1,7 @@
 """A warehouse is a folder of tables: plain ``NAME.parquet`` files, or tables written by the jobs."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Table, latest_version, save_version
 
-_PLAIN_FILES = {f"{spec.name}.parquet": spec for spec in (*WAREHOUSE_TABLES, FEED_LINES)}
+_DECLARED = {spec.name: spec for spec in (*WAREHOUSE_TABLES, FEED_LINES)}
 
 
 class Warehouse:
@@ -39,17 +40,20 @@ class Warehouse:
         No data is copied: the branch names the same files. Tables that it already has stay as they are.
         """
         branch = Warehouse(self.spark, location)
-        taken = {entry.removesuffix(".parquet") for entry in branch._folder.names()}
-        for entry in self._folder.names():
-            name = entry.removesuffix(".parquet")
-            if name in taken or (entry != name and entry not in _PLAIN_FILES):
-                continue
-            spec = _PLAIN_FILES.get(entry)
-            if version := self.table(spec).version() if spec else latest_version(self._folder, name):
-                save_version(branch._folder, name, version)
-                taken.add(name)
+        missing = self._table_names() - branch._table_names()
+        side_by_side(self.spark, *(partial(self._share, name, branch) for name in missing))
         return branch
 
+    def _table_names(self) -> set[str]:
+        entries = self._folder.names()
+        plain = {name for name in _DECLARED if f"{name}.parquet" in entries}
+        return plain | {entry for entry in entries if not entry.endswith(".parquet")}
+
+    def _share(self, name: str, branch: "Warehouse") -> None:
+        version = self.table(_DECLARED[name]).version() if name in _DECLARED else latest_version(self._folder, name)
+        if version:
+            save_version(branch._folder, name, version._replace(number=1))
+
 
 def open_target(spark: SparkSession, location: str, target: str | None) -> Warehouse:
     """The warehouse that a job's changes go to.

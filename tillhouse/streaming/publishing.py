@@ -24,6 +24,8 @@ from tillhouse.streaming.sinks import for_each_delivery
 
 Clock = Callable[[], datetime]
 
+_MARK_COLUMNS = {"row_key": "string", "mark": "array<bigint>"}
+
 
 def feed_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     """File each delivered line once under its entity and batch.
@@ -53,7 +55,7 @@ def dimension_writer(warehouse: Warehouse, entity: Dimension, clock: Clock, stag
     The dimension's own ``row_batch_id`` cannot tell: a row published out of turn before the stream
     began must still give way. So the stream keeps its own record of what it applied to each key.
     """
-    marks = warehouse.table(derived_table(f"{entity.name}_stream_marks", {"row_key": "string", "mark": "array<bigint>"}))
+    marks = warehouse.table(derived_table(f"{entity.name}_stream_marks", _MARK_COLUMNS))
 
     def apply_newer_rows(delivery: DataFrame, _: int) -> None:
         applied = marks.read()

@@ -1,8 +1,9 @@
 """Live figures from arriving sale lines."""
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,9 +13,9 @@ from tillhouse.model.entities import NULL_UNITS, PRODUCT_LINK, SALES, UNKNOWN_PR
 from tillhouse.model.tables import STG_SALES, derived_table
 from tillhouse.operators.frames import scalar
 from tillhouse.operators.history import widen_to_sessions
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import first_per_key, unseen, upsert
 from tillhouse.operators.rules import breaks
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.resolve import flag_known_products, keyed_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse, open_target
@@ -50,6 +51,10 @@ ERROR_RATES = derived_table(
 )
 
 
+def _sums(columns: Iterable[str]) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def _priced(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
     products = keyed_rows(warehouse, PRODUCT_LINK).groupBy("product_key")
     amounts = products.agg(F.count("*").alias("holders"), F.min("price").alias("price"), F.min("cost").alias("cost"))
@@ -68,13 +73,20 @@ def daily_turnover_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamW
             if note := progress_note(totals, number):
                 added = new.groupBy(*_STORE_DAY).agg(F.count("*").alias("lines"), *sales_measures())
                 days = totals.read().unionByName(added).groupBy(*_STORE_DAY)
-                totals.overwrite(days.agg(*(F.sum(name).alias(name) for name in _DAY_TOTALS)), **note)
+                totals.overwrite(days.agg(*_sums(_DAY_TOTALS)), **note)
             counted.append(new)
 
     usable = sales.dropna(subset=["row_key", *_STORE_DAY, "units_sold"]).drop("receipt", "row_created")
     return for_each_delivery(usable, add_new_sales)
 
 
+def merge_basket_pieces(pieces: DataFrame) -> DataFrame:
+    """Join lines and parts of baskets into whole baskets, with one row per basket and product."""
+    widened = widen_to_sessions(pieces, ["store_key", "receipt"], "opened_at", "last_line_at", BASKET_GAP_SECONDS)
+    merged = widened.groupBy(*_BASKET, "product_key").agg(*_sums(_BASKET_TOTALS))
+    return merged.withColumn("week", week_start(utc_day("last_line_at")))
+
+
 def basket_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     """Merge each delivery into baskets: a receipt's lines in one store with no pause above half an hour.
 
@@ -83,7 +95,7 @@ def basket_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     while the stream is punctual.
     """
     baskets, contents = warehouse.table(BASKETS), warehouse.table(BASKET_CONTENTS)
-    sums = [F.sum(name).alias(name) for name in _BASKET_TOTALS]
+    totals = [*_sums(_BASKET_TOTALS), F.count("product_key").alias("products")]
 
     def merge_lines(delivery: DataFrame, number: int) -> None:
         note = progress_note(contents, number)
@@ -91,13 +103,10 @@ def basket_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
         if not note or first_week is None:
             return
         weeks = [week for week in {*contents.partitions(), *baskets.partitions()} if week >= first_week.isoformat()]
-        pieces = contents.read(weeks).drop("week").unionByName(delivery)
-        merged = widen_to_sessions(pieces, ["store_key", "receipt"], "opened_at", "last_line_at", BASKET_GAP_SECONDS)
-        merged = merged.groupBy(*_BASKET, "product_key").agg(*sums).withColumn("week", week_start(utc_day("last_line_at")))
         with Scratch(warehouse.spark) as scratch:
-            merged = scratch.materialize(merged)
+            merged = scratch.materialize(merge_basket_pieces(contents.read(weeks).drop("week").unionByName(delivery)))
             # The contents go last, because a repeat of this delivery starts from them.
-            baskets.replace_partitions(weeks, merged.groupBy(*_BASKET, "week").agg(*sums, F.count("product_key").alias("products")))
+            baskets.replace_partitions(weeks, merged.groupBy(*_BASKET, "week").agg(*totals))
             contents.replace_partitions(weeks, merged, **note)
 
     lines = sales.dropna(subset=["store_key", "receipt"]).selectExpr(
@@ -126,7 +135,8 @@ def error_rate_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWrite
         F.count_if(breaks(*SALES.rules)).alias("bad_rows"),
     )
     alert = 100 * F.col("bad_rows") > ALERT_PERCENT * F.col("staged")
-    rows = counts.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end"), "alert": alert})
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    rows = counts.withColumns({**bounds, "alert": alert})
 
     def store(changed: DataFrame, _: int) -> None:
         rates.overwrite(upsert(rates.read(), changed, "window_start").hint("rebalance"))

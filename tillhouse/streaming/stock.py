@@ -15,8 +15,6 @@ from tillhouse.streaming.sinks import for_each_delivery, progress_note
 STOCKOUT_HOURS = 168
 
 _SHELF = ["store_key", "product_key"]
-# Streaming joins are not rebalanced at run time, so a best seller's sales are spread over this many keys.
-_SALES_SLICES = 4
 
 STOCK_POSITIONS = derived_table(
     "live_stock_positions",
@@ -48,8 +46,9 @@ def merge_positions(positions: DataFrame) -> DataFrame:
     known = positions.select(*_SHELF, F.explode(F.array("latest", "previous")).alias("count")).dropna()
     # With only a rank in the window, each task passes on no more than two counts of a shelf.
     age = F.row_number().over(Window.partitionBy(_SHELF).orderBy(F.desc("count")))
-    newest = known.withColumn("age", age).where(F.col("age") <= 2).groupBy(_SHELF)
-    newest = newest.agg(F.max("count").alias("latest"), F.max(F.when(F.col("age") == 2, F.col("count"))).alias("previous"))
+    last_two = known.withColumn("age", age).where(F.col("age") <= 2).groupBy(_SHELF)
+    previous = F.when(F.count("*") == 2, F.min("count"))
+    newest = last_two.agg(F.max("count").alias("latest"), previous.alias("previous"))
     return newest.join(positions.groupBy(_SHELF).agg(F.sum("counts").alias("counts")), _SHELF)
 
 
@@ -59,49 +58,52 @@ def stock_position_writer(warehouse: Warehouse, counts: DataFrame) -> DataStream
 
     def merge_counts(delivery: DataFrame, number: int) -> None:
         if note := progress_note(positions, number):
-            positions.overwrite(merge_positions(positions.read().unionByName(delivery, allowMissingColumns=True)), **note)
+            both = positions.read().unionByName(delivery, allowMissingColumns=True)
+            positions.overwrite(merge_positions(both), **note)
 
     usable = counts.dropna(subset=[*_SHELF, "in_stock"])
     single = usable.select(*_SHELF, F.struct("row_created", "id", "in_stock").alias("latest"), F.lit(1).alias("counts"))
     return for_each_delivery(single, merge_counts)
 
 
-def sales_after_stockout(counts: DataFrame, sales: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def sales_after_stockout(
+    counts: DataFrame, sales: DataFrame, max_lateness: str | None = None, slices: int = 8
+) -> DataFrame:
     """Pair counts of no stock with the sales of that product in that store during the following week.
 
     On streams, both sides are kept for good so that no late row misses its partner. Where lateness
     has a known limit, such as ``"30 days"``, ``max_lateness`` lets Spark forget older rows.
+
+    Streaming joins are not rebalanced at run time, so the key itself is split: by week, and into
+    ``slices`` that share a best seller's sales and each get a copy of its counts.
     """
-    week = partial(time_slot, seconds=STOCKOUT_HOURS * SECONDS_PER_HOUR)
-    empty = counts.where(F.col("in_stock") <= 0).selectExpr("id AS count_id", *_SHELF, "row_created AS counted_at", "in_stock")
-    sold = sales.where(F.col("units_sold") > 0).selectExpr("id AS sale_id", *_SHELF, "row_created AS sold_at", "units_sold")
+    empty = counts.where("in_stock <= 0").withColumnsRenamed({"id": "count_id", "row_created": "counted_at"})
+    sold = sales.where("units_sold > 0").withColumnsRenamed({"id": "sale_id", "row_created": "sold_at"})
     if max_lateness:
         empty, sold = empty.withWatermark("counted_at", max_lateness), sold.withWatermark("sold_at", max_lateness)
 
-    # With the week in the key, a sale is compared with the counts of two weeks and not of all time.
-    empty = empty.withColumn("week", F.explode(F.array(week("counted_at"), week("counted_at") + 1)))
-    empty = empty.withColumn("slice", F.explode(F.lit(list(range(_SALES_SLICES)))))
-    sold = sold.withColumns({"week": week("sold_at"), "slice": F.pmod(F.hash("sale_id"), F.lit(_SALES_SLICES))})
-    elapsed = F.unix_micros("sold_at") - F.unix_micros("counted_at")
-    in_time = (elapsed > 0) & (elapsed <= STOCKOUT_HOURS * SECONDS_PER_HOUR * 1_000_000)
-    # Spark derives what it may forget from intervals. Those follow the session's clock, hence the spare day.
-    roughly_in_time = F.expr(f"sold_at > counted_at AND sold_at < counted_at + INTERVAL {STOCKOUT_HOURS + 24} HOURS")
+    seconds = STOCKOUT_HOURS * SECONDS_PER_HOUR
+    count_week, sale_week = time_slot("counted_at", seconds), time_slot("sold_at", seconds)
+    empty = empty.withColumn("week", F.explode(F.array(count_week, count_week + 1)))
+    empty = empty.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    sold = sold.withColumns({"week": sale_week, "slice": F.pmod(F.hash("sale_id"), F.lit(slices))})
     same_key = [empty[column] == sold[column] for column in (*_SHELF, "week", "slice")]
-    pairs = empty.join(sold, [*same_key, in_time, roughly_in_time])
+    # Spark derives what it may forget from intervals. Those follow the session's clock, hence the spare day.
+    soon_after = F.expr(f"sold_at > counted_at AND sold_at < counted_at + INTERVAL {STOCKOUT_HOURS + 24} HOURS")
+    in_time = F.unix_micros("sold_at") - F.unix_micros("counted_at") <= seconds * 1_000_000
+    pairs = empty.join(sold, [*same_key, soon_after, in_time])
     return pairs.drop(*(sold[column] for column in _SHELF)).select(SALES_AFTER_STOCKOUT.columns)
 
 
-def stockout_writer(
-    warehouse: Warehouse, counts: DataFrame, sales: DataFrame, max_lateness: str | None = None
-) -> DataStreamWriter:
-    """Append the pairs of :func:`sales_after_stockout` as they are found."""
+def stockout_writer(warehouse: Warehouse, counts: DataFrame, sales: DataFrame, **options) -> DataStreamWriter:
+    """Append the pairs of :func:`sales_after_stockout`, which gets the ``options``, as they are found."""
     found = warehouse.table(SALES_AFTER_STOCKOUT)
 
     def append_pairs(pairs: DataFrame, number: int) -> None:
         if note := progress_note(found, number):
             found.append(pairs, **note)
 
-    return for_each_delivery(sales_after_stockout(counts, sales, max_lateness), append_pairs)
+    return for_each_delivery(sales_after_stockout(counts, sales, **options), append_pairs)
 
 
 def stream_stock_positions(
