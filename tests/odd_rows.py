@@ -43,14 +43,14 @@ _LINE_LAYOUTS = {
     "product": ["key", "text", "text", "amount", "amount"],
     "store": ["key", "text", "text", "text"],
     "": ["key"],
-    "a/b=%20": ["key"],
+    "á/b: {x}": ["key"],
 }
 
 
 def _calendar() -> list[dict]:
     """Days that repeat or are missing, under keys in the wrong order, with attributes that disagree."""
     days = [date(2020, 11, 3), date(2021, 1, 1), date(2021, 1, 2), date(2021, 1, 2), None, None]
-    months = ["2020-11", "", None, "a/b=%20", "0007", "2021-01"]
+    months = ["2020-11", "", None, "a/b=%20}", "0007", "2021-01"]
     return [
         {"date_key": 6 - number, "date": day, "year": [1999, None][number % 2], "year_month": month}
         for number, (day, month) in enumerate(zip(days, months))

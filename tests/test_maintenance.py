@@ -8,8 +8,10 @@ from tests.support import rows_of
 from tests.toy_shop import JAN_1, ONE_OF_EACH
 from tillhouse.model.tables import DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, TableSpec
 from tillhouse.plans import maintenance
+from tillhouse.plans.maintenance.corrections import REMOVED_SALES
 from tillhouse.plans.maintenance.duplicates import PRODUCT_MERGES
 from tillhouse.plans.maintenance.extracts import SALES_EXPORT, SALES_SUMMARY, merge_into_summary
+from tillhouse.plans.sales import units_sold
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -64,6 +66,21 @@ def test_merging_follows_chains_and_keeps_every_fact(spark, warehouse):
     assert warehouse.table(DIM_PRODUCT).last_id() == 4
 
 
+def test_removed_doubles_are_kept_whole(spark, tables, target):
+    location = tables(fact_sales=[(f"s{number}", 1, "a", 1, 1, 2, batch) for number, batch in enumerate([1, 1, 2])])
+    for expected in ([(2, 1, 2)], []):
+        assert rows_of(maintenance.remove_double_loaded_sales(spark, location, target=target)) == expected
+    left, removed = (rows_of(Warehouse(spark, target).read(spec)) for spec in (FACT_SALES, REMOVED_SALES))
+    assert len(left) == 2 and left + removed == rows_of(Warehouse(spark, location).read(FACT_SALES))
+
+
+def test_placeholders_bring_stray_sales_into_the_reports(spark, tables, target):
+    location = tables(**ONE_OF_EACH, fact_sales=[("s1", 20230101, "a", 5, 9, 2)])
+    maintenance.add_placeholder_members(spark, location, target=target)
+    assert rows_of(units_sold(spark, target)) == [("n/a", "n/a", 2023, "January", 52, JAN_1, 2)]
+    assert Warehouse(spark, target).table(DIM_PRODUCT).last_id() == 9
+
+
 def test_a_late_sale_rewrites_only_its_month_of_the_summary(warehouse):
     merge_into_summary(warehouse, [1, 2])
     before = folders(warehouse, SALES_SUMMARY)

@@ -41,6 +41,7 @@ WRITTEN_TABLES = {
     "extend_calendar": [DIM_CALENDAR],
     "apply_sales_corrections": [FACT_SALES],
     "merge_duplicate_products": [DIM_PRODUCT, FACT_SALES, FACT_INVENTORY, PRODUCT_MERGES],
+    "add_placeholder_members": [DIM_PRODUCT, DIM_STORE],
     "export_sales_star": [SALES_EXPORT],
     "refresh_sales_summary": [SALES_SUMMARY],
 }

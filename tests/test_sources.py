@@ -1,5 +1,6 @@
 """Tables, branches and the scratch space."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -22,7 +23,7 @@ def numbers(spark, start: int, end: int):
 
 @pytest.fixture
 def table(spark, target):
-    table = Warehouse(spark, f"{target}/with space").table(NUMBERS)
+    table = Warehouse(spark, f"{target}/odd [name]").table(NUMBERS)
     table.append(numbers(spark, 0, 30))
     return table
 
@@ -84,6 +85,20 @@ def test_a_branch_copies_nothing_and_goes_its_own_way(spark, tables, target):
     assert rows_of(source.branch(target).read(NUMBERS), "id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_a_copied_warehouse_stands_on_its_own(spark, table, target, tmp_path):
+    copy = shutil.copytree(f"{target}/odd [name]", tmp_path / "copy")
+    rows = Warehouse(spark, str(copy)).read(NUMBERS)
+    assert rows.count() == 30 and all("/copy/" in file for file in rows.inputFiles())
+
+
+def test_rows_of_other_types_cannot_be_appended(spark, table):
+    table.spec = derived_table("numbers", {"id": "string", "row_batch_id": "bigint"})
+    with pytest.raises(ValueError, match="other column types"):
+        table.append(numbers(spark, 0, 1))
+    table.overwrite(table.read())
+    assert table.read().where("id = '29'").count() == 1
+
+
 def test_a_wrong_location_is_not_an_empty_warehouse(spark, target):
     with pytest.raises(FileNotFoundError, match="fact_sales"):
         Warehouse(spark, target).read(FACT_SALES)

@@ -46,6 +46,6 @@ def update(rows: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> Dat
 
 
 def upsert(rows: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """``changes`` together with the rows whose key they don't have."""
+    """``changes`` together with the rows whose key they don't have. Both are unique on the key."""
     keys = column_list(key)
-    return lookup(rows, changes.select(keys), keys, "left_anti").unionByName(changes)
+    return rows.join(changes, keys, "left_anti").unionByName(changes)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.pairs import tiled_pairs
-from tillhouse.operators.skew import lookup
 from tillhouse.session import shuffle_partitions
 
 
@@ -23,5 +22,5 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 
     replaced = tiled_pairs(deletions, ["position", "remainder"], "text").select("text_a", "text_b")
     wholes = texts.select(text.alias("text_a"), F.xxhash64(text).alias("remainder"))
-    inserted = lookup(deletions, wholes, "remainder").select("text_a", text.alias("text_b"))
+    inserted = deletions.join(wholes, "remainder").select("text_a", text.alias("text_b"))
     return replaced.unionByName(inserted).distinct().where(F.levenshtein("text_a", "text_b") == 1)

@@ -8,7 +8,7 @@ from tillhouse.plans.loading.feeds import stage_inventory_feed, stage_product_fe
 from tillhouse.plans.loading.initialize import init_warehouse
 from tillhouse.plans.loading.load import load_and_report_turnover, load_delivered_feeds, run_warehouse_load
 from tillhouse.plans.loading.purge import purge_batch
-from tillhouse.plans.loading.recovery import republish_skipped_facts, resume_stopped_load
+from tillhouse.plans.loading.recovery import republish_skipped_facts, resume_stopped_load, retry_rejected_facts
 
 __all__ = [
     "extend_calendar",
@@ -26,6 +26,7 @@ __all__ = [
     "rejected_sales",
     "republish_skipped_facts",
     "resume_stopped_load",
+    "retry_rejected_facts",
     "run_warehouse_load",
     "stage_inventory_feed",
     "stage_product_feed",

@@ -48,11 +48,8 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """
     fields = _line_fields(entity)
     texts = {field: F.nullif(F.get("texts", index), F.lit("")) for index, field in enumerate(fields)}
-    typed = (
-        lines.distinct()
-        .withColumn("texts", F.split("line", r"\|", len(fields) + 1))
-        .withColumns({field.name: as_type(text, field.type) for field, text in texts.items()})
-    )
+    split = lines.withColumn("texts", F.split("line", r"\|", len(fields) + 1))
+    typed = split.withColumns({field.name: as_type(text, field.type) for field, text in texts.items()})
     fault = (
         F.when(F.col("line").isNull() | (F.size("texts") != len(fields)), "malformed")
         .when(F.col("row_key").isNull(), "no_key")
@@ -63,7 +60,8 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     checked = typed.withColumn("fault", fault).drop("texts")
     checked = with_group_aggregates(checked, entity.staging.business_key, first_good_line)
     status = F.coalesce("fault", F.when(F.col("line_id") > F.col("first_line_id"), "duplicate"), F.lit("staged"))
-    judged = checked.withColumn("status", status)
+    # Copies of a line share their key and so their partition: dropping them here needs no second shuffle.
+    judged = checked.distinct().withColumn("status", status)
     values = [F.when(F.col("status") == "staged", F.col(field.name)).alias(field.name) for field in fields]
     return judged.select(*lines.columns, "status", *values)
 

@@ -101,8 +101,8 @@ class Load:
         return self._warehouse.read(entity.staging, self._batch_ids)
 
     def _record_arrivals(self, entity: Dimension) -> DataFrame:
-        staged = self._staged(entity)
-        judged = judge(with_reasons(staged), published_keys(self._warehouse, entity, staged))
+        staged = with_reasons(self._staged(entity).select("id", "row_key", "row_batch_id"))
+        judged = self._scratch.materialize(judge(staged, published_keys(self._warehouse, entity, staged)))
         self._warehouse.table(entity.arrivals).append(with_outcome(judged, INSERTED))
         return _account(entity, judged, self._warehouse.read(entity.table).count())
 

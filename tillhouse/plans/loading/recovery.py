@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.entities import DIMENSIONS, FACTS, SALES, Fact
 from tillhouse.model.tables import STAGING_TABLES
 from tillhouse.operators.frames import stack
+from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
 from tillhouse.plans.loading.clock import TRIAL_TIME, run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions
 from tillhouse.plans.loading.facts import insert_facts, judge_facts, publish_facts
@@ -66,6 +67,22 @@ def retry_rejected(warehouse: Warehouse, entity: Fact, run_time: datetime) -> Da
     )
 
 
+def _retry_all(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    return stack(side_by_side(warehouse.spark, *(partial(retry_rejected, warehouse, fact, run_time) for fact in FACTS)))
+
+
+def retry_rejected_facts(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+    """Load what is staged, fill the calendar, and then publish every quarantined fact that can load by now.
+
+    Returns the recovered facts with the reasons for which each had been refused.
+    """
+    warehouse = open_target(spark, location, target)
+    run_time = run_time_for(target)
+    load_batches(warehouse, None, run_time)
+    add_missing_days(warehouse, FIRST_DAY, LAST_DAY)
+    return _retry_all(warehouse, run_time)
+
+
 def republish_skipped_facts(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
     """Publish the staged facts, then the staged dimensions, then the facts that were waiting for those.
 
@@ -76,7 +93,7 @@ def republish_skipped_facts(spark: SparkSession, location: str, *, target: str |
     first_tries = [partial(publish_facts, warehouse, fact, warehouse.read(fact.staging), run_time) for fact in FACTS]
     side_by_side(spark, *first_tries)
     publish_dimensions(warehouse, DIMENSIONS, None, run_time)
-    recovered = stack(side_by_side(spark, *(partial(retry_rejected, warehouse, fact, run_time) for fact in FACTS)))
+    recovered = _retry_all(warehouse, run_time)
     reasons = F.col("earlier_reasons")
     waited_for = F.when(reasons == "store,product", "both").otherwise(reasons)
     return recovered.withColumn("waited_for", waited_for).drop("earlier_reasons")

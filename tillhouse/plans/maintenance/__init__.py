@@ -1,13 +1,20 @@
 """Jobs that put published tables right, and keep extracts of them current."""
 
-from tillhouse.plans.maintenance.corrections import apply_sales_corrections, roll_back_fact_batch
+from tillhouse.plans.maintenance.corrections import (
+    apply_sales_corrections,
+    remove_double_loaded_sales,
+    roll_back_fact_batch,
+)
 from tillhouse.plans.maintenance.duplicates import merge_duplicate_products
 from tillhouse.plans.maintenance.extracts import export_sales_star, refresh_sales_summary
+from tillhouse.plans.maintenance.placeholders import add_placeholder_members
 
 __all__ = [
+    "add_placeholder_members",
     "apply_sales_corrections",
     "export_sales_star",
     "merge_duplicate_products",
     "refresh_sales_summary",
+    "remove_double_loaded_sales",
     "roll_back_fact_batch",
 ]

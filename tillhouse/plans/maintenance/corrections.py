@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import FACTS, Fact
-from tillhouse.model.tables import FACT_SALES, STG_SALES
+from tillhouse.model.tables import FACT_SALES, STG_SALES, TableSpec
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.frames import distinct_values, stack
 from tillhouse.operators.merge import update
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.dimensions import latest_rows
+from tillhouse.plans.quality.published import double_loaded_sales
 from tillhouse.session import side_by_side
+from tillhouse.sources.inserts import insert_unseen
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, open_target
 
+REMOVED_SALES = TableSpec("removed_sales", FACT_SALES.fields, starts_empty=True)
+
 
 def apply_sales_corrections(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
     """Give published sales the quantity with which they were last sent again, and list the changes.
@@ -38,6 +42,22 @@ def apply_sales_corrections(spark: SparkSession, location: str, *, target: str |
     return changes.select("id", "row_key", "old_units", "new_units", "old_batch_id", "new_batch_id")
 
 
+def remove_double_loaded_sales(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+    """Take out the sales that repeat one of an earlier batch, and return the rows and units removed per batch.
+
+    They are first copied whole to ``removed_sales``, so that a mistake can be undone.
+    """
+    warehouse = open_target(spark, location, target)
+    sales = warehouse.table(FACT_SALES)
+    doubles = materialize(double_loaded_sales(spark, warehouse.location))
+    if batches := distinct_values(doubles, "row_batch_id"):
+        touched = sales.read(batches)
+        insert_unseen(warehouse.table(REMOVED_SALES), touched.join(doubles, "id", "left_semi"), "id")
+        sales.replace_partitions(batches, touched.join(doubles, "id", "left_anti"), last_id=sales.last_id())
+    removed = doubles.groupBy("row_batch_id")
+    return removed.agg(F.count("*").alias("rows_removed"), F.sum("units_sold").alias("units_removed"))
+
+
 def _roll_back(warehouse: Warehouse, fact: Fact, batch_ids: list[int]) -> DataFrame:
     table = warehouse.table(fact.table)
     removed = table.read(batch_ids).withColumn("removed", F.lit(True))

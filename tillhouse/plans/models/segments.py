@@ -1,6 +1,6 @@
 """Which stores are alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.clustering import k_means
@@ -12,8 +12,7 @@ from tillhouse.sources.scratch import materialize
 
 def cluster_stores(lines: DataFrame, dimensions: int, clusters: int) -> DataFrame:
     """Cluster stores by how their ``lines`` divide among numbered values of ``dimension``, whatever their size."""
-    totalled = with_group_aggregates(lines, "store_id", {"store_lines": F.sum("lines")})
-    shares = totalled.withColumn("value", F.col("lines") / F.col("store_lines"))
+    shares = lines.withColumn("value", F.col("lines") / F.sum("lines").over(Window.partitionBy("store_id")))
     return k_means(shares, "store_id", dimensions, clusters)
 
 

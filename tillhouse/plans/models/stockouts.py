@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import last_per_key
-from tillhouse.operators.skew import lookup
 from tillhouse.plans.star import STORE_PRODUCT, Star
 from tillhouse.sources.scratch import Scratch, materialize
 
@@ -36,7 +35,7 @@ def _describe(history: DataFrame, chain_rate: float) -> DataFrame:
         F.max_by(level, F.struct(*_COUNT_ORDER)).alias("last_level"),
     )
     for key in STORE_PRODUCT:
-        pairs = lookup(pairs, history.groupBy(key).agg(rate.alias(f"{key}_rate")), key)
+        pairs = pairs.join(history.groupBy(key).agg(rate.alias(f"{key}_rate")), key)
     log_odds = [F.log(name) - F.log1p(-F.col(name)) for name in ("pair_rate", "store_id_rate", "product_id_rate")]
     return pairs.withColumn("features", array_to_vector(F.array(*log_odds, "usual_level", "last_level")))
 

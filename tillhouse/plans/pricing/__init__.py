@@ -1,9 +1,15 @@
 """Prices over time, which the product dimension forgets with every upsert."""
 
-from tillhouse.plans.pricing.prices import price_restatement, price_sales_as_of_batch, product_price_history
+from tillhouse.plans.pricing.prices import (
+    price_restatement,
+    price_sales_as_of_batch,
+    product_price_history,
+    suspicious_prices,
+)
 
 __all__ = [
     "price_restatement",
     "price_sales_as_of_batch",
     "product_price_history",
+    "suspicious_prices",
 ]

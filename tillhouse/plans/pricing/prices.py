@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.functions.parsing import as_integer
+from tillhouse.functions.text import names_where
 from tillhouse.model.entities import PRODUCT
 from tillhouse.model.tables import DIM_PRODUCT, MONEY, STG_SALES, derived_table
 from tillhouse.operators.history import as_of_join, validity_periods
@@ -74,6 +75,37 @@ def price_sales_as_of_batch(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def suspicious_prices(spark: SparkSession, location: str, *, factor: int = 10) -> DataFrame:
+    """Staged prices that break no rule but look like slips, with the past turnover that each would restate.
+
+    The reasons are a ``jump`` or ``drop`` by ``factor`` from the published price, a ``markup`` of
+    ``factor`` times the cost, and a price ``below_cost``.
+    """
+    star = Star(spark, location)
+    staged = star.warehouse.read(PRODUCT.staging).where(F.isnotnull("row_key") & (F.col("price") > 0))
+    published = star.products.select("row_key", "product_id", F.col("price").alias("published_price"))
+    price, before, cost = F.col("price"), F.col("published_price"), F.col("cost")
+    reasons = {
+        "jump": (before > 0) & (price >= factor * before),
+        "drop": factor * price <= before,
+        "markup": (cost > 0) & (price >= factor * cost),
+        "below_cost": price < cost,
+    }
+    compared = lookup(staged, published, "row_key", "left").withColumn("reasons", names_where(reasons))
+    sold = star.sales.groupBy("product_id").agg(F.sum("units_sold").alias("units"))
+    restated = F.coalesce(F.col("units") * (price - before), F.lit(0)).cast(TOTAL)
+    return lookup(compared.where(F.col("reasons") != ""), sold, "product_id", "left").select(
+        F.col("id").alias("staged_id"),
+        "row_key",
+        "row_batch_id",
+        "cost",
+        "price",
+        "published_price",
+        "reasons",
+        restated.alias("restated_turnover"),
+    )
+
+
 def price_restatement(spark: SparkSession, location: str) -> DataFrame:
     """How much past turnover will change, per category and month, once the waiting prices are published."""
     star = Star(spark, location)

@@ -14,15 +14,25 @@ _NAMES = ["store_name", "product_name"]
 _PERIOD_ATTRIBUTES = ["year", "year_month", "year_week", "day"]
 
 
+def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:
+    """The measures per store name, product name and day, sorted.
+
+    Sales are first summed by their ids, which is a narrow shuffle and flattens hot keys. Namesakes
+    are then merged within the range partitions that the sort needs anyway.
+    """
+    groups = [*_NAMES, "year", month, "week", "day"]
+    sold = star.sales.groupBy("store_id", "product_id", "date_key").agg(F.sum("units_sold").alias("units_sold"))
+    named = star.describe(sold, *groups, "cost", "price")
+    return named.repartitionByRange(*groups).groupBy(groups).agg(*measures).orderBy(groups)
+
+
 def daily_units(star: Star) -> DataFrame:
-    groups = [*_NAMES, "year", "month", "week", "day"]
-    sales = star.matched_sales(*_NAMES, "year", "month_name", "week", "day").withColumnRenamed("month_name", "month")
-    return sales.groupBy(groups).agg(F.sum("units_sold").alias("total_units_sold")).orderBy(groups)
+    report = _daily_report(star, "month_name", F.sum("units_sold").alias("total_units_sold"))
+    return report.withColumnRenamed("month_name", "month")
 
 
 def daily_turnover(star: Star) -> DataFrame:
-    groups = [*_NAMES, "year", "month_no", "week", "day"]
-    return star.matched_sales(*groups, "cost", "price").groupBy(groups).agg(turnover(), costs()).orderBy(groups)
+    return _daily_report(star, "month_no", turnover(), costs())
 
 
 def units_sold(spark: SparkSession, location: str) -> DataFrame:

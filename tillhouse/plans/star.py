@@ -1,5 +1,6 @@
 """The published star schema as reports see it."""
 
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,10 @@ from tillhouse.sources.warehouse import Warehouse
 
 STORE_PRODUCT = ["store_id", "product_id"]
 
-_ATTRIBUTES = {
-    "store_id": ("store_name", "city", "location"),
-    "date_key": ("day", "year", "month_no", "month_name", "year_month", "week", "year_week"),
-    "product_id": ("product_name", "category", "cost", "price"),
+_DIMENSIONS = {
+    "store_id": ("stores", ("store_name", "city", "location")),
+    "date_key": ("calendar", ("day", "year", "month_no", "month_name", "year_month", "week", "year_week")),
+    "product_id": ("products", ("product_name", "category", "cost", "price")),
 }
 
 
@@ -50,17 +51,24 @@ class Star:
     def calendar(self) -> DataFrame:
         return self.warehouse.read(DIM_CALENDAR).withColumnRenamed("date", "day")
 
-    def dimension(self, key: str) -> DataFrame:
-        """The dimension that ``store_id``, ``product_id`` or ``date_key`` points to."""
-        return getattr(self, {"store_id": "stores", "product_id": "products", "date_key": "calendar"}[key])
-
-    def attach(self, rows: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
-        """Join the dimensions that have the attributes. Naming a key only demands that its row exists."""
-        for key, available in _ATTRIBUTES.items():
+    def _dimensions(self, attributes: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+        """The key and the needed columns of each dimension that has one of the attributes, or is named by its key."""
+        for key, (name, available) in _DIMENSIONS.items():
             wanted = [attribute for attribute in attributes if attribute in available]
             if wanted or key in attributes:
-                rows = lookup(rows, self.dimension(key).select(key, *wanted), key, how)
-        return rows
+                yield key, getattr(self, name).select(key, *wanted)
+
+    def attach(self, facts: DataFrame, *attributes: str) -> DataFrame:
+        """Add attributes to single facts, among which a product or store may be hot."""
+        for key, dimension in self._dimensions(attributes):
+            facts = lookup(facts, dimension, key)
+        return facts
+
+    def describe(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+        """Add attributes to totals per product, in which a best seller has no more rows than any other."""
+        for key, dimension in self._dimensions(attributes):
+            totals = totals.join(dimension, key, how)
+        return totals
 
     def sales_with(self, *attributes: str) -> DataFrame:
         """The sales that have a row in the dimensions of the given attributes."""
@@ -68,7 +76,7 @@ class Star:
 
     def matched_sales(self, *attributes: str) -> DataFrame:
         """The sales whose store, product and calendar row all exist."""
-        return self.sales_with(*_ATTRIBUTES, *attributes)
+        return self.sales_with(*_DIMENSIONS, *attributes)
 
     def dated_sales(self, *attributes: str) -> DataFrame:
         """The sales to which the calendar gives a ``day``."""

@@ -1,6 +1,6 @@
 """Stock on hand, and how it moves."""
 
-from tillhouse.plans.stock.flow import dead_stock, stock_cover, stock_movements
+from tillhouse.plans.stock.flow import dead_stock, stock_cover, stock_movements, stock_transfers
 from tillhouse.plans.stock.levels import current_stock_value, month_end_stock, stock_levels
 
 __all__ = [
@@ -10,4 +10,5 @@ __all__ = [
     "stock_cover",
     "stock_levels",
     "stock_movements",
+    "stock_transfers",
 ]

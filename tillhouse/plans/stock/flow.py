@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import TOTAL
+from tillhouse.operators.allocation import allocate
 from tillhouse.operators.frames import overall
 from tillhouse.operators.merge import last_per_key
 from tillhouse.plans.star import STORE_PRODUCT, Star
@@ -37,6 +38,19 @@ def stock_cover(spark: SparkSession, location: str) -> DataFrame:
     return pairs.withColumns({"status": status, "cover_days": cover_days})
 
 
+def stock_transfers(spark: SparkSession, location: str) -> DataFrame:
+    """Propose moving stock from stores that have too much of a product to stores that run short of it.
+
+    A store is short of what it sold in the last 28 days, and can spare what exceeds twice that.
+    The largest surplus serves the largest need first.
+    """
+    counted = stock_cover(spark, location).where(F.isnotnull("in_stock"))
+    on_hand, pace = F.greatest("in_stock", F.lit(0)), F.greatest("units_28d", F.lit(0))
+    balance = F.when(on_hand < pace, on_hand - pace).otherwise(F.greatest(on_hand - 2 * pace, F.lit(0)))
+    transfers = allocate(counted.withColumn("balance", balance), "product_id", "store_id")
+    return transfers.withColumnsRenamed({"giver": "from_store_id", "taker": "to_store_id"})
+
+
 def dead_stock(spark: SparkSession, location: str, *, idle_days: int = 90) -> DataFrame:
     """Stock that hasn't sold in its store for ``idle_days`` before the chain's last sale, at cost."""
     star = Star(spark, location)
@@ -44,7 +58,7 @@ def dead_stock(spark: SparkSession, location: str, *, idle_days: int = 90) -> Da
     last_sales = sales.groupBy(STORE_PRODUCT).agg(F.max("day").alias("last_sale_day"))
     stocked = star.latest_counts().where(F.col("in_stock") > 0).join(last_sales, STORE_PRODUCT, "left")
     idle = stocked.withColumn("idle_days", F.datediff(overall(sales, F.max("day")), "last_sale_day"))
-    dead = star.attach(idle.where(F.isnull("idle_days") | (F.col("idle_days") >= idle_days)), "cost", how="left")
+    dead = star.describe(idle.where(F.isnull("idle_days") | (F.col("idle_days") >= idle_days)), "cost", how="left")
     return dead.select(*idle.columns, (F.col("in_stock") * F.col("cost")).cast(TOTAL).alias("cost_value"))
 
 

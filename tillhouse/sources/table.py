@@ -13,6 +13,7 @@ A table has one writer at a time.
 
 import hashlib
 import json
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
@@ -29,6 +30,7 @@ from tillhouse.sources.filesystem import Folder
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
 class Part(NamedTuple):
@@ -38,6 +40,12 @@ class Part(NamedTuple):
     root: str | None = None
     partition: str | None = None
 
+    def moved(self, old: str, new: str) -> "Part":
+        """The same part under the folder ``new``, if it lies under ``old``."""
+        if not self.path.startswith(f"{old}/"):
+            return self
+        return Part(new + self.path.removeprefix(old), self.root and new + self.root.removeprefix(old), self.partition)
+
 
 class Version(NamedTuple):
     """One state of a table. ``notes`` are values that a job saves together with its rows."""
@@ -75,11 +83,13 @@ def latest_version(warehouse: Folder, name: str) -> Version | None:
     if number == 0:
         return None
     saved = Version(**json.loads(warehouse.read_text(_version_file(name, number))))
-    return saved._replace(parts=[Part(*part) for part in saved.parts])
+    return saved._replace(parts=[Part(*part).moved(".", warehouse.location) for part in saved.parts])
 
 
 def save_version(warehouse: Folder, name: str, version: Version) -> None:
-    warehouse.create_text(_version_file(name, version.number), json.dumps(version._asdict()))
+    """Save a version. The warehouse's own folders are named relative to it, so that it can be moved."""
+    portable = version._replace(parts=[part.moved(warehouse.location, ".") for part in version.parts])
+    warehouse.create_text(_version_file(name, version.number), json.dumps(portable._asdict()))
 
 
 class Table:
@@ -140,18 +150,18 @@ class Table:
 
     def reset(self) -> None:
         """Start again as an empty table with the declared schema."""
-        self._commit(self._current()._replace(ddl=self.spec.ddl, notes={}), [], {})
+        self._commit(self._current()._replace(notes={}), [], [], {})
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         version = self._current()
         written = self._write(rows)
-        self._commit(version, version.parts + written, notes)
-        return self._scan(written, version.ddl)
+        self._commit(version, version.parts, written, notes)
+        return self._scan(written, self.spec.ddl)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
-        self._commit(self._current()._replace(ddl=self.spec.ddl), self._write(rows), notes)
+        self._commit(self._current(), [], self._write(rows), notes)
 
     def replace_partitions(self, partitions: Collection, rows: DataFrame | None, **notes: Any) -> None:
         """Take out the given partitions and add ``rows``, leaving the other partitions' files alone.
@@ -165,7 +175,7 @@ class Table:
         if mixed := version.mixed_parts:
             added.append(self._scan(mixed, version.ddl).where(~self._partition().isin(list(partitions))))
         written = self._write(reduce(DataFrame.unionByName, added)) if added else []
-        self._commit(version, kept + written, notes)
+        self._commit(version, kept, written, notes)
 
     def delete_batches(self, batch_ids: Collection[int]) -> None:
         """Delete whole batches, which moves no data. Unknown batches change nothing."""
@@ -173,7 +183,7 @@ class Table:
         if present.isdisjoint(batch_ids):
             return
         if present.issubset(batch_ids):
-            self._commit(self._current(), [], {"last_id": self.last_id()})
+            self._commit(self._current(), [], [], {"last_id": self.last_id()})
         else:
             self.replace_partitions(batch_ids, None, last_id=self.last_id())
 
@@ -205,7 +215,7 @@ class Table:
             return self.no_rows()
         paths_by_root = defaultdict(list)
         for part in parts:
-            paths_by_root[part.root].append(part.path)
+            paths_by_root[part.root].append(_GLOB_CHARACTER.sub(r"\\\g<0>", part.path))
         scans = [
             self._declared(self.spark.read.load(paths, "parquet", ddl, **({"basePath": root} if root else {})))
             for root, paths in paths_by_root.items()
@@ -238,6 +248,8 @@ class Table:
         values = [unquote(folder.rpartition("=")[2]).replace(_BLANK_PARTITION, "") for folder in folders]
         return [Part(f"{root}/{folder}", root, value) for folder, value in zip(folders, values)]
 
-    def _commit(self, previous: Version, parts: list[Part], notes: dict[str, Any]) -> None:
-        version = Version(previous.number + 1, previous.ddl, parts, {**previous.notes, **notes})
+    def _commit(self, previous: Version, kept: list[Part], written: list[Part], notes: dict[str, Any]) -> None:
+        if kept and previous.ddl != self.spec.ddl:
+            raise ValueError(f"{self.spec.name} is stored with other column types; only an overwrite can change them")
+        version = Version(previous.number + 1, self.spec.ddl, kept + written, {**previous.notes, **notes})
         save_version(self._warehouse, self.spec.name, version)

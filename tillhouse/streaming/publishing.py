@@ -37,7 +37,7 @@ def feed_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
 
     def file_new_lines(delivery: DataFrame, _: int) -> None:
         if batch_ids := distinct_values(delivery, "row_batch_id"):
-            filed.append(unseen(delivery.distinct(), filed.read(batch_ids), "line_id"))
+            filed.append(unseen(delivery, filed.read(batch_ids), "line_id").distinct())
 
     if not filed.version():
         filed.reset()

@@ -66,9 +66,9 @@ def daily_turnover_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamW
     totals, counted = warehouse.table(DAILY_TURNOVER), warehouse.table(COUNTED_KEYS)
 
     def add_new_sales(delivery: DataFrame, number: int) -> None:
-        firsts = first_per_key(_priced(delivery, warehouse), "row_key", ["row_batch_id", "id"])
+        uncounted = _priced(unseen(delivery, counted.read(), "row_key"), warehouse)
         with Scratch(warehouse.spark) as scratch:
-            new = scratch.materialize(unseen(firsts, counted.read(), "row_key"))
+            new = scratch.materialize(first_per_key(uncounted, "row_key", ["row_batch_id", "id"]))
             # The keys go last: until they are in, a repeat of this delivery finds the same rows new.
             if note := progress_note(totals, number):
                 added = new.groupBy(*_STORE_DAY).agg(F.count("*").alias("lines"), *sales_measures())
