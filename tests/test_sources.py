@@ -60,7 +60,7 @@ def test_deleting_removes_no_file_and_frees_no_id(table):
 
 def test_the_newest_of_many_versions_is_found(table):
     for number in range(2, 20):
-        table.replace_partitions([], None, turn=number)
+        table.annotate(turn=number)
         assert (table.version().number, table.note("turn")) == (number, number)
 
 

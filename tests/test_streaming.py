@@ -132,6 +132,15 @@ def test_a_delivery_that_was_stored_but_not_checkpointed_counts_once(spark, tabl
     assert rows_of(positions, "counts", "latest.in_stock", "previous.in_stock") == [(2, 0, 5)]
 
 
+def test_a_new_query_counts_from_zero_and_compacts_the_positions(spark, tables):
+    warehouse = Warehouse(spark, tables(stg_inventory=[("a", 1, 1, 5), ("b", 1, 1, 0), ("c", 1, 2, 7)]))
+    counts = warehouse.read(STG_INVENTORY)
+    for delivery in (counts.where("id > 1"), counts.where("id = 1")):
+        replay(partial(stock.stock_position_writer, warehouse, compact_every=1), [delivery])
+    positions = warehouse.read(stock.STOCK_POSITIONS)
+    assert rows_of(positions, "counts", "latest.in_stock", "previous.in_stock") == [(1, 7, None), (2, 0, 5)]
+
+
 @pytest.mark.parametrize(
     "stream, batch",
     [

@@ -54,6 +54,11 @@ class BloomFilter(NamedTuple):
         return probed.select(*rows.columns, _all_bits_set(keys).alias(name))
 
 
+def can_narrow(incoming: DataFrame) -> bool:
+    """Whether ``incoming`` has few enough rows for :func:`narrow` to have an effect."""
+    return is_small(incoming) or incoming.count() <= MAX_BROADCAST_KEYS
+
+
 def narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most ``history`` rows whose key isn't in ``incoming``, right where they are read.
 

@@ -1,6 +1,7 @@
 WITH
 baskets AS (
-    SELECT store_id, day, receipt, sum(amount) AS amount, sum(units_sold) AS items, count(DISTINCT product_id) AS products
+    SELECT store_id, day, receipt, sum(amount) AS amount, sum(units_sold) AS items,
+           count(DISTINCT product_id) AS products
     FROM valued_sales GROUP BY ALL
 ),
 months AS (
@@ -10,8 +11,10 @@ months AS (
     FROM baskets GROUP BY ALL
 )
 SELECT store_id, month_start, baskets,
-       ((2 * amount_millionths + sign(amount_millionths) * baskets) // (2 * baskets))::DECIMAL(31, 0) * 0.000001 AS avg_amount,
+       ((2 * amount_millionths + sign(amount_millionths) * baskets) // (2 * baskets))::DECIMAL(31, 0) * 0.000001
+           AS avg_amount,
        median_amount,
-       ((2 * item_millionths + sign(item_millionths) * baskets) // (2 * baskets))::DECIMAL(31, 0) * 0.000001 AS avg_items,
+       ((2 * item_millionths + sign(item_millionths) * baskets) // (2 * baskets))::DECIMAL(31, 0) * 0.000001
+           AS avg_items,
        single_product_baskets
 FROM months

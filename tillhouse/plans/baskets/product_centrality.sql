@@ -3,7 +3,10 @@ arcs AS (
     SELECT unnest([product_a, product_b]) AS product_id, unnest([product_b, product_a]) AS neighbour, together
     FROM product_pairs WHERE together >= 2
 ),
-nodes AS (SELECT product_id, count(*) AS neighbours, sum(together) AS strength, count(*) OVER () AS n FROM arcs GROUP BY product_id),
+nodes AS (
+    SELECT product_id, count(*) AS neighbours, sum(together) AS strength, count(*) OVER () AS n FROM arcs
+    GROUP BY product_id
+),
 scores(iteration, product_id, score) AS (
     SELECT 0, product_id, 1 / n FROM nodes
     UNION ALL

@@ -1,7 +1,8 @@
 WITH
 products AS (
     SELECT id, key_value, name, cost, price FROM keyed_products ANTI JOIN latest_products USING (row_key)
-    UNION ALL SELECT d.id, s.key_value, s.name, s.cost, s.price FROM latest_products s LEFT JOIN dim_product d USING (row_key)
+    UNION ALL SELECT d.id, s.key_value, s.name, s.cost, s.price FROM latest_products s
+    LEFT JOIN dim_product d USING (row_key)
 ),
 stores AS (
     SELECT id, key_value, name FROM keyed_stores ANTI JOIN latest_stores USING (row_key)

@@ -7,8 +7,10 @@ WITH findings(ref_table, ref_column, ref_id, ref_row_batch_id) AS (
     UNION ALL SELECT 'dimStores_stg', 'city', id, row_batch_id FROM stg_store WHERE city IS NULL
     UNION ALL SELECT 'dimStores_stg', 'location', id, row_batch_id FROM stg_store WHERE location IS NULL
 )
-SELECT *, 'Invalid data: ' || ref_column || if(ref_column IN ('cost', 'price'), ' is negative or NULL', ' is NULL') AS error,
+SELECT *, 'Invalid data: ' || ref_column || if(ref_column IN ('cost', 'price'), ' is negative or NULL', ' is NULL')
+           AS error,
        (SELECT coalesce(max(id), 0) FROM error_log) + row_number() OVER (
-           ORDER BY left(md5(concat_ws('|', ref_table, ref_column, ref_id, ref_row_batch_id)), 8), ref_table, ref_column, ref_id
+           ORDER BY left(md5(concat_ws('|', ref_table, ref_column, ref_id, ref_row_batch_id)), 8),
+                    ref_table, ref_column, ref_id
        ) AS id
 FROM findings ANTI JOIN error_log USING (ref_table, ref_column, ref_id, ref_row_batch_id)

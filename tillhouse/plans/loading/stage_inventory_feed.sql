@@ -1,5 +1,8 @@
 WITH
-lines AS (SELECT DISTINCT line_id, row_batch_id, string_split(line, '|') AS f FROM feed_lines WHERE entity = 'inventory'),
+lines AS (
+    SELECT DISTINCT line_id, row_batch_id, string_split(line, '|') AS f FROM feed_lines
+    WHERE entity = 'inventory'
+),
 checked AS (
     SELECT *, CASE
         WHEN f IS NULL OR len(f) <> 4 THEN 'malformed'
@@ -9,7 +12,8 @@ checked AS (
           OR f[3] <> '' AND (NOT regexp_full_match(f[3], ' *[+-]?\d+ *') OR TRY_CAST(f[3] AS BIGINT) IS NULL)
           OR f[4] <> '' AND (NOT regexp_full_match(f[4], ' *[+-]?\d+ *') OR TRY_CAST(f[4] AS INT) IS NULL)
         THEN 'bad_value' END AS fault,
-        coalesce(fault, if(line_id > min(line_id) OVER (PARTITION BY row_batch_id, f[1], fault), 'duplicate', 'staged')) AS status
+        min(line_id) OVER (PARTITION BY row_batch_id, f[1], fault) AS first_line_id,
+        coalesce(fault, if(line_id > first_line_id, 'duplicate', 'staged')) AS status
     FROM lines
 )
 SELECT line_id, row_batch_id, status, f[1] AS row_key, TRY_CAST(f[2] AS BIGINT) AS store_key,

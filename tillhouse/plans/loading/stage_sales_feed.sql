@@ -5,14 +5,17 @@ checked AS (
         WHEN f IS NULL OR len(f) <> 6 THEN 'malformed'
         WHEN f[1] = '' THEN 'no_key'
         WHEN length(f[1]) > 200 OR length(f[3]) > 20 THEN 'too_long'
-        WHEN f[2] <> '' AND (NOT regexp_full_match(f[2], '\d{4}-\d\d-\d\d') OR f[2] < '0001' OR TRY_CAST(f[2] AS DATE) IS NULL)
+        WHEN f[2] <> '' AND (NOT regexp_full_match(f[2], '\d{4}-\d\d-\d\d') OR f[2] < '0001'
+                             OR TRY_CAST(f[2] AS DATE) IS NULL)
           OR f[4] <> '' AND (NOT regexp_full_match(f[4], ' *[+-]?\d+ *') OR TRY_CAST(f[4] AS BIGINT) IS NULL)
           OR f[5] <> '' AND (NOT regexp_full_match(f[5], ' *[+-]?\d+ *') OR TRY_CAST(f[5] AS BIGINT) IS NULL)
           OR f[6] <> '' AND (NOT regexp_full_match(f[6], ' *[+-]?\d+ *') OR TRY_CAST(f[6] AS SMALLINT) IS NULL)
         THEN 'bad_value' END AS fault,
-        coalesce(fault, if(line_id > min(line_id) OVER (PARTITION BY row_batch_id, f[1], fault), 'duplicate', 'staged')) AS status
+        min(line_id) OVER (PARTITION BY row_batch_id, f[1], fault) AS first_line_id,
+        coalesce(fault, if(line_id > first_line_id, 'duplicate', 'staged')) AS status
     FROM lines
 )
 SELECT line_id, row_batch_id, status, f[1] AS row_key, TRY_CAST(f[2] AS DATE) AS sale_date, nullif(f[3], '') AS receipt,
-       TRY_CAST(f[4] AS BIGINT) AS store_key, TRY_CAST(f[5] AS BIGINT) AS product_key, TRY_CAST(f[6] AS SMALLINT) AS units_sold
+       TRY_CAST(f[4] AS BIGINT) AS store_key, TRY_CAST(f[5] AS BIGINT) AS product_key,
+       TRY_CAST(f[6] AS SMALLINT) AS units_sold
 FROM (SELECT * REPLACE (if(status = 'staged', f, NULL) AS f) FROM checked)

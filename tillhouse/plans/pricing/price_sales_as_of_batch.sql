@@ -1,5 +1,6 @@
 SELECT id AS staged_id, product_key, row_batch_id,
-       CASE WHEN staged IS NOT NULL THEN 'staged' WHEN published IS NOT NULL THEN 'published' ELSE 'none' END AS price_source,
+       CASE WHEN staged IS NOT NULL THEN 'staged' WHEN published IS NOT NULL THEN 'published' ELSE 'none' END
+           AS price_source,
        coalesce(staged, published) AS price, (units_sold * price)::DECIMAL(38, 2) AS turnover
 FROM (
     SELECT *,

@@ -1,5 +1,6 @@
 SELECT entity, id, row_key, if(key_value IS NULL, 'not_integer', 'collision') AS problem, key_value,
-       (SELECT count(*) FROM staged_facts f WHERE if(d.entity = 'store', store_key, product_key) = key_value) AS blocked_rows
+       (SELECT count(*) FROM staged_facts f WHERE if(d.entity = 'store', store_key, product_key) = key_value)
+           AS blocked_rows
 FROM (
     SELECT * FROM (
         SELECT 'product' AS entity, id, row_key, key_value FROM keyed_products

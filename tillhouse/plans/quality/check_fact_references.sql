@@ -1,4 +1,5 @@
-SELECT 'fact_' || entity AS table_name, column_name, missing_value, count(*) AS fact_rows, sum(quantity)::BIGINT AS quantity,
+SELECT 'fact_' || entity AS table_name, column_name, missing_value, count(*) AS fact_rows,
+       sum(quantity)::BIGINT AS quantity,
        min(row_batch_id) AS first_batch_id, max(row_batch_id) AS last_batch_id
 FROM (
     SELECT entity, 'store_id' AS column_name, store_id AS missing_value, quantity, row_batch_id

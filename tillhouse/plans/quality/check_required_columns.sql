@@ -5,7 +5,8 @@ FROM (
            unnest([cost IS NULL, price IS NULL]) AS missing
     FROM stg_product
     UNION ALL
-    SELECT 'stg_store', row_batch_id, id, unnest(['name', 'city', 'location']), unnest([name IS NULL, city IS NULL, location IS NULL])
+    SELECT 'stg_store', row_batch_id, id, unnest(['name', 'city', 'location']),
+           unnest([name IS NULL, city IS NULL, location IS NULL])
     FROM stg_store
     UNION ALL
     SELECT 'stg_sales', row_batch_id, id, unnest(['sale_date', 'receipt', 'store_key', 'product_key', 'units_sold']),

@@ -1,6 +1,7 @@
 WITH
 sent AS (
-    SELECT 'product' AS entity, l.row_key, unnest([1, 2, 3, 4]) AS place, unnest(['name', 'category', 'cost', 'price']) AS attribute,
+    SELECT 'product' AS entity, l.row_key, unnest([1, 2, 3, 4]) AS place,
+           unnest(['name', 'category', 'cost', 'price']) AS attribute,
            unnest([l.name, l.category, l.cost::TEXT, l.price::TEXT]) AS new_value,
            unnest([s.name, s.category, s.cost::TEXT, s.price::TEXT]) AS sent_value
     FROM latest_products l JOIN stg_product s USING (id)
@@ -12,8 +13,10 @@ sent AS (
 held AS (
     SELECT 'product' AS entity, row_key, id, unnest([1, 2, 3, 4]) AS place,
            unnest([name, category, cost::TEXT, price::TEXT]) AS old_value
-    FROM dim_product
-    UNION ALL SELECT 'store', row_key, id, unnest([1, 2, 3]), unnest([name, city, location]) FROM dim_store
+    FROM (SELECT DISTINCT ON (row_key) * FROM dim_product ORDER BY row_batch_id DESC, id DESC)
+    UNION ALL
+    SELECT 'store', row_key, id, unnest([1, 2, 3]), unnest([name, city, location])
+    FROM (SELECT DISTINCT ON (row_key) * FROM dim_store ORDER BY row_batch_id DESC, id DESC)
 ),
 compared AS (
     SELECT *, id IS NOT NULL AND attribute IS NOT NULL AND new_value IS DISTINCT FROM old_value AS differs

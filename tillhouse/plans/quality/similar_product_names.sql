@@ -2,8 +2,8 @@
 WITH
 names AS (
     SELECT name, count(*) AS products,
-           regexp_replace(trim(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' '), ' +', ' ', 'g')
-               AS plain
+           regexp_replace(trim(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' '),
+                          ' +', ' ', 'g') AS plain
     FROM dim_product GROUP BY name HAVING plain NOT IN ('', 'n/a')
 ),
 holes AS (

@@ -81,7 +81,7 @@ def check_unique_feed_keys(spark: SparkSession, location: str) -> DataFrame:
 def _preview(warehouse: Warehouse, entity: Dimension) -> DataFrame:
     repairs = F.struct(*(breaks(rule).alias(rule.column) for rule in entity.rules))
     staged = repair(latest_rows(warehouse.read(entity.staging)).withColumn("repaired", repairs), entity.rules)
-    published = warehouse.read(entity.table).where(F.isnotnull("row_key"))
+    published = latest_rows(warehouse.read(entity.table))
     compared = staged.select("row_key", "repaired", F.struct(*entity.attributes).alias("new")).join(
         published.select("row_key", F.struct(*entity.attributes).alias("old")), "row_key", "full"
     )

@@ -4,7 +4,8 @@ products AS (
     FROM dim_product p LEFT JOIN fact_sales f ON f.product_id = p.id GROUP BY p.id
 ),
 ranked AS (
-    SELECT *, row_number() OVER best_first AS position, sum(turnover) OVER best_first AS cumulative, sum(turnover) OVER () AS total
+    SELECT *, row_number() OVER best_first AS position, sum(turnover) OVER best_first AS cumulative,
+           sum(turnover) OVER () AS total
     FROM products WHERE turnover > 0
     WINDOW best_first AS (ORDER BY turnover DESC, product_id)
 )

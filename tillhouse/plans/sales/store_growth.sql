@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT store_id, date_trunc('month', day)::DATE AS month_start, sum(amount) AS turnover FROM valued_sales GROUP BY ALL
+    SELECT store_id, date_trunc('month', day)::DATE AS month_start, sum(amount) AS turnover FROM valued_sales
+    GROUP BY ALL
 )
 SELECT m.*, p.turnover AS previous_month, y.turnover AS previous_year,
        CASE WHEN y.turnover > 0 THEN (m.turnover - y.turnover)::DOUBLE / y.turnover::DOUBLE END AS growth,

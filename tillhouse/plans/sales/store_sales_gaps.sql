@@ -2,7 +2,8 @@ WITH
 stores AS (SELECT store_id, min(day) AS first_day, max(day) AS last_day FROM dated_sales GROUP BY ALL),
 days AS (
     SELECT store_id, last_day,
-           unnest(generate_series(first_day::TIMESTAMP, (SELECT max(day) FROM dated_sales)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(first_day::TIMESTAMP, (SELECT max(day) FROM dated_sales)::TIMESTAMP,
+               INTERVAL 1 DAY))::DATE AS day
     FROM stores
 ),
 silent AS (

@@ -7,6 +7,7 @@ scaled AS (
     SELECT *, median(abs(turnover - usual)::DECIMAL(34, 4)) OVER peers AS spread, count(*) OVER peers AS peer_count
     FROM centred WINDOW peers AS (PARTITION BY store_id, dayofweek(day))
 )
-SELECT store_id, day, turnover, usual::DOUBLE AS usual, spread::DOUBLE AS spread, (turnover - usual)::DOUBLE / spread::DOUBLE AS score
+SELECT store_id, day, turnover, usual::DOUBLE AS usual, spread::DOUBLE AS spread,
+       (turnover - usual)::DOUBLE / spread::DOUBLE AS score
 FROM scaled
 WHERE peer_count >= 5 AND spread > 0 AND abs(turnover - usual) > 5 * spread

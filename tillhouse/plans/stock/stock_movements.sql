@@ -12,7 +12,8 @@ SELECT *, sold_units + closing_stock - opening_stock AS net_inflow
 FROM (
     SELECT p.*, coalesce(sum(units_sold), 0)::BIGINT AS sold_units
     FROM periods p
-    LEFT JOIN dated_sales s ON s.store_id = p.store_id AND s.product_id = p.product_id AND s.day >= from_day AND s.day < to_day
+    LEFT JOIN dated_sales s ON s.store_id = p.store_id AND s.product_id = p.product_id AND s.day >= from_day
+        AND s.day < to_day
     WHERE from_day IS NOT NULL
     GROUP BY ALL
 )

@@ -1,23 +1,27 @@
 -- Relations that several of the jobs' statements build on.
 WITH
 keyed_products AS (
-    SELECT *, CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END AS key_value
+    SELECT *, CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END
+               AS key_value
     FROM dim_product
 ),
 keyed_stores AS (
-    SELECT *, CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END AS key_value
+    SELECT *, CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END
+               AS key_value
     FROM dim_store
 ),
 repaired_products AS (
     SELECT id, row_key, coalesce(name, 'n/a') AS name, coalesce(category, 'n/a') AS category,
            greatest(coalesce(cost, 0), 0) AS cost, greatest(coalesce(price, 0), 0) AS price, row_batch_id, row_created,
-           CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END AS key_value
+           CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END
+               AS key_value
     FROM stg_product
 ),
 repaired_stores AS (
     SELECT id, row_key, coalesce(name, 'n/a') AS name, coalesce(city, 'n/a') AS city,
            coalesce(location, 'n/a') AS location, row_batch_id,
-           CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END AS key_value
+           CASE WHEN regexp_full_match(row_key, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(row_key) AS BIGINT) END
+               AS key_value
     FROM stg_store
 ),
 latest_products AS (
@@ -46,7 +50,8 @@ staged_facts AS (
     SELECT f.*, d.date_key, s.store_id, p.product_id,
            f.entity = 'inventory' OR d.date_key IS NOT NULL AS dated,
            f.quantity IS NOT NULL AND (f.entity = 'inventory' OR f.receipt IS NOT NULL) AS complete,
-           f.row_key IS NOT NULL AND dated AND complete AND s.store_id IS NOT NULL AND p.product_id IS NOT NULL AS loadable,
+           f.row_key IS NOT NULL AND dated AND complete AND s.store_id IS NOT NULL AND p.product_id IS NOT NULL
+               AS loadable,
            EXISTS (SELECT 1 FROM published_facts o WHERE o.entity = f.entity AND o.row_key = f.row_key) AS published
     FROM (
         SELECT 'sales' AS entity, *, units_sold AS quantity FROM stg_sales

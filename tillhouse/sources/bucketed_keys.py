@@ -1,0 +1,54 @@
+"""A bucketed copy of a table's business keys, for batches too large for any broadcast.
+
+Joining such a batch to the table itself would shuffle all of history on every load. Against the
+copy only the batch is shuffled. The copy is derived data: it catches up by id when it is used, and
+is made anew if rows were deleted from the table.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.model.tables import TableSpec
+from tillhouse.operators.frames import scalar
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.table import Table
+from tillhouse.sources.warehouse import Warehouse
+
+_MAX_BUCKETS = 100_000
+
+
+def _checksum(rows: DataFrame, last_id: int) -> int | None:
+    return scalar(rows.where(F.col("id") <= last_id), F.bit_xor(F.xxhash64("id")))
+
+
+def _usable_copy(table: Table, home: str) -> dict | None:
+    """The noted copy, unless it belongs to the warehouse that this one branched from or has stale keys."""
+    copy = table.note("bucketed_keys")
+    if not copy or not copy["folder"].startswith(f"{home}/"):
+        return None
+    return copy if _checksum(table.read(), copy["last_id"]) == copy["checksum"] else None
+
+
+def bucketed_keys(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """Every ``row_key`` of a table, at least once, laid out so that a join on it needs no shuffle."""
+    spark, table = warehouse.spark, warehouse.table(spec)
+    home = f"{warehouse.location}/{spec.name}/keys"
+    rows = uncopied = table.read()
+    if copy := _usable_copy(table, home):
+        uncopied = rows.where(F.col("id") > copy["last_id"])
+    else:
+        copy = {"folder": f"{home}/{uuid4().hex}", "buckets": min(shuffle_partitions(spark), _MAX_BUCKETS)}
+
+    # Spark knows of buckets only through its catalog. The entry is external, so dropping it keeps the files.
+    entry = f"tillhouse_keys_{uuid4().hex}"
+    layout = f"USING parquet CLUSTERED BY (row_key) INTO {copy['buckets']} BUCKETS"
+    spark.sql(f"CREATE TABLE {entry} (row_key string) {layout} LOCATION :folder", {"folder": copy["folder"]})
+    try:
+        uncopied.select("row_key").dropna().repartition(copy["buckets"], "row_key").write.insertInto(entry)
+        last_id = table.last_id()
+        table.annotate(bucketed_keys=copy | {"last_id": last_id, "checksum": _checksum(rows, last_id)})
+        return spark.table(entry)
+    finally:
+        spark.sql(f"DROP TABLE {entry}")

@@ -111,6 +111,11 @@ class Table:
     def note(self, name: str, default: Any = None) -> Any:
         return self._current().notes.get(name, default)
 
+    def annotate(self, **notes: Any) -> None:
+        """Save notes without changing any row."""
+        version = self._current()
+        self._commit(version, version.parts, [], notes)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows with their declared schema; of the given partitions only, if any are named."""
         version = self._current(must_exist=True)
@@ -249,7 +254,8 @@ class Table:
         return [Part(f"{root}/{folder}", root, value) for folder, value in zip(folders, values)]
 
     def _commit(self, previous: Version, kept: list[Part], written: list[Part], notes: dict[str, Any]) -> None:
-        if kept and previous.ddl != self.spec.ddl:
+        ddl = previous.ddl if kept else self.spec.ddl
+        if written and ddl != self.spec.ddl:
             raise ValueError(f"{self.spec.name} is stored with other column types; only an overwrite can change them")
-        version = Version(previous.number + 1, self.spec.ddl, kept + written, {**previous.notes, **notes})
+        version = Version(previous.number + 1, ddl, kept + written, {**previous.notes, **notes})
         save_version(self._warehouse, self.spec.name, version)

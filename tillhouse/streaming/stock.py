@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import SECONDS_PER_HOUR, time_slot
 from tillhouse.model.tables import STG_INVENTORY, STG_SALES, derived_table
+from tillhouse.operators.bloom import narrow
+from tillhouse.operators.merge import last_per_key
 from tillhouse.sources.warehouse import Warehouse, open_target
 from tillhouse.streaming.replay import DELIVERIES, in_any_order, replay
 from tillhouse.streaming.sinks import for_each_delivery, progress_note
@@ -52,14 +54,24 @@ def merge_positions(positions: DataFrame) -> DataFrame:
     return newest.join(positions.groupBy(_SHELF).agg(F.sum("counts").alias("counts")), _SHELF)
 
 
-def stock_position_writer(warehouse: Warehouse, counts: DataFrame) -> DataStreamWriter:
-    """Merge each delivery into the stored positions, which hold one row per store and product."""
+def current_positions(stored: DataFrame) -> DataFrame:
+    """Each shelf's position among the stored ones: the one that has seen the most counts."""
+    return last_per_key(stored, _SHELF, ["counts"])
+
+
+def stock_position_writer(warehouse: Warehouse, counts: DataFrame, compact_every: int = 20) -> DataStreamWriter:
+    """Store the new position of each shelf that a delivery counts, leaving all other shelves alone.
+
+    Superseded positions are cleared out after every ``compact_every`` deliveries.
+    """
     positions = warehouse.table(STOCK_POSITIONS)
 
     def merge_counts(delivery: DataFrame, number: int) -> None:
         if note := progress_note(positions, number):
-            both = positions.read().unionByName(delivery, allowMissingColumns=True)
-            positions.overwrite(merge_positions(both), **note)
+            touched = current_positions(narrow(positions.read(), delivery, _SHELF))
+            positions.append(merge_positions(touched.unionByName(delivery, allowMissingColumns=True)), **note)
+        if (number + 1) % compact_every == 0:
+            positions.overwrite(current_positions(positions.read()))
 
     usable = counts.dropna(subset=[*_SHELF, "in_stock"])
     single = usable.select(*_SHELF, F.struct("row_created", "id", "in_stock").alias("latest"), F.lit(1).alias("counts"))
@@ -116,7 +128,7 @@ def stream_stock_positions(
     warehouse = open_target(spark, location, target)
     warehouse.table(STOCK_POSITIONS).reset()
     replay(partial(stock_position_writer, warehouse), in_any_order(warehouse, STG_INVENTORY, deliveries))
-    return warehouse.read(STOCK_POSITIONS).selectExpr(
+    return current_positions(warehouse.read(STOCK_POSITIONS)).selectExpr(
         *_SHELF,
         "latest.in_stock AS in_stock",
         "latest.row_created AS counted_at",
