@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.tables import FEED_LINES, WAREHOUSE_TABLES, TableSpec
-from tillhouse.sources.table import save_version
+from tillhouse.sources.versions import save_version
 from tillhouse.sql import expected_sql
 
 ALL_TABLES = (*WAREHOUSE_TABLES, FEED_LINES)
@@ -91,14 +91,15 @@ def query(location: str, statement: str) -> list[tuple]:
     return duck(location).sql(statement).fetchall()
 
 
-def assert_matches_sql(spark: SparkSession, job: Callable, location: str) -> None:
-    """Compare a job's columns, types and rows with those of its SQL statement."""
+def assert_matches_sql(spark: SparkSession, job: Callable, location: str) -> DataFrame:
+    """Compare a job's columns, types and rows with those of its SQL statement, and return its result."""
     result = job(spark, location)
     connection = duck(location)
     expected = connection.sql(expected_sql(job))
     type_names = [str(column_type).lower() for column_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(name, name) for name in type_names]))
     assert_same_rows(result.collect(), expected.fetchall())
+    return result
 
 
 def run_ahead(request, test: Callable, check: Callable[[str], object]) -> dict[str, Future]:

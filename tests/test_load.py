@@ -4,14 +4,19 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import odd_rows
 from tests.support import Stopped, in_order, read_tables, rows_of, run_ahead, stopping_before_commit, write_tables
-from tests.toy_shop import JAN_1, ONE_OF_EACH
+from tests.toy_shop import JAN_1, ONE_OF_EACH, TOY_SHOP
 from tillhouse.model.entities import ENTITIES, FACTS, SALES
 from tillhouse.model.tables import DIM_PRODUCT, DIM_STORE, ERROR_LOG, FACT_SALES, STAGING_TABLES
 from tillhouse.plans.loading import load_delivered_feeds, run_warehouse_load
+from tillhouse.plans.loading.clock import TRIAL_TIME
 from tillhouse.plans.loading.errors import ENTRY_KEY
+from tillhouse.plans.loading.load import Load
+from tillhouse.plans.loading.staging import stage_batch
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
 STOPS = ["dim_store", "error_log", "rejected_sales", "fact_inventory", "load_journal", "stg_sales", "stg_product"]
@@ -134,3 +139,14 @@ def test_delivered_text_ends_up_published(spark, tables, target):
     ]
     published = Warehouse(spark, target).read(FACT_SALES).drop("row_created")
     assert rows_of(published) == [(1, "s1", 20290506, "a", 1, 1, 3, 9)]
+    assert load_delivered_feeds(spark, location, target=target).isEmpty()
+
+
+def test_rows_staged_during_a_load_are_not_purged_unpublished(spark, tables):
+    warehouse = Warehouse(spark, tables(**TOY_SHOP))
+    with Scratch(spark) as scratch:
+        load = Load(warehouse, [1, 2], TRIAL_TIME, scratch)
+        straggler = warehouse.read(SALES.staging).where("id = 1").withColumn("row_key", F.lit("straggler"))
+        stage_batch(warehouse, SALES, straggler, 2, TRIAL_TIME)
+        load.purge()
+    assert [warehouse.read(spec).count() for spec in STAGING_TABLES] == [0, 0, 10, 0]

@@ -143,6 +143,11 @@ def test_purge_takes_one_batch_from_the_named_tables(spark, tables, target):
     assert Warehouse(spark, location).read(STG_SALES).count() == 9
 
 
+def test_purge_refuses_published_tables(spark, tables):
+    with pytest.raises(ValueError, match="not fact_sales"):
+        loading.purge_batch(spark, tables(), tables=["fact_sales"])
+
+
 def test_initializing_over_a_filled_warehouse_doubles_nothing(spark, tables, target):
     location = tables(**TOY_SHOP)
     for _ in range(2):

@@ -94,11 +94,12 @@ class TestNarrowingHistory:
     def test_a_small_batch_leaves_only_its_matches(self, sides):
         assert bloom.narrow(*sides, ["id"]).count() == 1000
 
-    def test_a_larger_batch_leaves_its_matches_and_few_others(self, sides, nothing_is_small):
+    def test_a_larger_batch_leaves_its_matches_and_few_others(self, sides, nothing_is_small, monkeypatch):
         history, incoming = sides
+        monkeypatch.setattr(bloom, "MAX_BROADCAST_HASHES", 1999)
         kept = bloom.narrow(history, incoming, ["id"])
         assert kept.where("id >= 49000").count() == 1000
-        assert kept.count() < 1000 + 0.02 * 49_000
+        assert 1000 < kept.count() < 1000 + 0.02 * 49_000
         assert rows_of(unseen(incoming, history, "id")) == [(number,) for number in range(50_000, 51_000)]
 
     def test_a_huge_batch_is_not_broadcast(self, sides, nothing_is_small, monkeypatch):

@@ -1,11 +1,14 @@
 """Every job that has a SQL statement returns what the statement says."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql, run_ahead, settings, write_tables
 from tillhouse.jobs import JOBS
 from tillhouse.sql import expected_sql
 
+JOB_LIST = Path(__file__).parents[1] / "docs" / "jobs.md"
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
@@ -19,13 +22,14 @@ def on_odd_tables(request, spark, odd):
 def on_empty_tables(request, spark, tmp_path_factory):
     location = write_tables(tmp_path_factory.mktemp("empty"))
 
-    def check(name: str) -> None:
+    def check(name: str) -> list[str]:
         if name in WITH_SQL:
-            assert_matches_sql(spark, JOBS[name], location)
-        else:
-            assert JOBS[name](spark, location).collect() == []
+            return assert_matches_sql(spark, JOBS[name], location).columns
+        result = JOBS[name](spark, location)
+        assert result.collect() == []
+        return result.columns
 
-    return run_ahead(request, test_empty_tables, check)
+    return run_ahead(request, test_empty_tables_give_the_documented_columns, check)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -34,5 +38,6 @@ def test_odd_tables_outside_utc(on_odd_tables, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(on_empty_tables, name):
-    on_empty_tables[name].result()
+def test_empty_tables_give_the_documented_columns(on_empty_tables, name):
+    (entry,) = [line for line in JOB_LIST.read_text().splitlines() if line.startswith(f"| `{name}` ")]
+    assert entry.endswith(f"| {', '.join(on_empty_tables[name].result())} |")

@@ -11,13 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import is_small, lookup
+from tillhouse.operators.skew import lookup
 
 # Five keys to a word, five bits each: under 1% false positives for 3.2 bytes a key, index included.
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
 
-# The largest filter that is sent to every executor: four million words, 64 MB of values.
+# What is sent to every executor at most: 16 MB of key hashes, or a filter of 64 MB.
+MAX_BROADCAST_HASHES = 2_000_000
 MAX_BROADCAST_KEYS = 20_000_000
 
 
@@ -54,24 +55,26 @@ class BloomFilter(NamedTuple):
         return probed.select(*rows.columns, _all_bits_set(keys).alias(name))
 
 
-def can_narrow(incoming: DataFrame) -> bool:
-    """Whether ``incoming`` has few enough rows for :func:`narrow` to have an effect."""
-    return is_small(incoming) or incoming.count() <= MAX_BROADCAST_KEYS
-
-
-def narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def try_narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Drop most ``history`` rows whose key isn't in ``incoming``, right where they are read.
 
     Matching a batch against years of history then shuffles about a batch's worth of rows, and no
-    match is ever dropped. A small batch sends its keys to the history, and a larger one a Bloom
-    filter of them. Beyond what can be broadcast, the history is returned whole for the join to shuffle.
+    match is ever dropped. A small batch sends the hashes of its keys to the history, and a larger
+    one a Bloom filter. If even that would be too large to broadcast, the result is None.
     """
-    wanted = incoming.select(*keys)
-    if is_small(wanted):
-        return history.join(F.broadcast(wanted), list(keys), "left_semi")
+    wanted = incoming.select([F.col(key).cast(history.schema[key].dataType) for key in keys])
     row_count = wanted.count()
     if row_count > MAX_BROADCAST_KEYS:
-        return history
+        return None
+    if row_count <= MAX_BROADCAST_HASHES:
+        hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
+        return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
     words, word_count = BloomFilter.of(wanted, keys, row_count)
     probed = history.withColumn("word", _word(keys, word_count)).join(F.broadcast(words), "word")
     return probed.where(_all_bits_set(keys)).select(history.columns)
+
+
+def narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of :func:`try_narrow`, or else the whole history for a join to shuffle."""
+    narrowed = try_narrow(history, incoming, keys)
+    return history if narrowed is None else narrowed

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.pairs import tiled_pairs
+from tillhouse.operators.sizes import task_count
 from tillhouse.operators.skew import lookup
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import Scratch, materialize
 
 MAX_LISTED_ITEMS = 256
@@ -24,8 +24,7 @@ _PAIR = ["item_a", "item_b"]
 
 
 def _listed_pairs(items: DataFrame, basket: list[str]) -> DataFrame:
-    # A fixed task count: adaptive execution would size the tasks by their input and not by the pairs.
-    spread = items.repartition(shuffle_partitions(items.sparkSession), *basket)
+    spread = items.repartition(task_count(items), *basket)
     contents = spread.groupBy(basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = contents.select(*basket, "items", F.posexplode("items").alias("position", "item_a"))
     later = F.slice("items", F.col("position") + 2, F.size("items"))

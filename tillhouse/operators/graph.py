@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import task_count
 from tillhouse.operators.skew import lookup, with_group_aggregates
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import copy_session
 from tillhouse.sources.scratch import Scratch, materialize
 
 _EDGES_PER_SLICE = 100_000
@@ -71,9 +72,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice
     The edges are partitioned once, so an iteration shuffles only scores. If there are hubs, their
     edges are cut into slices, at the price of a second shuffle that sends a score to each slice.
     """
-    spark = edges.sparkSession
-    arcs = both_directions(edges)
-    with Scratch(spark) as scratch:
+    arcs, tasks = both_directions(edges), task_count(edges)
+    # Every iteration has the same shape and size, so there is nothing to gain from planning it anew.
+    fixed_plan = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": False}
+    with Scratch(copy_session(edges.sparkSession, fixed_plan)) as scratch:
         degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
         nodes = scratch.materialize(degrees.withColumn("slices", F.ceil(F.col("neighbours") / edges_per_slice)))
         node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("slices") > 1)).first()
@@ -83,7 +85,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice
         inflow = F.sum(F.col("score") * F.col("share"))
         next_state = [F.max("neighbour_slices"), (1 - damping) * even_share + damping * inflow]
 
-        routes = _routes(arcs, nodes).repartition(shuffle_partitions(spark), *address).persist()
+        routes = scratch.materialize(_routes(arcs, nodes)).repartition(tasks, *address).persist()
         try:
             scores = nodes.select("node", "slices", F.lit(even_share).alias("score"))
             for iteration in range(iterations):
@@ -92,6 +94,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slice
                 sent = scores.withColumn("slice", every_slice) if hubs else scores
                 received = routes.join(sent.hint("shuffle_hash"), address).groupBy("neighbour")
                 scores = received.agg(*next_state).toDF("node", "slices", "score")
-            return materialize(nodes.join(scores, "node").select("node", "neighbours", "score"))
+            ranked = nodes.join(scores, "node").select("node", "neighbours", "score")
+            return Scratch(edges.sparkSession).materialize(ranked)
         finally:
             routes.unpersist()

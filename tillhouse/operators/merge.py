@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.frames import column_list
-from tillhouse.operators.skew import is_small, lookup
+from tillhouse.operators.sizes import is_small
+from tillhouse.operators.skew import lookup
 
 
 def _one_per_key(rows: DataFrame, keys: list[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import column_list, literal_array
+from tillhouse.operators.sizes import task_count
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict]:
     """Add a running total of each amount in an ``order`` without ties. Also returns the grand totals."""
-    bucket_count = shuffle_partitions(rows.sparkSession)
+    bucket_count = task_count(rows)
     # Range boundaries are sampled anew on each run, so the buckets are written down before use.
     ranged = rows.repartitionByRange(bucket_count, *order).withColumn("bucket", F.spark_partition_id())
     return _accumulate(materialize(ranged), bucket_count, order, amounts)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import task_count
 from tillhouse.operators.skew import with_group_aggregates
-from tillhouse.session import shuffle_partitions
 
 
 def tiled_pairs(rows: DataFrame, groups: Sequence[str], member: str, tile_size: int = 256) -> DataFrame:
@@ -26,8 +26,7 @@ def tiled_pairs(rows: DataFrame, groups: Sequence[str], member: str, tile_size:
     def side(own: str, other: str) -> DataFrame:
         values = [F.col(column).alias(f"{column}_{own}") for column in others]
         copies = blocked.select(*groups, *values, own_block.alias(f"block_{own}"), every_block.alias(f"block_{other}"))
-        # A fixed task count: adaptive execution would size the tasks by their small input.
-        return copies.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        return copies.repartition(task_count(rows), *tile)
 
     pairs = side("a", "b").join(side("b", "a"), tile)
     return pairs.where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("block_a", "block_b")

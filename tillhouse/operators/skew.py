@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import column_list, literal_array
+from tillhouse.operators.sizes import is_small
 from tillhouse.session import shuffle_partitions
 
 _PROBE_FRACTION = 0.01
@@ -18,18 +19,6 @@ _MIN_PROBED_ROWS = 10
 _SLICES_PER_TASK = 2
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``. No job runs to find out.
-
-    Spark sizes a join as the product of its sides, so the size of the files read counts as well.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plans = rows._jdf.queryExecution()
-    scans = plans.analyzed().collectLeaves()
-    scanned = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return scanned <= limit or plans.optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of slices it needs.
 

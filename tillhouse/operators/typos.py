@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.pairs import tiled_pairs
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.sizes import task_count
+from tillhouse.sources.scratch import materialize
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -15,12 +16,17 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     an insertion if a deletion from one gives the other. Barring hash collisions, which the final
     check removes, every candidate is a result.
     """
-    text = F.col("text")
-    spread = texts.where(text != "").repartition(shuffle_partitions(texts.sparkSession), "text")
-    positions = spread.select("text", F.explode(F.sequence(F.lit(1), F.length(text))).alias("position"))
-    deletions = positions.withColumn("remainder", F.xxhash64(F.overlay(text, F.lit(""), "position", 1)))
+    # A text has a row per code point below, so it goes by a number there. Writing fixes the numbers.
+    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    spread = numbered.where(F.col("text") != "").repartition(task_count(numbered), "number")
+    positions = spread.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("text"))))
+    remainder = F.xxhash64(F.overlay("text", F.lit(""), "position", 1))
+    deletions = positions.select("number", "position", remainder.alias("remainder"))
 
-    replaced = tiled_pairs(deletions, ["position", "remainder"], "text").select("text_a", "text_b")
-    wholes = texts.select(text.alias("text_a"), F.xxhash64(text).alias("remainder"))
-    inserted = deletions.join(wholes, "remainder").select("text_a", text.alias("text_b"))
-    return replaced.unionByName(inserted).distinct().where(F.levenshtein("text_a", "text_b") == 1)
+    replaced = tiled_pairs(deletions, ["position", "remainder"], "number").select("number_a", "number_b")
+    wholes = numbered.select(F.col("number").alias("number_a"), F.xxhash64("text").alias("remainder"))
+    inserted = deletions.join(wholes, "remainder").select("number_a", F.col("number").alias("number_b"))
+    pairs = replaced.unionByName(inserted).distinct()
+    for side in "ab":
+        pairs = pairs.join(numbered.toDF(f"text_{side}", f"number_{side}"), f"number_{side}")
+    return pairs.select("text_a", "text_b").where(F.levenshtein("text_a", "text_b") == 1)

@@ -5,6 +5,7 @@ size count; :mod:`tillhouse.operators.cooccurrence` explains how giant ones are
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +15,35 @@ from tillhouse.operators.frames import scalar
 from tillhouse.operators.graph import both_directions, connected_components, page_rank
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.star import Star
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import Scratch, materialize
 
 
 def _basket_items(spark: SparkSession, location: str) -> DataFrame:
     sold = Star(spark, location).sales.where(F.col("units_sold") > 0)
-    return materialize(sold.select(F.col("receipt").alias("basket"), F.col("product_id").alias("item")).distinct())
+    return sold.select(F.col("receipt").alias("basket"), F.col("product_id").alias("item")).distinct()
 
 
-def _pairs_with_baskets(items: DataFrame, min_baskets: int) -> DataFrame:
-    pairs = frequent_pairs(items, min_baskets).toDF("product_a", "product_b", "together")
-    per_product = items.groupBy("item").count()
+class _Counts(NamedTuple):
+    """How many baskets there are: in all, per product, and per frequent pair beside those of its two products."""
+
+    baskets: int
+    products: DataFrame
+    pairs: DataFrame
+
+
+def _count_baskets(spark: SparkSession, location: str, min_baskets: int) -> _Counts:
+    with Scratch(spark) as scratch:
+        items = scratch.materialize(_basket_items(spark, location))
+        baskets, products, pairs = side_by_side(
+            spark,
+            lambda: scalar(items, F.count_distinct("basket")),
+            lambda: materialize(items.groupBy("item").count()),
+            lambda: frequent_pairs(items, min_baskets).toDF("product_a", "product_b", "together"),
+        )
     for side in "ab":
-        pairs = lookup(pairs, per_product.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b")
+        pairs = lookup(pairs, products.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    return _Counts(baskets, products, pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b"))
 
 
 def product_pair_affinity(spark: SparkSession, location: str, *, min_baskets: int = 3) -> DataFrame:
@@ -35,16 +51,10 @@ def product_pair_affinity(spark: SparkSession, location: str, *, min_baskets: in
 
     A lift above 1 means that the two meet more often than their popularity alone explains.
     """
-    items = _basket_items(spark, location)
-    basket_count = scalar(items, F.count_distinct("basket"))
-    together = F.col("together")
-    return _pairs_with_baskets(items, min_baskets).withColumns(
-        {
-            "confidence_ab": together / F.col("baskets_a"),
-            "confidence_ba": together / F.col("baskets_b"),
-            "lift": together.cast("double") * basket_count / (F.col("baskets_a").cast("double") * F.col("baskets_b")),
-        }
-    )
+    counts = _count_baskets(spark, location, min_baskets)
+    confidence_ab, confidence_ba = (F.col("together") / F.col(f"baskets_{side}") for side in "ab")
+    lift = F.col("together").cast("double") * counts.baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return counts.pairs.withColumns({"confidence_ab": confidence_ab, "confidence_ba": confidence_ba, "lift": lift})
 
 
 def product_families(spark: SparkSession, location: str, *, min_baskets: int = 3, min_percent: int = 10) -> DataFrame:
@@ -53,11 +63,10 @@ def product_families(spark: SparkSession, location: str, *, min_baskets: int = 3
     Two products are linked if their joint baskets are at least ``min_percent`` of each one's, which
     keeps a carrier bag from joining everything. A family is named after its lowest product id.
     """
-    items = _basket_items(spark, location)
+    counts = _count_baskets(spark, location, min_baskets)
     strong = 100 * F.col("together") >= min_percent * F.greatest("baskets_a", "baskets_b")
-    pairs = _pairs_with_baskets(items, min_baskets)
-    links = materialize(pairs.where(strong).selectExpr("product_a AS a", "product_b AS b"))
-    products = items.select(F.col("item").alias("node")).distinct()
+    links = materialize(counts.pairs.where(strong).selectExpr("product_a AS a", "product_b AS b"))
+    products = counts.products.select(F.col("item").alias("node"))
     link_counts = both_directions(links).groupBy("node").count()
     return (
         products.join(connected_components(links), "node", "left")
@@ -75,7 +84,9 @@ def product_centrality(
     spark: SparkSession, location: str, *, min_baskets: int = 2, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score products by PageRank over their joint baskets, to find those that pull other sales."""
-    edges = frequent_pairs(_basket_items(spark, location), min_baskets).toDF("a", "b", "weight")
+    with Scratch(spark) as scratch:
+        items = scratch.materialize(_basket_items(spark, location))
+        edges = frequent_pairs(items, min_baskets).toDF("a", "b", "weight")
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "product_id")
 
 
@@ -86,9 +97,11 @@ def frequent_itemsets(
 
     A set must be in ``min_baskets`` baskets, and in at least one of every ``one_in``.
     """
-    items = _basket_items(spark, location)
-    basket_count = scalar(items, F.count_distinct("basket"))
-    return frequent_sets(items, max(min_baskets, math.ceil(basket_count / one_in)), max_size).select(
+    with Scratch(spark) as scratch:
+        items = scratch.materialize(_basket_items(spark, location))
+        basket_count = scalar(items, F.count_distinct("basket"))
+        sets = frequent_sets(items, max(min_baskets, math.ceil(basket_count / one_in)), max_size)
+    return sets.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("items"),
         F.size("items").alias("item_count"),
         "baskets",

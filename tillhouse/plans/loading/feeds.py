@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import as_type
 from tillhouse.model.entities import INVENTORY, PRODUCT, SALES, STORE, Entity
 from tillhouse.model.tables import FEED_LINES, ROW_KEY, Field, TableSpec, derived_table
+from tillhouse.operators.merge import unseen
 from tillhouse.operators.skew import with_group_aggregates
 from tillhouse.plans.loading.clock import run_time_for
 from tillhouse.plans.loading.staging import stage_rows
@@ -31,6 +32,11 @@ def refused_lines(entity: Entity) -> TableSpec:
     return derived_table(f"refused_{entity.name}_lines", {**columns, "status": "string"})
 
 
+def staged_lines(entity: Entity) -> TableSpec:
+    """The ids of an entity's lines that were staged. Unlike staging itself, this outlasts the purge."""
+    return derived_table(f"staged_{entity.name}_lines", {"line_id": "bigint"})
+
+
 def _line_fields(entity: Entity) -> tuple[Field, ...]:
     return (ROW_KEY, *entity.staging.payload)
 
@@ -66,14 +72,21 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     return judged.select(*lines.columns, "status", *values)
 
 
+def _stage_once(warehouse: Warehouse, entity: Entity, accepted: DataFrame, run_time: datetime) -> None:
+    ledger = warehouse.table(staged_lines(entity))
+    new = unseen(accepted, ledger.read(), "line_id")
+    stage_rows(warehouse, entity, new, run_time)
+    ledger.append(new)
+
+
 def stage_feed(warehouse: Warehouse, entity: Entity, batch_ids: Sequence[int] | None, run_time: datetime) -> DataFrame:
-    """Stage an entity's good lines and quarantine the others. Returns every line's status and fields."""
+    """Stage an entity's good lines and quarantine the others, each once. Returns every line's status and fields."""
     lines = warehouse.read(FEED_LINES, batch_ids).where(F.col("entity") == entity.name)
     parsed = materialize(parse_lines(lines, entity))
     accepted = F.col("status") == "staged"
     side_by_side(
         warehouse.spark,
-        lambda: stage_rows(warehouse, entity, parsed.where(accepted), run_time),
+        lambda: _stage_once(warehouse, entity, parsed.where(accepted), run_time),
         lambda: insert_unseen(warehouse.table(refused_lines(entity)), parsed.where(~accepted), "line_id"),
     )
     return parsed.select("line_id", "row_batch_id", "status", *(field.name for field in _line_fields(entity)))

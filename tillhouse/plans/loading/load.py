@@ -73,6 +73,7 @@ class Load:
         self._run_time = run_time
         self._scratch = scratch
         self._accounts: list[DataFrame] = []
+        self._staging_at_start = {entity: self._staging_state(entity) for entity in ENTITIES}
 
     def publish_dimensions(self) -> None:
         spark = self._warehouse.spark
@@ -93,9 +94,14 @@ class Load:
         return self._warehouse.table(LOAD_JOURNAL).append(entries).drop("run_time")
 
     def purge(self) -> None:
+        """Delete the batches from staging. A table that received more rows for them meanwhile awaits the next run."""
         # Facts go first: as long as any are staged, a rerun needs to know which arrivals apply.
         for entities in (FACTS, DIMENSIONS):
-            delete_batches(self._warehouse, [entity.staging for entity in entities], self._batch_ids)
+            settled = [entity for entity in entities if self._staging_state(entity) == self._staging_at_start[entity]]
+            delete_batches(self._warehouse, [entity.staging for entity in settled], self._batch_ids)
+
+    def _staging_state(self, entity: Entity) -> str:
+        return self._warehouse.table(entity.staging).fingerprint(self._batch_ids)
 
     def _staged(self, entity: Entity) -> DataFrame:
         return self._warehouse.read(entity.staging, self._batch_ids)
@@ -141,13 +147,15 @@ def run_warehouse_load(
     return load_batches(open_target(spark, location, target), batch_ids, run_time_for(target))
 
 
-def load_delivered_feeds(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def load_delivered_feeds(
+    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+) -> DataFrame:
     """Take delivered text all the way: stage the four feeds, fill the calendar and load all that waits."""
     warehouse = open_target(spark, location, target)
     run_time = run_time_for(target)
-    feeds = [partial(stage_feed, warehouse, entity, None, run_time) for entity in ENTITIES]
+    feeds = [partial(stage_feed, warehouse, entity, batch_ids, run_time) for entity in ENTITIES]
     side_by_side(spark, partial(add_missing_days, warehouse, FIRST_DAY, LAST_DAY), *feeds)
-    return load_batches(warehouse, None, run_time)
+    return load_batches(warehouse, batch_ids, run_time)
 
 
 def load_and_report_turnover(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ def purge_batch(
 
     The batch goes whether or not it was published.
     """
+    if unknown := set(tables) - set(_STAGING_BY_NAME):
+        raise ValueError(f"only staging tables can be purged, not {', '.join(sorted(unknown))}")
     warehouse = open_target(spark, location, target)
     specs = [_STAGING_BY_NAME[name] for name in tables]
     delete_batches(warehouse, specs, warehouse.batch_ids(*specs)[:1] if batch_id is None else [batch_id])

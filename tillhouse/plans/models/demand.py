@@ -123,5 +123,5 @@ def forecast_store_demand(spark: SparkSession, location: str, *, horizon: int =
         "category",
         F.date_from_unix_date(first_monday + 7 * F.col("week")).alias("week_start"),
         "actual_units",
-        (F.col("share") * F.lit(chain)[F.col("week")]).alias("forecast_units"),
+        F.round(F.col("share") * F.lit(chain)[F.col("week")], 6).alias("forecast_units"),
     )

@@ -59,7 +59,8 @@ def stockout_risk(spark: SparkSession, location: str) -> DataFrame:
         examples = scratch.materialize(examples.select("features", F.col("was_out").cast("double").alias("label")))
         if examples.select("label").distinct().count() == 2:
             model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(examples)
-            scored = model.transform(described).withColumn("risk", vector_to_array("probability")[1])
+            # Rounded, so that the order in which tasks finish doesn't show in the last digits.
+            scored = model.transform(described).withColumn("risk", F.round(vector_to_array("probability")[1], 6))
         else:
             scored = described.withColumn("risk", F.col("pair_rate"))
     return scored.join(outcomes, STORE_PRODUCT).select(*STORE_PRODUCT, "earlier_counts", "was_out", "risk")

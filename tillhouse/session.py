@@ -33,6 +33,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def copy_session(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> SparkSession:
+    """A session with the same settings but for ``changes``. The given one, which others may share, stays as it is."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -12,13 +12,10 @@ A table has one writer at a time.
 """
 
 import hashlib
-import json
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
-from functools import reduce
-from typing import Any, NamedTuple
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -26,72 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import Field, TableSpec
+from tillhouse.operators.frames import distinct_values, scalar, stack
 from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.versions import Part, Version, latest_version, save_version
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
-class Part(NamedTuple):
-    """A folder of rows. ``root`` and ``partition`` are None if it isn't one partition's folder."""
-
-    path: str
-    root: str | None = None
-    partition: str | None = None
-
-    def moved(self, old: str, new: str) -> "Part":
-        """The same part under the folder ``new``, if it lies under ``old``."""
-        if not self.path.startswith(f"{old}/"):
-            return self
-        return Part(new + self.path.removeprefix(old), self.root and new + self.root.removeprefix(old), self.partition)
-
-
-class Version(NamedTuple):
-    """One state of a table. ``notes`` are values that a job saves together with its rows."""
-
-    number: int
-    ddl: str
-    parts: list[Part]
-    notes: dict[str, Any]
-
-    def holding(self, partitions: Collection) -> list[Part]:
-        """The parts that may have rows of the given partitions."""
-        wanted = {None, *map(str, partitions)}
-        return [part for part in self.parts if part.partition in wanted]
-
-    @property
-    def mixed_parts(self) -> list[Part]:
-        """The parts that are not laid out by partition."""
-        return self.holding([])
-
-
-def _version_file(name: str, number: int) -> str:
-    return f"{name}/versions/{number:010d}.json"
-
-
-def latest_version(warehouse: Folder, name: str) -> Version | None:
-    """A table's newest version. They are numbered from 1 without gaps, so a few probes find it."""
-
-    def is_missing(number: int) -> bool:
-        return not warehouse.has(_version_file(name, number))
-
-    beyond = 1
-    while not is_missing(beyond):
-        beyond *= 4
-    number = bisect_left(range(beyond), True, lo=1, key=is_missing) - 1
-    if number == 0:
-        return None
-    saved = Version(**json.loads(warehouse.read_text(_version_file(name, number))))
-    return saved._replace(parts=[Part(*part).moved(".", warehouse.location) for part in saved.parts])
-
-
-def save_version(warehouse: Folder, name: str, version: Version) -> None:
-    """Save a version. The warehouse's own folders are named relative to it, so that it can be moved."""
-    portable = version._replace(parts=[part.moved(warehouse.location, ".") for part in version.parts])
-    warehouse.create_text(_version_file(name, version.number), json.dumps(portable._asdict()))
-
-
 class Table:
     """One table of a warehouse. A "partition" is one value of its last ``partition_by`` column."""
 
@@ -133,8 +73,7 @@ class Table:
         version = self._current(must_exist=True)
         found = {part.partition for part in version.parts if part.root}
         if mixed := version.mixed_parts:
-            values = self._scan(mixed, version.ddl).select(self._partition()).distinct()
-            found.update(str(value) for (value,) in values.collect())
+            found.update(map(str, distinct_values(self._scan(mixed, version.ddl), self._partition())))
         return found
 
     def batch_ids(self) -> list[int]:
@@ -144,14 +83,14 @@ class Table:
     def fingerprint(self, partitions: Collection) -> str:
         """A value that stays the same for as long as the given partitions are not written to."""
         paths = sorted(part.path for part in self._current().holding(partitions))
-        return hashlib.sha256(json.dumps(paths).encode()).hexdigest()
+        return hashlib.sha256("\n".join(paths).encode()).hexdigest()
 
     def last_id(self) -> int:
         """The highest id given so far, or 0. Once noted, it outlasts the rows, so ids are never reused."""
         noted = self.note("last_id")
         if noted is not None:
             return noted
-        return (self.read().agg(F.max("id")).first()[0] or 0) if self._current().parts else 0
+        return (scalar(self.read(), F.max("id")) or 0) if self._current().parts else 0
 
     def reset(self) -> None:
         """Start again as an empty table with the declared schema."""
@@ -179,11 +118,11 @@ class Table:
         added = [] if rows is None else [rows.select(self.spec.columns)]
         if mixed := version.mixed_parts:
             added.append(self._scan(mixed, version.ddl).where(~self._partition().isin(list(partitions))))
-        written = self._write(reduce(DataFrame.unionByName, added)) if added else []
+        written = self._write(stack(added)) if added else []
         self._commit(version, kept, written, notes)
 
     def delete_batches(self, batch_ids: Collection[int]) -> None:
-        """Delete whole batches, which moves no data. Unknown batches change nothing."""
+        """Take whole batches out of the table. Unknown batches change nothing."""
         present = set(self.batch_ids())
         if present.isdisjoint(batch_ids):
             return
@@ -221,11 +160,10 @@ class Table:
         paths_by_root = defaultdict(list)
         for part in parts:
             paths_by_root[part.root].append(_GLOB_CHARACTER.sub(r"\\\g<0>", part.path))
-        scans = [
+        return stack(
             self._declared(self.spark.read.load(paths, "parquet", ddl, **({"basePath": root} if root else {})))
             for root, paths in paths_by_root.items()
-        ]
-        return reduce(DataFrame.unionByName, scans)
+        )
 
     def _write(self, rows: DataFrame) -> list[Part]:
         write = f"write=w{uuid4().hex}"

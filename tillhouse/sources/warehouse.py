@@ -9,7 +9,8 @@ from tillhouse.model.tables import FEED_LINES, WAREHOUSE_TABLES, TableSpec
 from tillhouse.session import side_by_side
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Table, latest_version, save_version
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import latest_version, save_version
 
 _DECLARED = {spec.name: spec for spec in (*WAREHOUSE_TABLES, FEED_LINES)}
 

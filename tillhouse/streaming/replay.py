@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.model.tables import TableSpec
+from tillhouse.operators.sizes import task_count
+from tillhouse.session import copy_session
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 
+_BYTES_PER_STATE_PARTITION = 1024 * 1024
+
 
 def in_batch_order(warehouse: Warehouse, spec: TableSpec, deliveries: int) -> list[DataFrame]:
     """All rows of a table as deliveries of whole batches, the oldest first."""
@@ -33,7 +37,8 @@ def replay(make_writer: Callable[..., DataStreamWriter], *inputs: Sequence[DataF
     The query stops after each delivery and starts again from its checkpoint for the next, the way a
     scheduled job would.
     """
-    spark = inputs[0][0].sparkSession
+    partitions = max(task_count(rows, _BYTES_PER_STATE_PARTITION) for deliveries in inputs for rows in deliveries)
+    spark = copy_session(inputs[0][0].sparkSession, {"spark.sql.shuffle.partitions": partitions})
     with Scratch(spark) as scratch:
         for delivery in zip(*inputs, strict=True):
             streams = []
