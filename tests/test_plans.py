@@ -19,7 +19,8 @@ SKEW_PRONE = [
     "price_sales_as_of_batch",
     "product_pair_affinity",
     "publish_sales",
-    "turnover_and_costs",
+    "stream_error_rates",
+    "store_growth",
 ]
 
 
@@ -73,5 +74,13 @@ def test_no_dimension_is_broadcast_regardless_of_its_size(spark, odd, nothing_is
     assert "Broadcast" not in plan_of(sales.turnover_and_costs(spark, odd))
 
 
+def test_top_products_scan_the_sales_once_and_cut_before_the_shuffle(spark, chain):
+    report = sales.top_products_per_store(spark, chain)
+    report.collect()
+    final_plan = plan_of(report).partition("== Initial Plan ==")[0]
+    assert final_plan.count("/fact_sales.parquet") == 1
+    assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan)
+
+
 def test_stock_cover_pushes_its_window_into_the_scan(spark, chain):
     assert re.search(r"FileScan .*DataFilters: \[.*date_key#\d+L >= Subquery", plan_of(stock.stock_cover(spark, chain)))

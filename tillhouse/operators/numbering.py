@@ -16,6 +16,7 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 _BUCKETS_PER_TASK = 8
+_MAX_ID_BUCKETS = 2**15
 
 
 def _accumulate(
@@ -50,7 +51,7 @@ def assign_ids(rows: DataFrame, key: str | Sequence[str], last_id: int) -> tuple
     id under every partitioning and on every retry of a task.
     """
     keys = column_list(key)
-    bucket_count = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    bucket_count = min(_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_ID_BUCKETS)
     digest = F.md5(F.concat_ws("|", *(F.col(column).cast("string") for column in keys)))
     hashed = rows.withColumn("key_hash", F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"))
     bucketed = hashed.withColumn("bucket", F.shiftright(F.col("key_hash") * bucket_count, 32).cast("int"))

@@ -4,13 +4,12 @@ Both look for hot keys first and cost nothing extra where there are none. Adapti
 is not enough: it splits no window, and no join that has an aggregate on its key as one side.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import column_list, literal_array
+from tillhouse.operators.frames import column_list, literal_array, overall
 from tillhouse.operators.sizes import is_small
 from tillhouse.session import shuffle_partitions
 
@@ -30,26 +29,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(slices + 1))
-    probed = counts.pop(None, 0)
-    return {
-        key_hash: math.ceil(slices * count / probed)
-        for key_hash, count in counts.items()
-        if count >= _MIN_PROBED_ROWS and slices * count > probed
-    }
+    counts = probe.groupBy("key_hash").count()
+    needed = F.ceil(slices * F.col("count") / overall(counts, F.sum("count")))
+    frequent = counts.where(F.col("count") >= _MIN_PROBED_ROWS).select("key_hash", needed.alias("slices"))
+    return dict(frequent.where(F.col("slices") > 1).collect())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", typical: DataFrame | None = None
+) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     While the table is small, this is a plain join and Spark broadcasts by its own size check. Beyond
     that both sides are shuffled, with the rows of each hot key (null included) cut into slices and
     the table's matching rows repeated for every slice. The result is that of ``rows.join`` either way.
+    A stream cannot be probed, so its hot keys are taken from stored rows that are ``typical`` of it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = column_list(on)
-    hot = {} if is_small(table) else hot_keys(rows, keys)
+    hot = {} if is_small(table) else hot_keys(rows if typical is None else typical, keys)
     if not hot:
         return rows.join(table, keys, how)
 

@@ -47,9 +47,10 @@ def _count_baskets(spark: SparkSession, location: str, min_baskets: int) -> _Cou
 
 
 def product_pair_affinity(spark: SparkSession, location: str, *, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that are bought together, with the confidence both ways and the lift.
+    """Measure how strongly two products attract each other, for shelf placement and cross-selling.
 
-    A lift above 1 means that the two meet more often than their popularity alone explains.
+    A confidence is the share of one product's baskets that also hold the other. A lift above 1 means
+    that the two meet more often than their popularity alone explains.
     """
     counts = _count_baskets(spark, location, min_baskets)
     confidence_ab, confidence_ba = (F.col("together") / F.col(f"baskets_{side}") for side in "ab")
@@ -58,10 +59,11 @@ def product_pair_affinity(spark: SparkSession, location: str, *, min_baskets: in
 
 
 def product_families(spark: SparkSession, location: str, *, min_baskets: int = 3, min_percent: int = 10) -> DataFrame:
-    """Group products into families that are connected by being bought together often.
+    """Split the catalogue into families of products that shoppers treat as belonging together.
 
     Two products are linked if their joint baskets are at least ``min_percent`` of each one's, which
-    keeps a carrier bag from joining everything. A family is named after its lowest product id.
+    keeps a carrier bag from joining everything. A family is all that links can reach, and is named
+    after its lowest product id.
     """
     counts = _count_baskets(spark, location, min_baskets)
     strong = 100 * F.col("together") >= min_percent * F.greatest("baskets_a", "baskets_b")
@@ -83,7 +85,7 @@ def product_families(spark: SparkSession, location: str, *, min_baskets: int = 3
 def product_centrality(
     spark: SparkSession, location: str, *, min_baskets: int = 2, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score products by PageRank over their joint baskets, to find those that pull other sales."""
+    """Rank products by PageRank over their joint baskets. Dropping a high scorer would hurt many others."""
     with Scratch(spark) as scratch:
         items = scratch.materialize(_basket_items(spark, location))
         edges = frequent_pairs(items, min_baskets).toDF("a", "b", "weight")
@@ -93,9 +95,9 @@ def product_centrality(
 def frequent_itemsets(
     spark: SparkSession, location: str, *, min_baskets: int = 5, one_in: int = 50_000, max_size: int = 4
 ) -> DataFrame:
-    """Sets of products that are often bought together, as candidates for bundles.
+    """Suggest bundles: combinations of up to ``max_size`` products that keep turning up on one receipt.
 
-    A set must be in ``min_baskets`` baskets, and in at least one of every ``one_in``.
+    A combination must be in ``min_baskets`` baskets, and in at least one of every ``one_in``.
     """
     with Scratch(spark) as scratch:
         items = scratch.materialize(_basket_items(spark, location))

@@ -24,10 +24,10 @@ _SIGNATURES_PER_TILE = 16
 
 
 def approx_distinct_baskets(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct receipts and products per store and month, per store, per month and in all, to about 1%.
+    """How many different receipts and products each store, each month and the chain saw, to about 1%.
 
-    Distinct counts cannot be added up, but their HyperLogLog sketches can be united. So only the
-    finest level reads the sales.
+    Distinct counts cannot be added up, but their HyperLogLog sketches can be united. So only the finest
+    level, a store's month, reads the sales.
     """
     sales = Star(spark, location).sales_with("year_month").where(F.isnotnull("year_month"))
     # Receipts are hashed first because the sketch would ignore empty text.
@@ -43,9 +43,9 @@ def approx_distinct_baskets(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_basket_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    """Percentiles of the basket amount for each store and, under a null store, for the chain.
+    """What a small, a typical and a large basket costs in each store and, under a null store, in the chain.
 
-    Each is the amount of a real basket whose rank is within 0.02% of the one asked for.
+    Each percentile is the amount of a real basket whose rank is within 0.02% of the one asked for.
     """
     baskets = Star(spark, location).sales_with("price").groupBy("store_id", "receipt").agg(turnover())
     amounts = F.percentile_approx("turnover", [percent / 100 for percent in PERCENTS], _QUANTILE_ACCURACY)

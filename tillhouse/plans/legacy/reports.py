@@ -24,17 +24,17 @@ class LegacyStar(Star):
 
 
 def units_sold_literal(spark: SparkSession, location: str) -> DataFrame:
-    """Units sold per store, product and day, as a legacy warehouse reports them."""
+    """The ``units_sold`` report as a legacy warehouse would print it."""
     return daily_units(LegacyStar(spark, location))
 
 
 def turnover_and_costs_literal(spark: SparkSession, location: str) -> DataFrame:
-    """Turnover and costs per store, product and day, as a legacy warehouse reports them."""
+    """The ``turnover_and_costs`` report as a legacy warehouse would print it."""
     return daily_turnover(LegacyStar(spark, location))
 
 
 def basket_averages_literal(spark: SparkSession, location: str, *, fail_on_empty_basket: bool = False) -> DataFrame:
-    """The mean basket, as a legacy warehouse reports it.
+    """The ``basket_averages`` report as a legacy warehouse would print it.
 
     There, a basket whose items cancel out stops the report; ``fail_on_empty_basket`` does the same.
     """
@@ -46,7 +46,7 @@ def basket_averages_literal(spark: SparkSession, location: str, *, fail_on_empty
 
 
 def stock_levels_literal(spark: SparkSession, location: str) -> DataFrame:
-    """Summed stock counts per store and product, as a legacy warehouse reports them."""
+    """The ``stock_levels`` report as a legacy warehouse would print it."""
     return summed_stock(LegacyStar(spark, location))
 
 

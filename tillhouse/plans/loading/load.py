@@ -139,7 +139,7 @@ def load_batches(warehouse: Warehouse, batch_ids: Sequence[int] | None, run_time
 def run_warehouse_load(
     spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
 ) -> DataFrame:
-    """Publish and purge the staged batches, and account for every staged row.
+    """The regular load: publish and purge the staged batches, and tell what became of their rows.
 
     Per entity and batch, ``staged`` is ``inserted`` plus ``matched`` (the key was already published)
     plus ``rejected`` (kept in quarantine with its reasons).
@@ -159,10 +159,10 @@ def load_delivered_feeds(
 
 
 def load_and_report_turnover(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
-    """Publish all waiting products, stores and sales, then store and return the monthly figures.
+    """Bring products, stores and sales up to date, then store and return the figures per month.
 
-    All dimension batches go first, so a sale loads even if its product came in a later batch.
-    Staging is not purged. New names and amounts apply to old sales too.
+    All dimension batches go first, so a sale loads even if its product came later. Staging is not
+    purged. Renamed or repriced products show that way in past months as well.
     """
     warehouse = open_target(spark, location, target)
     run_time = run_time_for(target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import as_integer
 from tillhouse.functions.text import names_where
-from tillhouse.model.entities import DATE_LINK, PRODUCT_LINK, Fact, Link
+from tillhouse.model.entities import DATE_LINK, PRODUCT_LINK, SALES, Fact, Link
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.warehouse import Warehouse
 
@@ -21,12 +21,12 @@ def keyed_rows(warehouse: Warehouse, link: Link) -> DataFrame:
     return warehouse.read(link.table).withColumns(added).where(F.isnotnull(link.key_column))
 
 
-def _attach(staged: DataFrame, rows: DataFrame, link: Link) -> DataFrame:
+def _attach(staged: DataFrame, rows: DataFrame, link: Link, typical: DataFrame | None = None) -> DataFrame:
     # '7' and '07' are two rows for one integer. Taking either would be a guess, so the id stays null.
     members = rows.groupBy(link.key_column).agg(
         F.when(F.count("*") == 1, F.min(link.id_column)).alias(link.id_column), F.lit(True).alias("known")
     )
-    joined = lookup(staged, members, link.key_column, "left")
+    joined = lookup(staged, members, link.key_column, "left", typical)
     return joined.select(*staged.columns, link.id_column, F.isnotnull("known").alias(f"{link.name}_known"))
 
 
@@ -56,8 +56,13 @@ def _attach_as_of_batch(staged: DataFrame, rows: DataFrame, link: Link, arrivals
 
 
 def flag_known_products(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``product_known``, which the sales rules test, and ``product_id``. ``staged`` may be a stream."""
-    return _attach(staged, keyed_rows(warehouse, PRODUCT_LINK), PRODUCT_LINK)
+    """Add ``product_known``, which the sales rules test, and ``product_id``.
+
+    ``staged`` may be a stream. Its best sellers are then taken to be those of sales staging.
+    """
+    staging = warehouse.table(SALES.staging)
+    typical = staging.read() if staged.isStreaming and staging.version() else None
+    return _attach(staged, keyed_rows(warehouse, PRODUCT_LINK), PRODUCT_LINK, typical)
 
 
 def resolve(

@@ -42,10 +42,11 @@ def _repoint(facts: Table, merges: DataFrame) -> None:
 
 
 def merge_duplicate_products(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
-    """Merge each chain of duplicate products into its lowest id, and move their sales and stock there.
+    """Fold each chain of duplicate products into its lowest id, so that its facts are reported as one.
 
     The map is stored first and the dimension is changed last. So no fact ever points to a missing
-    product, and a stopped run can be repeated. Returns every member of a group with what it gave up.
+    product, and a stopped run can be repeated. Returns every member of a group with the facts it gave
+    up.
     """
     warehouse = open_target(spark, location, target)
     dimension = warehouse.table(DIM_PRODUCT)

@@ -21,10 +21,10 @@ _MIX_MEMORY = 0.98
 
 
 def smoothed_product_demand(spark: SparkSession, location: str, *, alpha: float = 0.2) -> DataFrame:
-    """Each product's weekly demand by exponential smoothing, as the base for reordering.
+    """How many units of each product the chain now sells in a week, for buyers to order by.
 
-    The series runs from the product's first week to the chain's last. Weeks without sales, or with
-    more returns than sales, count as 0.
+    The ``level`` is an exponentially weighted mean from the product's first week to the chain's last.
+    Weeks without sales, or with more returns than sales, count as 0.
     """
     sales = Star(spark, location).dated_sales().withColumn("week", week_start("day"))
     weeks = sales.groupBy("product_id", "week").agg(F.greatest(F.sum("units_sold"), F.lit(0)).alias("demand"))
@@ -38,9 +38,10 @@ def smoothed_product_demand(spark: SparkSession, location: str, *, alpha: float
 
 
 def product_sales_trends(spark: SparkSession, location: str, *, min_months: int = 3) -> DataFrame:
-    """The least-squares line through each product's monthly units, to find rising and fading products.
+    """Which products are catching on and which are dying out, by a regression of monthly units on time.
 
-    The sums are exact integers, so a flat series has a slope of exactly 0.
+    ``slope`` is in units per month. The sums are exact integers, so a flat series has a slope of
+    exactly 0.
     """
 
     def exact(value: Column) -> Column:

@@ -57,9 +57,9 @@ def product_price_history(spark: SparkSession, location: str, *, target: str | N
 
 
 def price_sales_as_of_batch(spark: SparkSession, location: str) -> DataFrame:
-    """Value each staged sale at the price in force in its own batch instead of the latest price.
+    """What each staged sale would have brought in at the time, before later batches changed the price.
 
-    That is the last ``staged`` price up to that batch, else the ``published`` one, else ``none``.
+    That is the last ``staged`` price up to the sale's batch, else the ``published`` one, else ``none``.
     """
     warehouse = Warehouse(spark, location)
     prices = _known_amounts(warehouse).withColumn("product_key", as_integer(F.col("row_key")))
@@ -107,7 +107,10 @@ def suspicious_prices(spark: SparkSession, location: str, *, factor: int = 10) -
 
 
 def price_restatement(spark: SparkSession, location: str) -> DataFrame:
-    """How much past turnover will change, per category and month, once the waiting prices are published."""
+    """Warn how the staged prices will rewrite the turnover already reported, per category and month.
+
+    Sales hold no price, so publishing a new one changes the past as well.
+    """
     star = Star(spark, location)
     staged = _repaired_products(star.warehouse).select("row_key", "row_batch_id", "id", "price")
     waiting = latest_rows(staged).select("row_key", F.col("price").alias("new_price"))

@@ -56,7 +56,7 @@ def _missing_values(staged: DataFrame, entity: Entity) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, location: str) -> DataFrame:
-    """Per staged batch, the nulls in each column that the published table requires, and the first such row."""
+    """Show where senders leave out values that publishing needs: a count and an example per batch and column."""
     warehouse = Warehouse(spark, location)
     return stack(_missing_values(warehouse.read(entity.staging), entity) for entity in ENTITIES)
 
@@ -64,7 +64,7 @@ def check_required_columns(spark: SparkSession, location: str) -> DataFrame:
 def check_unique_feed_keys(spark: SparkSession, location: str) -> DataFrame:
     """Business keys that were delivered on several lines of one batch, and in how many wordings.
 
-    Lines need not be otherwise valid, and two missing keys count as the same key.
+    Malformed lines count too, and so do several lines that all lack a key.
     """
     key = ["entity", "row_batch_id", "row_key"]
     lines = Warehouse(spark, location).read(FEED_LINES).where(F.isnotnull("line")).drop("received_at").distinct()
@@ -110,7 +110,11 @@ def preview_dimension_changes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_product_keys(spark: SparkSession, location: str) -> DataFrame:
-    """Unknown product keys in staged sales: what each holds back, and the batch that will bring its product."""
+    """Products that the tills sell and the warehouse doesn't know, to chase up with whoever keeps the catalogue.
+
+    Each comes with the staged sales that wait for it, and with the staged batch that brings it, if one
+    does.
+    """
     warehouse = Warehouse(spark, location)
     demand = warehouse.read(STG_SALES).groupBy("product_key")
     demand = demand.agg(
@@ -126,7 +130,7 @@ def orphan_product_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def late_sales_profile(spark: SparkSession, location: str) -> DataFrame:
-    """How many days after the sale each store's lines reach staging, to judge when a day is complete.
+    """How many days each store takes to send its sales, and so how long a day's figures keep moving.
 
     A lag above one day is late. A negative one betrays a wrong clock.
     """

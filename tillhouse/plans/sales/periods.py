@@ -36,7 +36,7 @@ def daily_turnover(star: Star) -> DataFrame:
 
 
 def units_sold(spark: SparkSession, location: str) -> DataFrame:
-    """Units sold per store, product and day.
+    """How many of each product each store sold on each day.
 
     The rows are sorted by their columns from left to right. ``month`` is a name, so April comes first.
     """
@@ -44,7 +44,7 @@ def units_sold(spark: SparkSession, location: str) -> DataFrame:
 
 
 def turnover_and_costs(spark: SparkSession, location: str) -> DataFrame:
-    """Turnover and costs per store, product and day at current amounts, sorted from left to right."""
+    """What each product brought in and cost in each store on each day, sorted from left to right."""
     return daily_turnover(Star(spark, location))
 
 
@@ -58,13 +58,13 @@ def _each_period() -> Column:
 
 
 def sales_by_period(spark: SparkSession, location: str) -> DataFrame:
-    """Units, turnover and costs per store and product for every year, month, week and day, in one scan."""
+    """The figures of each store and product at all four calendar grains, for reports that drill down."""
     sales = Star(spark, location).matched_sales(*_NAMES, *_PERIOD_ATTRIBUTES, "cost", "price")
     return sales.select("*", _each_period()).groupBy("grain", "period", *_NAMES).agg(*sales_measures())
 
 
 def avg_period_turnover(spark: SparkSession, location: str) -> DataFrame:
-    """The chain's mean turnover per year, month, week and day, over the periods that have sales."""
+    """What the chain takes in an average year, month, week and day, counting only periods with sales."""
     sales = Star(spark, location).matched_sales(*_PERIOD_ATTRIBUTES, "price")
     days = sales.groupBy(_PERIOD_ATTRIBUTES).agg(turnover()).select("turnover", _each_period())
     periods = days.groupBy("grain", "period").agg(total("turnover").alias("turnover"))
@@ -73,10 +73,10 @@ def avg_period_turnover(spark: SparkSession, location: str) -> DataFrame:
 
 
 def margin_cube(spark: SparkSession, location: str) -> DataFrame:
-    """Gross margin by city, category and year, with every subtotal.
+    """Where the chain earns its money: turnover less costs for any combination of city, category and year.
 
-    ``level`` adds 4, 2 and 1 where city, category and year are totalled over, which tells a total
-    from a real null.
+    ``level`` is a bit mask of the axes that a row sums over: 4 for city, 2 for category and 1 for year.
+    It tells a total from a real null.
     """
     axes = ["city", "category", "year"]
     # The cube repeats its input eight times, so it starts from the finest totals and not from the sales.

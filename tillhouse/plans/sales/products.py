@@ -11,7 +11,7 @@ from tillhouse.sources.scratch import Scratch
 
 
 def top_products_per_store(spark: SparkSession, location: str, *, top: int = 10) -> DataFrame:
-    """Each store's best products of each year by turnover, with their share of that store's year.
+    """Each store's yearly chart of the products that brought in most, with their share of its turnover.
 
     Ties go to the lower product id.
     """
@@ -58,7 +58,7 @@ def abc_product_classes(spark: SparkSession, location: str, *, a_percent: int =
 
 
 def return_rates(spark: SparkSession, location: str) -> DataFrame:
-    """Returned against sold units per category and month.
+    """How much of each category comes back each month, and what the refunds cost.
 
     A product's lines on one receipt are netted first, so a line voided at the till is no return.
     """

@@ -43,7 +43,7 @@ def store_growth(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rolling_store_turnover(spark: SparkSession, location: str) -> DataFrame:
-    """Each store's turnover for every day from its first to its last sale, with 7- and 28-day totals."""
+    """Each store's takings day by day, silent days included, with trailing totals that even out the weekdays."""
     timeline = Window.partitionBy("store_id").orderBy("day")
     selling_days = _daily_turnover(Star(spark, location)).withColumn(
         "until", F.coalesce(F.date_sub(F.lead("day").over(timeline), 1), "day")
@@ -64,9 +64,9 @@ def rolling_store_turnover(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unusual_store_days(spark: SparkSession, location: str, *, min_peers: int = 5, spreads: int = 5) -> DataFrame:
-    """Days on which a store's turnover is far from what it usually takes on that weekday.
+    """Point out a store's exceptional days, such as promotions and till faults, with a robust ``score``.
 
-    ``usual`` is the median of the store's selling days on the weekday and ``spread`` their median
+    ``usual`` is the median of the store's selling days on the same weekday and ``spread`` their median
     absolute deviation, so that the outliers themselves don't raise the bar.
     """
     peers = ["store_id", "weekday"]
@@ -88,9 +88,9 @@ def unusual_store_days(spark: SparkSession, location: str, *, min_peers: int = 5
 
 
 def store_sales_gaps(spark: SparkSession, location: str, *, min_days: int = 3) -> DataFrame:
-    """Runs of days on which a store that had begun trading sent no sales: lost batches or closures.
+    """Spells in which a store went silent after it had begun trading. It was shut, or its data never came.
 
-    A run that is ``still_silent`` ends with the last selling day of the chain.
+    A spell that is ``still_silent`` ends with the last selling day of the chain.
     """
     sales = Star(spark, location).dated_sales()
     next_day = F.lead("day").over(Window.partitionBy("store_id").orderBy("day"))

@@ -19,8 +19,8 @@ COVER_WINDOW_DAYS = 28
 def stock_cover(spark: SparkSession, location: str) -> DataFrame:
     """How many days each product's latest count lasts in each store at the pace of the last 28 days.
 
-    The status is the first that applies of ``uncounted``, ``out``, ``idle`` (no net sales), ``low``
-    (less than 28 days) and ``ok``.
+    A shelf is ``uncounted``, or else ``out``, ``idle`` (no net sales), ``low`` (less than 28 days) or
+    ``ok``.
     """
     star = Star(spark, location)
     recent = star.sales_since(F.date_sub(star.last_sale_day(), COVER_WINDOW_DAYS - 1))

@@ -24,9 +24,9 @@ def stock_levels(spark: SparkSession, location: str) -> DataFrame:
 
 
 def current_stock_value(spark: SparkSession, location: str) -> DataFrame:
-    """The stock on hand per store and category, at cost and at retail, from the latest counts.
+    """What is on each store's shelves now, by category, and what it is worth at cost and at retail.
 
-    A negative count stands for an empty shelf.
+    Only a product's latest count matters, and a negative one stands for an empty shelf.
     """
     star = Star(spark, location)
     on_hand = F.greatest("in_stock", F.lit(0))
@@ -41,7 +41,7 @@ def current_stock_value(spark: SparkSession, location: str) -> DataFrame:
 
 
 def month_end_stock(spark: SparkSession, location: str) -> DataFrame:
-    """Each store's stock at every month end, carrying each product's last count forward.
+    """Each store's closing stock for every month, as the accounts need it. A count holds until the next.
 
     Counts are turned into changes, which are summed per store and month and then accumulated. So no
     product is ever repeated for the months in which it wasn't counted.

@@ -147,7 +147,7 @@ def error_rate_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWrite
 def stream_daily_turnover(
     spark: SparkSession, location: str, *, deliveries: int = DELIVERIES, target: str | None = None
 ) -> DataFrame:
-    """Keep lines, units, turnover and costs per store and day from the staged sales as a stream."""
+    """Replay the staged sales into running totals for each store's day, ahead of the next load."""
     warehouse = open_target(spark, location, target)
     replay(partial(daily_turnover_writer, warehouse), in_batch_order(warehouse, STG_SALES, deliveries))
     return warehouse.read(DAILY_TURNOVER)
@@ -156,7 +156,7 @@ def stream_daily_turnover(
 def stream_baskets(
     spark: SparkSession, location: str, *, deliveries: int = DELIVERIES, target: str | None = None
 ) -> DataFrame:
-    """Assemble baskets anew from the staged sales as a stream, including those still open at the end."""
+    """Replay the staged sales into baskets, from scratch. The newest baskets may yet grow."""
     warehouse = open_target(spark, location, target)
     for spec in (BASKETS, BASKET_CONTENTS):
         warehouse.table(spec).reset()

@@ -141,7 +141,10 @@ def stream_stock_positions(
 def stream_sales_after_stockout(
     spark: SparkSession, location: str, *, deliveries: int = DELIVERIES, target: str | None = None
 ) -> DataFrame:
-    """Join staged counts and sales as two streams, to expose wrong counts and unrecorded deliveries."""
+    """Replay staged counts and sales to catch products that sell from a shelf just counted as empty.
+
+    Either the count was wrong, or goods came in that nobody booked.
+    """
     warehouse = open_target(spark, location, target)
     warehouse.table(SALES_AFTER_STOCKOUT).reset()
     inputs = [in_any_order(warehouse, spec, deliveries) for spec in (STG_INVENTORY, STG_SALES)]
