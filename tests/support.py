@@ -80,8 +80,8 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view of each plain table."""
-    connection = duckdb.connect()
+    """An in-process DuckDB connection with a view of each plain table. It fails rather than spill to disk."""
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "2GB"})
     for spec in ALL_TABLES:
         connection.execute(f"CREATE VIEW {spec.name} AS FROM '{location}/{spec.name}.parquet'")
     return connection

@@ -75,11 +75,13 @@ class Fact(Entity):
     quantity: str
 
 
-def _not_null(column: str) -> Rule:
+def not_null(column: str) -> Rule:
+    """The rule for text: if it is missing, that is logged and it becomes ``n/a``."""
     return Rule(column, f"{column} IS NULL", f"Invalid data: {column} is NULL", MISSING_TEXT)
 
 
-def _not_negative(column: str) -> Rule:
+def not_negative(column: str) -> Rule:
+    """The rule for an amount: if it is missing or negative, that is logged and it becomes 0."""
     return Rule(column, f"{column} IS NULL OR {column} < 0", f"Invalid data: {column} is negative or NULL", 0)
 
 
@@ -93,14 +95,14 @@ PRODUCT = Dimension(
     staging=tables.STG_PRODUCT,
     table=tables.DIM_PRODUCT,
     log_label="dimProduct_stg",
-    rules=(_not_null("name"), _not_null("category"), _not_negative("cost"), _not_negative("price")),
+    rules=(not_null("name"), not_null("category"), not_negative("cost"), not_negative("price")),
 )
 STORE = Dimension(
     name="store",
     staging=tables.STG_STORE,
     table=tables.DIM_STORE,
     log_label="dimStores_stg",
-    rules=(_not_null("name"), _not_null("city"), _not_null("location")),
+    rules=(not_null("name"), not_null("city"), not_null("location")),
 )
 UNKNOWN_PRODUCT = Rule("idProduct", "NOT product_known", "Invalid data: idProduct does not exist in dimProduct")
 NULL_UNITS = Rule("unitsSold", "units_sold IS NULL", "Invalid data: unitsSold is NULL")

@@ -62,34 +62,37 @@ def derived_table(name: str, columns: dict[str, str], partition_by: tuple[str, .
     return TableSpec(name, fields, partition_by=partition_by, starts_empty=True)
 
 
-def _staging(name: str, *payload: Field) -> TableSpec:
+def staging_table(name: str, *payload: Field) -> TableSpec:
+    """Declare a landing table that holds many batches, with each business key once in each."""
     fields = (ID, ROW_KEY, *payload, BATCH, CREATED)
     return TableSpec(name, fields, "id", ("row_batch_id", "row_key"), partition_by=("row_batch_id",))
 
 
-def _dimension(name: str, *payload: Field) -> TableSpec:
+def dimension_table(name: str, *payload: Field) -> TableSpec:
+    """Declare a table of current values, one row per business key."""
     return TableSpec(name, (ID, ROW_KEY, *payload, BATCH, CREATED, MODIFIED), "id", ("row_key",))
 
 
-def _fact(name: str, *payload: Field) -> TableSpec:
+def fact_table(name: str, *payload: Field) -> TableSpec:
+    """Declare a table that grows by batches, one row per business key."""
     fields = (ID, ROW_KEY, *payload, BATCH, CREATED)
     return TableSpec(name, fields, "id", ("row_key",), partition_by=("row_batch_id",))
 
 
-STG_PRODUCT = _staging(
+STG_PRODUCT = staging_table(
     "stg_product",
     Field("name", "string", max_length=200),
     Field("category", "string", max_length=50),
     Field("cost", MONEY),
     Field("price", MONEY),
 )
-STG_STORE = _staging(
+STG_STORE = staging_table(
     "stg_store",
     Field("name", "string", max_length=50),
     Field("city", "string", max_length=50),
     Field("location", "string", max_length=50),
 )
-STG_SALES = _staging(
+STG_SALES = staging_table(
     "stg_sales",
     Field("sale_date", "date"),
     Field("receipt", "string", max_length=20),
@@ -97,21 +100,21 @@ STG_SALES = _staging(
     Field("product_key", "bigint"),
     Field("units_sold", "smallint"),
 )
-STG_INVENTORY = _staging(
+STG_INVENTORY = staging_table(
     "stg_inventory",
     Field("store_key", "bigint"),
     Field("product_key", "bigint"),
     Field("in_stock", "int"),
 )
 
-DIM_PRODUCT = _dimension(
+DIM_PRODUCT = dimension_table(
     "dim_product",
     Field("name", "string", max_length=200),
     Field("category", "string", max_length=50),
     Field("cost", MONEY, required=True),
     Field("price", MONEY, required=True),
 )
-DIM_STORE = _dimension(
+DIM_STORE = dimension_table(
     "dim_store",
     Field("name", "string", required=True, max_length=50),
     Field("city", "string", required=True, max_length=50),
@@ -133,7 +136,7 @@ DIM_CALENDAR = TableSpec(
     business_key=("date",),
 )
 
-FACT_SALES = _fact(
+FACT_SALES = fact_table(
     "fact_sales",
     Field("date_key", "bigint", required=True),
     Field("receipt", "string", required=True, max_length=20),
@@ -141,7 +144,7 @@ FACT_SALES = _fact(
     Field("product_id", "bigint", required=True),
     Field("units_sold", "smallint", required=True),
 )
-FACT_INVENTORY = _fact(
+FACT_INVENTORY = fact_table(
     "fact_inventory",
     Field("store_id", "bigint", required=True),
     Field("product_id", "bigint", required=True),
