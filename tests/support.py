@@ -105,7 +105,7 @@ def assert_matches_sql(spark: SparkSession, job: Callable, location: str) -> Dat
 def run_ahead(request, test: Callable, check: Callable[[str], object]) -> dict[str, Future]:
     """Run ``check`` for every selected ``name`` of a test, several at a time: tiny jobs leave most cores idle."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.function is test]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         return {name: pool.submit(check, name) for name in selected}
 
 

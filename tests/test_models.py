@@ -1,6 +1,7 @@
 """The models: accurate on held-out data, blind to it, and defined on awkward rows."""
 
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from tests.support import assert_same_rows, query, read_tables, rows_of, write_tables
 from tests.toy_shop import ONE_OF_EACH
 from tillhouse.plans import models
+from tillhouse.session import side_by_side
 
 DATED_SALES = "fact_sales JOIN (FROM dim_calendar WHERE date IS NOT NULL) USING (date_key)"
 
@@ -28,6 +30,10 @@ def altered(location: str, folder, table: str, change) -> str:
     return write_tables(folder, **tables | {table: [row | change(row) for row in tables[table]]})
 
 
+def run_on(spark, model, *locations: str) -> list:
+    return side_by_side(spark, *(partial(model, spark, location) for location in locations))
+
+
 class TestForecast:
     def test_it_covers_every_series_and_beats_repeating_the_last_week(self, spark, location, chain):
         weekly = query(
@@ -51,7 +57,7 @@ class TestForecast:
             return {"units_sold": 9} if row["date_key"] in (3, 4, 5) else {}
 
         other = altered(odd, tmp_path, "fact_sales", in_the_last_week)
-        first, second = (rows_of(models.forecast_store_demand(spark, at)) for at in (odd, other))
+        first, second = map(rows_of, run_on(spark, models.forecast_store_demand, odd, other))
         assert [row[3] for row in first] != [row[3] for row in second]
         assert [row[4] for row in first] == pytest.approx([row[4] for row in second])
 
@@ -67,7 +73,7 @@ class TestCatalogue:
 
     def test_every_product_gets_a_category_that_no_test_label_shaped(self, spark, odd, tmp_path):
         other = altered(odd, tmp_path, "dim_product", lambda row: {} if row["id"] % 5 else {"category": "Unseen"})
-        first, second = (models.predict_product_category(spark, at) for at in (odd, other))
+        first, second = run_on(spark, models.predict_product_category, odd, other)
         products = table_of(first)
         assert len(products) == query(odd, "SELECT count(*) FROM dim_product")[0][0]
         assert set(products.predicted_category) <= set(products.query("split == 'train'").category)
@@ -76,8 +82,8 @@ class TestCatalogue:
 
     def test_every_priced_product_gets_a_cost_that_no_test_cost_shaped(self, spark, odd, tmp_path):
         other = altered(odd, tmp_path, "dim_product", lambda row: {} if row["id"] % 5 else {"cost": 777})
-        columns = ("product_id", "estimated_cost")
-        first, second = (rows_of(models.estimate_missing_costs(spark, at), *columns) for at in (odd, other))
+        results = run_on(spark, models.estimate_missing_costs, odd, other)
+        first, second = (rows_of(result, "product_id", "estimated_cost") for result in results)
         assert len(first) == query(odd, "SELECT count(*) FROM dim_product WHERE price > 0")[0][0]
         assert all(cost > 0 for _, cost in first)
         assert first == second
@@ -107,7 +113,7 @@ class TestStockoutRisk:
         latest = query(odd, self.LATEST)
         held_out = {row[4] for row in latest}
         other = altered(odd, tmp_path, "fact_inventory", lambda row: {"in_stock": 0} if row["id"] in held_out else {})
-        first, second = (rows_of(models.stockout_risk(spark, at)) for at in (odd, other))
+        first, second = map(rows_of, run_on(spark, models.stockout_risk, odd, other))
         assert [row[:4] for row in first] == sorted(row[:4] for row in latest if row[2] > 0)
         assert all(0 <= row[4] <= 1 for row in first)
         assert [row[4] for row in first] == pytest.approx([row[4] for row in second])
@@ -135,7 +141,7 @@ class TestSegments:
             assert (stores.distance**2).sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).values.sum()
 
     def test_reruns_agree(self, spark, odd):
-        assert_same_rows(*(models.store_segments(spark, odd).collect() for _ in range(2)))
+        assert_same_rows(*map(rows_of, run_on(spark, models.store_segments, odd, odd)))
 
     @pytest.mark.parametrize("kinds", [1, 2, 4])
     def test_there_are_no_more_segments_than_profiles(self, spark, tables, kinds):

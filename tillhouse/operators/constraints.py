@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import Field, TableSpec
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 
 _log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     keys = {"primary_key": (spec.primary_key,), "business_key": spec.business_key}
     key_checks = [_key_check(rows, kind, key) for kind, key in keys.items() if key and set(key) <= set(rows.columns)]
-    return stack([_value_checks(rows, spec), *key_checks]).select(F.lit(spec.name).alias("table_name"), "*")
+    return union_all([_value_checks(rows, spec), *key_checks]).select(F.lit(spec.name).alias("table_name"), "*")
 
 
 def enforce(rows: DataFrame, spec: TableSpec, tolerated: Collection[str] = ()) -> None:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.pairs import tiled_pairs
 from tillhouse.operators.sizes import task_count
 from tillhouse.operators.skew import lookup
@@ -100,4 +100,4 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, max_listed:
             context = [*context, f"item_{size - 1}"]
             extensions = lookup(occurrences, level, members, "left_semi")
             extensions = extensions.withColumnsRenamed({"item_a": context[-1], "item_b": "item"})
-    return stack(levels)
+    return union_all(levels)

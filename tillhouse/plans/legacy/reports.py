@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total, whole_units
 from tillhouse.functions.parsing import as_integer
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.baskets.totals import average_basket, receipt_totals
 from tillhouse.plans.sales.periods import daily_turnover, daily_units
 from tillhouse.plans.star import Star
@@ -54,7 +54,7 @@ def turnover_literal_gap(spark: SparkSession, location: str) -> DataFrame:
     """Turnover per product name and year beside what the legacy conventions make of the same sales."""
     star, legacy = Star(spark, location), LegacyStar(spark, location)
     units = star.sales_with("store_id", "year").groupBy("product_id", "year").agg(F.sum("units_sold").alias("units"))
-    prices = stack(
+    prices = union_all(
         [
             star.products.selectExpr("product_id", "product_name", "price", "0 AS literal_price"),
             legacy.products.selectExpr("product_id", "product_name", "0 AS price", "price AS literal_price"),

@@ -67,9 +67,9 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     checked = with_group_aggregates(checked, entity.staging.business_key, first_good_line)
     status = F.coalesce("fault", F.when(F.col("line_id") > F.col("first_line_id"), "duplicate"), F.lit("staged"))
     # Copies of a line share their key and so their partition: dropping them here needs no second shuffle.
-    judged = checked.distinct().withColumn("status", status)
+    decided = checked.distinct().withColumn("status", status)
     values = [F.when(F.col("status") == "staged", F.col(field.name)).alias(field.name) for field in fields]
-    return judged.select(*lines.columns, "status", *values)
+    return decided.select(*lines.columns, "status", *values)
 
 
 def _stage_once(warehouse: Warehouse, entity: Entity, accepted: DataFrame, run_time: datetime) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.tables import WAREHOUSE_TABLES
 from tillhouse.operators.constraints import enforce
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Table
@@ -50,4 +50,4 @@ def init_warehouse(spark: SparkSession, location: str, *, target: str | None = N
     inputs = {spec: source.read(spec) for spec in WAREHOUSE_TABLES}
     side_by_side(spark, *(partial(enforce, rows, spec, _TOLERATED) for spec, rows in inputs.items()))
     copies = [partial(_recreate, warehouse.table(spec), rows) for spec, rows in inputs.items()]
-    return stack(side_by_side(spark, *copies))
+    return union_all(side_by_side(spark, *copies))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, sales_measures
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, FACTS, SALES, Dimension, Entity, Fact
 from tillhouse.model.tables import STAGING_TABLES, derived_table
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
 from tillhouse.plans.loading.clock import run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions, with_reasons
-from tillhouse.plans.loading.facts import judge_facts, publish_facts, store_outcomes
+from tillhouse.plans.loading.facts import fact_outcomes, publish_facts, store_outcomes
 from tillhouse.plans.loading.feeds import stage_feed
-from tillhouse.plans.loading.outcomes import INSERTED, MATCHED, REJECTED, judge, published_keys, with_outcome
+from tillhouse.plans.loading.outcomes import INSERTED, MATCHED, REJECTED, decide, published_keys, with_outcome
 from tillhouse.plans.loading.purge import delete_batches
 from tillhouse.plans.star import Star
 from tillhouse.session import side_by_side
@@ -54,9 +54,9 @@ MONTHLY_TURNOVER = derived_table(
 )
 
 
-def _account(entity: Entity, judged: DataFrame, rows_before: int) -> DataFrame:
+def _account(entity: Entity, decided: DataFrame, rows_before: int) -> DataFrame:
     outcomes = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (INSERTED, MATCHED, REJECTED)]
-    batches = judged.groupBy("row_batch_id").agg(F.count("*").alias("staged"), *outcomes)
+    batches = decided.groupBy("row_batch_id").agg(F.count("*").alias("staged"), *outcomes)
     return batches.withColumns({"entity": F.lit(entity.name), "rows_before": F.lit(rows_before)})
 
 
@@ -88,7 +88,7 @@ class Load:
     def write_journal(self) -> DataFrame:
         """Store and return the counts per entity and batch, with the table's size after each batch."""
         inserted_so_far = F.sum(INSERTED).over(Window.partitionBy("entity").orderBy("row_batch_id"))
-        entries = stack(self._accounts).withColumns(
+        entries = union_all(self._accounts).withColumns(
             {"table_rows": F.col("rows_before") + inserted_so_far, "run_time": F.lit(self._run_time)}
         )
         return self._warehouse.table(LOAD_JOURNAL).append(entries).drop("run_time")
@@ -108,9 +108,9 @@ class Load:
 
     def _record_arrivals(self, entity: Dimension) -> DataFrame:
         staged = with_reasons(self._staged(entity).select("id", "row_key", "row_batch_id"))
-        judged = self._scratch.materialize(judge(staged, published_keys(self._warehouse, entity, staged)))
-        self._warehouse.table(entity.arrivals).append(with_outcome(judged, INSERTED))
-        return _account(entity, judged, self._warehouse.read(entity.table).count())
+        decided = self._scratch.materialize(decide(staged, published_keys(self._warehouse, entity, staged)))
+        self._warehouse.table(entity.arrivals).append(with_outcome(decided, INSERTED))
+        return _account(entity, decided, self._warehouse.read(entity.table).count())
 
     def _unpurged_arrivals(self, entity: Dimension) -> DataFrame:
         waiting = self._warehouse.table(entity.staging).batch_ids()
@@ -118,9 +118,9 @@ class Load:
 
     def _publish_fact(self, entity: Fact, arrivals: Mapping[str, DataFrame]) -> DataFrame:
         rows_before = self._warehouse.read(entity.table).count()
-        judged = self._scratch.materialize(judge_facts(self._warehouse, entity, self._staged(entity), arrivals))
-        store_outcomes(self._warehouse, entity, judged, self._run_time)
-        return _account(entity, judged, rows_before)
+        decided = self._scratch.materialize(fact_outcomes(self._warehouse, entity, self._staged(entity), arrivals))
+        store_outcomes(self._warehouse, entity, decided, self._run_time)
+        return _account(entity, decided, rows_before)
 
 
 def load_batches(warehouse: Warehouse, batch_ids: Sequence[int] | None, run_time: datetime) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import STAGING_TABLES, TableSpec
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse, open_target
 
@@ -36,7 +36,7 @@ def purge_batch(
     warehouse = open_target(spark, location, target)
     specs = [_STAGING_BY_NAME[name] for name in tables]
     delete_batches(warehouse, specs, warehouse.batch_ids(*specs)[:1] if batch_id is None else [batch_id])
-    return stack(
+    return union_all(
         warehouse.read(spec).select(F.lit(spec.name).alias("table_name"), "id", "row_key", "row_batch_id")
         for spec in specs
     )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.entities import DIMENSIONS, FACTS, SALES, Fact
 from tillhouse.model.tables import STAGING_TABLES
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
 from tillhouse.plans.loading.clock import TRIAL_TIME, run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions
-from tillhouse.plans.loading.facts import insert_facts, judge_facts, publish_facts
+from tillhouse.plans.loading.facts import fact_outcomes, insert_facts, publish_facts
 from tillhouse.plans.loading.load import Load, load_batches
 from tillhouse.plans.loading.outcomes import INSERTED, with_outcome
 from tillhouse.session import side_by_side
@@ -22,7 +22,7 @@ from tillhouse.sources.warehouse import Warehouse, open_target
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per fact table and batch: rows, distinct ids, distinct keys (null being one) and the quantity."""
-    return stack(
+    return union_all(
         warehouse.read(entity.table)
         .groupBy(F.lit(entity.table.name).alias("table_name"), "row_batch_id")
         .agg(
@@ -60,7 +60,7 @@ def retry_rejected(warehouse: Warehouse, entity: Fact, run_time: datetime) -> Da
     again, reads far less, and still works after the purge. The quarantine keeps its record.
     """
     waiting = warehouse.read(entity.quarantine).withColumnRenamed("reasons", "earlier_reasons")
-    recovered = materialize(with_outcome(judge_facts(warehouse, entity, waiting), INSERTED))
+    recovered = materialize(with_outcome(fact_outcomes(warehouse, entity, waiting), INSERTED))
     insert_facts(warehouse, entity, recovered, run_time)
     return recovered.select(
         F.lit(entity.name).alias("entity"), "row_key", F.col("id").alias("staged_id"), "row_batch_id", "earlier_reasons"
@@ -68,7 +68,8 @@ def retry_rejected(warehouse: Warehouse, entity: Fact, run_time: datetime) -> Da
 
 
 def _retry_all(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    return stack(side_by_side(warehouse.spark, *(partial(retry_rejected, warehouse, fact, run_time) for fact in FACTS)))
+    retries = [partial(retry_rejected, warehouse, fact, run_time) for fact in FACTS]
+    return union_all(side_by_side(warehouse.spark, *retries))
 
 
 def retry_rejected_facts(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.entities import FACTS, Fact
 from tillhouse.model.tables import FACT_SALES, STG_SALES, TableSpec
 from tillhouse.operators.bloom import narrow
-from tillhouse.operators.frames import distinct_values, stack
+from tillhouse.operators.frames import distinct_values, union_all
 from tillhouse.operators.merge import update
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.dimensions import latest_rows
@@ -75,8 +75,8 @@ def roll_back_fact_batch(
 ) -> DataFrame:
     """Undo a bad load: delete one batch, by default the newest, from both fact tables.
 
-    Returns what each store lost and what it has left.
+    Returns what each store lost and what it has left. The quarantine keeps its rows of the batch.
     """
     warehouse = open_target(spark, location, target)
     batch_ids = warehouse.batch_ids(*(fact.table for fact in FACTS))[-1:] if batch_id is None else [batch_id]
-    return stack(side_by_side(spark, *(partial(_roll_back, warehouse, fact, batch_ids) for fact in FACTS)))
+    return union_all(side_by_side(spark, *(partial(_roll_back, warehouse, fact, batch_ids) for fact in FACTS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import as_integer
 from tillhouse.functions.text import folded, is_informative
 from tillhouse.model.tables import DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, derived_table
-from tillhouse.operators.frames import distinct_values, stack
+from tillhouse.operators.frames import distinct_values, union_all
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.skew import lookup, with_group_aggregates
 from tillhouse.session import side_by_side
@@ -29,7 +29,7 @@ def duplicate_links(products: DataFrame) -> DataFrame:
         ("number",): F.isnotnull("number"),
         ("category", "name"): F.isnotnull("category") & is_informative(F.col("name")),
     }
-    return stack(
+    return union_all(
         with_group_aggregates(traits.where(usable), kind, {"b": F.min("id")}).select(F.col("id").alias("a"), "b")
         for kind, usable in comparable.items()
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import DIMENSIONS, FACTS, Dimension
-from tillhouse.operators.frames import scalar, stack
+from tillhouse.operators.frames import scalar, union_all
 from tillhouse.plans.loading.clock import run_time_for
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
@@ -17,7 +17,7 @@ from tillhouse.sources.warehouse import Warehouse, open_target
 def _add_placeholders(warehouse: Warehouse, entity: Dimension, run_time: datetime) -> DataFrame:
     dimension = warehouse.table(entity.table)
     members = dimension.read()
-    uses = stack(warehouse.read(fact.table).selectExpr(f"{entity.name}_id AS id", "row_batch_id") for fact in FACTS)
+    uses = union_all(warehouse.read(fact.table).selectExpr(f"{entity.name}_id AS id", "row_batch_id") for fact in FACTS)
     used = uses.groupBy("id").agg(F.min("row_batch_id").alias("row_batch_id"), F.count("*").alias("fact_rows"))
     missing = materialize(used.join(members, "id", "left_anti"))
 
@@ -37,4 +37,4 @@ def add_placeholder_members(spark: SparkSession, location: str, *, target: str |
     """
     warehouse = open_target(spark, location, target)
     steps = [partial(_add_placeholders, warehouse, entity, run_time_for(target)) for entity in DIMENSIONS]
-    return stack(side_by_side(spark, *steps))
+    return union_all(side_by_side(spark, *steps))

@@ -8,7 +8,7 @@ from tillhouse.functions.text import is_informative, plain_form
 from tillhouse.model.entities import FACTS, PRODUCT_LINK, STORE_LINK, Fact, Link
 from tillhouse.model.tables import DIM_PRODUCT, ERROR_LOG, FACT_SALES, WAREHOUSE_TABLES
 from tillhouse.operators.constraints import count_violations
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.pairs import tiled_pairs
 from tillhouse.operators.skew import lookup, with_group_aggregates
 from tillhouse.operators.typos import one_edit_pairs
@@ -19,12 +19,12 @@ from tillhouse.sources.warehouse import Warehouse
 def check_table_constraints(spark: SparkSession, location: str) -> DataFrame:
     """Count the violations of every declared key, required column and text length in the ten tables."""
     warehouse = Warehouse(spark, location)
-    return stack(count_violations(warehouse.read(spec), spec) for spec in WAREHOUSE_TABLES)
+    return union_all(count_violations(warehouse.read(spec), spec) for spec in WAREHOUSE_TABLES)
 
 
 def _key_problems(warehouse: Warehouse, link: Link) -> DataFrame:
     keys = warehouse.read(link.table).select("id", "row_key", as_integer(F.col("row_key")).alias("key_value"))
-    uses = stack(warehouse.read(fact.staging).select(F.col(link.key_column).alias("key_value")) for fact in FACTS)
+    uses = union_all(warehouse.read(fact.staging).select(F.col(link.key_column).alias("key_value")) for fact in FACTS)
     collisions = (
         keys.unionByName(uses, allowMissingColumns=True)
         .groupBy("key_value")
@@ -52,7 +52,7 @@ def check_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
     Their key is either ``not_integer``, or in ``collision`` with another that reads as the same number.
     """
     warehouse = Warehouse(spark, location)
-    return stack(_key_problems(warehouse, link) for link in (PRODUCT_LINK, STORE_LINK))
+    return union_all(_key_problems(warehouse, link) for link in (PRODUCT_LINK, STORE_LINK))
 
 
 def _used_ids(warehouse: Warehouse, fact: Fact) -> DataFrame:
@@ -79,8 +79,8 @@ def check_fact_references(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, location)
     links = dict.fromkeys(link for fact in FACTS for link in fact.links)
-    known = stack(_known_ids(warehouse, link) for link in links)
-    used = stack(_used_ids(warehouse, fact) for fact in FACTS)
+    known = union_all(_known_ids(warehouse, link) for link in links)
+    used = union_all(_used_ids(warehouse, fact) for fact in FACTS)
     return used.join(known, known.columns, "left_anti").select(used.columns)
 
 

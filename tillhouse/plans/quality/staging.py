@@ -11,7 +11,7 @@ from tillhouse.functions.parsing import as_integer
 from tillhouse.functions.text import names_where
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, PRODUCT, PRODUCT_LINK, SALES, STORE, Dimension, Entity, Fact
 from tillhouse.model.tables import FEED_LINES, STG_PRODUCT, STG_SALES
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.quantiles import with_percentiles
 from tillhouse.operators.rules import breaks, repair
 from tillhouse.plans.loading.dimensions import latest_rows
@@ -27,7 +27,7 @@ def quality_gate(spark: SparkSession, location: str) -> DataFrame:
         STORE: warehouse.read(STORE.staging),
         SALES: flag_known_products(warehouse.read(SALES.staging), warehouse),
     }
-    rows = stack(
+    rows = union_all(
         rows.select(F.lit(entity.staging.name).alias("table_name"), "row_batch_id", breaks(*entity.rules).alias("bad"))
         for entity, rows in staged.items()
     )
@@ -58,7 +58,7 @@ def _missing_values(staged: DataFrame, entity: Entity) -> DataFrame:
 def check_required_columns(spark: SparkSession, location: str) -> DataFrame:
     """Show where senders leave out values that publishing needs: a count and an example per batch and column."""
     warehouse = Warehouse(spark, location)
-    return stack(_missing_values(warehouse.read(entity.staging), entity) for entity in ENTITIES)
+    return union_all(_missing_values(warehouse.read(entity.staging), entity) for entity in ENTITIES)
 
 
 def check_unique_feed_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -106,7 +106,7 @@ def preview_dimension_changes(spark: SparkSession, location: str) -> DataFrame:
     ``loses_value`` warns where a repair's ``n/a`` or 0 would overwrite something else.
     """
     warehouse = Warehouse(spark, location)
-    return stack(_preview(warehouse, entity) for entity in DIMENSIONS)
+    return union_all(_preview(warehouse, entity) for entity in DIMENSIONS)
 
 
 def orphan_product_keys(spark: SparkSession, location: str) -> DataFrame:

@@ -14,16 +14,17 @@ _NAMES = ["store_name", "product_name"]
 _PERIOD_ATTRIBUTES = ["year", "year_month", "year_week", "day"]
 
 
-def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:
-    """The measures per store name, product name and day, sorted.
-
-    Sales are first summed by their ids, which is a narrow shuffle and flattens hot keys. Namesakes
-    are then merged within the range partitions that the sort needs anyway.
-    """
-    groups = [*_NAMES, "year", month, "week", "day"]
+def _daily_sales(star: Star, *attributes: str) -> DataFrame:
+    """``units_sold`` per store, product and day, summed by ids: a narrow shuffle that also flattens hot keys."""
     sold = star.sales.groupBy("store_id", "product_id", "date_key").agg(F.sum("units_sold").alias("units_sold"))
-    named = star.describe(sold, *groups, "cost", "price")
-    return named.repartitionByRange(*groups).groupBy(groups).agg(*measures).orderBy(groups)
+    return star.attach_to_totals(sold, *_NAMES, *attributes, "cost", "price")
+
+
+def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:
+    """The sorted measures per day. Namesakes are merged within the range partitions that the sort needs anyway."""
+    calendar = ["year", month, "week", "day"]
+    groups = [*_NAMES, *calendar]
+    return _daily_sales(star, *calendar).repartitionByRange(*groups).groupBy(groups).agg(*measures).orderBy(groups)
 
 
 def daily_units(star: Star) -> DataFrame:
@@ -59,7 +60,7 @@ def _each_period() -> Column:
 
 def sales_by_period(spark: SparkSession, location: str) -> DataFrame:
     """The figures of each store and product at all four calendar grains, for reports that drill down."""
-    sales = Star(spark, location).matched_sales(*_NAMES, *_PERIOD_ATTRIBUTES, "cost", "price")
+    sales = _daily_sales(Star(spark, location), *_PERIOD_ATTRIBUTES)
     return sales.select("*", _each_period()).groupBy("grain", "period", *_NAMES).agg(*sales_measures())
 
 

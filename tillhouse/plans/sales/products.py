@@ -18,7 +18,7 @@ def top_products_per_store(spark: SparkSession, location: str, *, top: int = 10)
     star = Star(spark, location)
     store_year = ["store_id", "year"]
     sold = star.dated_sales().groupBy("store_id", F.year("day").alias("year"), "product_id")
-    sold = star.describe(sold.agg(F.sum("units_sold").alias("units")), "price")
+    sold = star.attach_to_totals(sold.agg(F.sum("units_sold").alias("units")), "price")
     sold = sold.withColumn("turnover", (F.col("units") * F.col("price")).cast(TOTAL))
     # The totals are a separate aggregate. With only a rank in the window, Spark keeps each task's
     # leaders before the shuffle, so no task has to hold a whole store.
@@ -26,7 +26,7 @@ def top_products_per_store(spark: SparkSession, location: str, *, top: int = 10)
     position = F.row_number().over(Window.partitionBy(store_year).orderBy(F.desc("turnover"), "product_id"))
     leaders = sold.withColumn("position", position).where(F.col("position") <= top).join(totals, store_year)
     share = ratio(F.col("turnover"), F.col("store_turnover")).alias("share")
-    named = star.describe(leaders, "product_name")
+    named = star.attach_to_totals(leaders, "product_name")
     return named.select(*store_year, "position", "product_id", "product_name", "units", "turnover", share)
 
 
@@ -68,7 +68,7 @@ def return_rates(spark: SparkSession, location: str) -> DataFrame:
     products = nets.groupBy("product_id", month_start("day").alias("month_start")).agg(
         F.sum(F.greatest("net", F.lit(0))).alias("sold"), F.sum(F.greatest(-F.col("net"), F.lit(0))).alias("returned")
     )
-    priced = star.describe(products, "category", "price")
+    priced = star.attach_to_totals(products, "category", "price")
     months = priced.groupBy("category", "month_start").agg(
         F.sum("sold").alias("sold_units"),
         F.sum("returned").alias("returned_units"),

@@ -24,7 +24,7 @@ _DIMENSIONS = {
 class Star:
     """Facts with the dimension attributes that a report asks for by name.
 
-    Only the named attributes are joined, so a dimension is judged small or large by what is read of
+    Only the named attributes are joined, so a dimension counts as small or large by what is read of
     it. Sales hold no price: every report values them at the product's current amounts.
     """
 
@@ -64,7 +64,7 @@ class Star:
             facts = lookup(facts, dimension, key)
         return facts
 
-    def describe(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+    def attach_to_totals(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
         """Add attributes to totals per product, in which a best seller has no more rows than any other."""
         for key, dimension in self._dimensions(attributes):
             totals = totals.join(dimension, key, how)

@@ -58,8 +58,9 @@ def dead_stock(spark: SparkSession, location: str, *, idle_days: int = 90) -> Da
     last_sales = sales.groupBy(STORE_PRODUCT).agg(F.max("day").alias("last_sale_day"))
     stocked = star.latest_counts().where(F.col("in_stock") > 0).join(last_sales, STORE_PRODUCT, "left")
     idle = stocked.withColumn("idle_days", F.datediff(overall(sales, F.max("day")), "last_sale_day"))
-    dead = star.describe(idle.where(F.isnull("idle_days") | (F.col("idle_days") >= idle_days)), "cost", how="left")
-    return dead.select(*idle.columns, (F.col("in_stock") * F.col("cost")).cast(TOTAL).alias("cost_value"))
+    dead = idle.where(F.isnull("idle_days") | (F.col("idle_days") >= idle_days))
+    cost_value = (F.col("in_stock") * F.col("cost")).cast(TOTAL).alias("cost_value")
+    return star.attach_to_totals(dead, "cost", how="left").select(*dead.columns, cost_value)
 
 
 def stock_movements(spark: SparkSession, location: str) -> DataFrame:

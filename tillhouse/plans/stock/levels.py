@@ -30,7 +30,7 @@ def current_stock_value(spark: SparkSession, location: str) -> DataFrame:
     """
     star = Star(spark, location)
     on_hand = F.greatest("in_stock", F.lit(0))
-    counts = star.describe(star.latest_counts(), "store_name", "category", "cost", "price")
+    counts = star.attach_to_totals(star.latest_counts(), "store_name", "category", "cost", "price")
     return counts.groupBy("store_id", "category", "store_name").agg(
         F.count("*").alias("products"),
         F.count_if(on_hand == 0).alias("out_of_stock"),

@@ -20,4 +20,6 @@ def insert_numbered(table: Table, rows: DataFrame, key: str | Sequence[str]) ->
 
 def insert_unseen(table: Table, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, so that a rerun adds nothing. Returns them as stored."""
-    return table.append(unseen(rows, table.read(), key) if table.version() else rows)
+    new = unseen(rows, table.read(), key) if table.version() else rows
+    # These are typically a few rows out of each of many tasks, and would make as many tiny files.
+    return table.append(new.hint("rebalance"))

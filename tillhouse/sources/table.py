@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import Field, TableSpec
-from tillhouse.operators.frames import distinct_values, scalar, stack
+from tillhouse.operators.frames import distinct_values, scalar, union_all
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.versions import Part, Version, latest_version, save_version
 
@@ -118,7 +118,7 @@ class Table:
         added = [] if rows is None else [rows.select(self.spec.columns)]
         if mixed := version.mixed_parts:
             added.append(self._scan(mixed, version.ddl).where(~self._partition().isin(list(partitions))))
-        written = self._write(stack(added)) if added else []
+        written = self._write(union_all(added)) if added else []
         self._commit(version, kept, written, notes)
 
     def delete_batches(self, batch_ids: Collection[int]) -> None:
@@ -160,7 +160,7 @@ class Table:
         paths_by_root = defaultdict(list)
         for part in parts:
             paths_by_root[part.root].append(_GLOB_CHARACTER.sub(r"\\\g<0>", part.path))
-        return stack(
+        return union_all(
             self._declared(self.spark.read.load(paths, "parquet", ddl, **({"basePath": root} if root else {})))
             for root, paths in paths_by_root.items()
         )
