@@ -88,17 +88,17 @@ def duck(location: str) -> duckdb.DuckDBPyConnection:
 
 
 def query(location: str, statement: str) -> list[tuple]:
-    return duck(location).sql(statement).fetchall()
+    with duck(location) as connection:
+        return connection.sql(statement).fetchall()
 
 
 def assert_matches_sql(spark: SparkSession, job: Callable, location: str) -> DataFrame:
     """Compare a job's columns, types and rows with those of its SQL statement, and return its result."""
     result = job(spark, location)
-    connection = duck(location)
-    expected = connection.sql(expected_sql(job))
-    type_names = [str(column_type).lower() for column_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(name, name) for name in type_names]))
-    assert_same_rows(result.collect(), expected.fetchall())
+    statement = expected_sql(job)
+    columns = [(name, sql_type.lower()) for name, sql_type, *_ in query(location, f"DESCRIBE {statement}")]
+    assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(sql_type, sql_type)) for name, sql_type in columns]
+    assert_same_rows(result.collect(), query(location, statement))
     return result
 
 

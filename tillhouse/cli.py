@@ -43,6 +43,7 @@ def _add_command(commands, action: Callable) -> argparse.ArgumentParser:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Load, check and report on a retail warehouse.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     parser.set_defaults(in_place=False)
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     arguments = build_parser().parse_args(argv)
     spark = build_session(arguments.master)
     if arguments.job == create_tables.__name__:

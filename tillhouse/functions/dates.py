@@ -18,6 +18,7 @@ def seconds_after(instant: Column | str, seconds: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
@@ -27,6 +28,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first of a day's month."""
     return F.trunc(day, "month")
 
 

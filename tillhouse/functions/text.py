@@ -1,6 +1,5 @@
 """Text helpers. Only ASCII letters and U+0020 are ever changed, so no locale can affect a result."""
 
-from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -22,8 +21,3 @@ def plain_form(text: Column) -> Column:
 def is_informative(text: Column) -> Column:
     """False for null, for empty text and for the placeholder that repairs leave."""
     return text.isNotNull() & ~text.isin("", MISSING_TEXT)
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in the given order and comma-separated; empty if none does."""
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

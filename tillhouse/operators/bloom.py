@@ -45,6 +45,7 @@ class BloomFilter(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> "BloomFilter":
+        """The filter of the keys of about ``row_count`` rows."""
         word_count = row_count // _KEYS_PER_WORD + 1
         words = rows.groupBy(_word(keys, word_count).alias("word")).agg(F.bit_or(_mask(keys)).alias("bits"))
         return cls(words, word_count)

@@ -24,6 +24,7 @@ def literal_array(values: Sequence, element_type: str) -> Column:
 
 
 def column_list(columns: str | Sequence[str]) -> list[str]:
+    """One column name or several, as a list."""
     return [columns] if isinstance(columns, str) else list(columns)
 
 

@@ -1,18 +1,17 @@
 """Apply quality rules to staged rows: find the bad ones, describe them and repair them."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import any_of
 from tillhouse.model.entities import Entity, Rule
 
 
 def breaks(*rules: Rule) -> Column:
     """Whether a row breaks any of the rules."""
-    return reduce(operator.or_, (F.expr(rule.broken_when) for rule in rules))
+    return any_of(F.expr(rule.broken_when) for rule in rules)
 
 
 def audit(staged: DataFrame, entity: Entity) -> DataFrame:

@@ -26,6 +26,7 @@ BASKET_SAMPLE = derived_table(
 
 
 def receipt_totals(star: Star) -> DataFrame:
+    """Turnover, items and different products per receipt number."""
     return (
         star.sales_with("price")
         .groupBy("receipt")
@@ -38,6 +39,7 @@ def receipt_totals(star: Star) -> DataFrame:
 
 
 def average_basket(baskets: DataFrame, exact_items: bool = False) -> DataFrame:
+    """The one row of means over the result of :func:`receipt_totals`."""
     price_per_item = exact_quotient(F.col("basket_turnover"), F.col("total_items"))
     whole_items = F.expr("sum(total_items) div count(*)")
     items = exact_quotient(F.sum("total_items"), F.count("*")) if exact_items else whole_items

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import names_where
+from tillhouse.functions.conditions import names_where
 from tillhouse.model.entities import PRODUCT, STORE, Dimension
 from tillhouse.operators.merge import last_per_key, unseen, update
 from tillhouse.operators.numbering import assign_ids

@@ -5,14 +5,13 @@ quoting; an empty field is null. Staging accepts nulls and negative numbers, whi
 of publishing. It refuses what its columns cannot hold.
 """
 
-import operator
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import any_of
 from tillhouse.functions.parsing import as_type
 from tillhouse.model.entities import INVENTORY, PRODUCT, SALES, STORE, Entity
 from tillhouse.model.tables import FEED_LINES, ROW_KEY, Field, TableSpec, derived_table
@@ -41,16 +40,12 @@ def _line_fields(entity: Entity) -> tuple[Field, ...]:
     return (ROW_KEY, *entity.staging.payload)
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Add a ``status`` and the entity's typed fields, which are filled for staged lines only.
+    """Give each distinct line a ``status``, and the entity's typed fields if that is ``staged``.
 
-    The status is the first that applies of ``malformed`` (wrong number of fields), ``no_key``,
-    ``too_long``, ``bad_value``, ``duplicate`` (an earlier good line of the batch has the key) and
-    ``staged``. Redelivered copies of a line count once.
+    A refused line gets the name of its worst fault: ``malformed`` (wrong number of fields),
+    ``no_key``, ``too_long``, ``bad_value`` or ``duplicate`` (an earlier good line of the batch has
+    the key).
     """
     fields = _line_fields(entity)
     texts = {field: F.nullif(F.get("texts", index), F.lit("")) for index, field in enumerate(fields)}
@@ -59,8 +54,8 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     fault = (
         F.when(F.col("line").isNull() | (F.size("texts") != len(fields)), "malformed")
         .when(F.col("row_key").isNull(), "no_key")
-        .when(_any([F.length(field.name) > field.max_length for field in fields if field.max_length]), "too_long")
-        .when(_any([text.isNotNull() & F.isnull(field.name) for field, text in texts.items()]), "bad_value")
+        .when(any_of(F.length(field.name) > field.max_length for field in fields if field.max_length), "too_long")
+        .when(any_of(text.isNotNull() & F.isnull(field.name) for field, text in texts.items()), "bad_value")
     )
     first_good_line = {"first_line_id": F.min(F.when(F.isnull("fault"), F.col("line_id")))}
     checked = typed.withColumn("fault", fault).drop("texts")

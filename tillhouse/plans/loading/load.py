@@ -76,11 +76,13 @@ class Load:
         self._staging_at_start = {entity: self._staging_state(entity) for entity in ENTITIES}
 
     def publish_dimensions(self) -> None:
+        """Record which batch brings each new product and store, then publish them all."""
         spark = self._warehouse.spark
         self._accounts += side_by_side(spark, *(partial(self._record_arrivals, entity) for entity in DIMENSIONS))
         publish_dimensions(self._warehouse, DIMENSIONS, self._batch_ids, self._run_time)
 
     def publish_facts(self, entities: Sequence[Fact] = FACTS) -> None:
+        """Publish facts against the dimensions as each of their batches would have left them."""
         arrivals = {entity.name: self._unpurged_arrivals(entity) for entity in DIMENSIONS}
         steps = [partial(self._publish_fact, entity, arrivals) for entity in entities]
         self._accounts += side_by_side(self._warehouse.spark, *steps)

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import names_where
 from tillhouse.functions.parsing import as_integer
-from tillhouse.functions.text import names_where
 from tillhouse.model.entities import DATE_LINK, PRODUCT_LINK, SALES, Fact, Link
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.warehouse import Warehouse

@@ -35,7 +35,8 @@ def _describe(history: DataFrame, chain_rate: float) -> DataFrame:
         F.max_by(level, F.struct(*_COUNT_ORDER)).alias("last_level"),
     )
     for key in STORE_PRODUCT:
-        pairs = pairs.join(history.groupBy(key).agg(rate.alias(f"{key}_rate")), key)
+        # Once written, the rates have a true size: Spark broadcasts the few stores instead of shuffling by them.
+        pairs = pairs.join(materialize(history.groupBy(key).agg(rate.alias(f"{key}_rate"))), key)
     log_odds = [F.log(name) - F.log1p(-F.col(name)) for name in ("pair_rate", "store_id_rate", "product_id_rate")]
     return pairs.withColumn("features", array_to_vector(F.array(*log_odds, "usual_level", "last_level")))
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import names_where
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.functions.parsing import as_integer
-from tillhouse.functions.text import names_where
 from tillhouse.model.entities import PRODUCT
 from tillhouse.model.tables import DIM_PRODUCT, MONEY, STG_SALES, derived_table
 from tillhouse.operators.history import as_of_join, validity_periods

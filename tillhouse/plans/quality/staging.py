@@ -1,14 +1,11 @@
 """What to know about the waiting batches before publishing them."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import any_of, names_where
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.parsing import as_integer
-from tillhouse.functions.text import names_where
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, PRODUCT, PRODUCT_LINK, SALES, STORE, Dimension, Entity, Fact
 from tillhouse.model.tables import FEED_LINES, STG_PRODUCT, STG_SALES
 from tillhouse.operators.frames import union_all
@@ -90,7 +87,7 @@ def _preview(warehouse: Warehouse, entity: Dimension) -> DataFrame:
     differs = {column: in_both & ~new[column].eqNullSafe(old[column]) for column in entity.attributes}
     changed = F.nullif(names_where(differs), F.lit(""))
     action = F.when(old.isNull(), "insert").when(new.isNull(), "untouched").when(changed.isNotNull(), "update")
-    loses_value = reduce(operator.or_, (differs[rule.column] & F.col("repaired")[rule.column] for rule in entity.rules))
+    loses_value = any_of(differs[rule.column] & F.col("repaired")[rule.column] for rule in entity.rules)
     return compared.select(
         F.lit(entity.name).alias("entity"),
         "row_key",

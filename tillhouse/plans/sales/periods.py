@@ -28,11 +28,13 @@ def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:
 
 
 def daily_units(star: Star) -> DataFrame:
+    """The sorted units report of any star."""
     report = _daily_report(star, "month_name", F.sum("units_sold").alias("total_units_sold"))
     return report.withColumnRenamed("month_name", "month")
 
 
 def daily_turnover(star: Star) -> DataFrame:
+    """The sorted turnover report of any star."""
     return _daily_report(star, "month_no", turnover(), costs())
 
 

@@ -11,6 +11,7 @@ from tillhouse.plans.star import STORE_PRODUCT, Star
 
 
 def summed_stock(star: Star) -> DataFrame:
+    """The sorted stock report of any star."""
     names = ["store_name", "product_name"]
     return star.attach(star.counts, *names).groupBy(names).agg(F.sum("in_stock").alias("total_stock")).orderBy(names)
 

@@ -18,6 +18,7 @@ class Folder:
         return self._new_path(f"{self.location}/{name}")
 
     def has(self, name: str) -> bool:
+        """Whether the file or subfolder exists."""
         return self._files.exists(self._path(name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -27,6 +28,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(subfolder)))
 
     def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -54,4 +56,5 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/tillhouse-{uuid4().hex}")
 
     def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
         self._files.delete(self._new_path(self.location), True)

@@ -49,6 +49,7 @@ class Table:
         return saved
 
     def note(self, name: str, default: Any = None) -> Any:
+        """A value that was saved with this or an earlier version."""
         return self._current().notes.get(name, default)
 
     def annotate(self, **notes: Any) -> None:

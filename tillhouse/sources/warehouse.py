@@ -24,6 +24,7 @@ class Warehouse:
         self.location = self._folder.location
 
     def table(self, spec: TableSpec) -> Table:
+        """A handle for reading and changing a table, which need not exist yet."""
         return Table(self.spark, self._folder, spec)
 
     def read(self, spec: TableSpec, batch_ids: Collection[int] | None = None) -> DataFrame:
