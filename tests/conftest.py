@@ -15,6 +15,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("local[*]", tuning)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import duckdb
@@ -125,6 +126,26 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int = 10):
+    """Forget all shuffle output every second and a half, as if the executors that held it were lost."""
+    environment = spark._jsc.sc().env()
+    finished = Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(1.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

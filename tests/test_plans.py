@@ -4,7 +4,15 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, read_tables, run_ahead, settings, write_tables
+from tests.support import (
+    assert_matches_sql,
+    losing_shuffle_output,
+    plan_of,
+    read_tables,
+    run_ahead,
+    settings,
+    write_tables,
+)
 from tillhouse.jobs import JOBS
 from tillhouse.plans import baskets, quality, sales, stock
 
@@ -14,13 +22,14 @@ SINGLE_PLANS = sorted(
     - {"abc_product_classes", "similar_product_names"}
 )
 SKEW_PRONE = [
+    "abc_product_classes",
     "double_loaded_sales",
     "merge_duplicate_products",
     "price_sales_as_of_batch",
     "product_pair_affinity",
     "publish_sales",
-    "stream_error_rates",
     "store_growth",
+    "stream_error_rates",
 ]
 
 
@@ -38,13 +47,13 @@ def on_lopsided_tables(request, spark, chain, tmp_path_factory):
     for row in tables["stg_sales"][::3]:
         row.update(row_key=None, store_key=None, product_key=-1)
     location = write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        test = test_hot_keys_without_broadcasts_change_no_result
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), losing_shuffle_output(spark):
+        test = test_hot_keys_and_lost_executors_change_no_result
         return run_ahead(request, test, lambda name: assert_matches_sql(spark, JOBS[name], location))
 
 
 @pytest.mark.parametrize("name", SKEW_PRONE)
-def test_hot_keys_without_broadcasts_change_no_result(on_lopsided_tables, name):
+def test_hot_keys_and_lost_executors_change_no_result(on_lopsided_tables, name):
     on_lopsided_tables[name].result()
 
 

@@ -26,6 +26,7 @@ from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import legacy, loading
 from tillhouse.plans.loading.clock import TRIAL_TIME
 from tillhouse.plans.loading.feeds import refused_lines
+from tillhouse.plans.loading.initialize import create_tables
 from tillhouse.plans.loading.outcomes import published_keys
 from tillhouse.plans.loading.recovery import retry_rejected
 from tillhouse.plans.loading.staging import stage_batch
@@ -155,6 +156,20 @@ def test_initializing_over_a_filled_warehouse_doubles_nothing(spark, tables, tar
     assert rows_of(Warehouse(spark, target).read(STG_SALES)) == rows_of(Warehouse(spark, location).read(STG_SALES))
 
 
+def test_a_warehouse_cannot_be_initialized_from_itself(spark, tables):
+    location = tables(**TOY_SHOP)
+    with pytest.raises(ValueError, match="another folder"):
+        loading.init_warehouse(spark, location, target=location)
+
+
+def test_lines_can_be_staged_again_into_recreated_tables(spark, tables):
+    warehouse = Warehouse(spark, tables(feed_lines=[(1, "store", 1, "7|North|Vik|Mall")]))
+    for _ in range(2):
+        create_tables(warehouse)
+        loading.stage_store_feed(spark, warehouse.location, target=warehouse.location)
+        assert rows_of(warehouse.read(STG_STORE), "id", "row_key") == [(1, "7")]
+
+
 def test_initializing_refuses_broken_rows_before_it_drops_anything(spark, tables, tmp_path):
     existing = write_tables(tmp_path / "existing", **ONE_OF_EACH)
     with pytest.raises(ConstraintError, match="dim_store: 1 rows break the required constraint on city"):

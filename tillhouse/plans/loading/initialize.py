@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.model.entities import DIMENSIONS, ENTITIES
 from tillhouse.model.tables import WAREHOUSE_TABLES
 from tillhouse.operators.constraints import enforce
 from tillhouse.operators.frames import union_all
+from tillhouse.plans.loading.feeds import refused_lines, staged_lines
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Table
@@ -17,8 +19,17 @@ from tillhouse.sources.warehouse import Warehouse
 _TOLERATED = ("max_length", "business_key")
 
 
+def _forget_earlier_loads(warehouse: Warehouse) -> None:
+    """Empty the loading jobs' records, which would otherwise refer to rows that no longer exist."""
+    records = [spec for entity in ENTITIES for spec in (entity.quarantine, refused_lines(entity), staged_lines(entity))]
+    for table in map(warehouse.table, [*records, *(entity.arrivals for entity in DIMENSIONS)]):
+        if table.version():
+            table.reset()
+
+
 def create_tables(warehouse: Warehouse) -> None:
     """Make the ten warehouse tables empty, whether or not they exist."""
+    _forget_earlier_loads(warehouse)
     for spec in WAREHOUSE_TABLES:
         warehouse.table(spec).reset()
 
@@ -47,7 +58,10 @@ def init_warehouse(spark: SparkSession, location: str, *, target: str | None = N
     """
     source = Warehouse(spark, location)
     warehouse = Warehouse(spark, target or Scratch(spark).location)
+    if warehouse.location == source.location:
+        raise ValueError("the target must be another folder: a stop after the drop would leave no rows to copy")
     inputs = {spec: source.read(spec) for spec in WAREHOUSE_TABLES}
     side_by_side(spark, *(partial(enforce, rows, spec, _TOLERATED) for spec, rows in inputs.items()))
+    _forget_earlier_loads(warehouse)
     copies = [partial(_recreate, warehouse.table(spec), rows) for spec, rows in inputs.items()]
     return union_all(side_by_side(spark, *copies))

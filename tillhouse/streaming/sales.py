@@ -124,7 +124,8 @@ def basket_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
 def error_rate_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     """Count broken sales rules over 24-hour windows that start every six hours, and store those that changed.
 
-    The state is four small rows a day, so it can do without a watermark.
+    The state is four small rows a day, so it can do without a watermark. Products are known as they
+    were when the writer was made, so restart the query after a load.
     """
     rates = warehouse.table(ERROR_RATES)
     windows = flag_known_products(sales, warehouse).groupBy(F.window("row_created", "24 hours", "6 hours"))
