@@ -171,6 +171,13 @@ class TestRecommendations:
         if location == chain:
             assert np.mean([row.sold_later for row in rows]) >= 2 * len(candidates & later) / len(candidates)
 
+    def test_the_best_are_those_that_scoring_every_candidate_gives(self, spark, odd, monkeypatch):
+        monkeypatch.setattr("tillhouse.plans.models.recommendations._RANKS_PER_PAGE", 4)
+        runs = [partial(models.recommend_store_products, spark, odd, top=top) for top in (10, 1000)]
+        best, everything = side_by_side(spark, *runs)
+        assert everything.count() > 3 * best.count()
+        assert rows_of(best) == rows_of(everything.where("position <= 10"))
+
     def test_a_store_that_sells_almost_everything_gets_the_rest(self, spark, tables):
         ranges = {1: range(600), 2: range(600), 3: range(603)}
         sales = [(None, 20230101, "a", store, product, 1) for store in ranges for product in ranges[store]]

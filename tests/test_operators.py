@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import LONG_AGO, assert_same_rows, rows_of
+from tillhouse.operators.allocation import allocate
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.history import as_of_join, validity_periods, widen_to_sessions
@@ -65,6 +66,18 @@ def test_tiles_give_each_pair_once(frame):
     assert rows_of(tiled_pairs(rows, ["name"], "member", tile_size=4)) == sorted(expected)
 
 
+def test_allocation_equals_handing_over_unit_by_unit(frame):
+    random = Random(5)
+    balances = [(key, party, random.randint(-4, 4)) for key in range(12) for party in range(key)]
+    trades = Counter()
+    for key, rows in groupby(balances, key=lambda row: row[0]):
+        queue = sorted(rows, key=lambda row: (-abs(row[2]), row[1]))
+        givers, takers = ([party for _, party, balance in queue for _ in range(sign * balance)] for sign in (1, -1))
+        trades.update((key, *parties) for parties in zip(givers, takers))
+    found = allocate(frame(balances, "key int, party int, balance int"), "key", "party")
+    assert rows_of(found) == sorted((*trade, units) for trade, units in trades.items())
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(frame):
     chain = Random(2).sample(range(-100, 100), 200)
     star = [(1500, leaf) for leaf in range(1000, 1050)]
