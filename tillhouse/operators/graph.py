@@ -37,18 +37,23 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where("inner").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``, named after the lowest node, and that component's ``size``.
+def lowest_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that can reach a lower one, with the lowest of them as its ``component``.
 
     Alternates large-star and small-star steps (Kiveris et al., 2014), so a chain of any length needs
     only a logarithmic number of iterations in practice. No step gathers a node's neighbours.
     """
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = scratch.materialize(links.where(F.col("high") != F.col("low")).distinct())
+    while not _only_stars(links):
+        links = scratch.materialize(_small_star(_large_star(links)))
+    return links.toDF("node", "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component``, named after the lowest node, and that component's ``size``."""
     with Scratch(edges.sparkSession) as scratch:
-        links = scratch.materialize(links.where(F.col("high") != F.col("low")).distinct())
-        while not _only_stars(links):
-            links = scratch.materialize(_small_star(_large_star(links)))
-        members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        members = lowest_reachable(edges, scratch)
         sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
         roots = sizes.withColumn("node", F.col("component"))
         return materialize(lookup(members, sizes, "component").unionByName(roots)).select("node", "component", "size")

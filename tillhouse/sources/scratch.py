@@ -5,12 +5,16 @@ that read it get better join strategies than plans over a cached or checkpointed
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.filesystem import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -24,6 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files when it ends, and not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 class Scratch:
     """A new folder for intermediate results. As a context manager it removes them at the end."""
 
@@ -35,7 +52,8 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them free of their lineage."""
         location = f"{self.location}/{uuid4().hex}"
-        rows.write.parquet(location)
+        with _releasing_shuffles(rows.sparkSession):
+            rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> "Scratch":
