@@ -1,12 +1,21 @@
 """The operators as jobs over a folder of tables. Each takes a session and that folder's location."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.backoff import backoff_scores
+from tillhouse.llm.extraction import extract_main_text
 from tillhouse.llm.fuzzy_lines import remove_repeated_lines
 from tillhouse.llm.minhash import near_duplicate_groups
 from tillhouse.llm.mixing import capped_weights, mix_sources
+from tillhouse.llm.pieces import PieceModel, encode
 from tillhouse.llm.quality import RULES, clean_lines, text_statistics
+from tillhouse.llm.search import top_k
+from tillhouse.llm.surrogates import replace_personal_data
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity
+from tillhouse.operators.bloom import narrow
+
+SURROGATE_SECRET_SETTING = "spark.tillhouse.surrogate.secret"
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -19,6 +28,11 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, location, "documents"), shingle_words=4, threshold=0.8)
 
 
+def main_text(spark: SparkSession, location: str) -> DataFrame:
+    """Each page's article as plain text, without its site's menus, adverts and other boilerplate."""
+    return extract_main_text(read_table(spark, location, "pages"))
+
+
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Judge each document by its length, its repeats and the share of it that fails the line rules."""
     judged = clean_lines(text_statistics(read_table(spark, location, "documents")))
@@ -33,6 +47,51 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     return mix_sources(documents, *capped_weights(documents))
 
 
+def sampled_pieces(spark: SparkSession, location: str, model_path: str | None = None) -> DataFrame:
+    """Each document as sampled SentencePiece ids, with their number and whether they decode to its text."""
+    encoded = encode(read_table(spark, location, "documents"), PieceModel.load(model_path))
+    return encoded.select("doc_id", "ids", F.coalesce(F.array_size("ids"), F.lit(0)).alias("n_pieces"), "lossless")
+
+
+def surrogate_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's text with invented values in place of personal data.
+
+    The key is the session's ``spark.tillhouse.surrogate.secret``. The fallback is public and only good for trials.
+    """
+    key = spark.conf.get(SURROGATE_SECRET_SETTING, "trial run").encode()
+    replaced = replace_personal_data(read_table(spark, location, "documents").select("doc_id", "text"), key)
+    return replaced.select("doc_id", "text", F.size("entities").cast("bigint").alias("n_entities"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five other vectors with the highest inner product, for each vector whose id is a multiple of 50."""
+    embeddings = read_table(spark, location, "embeddings")
+    return top_k(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5, scale=256)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on three quarters of the labelled documents, which leaves the others for measuring the model."""
+    known = labels.where(~_held_out()).select("doc_id", "toxic")
+    texts = narrow(documents.select("doc_id", "text"), known, ["doc_id"])
+    return fit_toxicity(texts.join(known.hint("shuffle_hash"), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out from training."""
+    documents = read_table(spark, location, "documents")
+    scored = toxicity_model(documents, read_table(spark, location, "labels")).score(documents, threshold=0.3)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
 def line_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Each document's text without the lines that an earlier place in the corpus has, or nearly has."""
     return remove_repeated_lines(read_table(spark, location, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is under a trigram model of all the others."""
+    return backoff_scores(read_table(spark, location, "documents"), order=3)
