@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.odd_rows import odd_rows
-from tests.support import LONG_AGO, Stopped, plan_of, rows_of, run_ahead, stopping_before_commit, write_tables
+from tests.support import LONG_AGO, Stopped, rows_of, run_ahead, stopping_before_commit, write_tables
 from tests.toy_shop import JAN_1, ONE_OF_EACH, TOY_SHOP
 from tillhouse.jobs import JOBS
 from tillhouse.model.entities import INVENTORY, PRODUCT, SALES, STORE
@@ -27,7 +27,6 @@ from tillhouse.plans import legacy, loading
 from tillhouse.plans.loading.clock import TRIAL_TIME
 from tillhouse.plans.loading.feeds import refused_lines
 from tillhouse.plans.loading.initialize import create_tables
-from tillhouse.plans.loading.outcomes import published_keys
 from tillhouse.plans.loading.recovery import retry_rejected
 from tillhouse.plans.loading.staging import stage_batch
 from tillhouse.plans.maintenance.duplicates import PRODUCT_MERGES
@@ -106,31 +105,18 @@ def test_a_key_that_repeats_within_a_batch_is_published_once(spark, tables):
     assert rows_of(loading.publish_sales(spark, location), "row_key", "units_sold") == [("s1", 2)]
 
 
-class TestBatchesTooLargeToBroadcast:
-    @pytest.fixture
-    def warehouse(self, spark, tables, nothing_is_small, monkeypatch) -> Warehouse:
-        monkeypatch.setattr("tillhouse.operators.bloom.MAX_BROADCAST_KEYS", 0)
-        published = [(key, 1, 1, 5, 1) for key in ("old", "other", None)]
-        staged = [(key, 1, 1, 5, 2) for key in ("old", "new", None)]
-        return Warehouse(spark, tables(**ONE_OF_EACH, fact_inventory=published, stg_inventory=staged))
-
-    @staticmethod
-    def known(warehouse: Warehouse):
-        return published_keys(warehouse, INVENTORY, warehouse.read(INVENTORY.staging))
-
-    def test_only_the_batch_is_shuffled(self, spark, warehouse):
-        plan = plan_of(self.known(warehouse))
-        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
-        assert spark.catalog.listTables() == []
-
-    def test_the_keys_follow_inserts_deletes_and_branches(self, spark, warehouse, target):
-        assert rows_of(self.known(warehouse)) == [("old",)]
-        assert rows_of(loading.publish_inventory(spark, warehouse.location, target=target), "row_key") == [("new",)]
-        branch = Warehouse(spark, target)
-        assert rows_of(self.known(branch)) == [("new",), ("old",)]
-        assert rows_of(self.known(warehouse)) == [("old",)]
-        branch.table(FACT_INVENTORY).delete_batches([1])
-        assert rows_of(self.known(branch)) == [("new",)]
+@pytest.mark.parametrize("limit", ["MAX_BROADCAST_HASHES", "MAX_BROADCAST_KEYS"])
+def test_a_batch_too_large_to_broadcast_is_stored_alike(spark, tables, target, nothing_is_small, monkeypatch, limit):
+    monkeypatch.setattr(f"tillhouse.operators.bloom.{limit}", 0)
+    published = [(key, 1, 1, 5, 1) for key in ("old", "other", None)]
+    staged = [(key, 1, 1, 5, 2) for key in ("old", "new", None)]
+    location = tables(**ONE_OF_EACH, fact_inventory=published, stg_inventory=staged)
+    facts = Warehouse(spark, location).branch(target).table(FACT_INVENTORY)
+    before = facts.version()
+    assert rows_of(loading.rejected_inventory(spark, location, target=target)) == [(3, None, 2, "row_key")]
+    assert facts.version() == before
+    loading.publish_inventory(spark, location, target=target)
+    assert rows_of(facts.read(), "id", "row_key") == [(1, "old"), (2, "other"), (3, None), (4, "new")]
 
 
 def test_purge_takes_one_batch_from_the_named_tables(spark, tables, target):

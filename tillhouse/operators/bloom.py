@@ -56,26 +56,21 @@ class BloomFilter(NamedTuple):
         return probed.select(*rows.columns, _all_bits_set(keys).alias(name))
 
 
-def try_narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most ``history`` rows whose key isn't in ``incoming``, right where they are read.
 
     Matching a batch against years of history then shuffles about a batch's worth of rows, and no
     match is ever dropped. A small batch sends the hashes of its keys to the history, and a larger
-    one a Bloom filter. If even that would be too large to broadcast, the result is None.
+    one a Bloom filter. If even that would be too large to broadcast, nothing is dropped.
+    Rows without a match may remain at any size, so an exact join must follow.
     """
     wanted = incoming.select([F.col(key).cast(history.schema[key].dataType) for key in keys])
     row_count = wanted.count()
     if row_count > MAX_BROADCAST_KEYS:
-        return None
+        return history
     if row_count <= MAX_BROADCAST_HASHES:
         hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
         return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
     words, word_count = BloomFilter.of(wanted, keys, row_count)
     probed = history.withColumn("word", _word(keys, word_count)).join(F.broadcast(words), "word")
     return probed.where(_all_bits_set(keys)).select(history.columns)
-
-
-def narrow(history: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of :func:`try_narrow`, or else the whole history for a join to shuffle."""
-    narrowed = try_narrow(history, incoming, keys)
-    return history if narrowed is None else narrowed

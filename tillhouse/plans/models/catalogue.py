@@ -6,7 +6,7 @@ one id in five, which is ``test``: the model never sees it, so its error there i
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.plans.star import Star
 
 _TEST_ONE_IN = 5
-_VOCABULARY_SIZE = 2**16
+_PRIOR_WORDS = 1000
 _COST_SHARE_STEP = 0.001
 
 
@@ -36,10 +36,10 @@ def _product_tokens() -> Column:
     return F.array_union(words, F.array(*(F.concat_ws(":", F.lit(f"#{name}"), band) for name, band in bands.items())))
 
 
-def predict_product_category(spark: SparkSession, location: str) -> DataFrame:
+def predict_product_category(spark: SparkSession, location: str, *, hash_buckets: int = 2**16) -> DataFrame:
     """Predict each product's category from its name, price and margin with naive Bayes.
 
-    The ``unlabelled`` products are those that need it.
+    The ``unlabelled`` products are those that need it. Every word counts, in one of the ``hash_buckets``.
     """
     products = Star(spark, location).products.withColumns(
         {"split": _split(is_informative(F.col("category")), "unlabelled"), "tokens": _product_tokens()}
@@ -51,8 +51,8 @@ def predict_product_category(spark: SparkSession, location: str) -> DataFrame:
 
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.5),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=hash_buckets),
+        NaiveBayes(smoothing=_PRIOR_WORDS / hash_buckets),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(train)).transform(products).select(*shown, "predicted_category")

@@ -52,11 +52,6 @@ class Table:
         """A value that was saved with this or an earlier version."""
         return self._current().notes.get(name, default)
 
-    def annotate(self, **notes: Any) -> None:
-        """Save notes without changing any row."""
-        version = self._current()
-        self._commit(version, version.parts, [], notes)
-
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows with their declared schema; of the given partitions only, if any are named."""
         version = self._current(must_exist=True)

@@ -69,6 +69,7 @@ def stock_position_writer(warehouse: Warehouse, counts: DataFrame, compact_every
     def merge_counts(delivery: DataFrame, number: int) -> None:
         if note := progress_note(positions, number):
             touched = current_positions(narrow(positions.read(), delivery, _SHELF))
+            touched = touched.join(delivery.select(_SHELF).distinct(), _SHELF, "left_semi")
             positions.append(merge_positions(touched.unionByName(delivery, allowMissingColumns=True)), **note)
         if (number + 1) % compact_every == 0:
             positions.overwrite(current_positions(positions.read()))
