@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -14,7 +15,9 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.jobs import JOBS
-from tillhouse.plans import baskets, quality, sales, stock
+from tillhouse.operators.skew import HotKeys
+from tillhouse.plans import baskets, loading, quality, sales, stock
+from tillhouse.plans.star import Star
 
 # Jobs whose whole work is in the DataFrame that they return.
 SINGLE_PLANS = sorted(
@@ -93,3 +96,16 @@ def test_top_products_scan_the_sales_once_and_cut_before_the_shuffle(spark, chai
 
 def test_stock_cover_pushes_its_window_into_the_scan(spark, chain):
     assert re.search(r"FileScan .*DataFilters: \[.*date_key#\d+L >= Subquery", plan_of(stock.stock_cover(spark, chain)))
+
+
+def test_publishing_probes_staging_once_and_never_a_join(spark, odd, nothing_is_small):
+    with patch.object(HotKeys, "__init__", autospec=True, side_effect=HotKeys.__init__) as probes:
+        loading.publish_sales(spark, odd)
+    plans = [plan_of(call.args[1]) for call in probes.call_args_list]
+    assert sum("/stg_sales.parquet" in plan for plan in plans) == 1
+    assert not any("Join" in plan for plan in plans)
+
+
+def test_a_filter_passes_a_salted_join_into_the_scan(spark, chain, nothing_is_small):
+    plan = plan_of(Star(spark, chain).sales_with("category").where("units_sold > 0"))
+    assert "salt" in plan and "GreaterThan(units_sold,0)" in plan

@@ -8,7 +8,7 @@ from tests.support import plan_of, rows_of, settings
 from tillhouse.operators import bloom
 from tillhouse.operators.merge import last_per_key, unseen, update
 from tillhouse.operators.numbering import assign_ids, running_totals
-from tillhouse.operators.skew import hot_keys, lookup, with_group_aggregates
+from tillhouse.operators.skew import HotKeys, lookup, with_group_aggregates
 
 ROWS = 24_000
 
@@ -26,8 +26,9 @@ def largest_task(rows) -> int:
 
 
 def test_only_hot_keys_are_split(skewed):
-    assert len(hot_keys(skewed, ["key"])) == 2
-    assert hot_keys(skewed, ["id"]) == {}
+    probe = HotKeys(skewed, "id", "key")
+    assert len(probe.slices("key")) == 2
+    assert probe.slices("id") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -5,6 +5,7 @@ is not enough: it splits no window, and no join that has an aggregate on its key
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,37 +19,49 @@ _MIN_PROBED_ROWS = 10
 _SLICES_PER_TASK = 2
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overload a task to the number of slices it needs.
+class HotKeys:
+    """The values of several keys that would overload a task, found in one pass and only once they are asked for.
 
     A key is hot from half of a task's fair share, so there are at most two per shuffle partition,
     whatever the size of ``rows``. The shares come from a probe, which steers the plan and has no
-    bearing on any result.
+    bearing on any result. Probe a scan and hand the result down, so that no join runs for the probe.
     """
-    if rows.isStreaming or is_small(rows):
-        return {}
-    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("key_hash").count()
-    needed = F.ceil(slices * F.col("count") / overall(counts, F.sum("count")))
-    frequent = counts.where(F.col("count") >= _MIN_PROBED_ROWS).select("key_hash", needed.alias("slices"))
-    return dict(frequent.where(F.col("slices") > 1).collect())
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._rows, self._keys = rows, [column_list(key) for key in keys]
+
+    def slices(self, key: str | Sequence[str]) -> dict[int, int]:
+        """Map the hash of each hot value of a key to the number of slices it needs."""
+        wanted = self._keys.index(column_list(key))
+        return {key_hash: slices for number, key_hash, slices in self._found if number == wanted}
+
+    @cached_property
+    def _found(self) -> list:
+        if self._rows.isStreaming or is_small(self._rows):
+            return []
+        slices = _SLICES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
+        hashes = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes"))
+        probe = hashes.sample(_PROBE_FRACTION, seed=0).select(F.posexplode("hashes").alias("number", "key_hash"))
+        counts = probe.groupBy("number", "key_hash").count()
+        needed = F.ceil(slices * len(self._keys) * F.col("count") / overall(counts, F.sum("count")))
+        frequent = counts.where(F.col("count") >= _MIN_PROBED_ROWS).select("number", "key_hash", needed.alias("slices"))
+        return frequent.where(F.col("slices") > 1).collect()
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", typical: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", probe: HotKeys | None = None
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     While the table is small, this is a plain join and Spark broadcasts by its own size check. Beyond
     that both sides are shuffled, with the rows of each hot key (null included) cut into slices and
     the table's matching rows repeated for every slice. The result is that of ``rows.join`` either way.
-    A stream cannot be probed, so its hot keys are taken from stored rows that are ``typical`` of it.
+    Without a ``probe`` of like rows, ``rows`` themselves are probed, unless they are a stream.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = column_list(on)
-    hot = {} if is_small(table) else hot_keys(rows if typical is None else typical, keys)
+    hot = {} if is_small(table) else (probe or HotKeys(rows, keys)).slices(keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -61,14 +74,16 @@ def lookup(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(splits, key_hash == F.col("hot_hash"), "left").select(*side.columns, salt.alias("salt"))
 
-    # A rerun task gets the same rows again, though maybe in another order. So the partition number
-    # is a salt that survives the loss of an executor, which a random number is not.
-    spread = salted(rows, F.spark_partition_id() % slices)
+    # A hash of the id lets filters pass on to the scan. Rows without one may all be equal, and take their
+    # partition's number. Both salts survive the loss of an executor, which a random number does not.
+    spread = salted(rows, F.pmod(F.xxhash64("id") if "id" in rows.columns else F.spark_partition_id(), slices))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def with_group_aggregates(rows: DataFrame, by: str | Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+def with_group_aggregates(
+    rows: DataFrame, by: str | Sequence[str], aggregates: Mapping[str, Column], probe: HotKeys | None = None
+) -> DataFrame:
     """Add aggregates over each row's group, as a window partitioned ``by`` the group would.
 
     Only ordinary groups go through a window. Hot groups are aggregated in parallel, and their rows
@@ -76,7 +91,7 @@ def with_group_aggregates(rows: DataFrame, by: str | Sequence[str], aggregates:
     """
     keys = column_list(by)
     windowed = {name: aggregate.over(Window.partitionBy(keys)) for name, aggregate in aggregates.items()}
-    hot = hot_keys(rows, keys)
+    hot = (probe or HotKeys(rows, keys)).slices(keys)
     if not hot:
         return rows.withColumns(windowed)
 

@@ -16,6 +16,7 @@ from tillhouse.functions.money import TOTAL, sales_measures
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, FACTS, SALES, Dimension, Entity, Fact
 from tillhouse.model.tables import STAGING_TABLES, derived_table
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
 from tillhouse.plans.loading.clock import run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions, with_reasons
@@ -110,7 +111,8 @@ class Load:
 
     def _record_arrivals(self, entity: Dimension) -> DataFrame:
         staged = with_reasons(self._staged(entity).select("id", "row_key", "row_batch_id"))
-        decided = self._scratch.materialize(decide(staged, published_keys(self._warehouse, entity, staged)))
+        published = published_keys(self._warehouse, entity, staged)
+        decided = self._scratch.materialize(decide(staged, published, HotKeys(staged, "row_key")))
         self._warehouse.table(entity.arrivals).append(with_outcome(decided, INSERTED))
         return _account(entity, decided, self._warehouse.read(entity.table).count())
 

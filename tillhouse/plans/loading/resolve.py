@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import names_where
 from tillhouse.functions.parsing import as_integer
 from tillhouse.model.entities import DATE_LINK, PRODUCT_LINK, SALES, Fact, Link
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import HotKeys, lookup
 from tillhouse.sources.warehouse import Warehouse
 
 _BEFORE_ALL_BATCHES = -(2**63)
@@ -21,18 +21,20 @@ def keyed_rows(warehouse: Warehouse, link: Link) -> DataFrame:
     return warehouse.read(link.table).withColumns(added).where(F.isnotnull(link.key_column))
 
 
-def _attach(staged: DataFrame, rows: DataFrame, link: Link, typical: DataFrame | None = None) -> DataFrame:
+def _attach(staged: DataFrame, rows: DataFrame, link: Link, probe: HotKeys) -> DataFrame:
     # '7' and '07' are two rows for one integer. Taking either would be a guess, so the id stays null.
     members = rows.groupBy(link.key_column).agg(
         F.when(F.count("*") == 1, F.min(link.id_column)).alias(link.id_column), F.lit(True).alias("known")
     )
-    joined = lookup(staged, members, link.key_column, "left", typical)
+    joined = lookup(staged, members, link.key_column, "left", probe)
     return joined.select(*staged.columns, link.id_column, F.isnotnull("known").alias(f"{link.name}_known"))
 
 
-def _attach_as_of_batch(staged: DataFrame, rows: DataFrame, link: Link, arrivals: DataFrame) -> DataFrame:
+def _attach_as_of_batch(
+    staged: DataFrame, rows: DataFrame, link: Link, probe: HotKeys, arrivals: DataFrame
+) -> DataFrame:
     first_batches = arrivals.groupBy("row_key").agg(F.min("row_batch_id").alias("arrival"))
-    dated = lookup(rows, first_batches, "row_key", "left")
+    dated = rows.join(first_batches, "row_key", "left")
     dated = dated.withColumn("arrival", F.coalesce("arrival", F.lit(_BEFORE_ALL_BATCHES)))
     # A key is known from the arrival of its first row and ambiguous from that of its second.
     place = F.row_number().over(Window.partitionBy(link.key_column).orderBy("arrival", link.id_column))
@@ -48,7 +50,7 @@ def _attach_as_of_batch(staged: DataFrame, rows: DataFrame, link: Link, arrivals
     )
     known = F.coalesce(F.col("row_batch_id") >= F.col("known_from"), F.lit(False))
     ambiguous = F.coalesce(F.col("row_batch_id") >= F.col("ambiguous_from"), F.lit(False))
-    return lookup(staged, members, link.key_column, "left").select(
+    return lookup(staged, members, link.key_column, "left", probe).select(
         *staged.columns,
         F.when(known & ~ambiguous, F.col("first_id")).alias(link.id_column),
         known.alias(f"{link.name}_known"),
@@ -61,12 +63,21 @@ def flag_known_products(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``staged`` may be a stream. Its best sellers are then taken to be those of sales staging.
     """
     staging = warehouse.table(SALES.staging)
-    typical = staging.read() if staged.isStreaming and staging.version() else None
-    return _attach(staged, keyed_rows(warehouse, PRODUCT_LINK), PRODUCT_LINK, typical)
+    typical = staging.read() if staged.isStreaming and staging.version() else staged
+    return _attach(staged, keyed_rows(warehouse, PRODUCT_LINK), PRODUCT_LINK, HotKeys(typical, PRODUCT_LINK.key_column))
+
+
+def probe_staged(staged: DataFrame, entity: Fact) -> HotKeys:
+    """One probe of the staged rows for all the keys that publishing joins or groups them by."""
+    return HotKeys(staged, "row_key", *(link.key_column for link in entity.links))
 
 
 def resolve(
-    staged: DataFrame, entity: Fact, warehouse: Warehouse, arrivals: Mapping[str, DataFrame] | None = None
+    staged: DataFrame,
+    entity: Fact,
+    warehouse: Warehouse,
+    probe: HotKeys,
+    arrivals: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add each link's id and ``<link>_known``, and the ``reasons`` why a row cannot load (empty if it can).
 
@@ -77,8 +88,8 @@ def resolve(
     for link in entity.links:
         rows = keyed_rows(warehouse, link)
         if arrivals and link.name in arrivals:
-            resolved = _attach_as_of_batch(resolved, rows, link, arrivals[link.name])
+            resolved = _attach_as_of_batch(resolved, rows, link, probe, arrivals[link.name])
         else:
-            resolved = _attach(resolved, rows, link)
+            resolved = _attach(resolved, rows, link, probe)
     needed = [("row_key", "row_key"), *((link.name, link.id_column) for link in entity.links), *entity.required]
     return resolved.withColumn("reasons", names_where({reason: F.isnull(column) for reason, column in needed}))

@@ -22,7 +22,8 @@ def store_segments(spark: SparkSession, location: str, *, segments: int = 4) ->
     A segment is named after its lowest store id. ``distance`` tells how far a store's mix is from
     the mean mix of its segment.
     """
-    sold = Star(spark, location).sales_with("category").where(F.col("units_sold") > 0)
+    star = Star(spark, location)
+    sold = star.attach(star.sales.where(F.col("units_sold") > 0), "category")
     counted = sold.groupBy("store_id", "category").agg(F.count("*").alias("lines"))
     # In a struct, a missing category is a value that can be joined on like any other.
     lines = materialize(counted).withColumn("kind", F.struct("category"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FACT_SALES
 from tillhouse.operators.frames import overall
 from tillhouse.operators.merge import last_per_key
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import HotKeys, lookup
 from tillhouse.sources.warehouse import Warehouse
 
 STORE_PRODUCT = ["store_id", "product_id"]
@@ -60,8 +60,10 @@ class Star:
 
     def attach(self, facts: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to single facts, among which a product or store may be hot."""
-        for key, dimension in self._dimensions(attributes):
-            facts = lookup(facts, dimension, key)
+        dimensions = dict(self._dimensions(attributes))
+        probe = HotKeys(facts, *dimensions)
+        for key, dimension in dimensions.items():
+            facts = lookup(facts, dimension, key, probe=probe)
         return facts
 
     def attach_to_totals(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
