@@ -11,6 +11,7 @@ from tillhouse.plans import maintenance
 from tillhouse.plans.maintenance.corrections import REMOVED_SALES
 from tillhouse.plans.maintenance.duplicates import PRODUCT_MERGES
 from tillhouse.plans.maintenance.extracts import SALES_EXPORT, SALES_SUMMARY, merge_into_summary
+from tillhouse.plans.quality import check_table_constraints
 from tillhouse.plans.sales import units_sold
 from tillhouse.sources.warehouse import Warehouse
 
@@ -81,6 +82,13 @@ def test_placeholders_bring_stray_sales_into_the_reports(spark, tables, target):
     assert Warehouse(spark, target).table(DIM_PRODUCT).last_id() == 9
 
 
+def test_placeholders_break_no_constraint(spark, tables, target):
+    strays = [(f"s{product}", 20230101, "a", 5, product, 2) for product in (8, 9)]
+    location = tables(dim_product=[(None, "Puzzle", "Games", 1, 2)], fact_sales=strays)
+    maintenance.add_placeholder_members(spark, location, target=target)
+    assert check_table_constraints(spark, target).where("violations > 0").collect() == []
+
+
 def test_a_late_sale_rewrites_only_its_month_of_the_summary(warehouse):
     merge_into_summary(warehouse, [1, 2])
     before = folders(warehouse, SALES_SUMMARY)

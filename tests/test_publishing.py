@@ -163,6 +163,15 @@ def test_initializing_refuses_broken_rows_before_it_drops_anything(spark, tables
     assert Warehouse(spark, existing).read(DIM_PRODUCT).count() == 1
 
 
+def test_two_null_keys_are_warned_of_or_strictly_refused(spark, tables, caplog):
+    location = tables(dim_store=[(None, "North", "Vik", "Mall")] * 2)
+    complaint = "dim_store: 1 rows break the business_key constraint on row_key"
+    assert ("dim_store", 2) in rows_of(loading.init_warehouse(spark, location), "table_name", "rows_loaded")
+    assert complaint in caplog.text
+    with pytest.raises(ConstraintError, match=complaint):
+        loading.init_warehouse(spark, location, strict=True)
+
+
 def test_calendar_weeks_follow_the_iso_year(spark, tables):
     added = loading.extend_calendar(spark, tables(), start=date(2021, 1, 3), end=date(2021, 1, 4))
     assert rows_of(added) == [
@@ -186,6 +195,7 @@ class TestStagingADataFrame:
         "row, complaint",
         [
             (("s1", JAN_1, "a", 1, 1, 2), "business_key"),
+            ((None, JAN_1, "a", 1, 1, 2), "required constraint on row_key"),
             (("s2", JAN_1, "r" * 21, 1, 1, 2), "max_length constraint on receipt"),
             (("s2", JAN_1, "a", 1, 1, 40_000), "type constraint on units_sold"),
         ],

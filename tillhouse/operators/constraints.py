@@ -44,7 +44,7 @@ def _value_checks(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _key_check(rows: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
-    copies = rows.dropna(subset=list(columns)).groupBy(*columns).count()
+    copies = rows.groupBy(*columns).count()
     surplus = F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
     return copies.agg(_finding(kind, columns, surplus).alias("finding")).select("finding.*")
 
@@ -53,7 +53,7 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per constraint on the columns of ``rows``: ``table_name``, ``kind``, ``columns``, ``violations``.
 
     For ``required``, ``max_length`` and ``type`` that counts the offending values. For ``primary_key``
-    and ``business_key`` it counts the rows beyond the first of each key; a null key equals no other.
+    and ``business_key`` it counts the rows beyond the first of each key; null is one value like any other.
     """
     keys = {"primary_key": (spec.primary_key,), "business_key": spec.business_key}
     key_checks = [_key_check(rows, kind, key) for kind, key in keys.items() if key and set(key) <= set(rows.columns)]

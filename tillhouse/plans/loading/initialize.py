@@ -48,20 +48,21 @@ def _recreate(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def init_warehouse(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def init_warehouse(spark: SparkSession, location: str, *, strict: bool = False, target: str | None = None) -> DataFrame:
     """Recreate the ten tables at the target and copy every row of ``location`` into them unchanged.
 
     The copy lays staging and facts out by batch, which makes later purges and rollbacks free. All
     tables are validated before any is dropped: a missing required value or a repeated id stops the
-    job, while over-long text and repeated business keys are warned of and carried over. Returns each
-    table's size and highest id, read back from the target.
+    job. Over-long text and repeated business keys, null included, are warned of and carried over,
+    unless the job is ``strict``. Returns each table's size and highest id, read back from the target.
     """
     source = Warehouse(spark, location)
     warehouse = Warehouse(spark, target or Scratch(spark).location)
     if warehouse.location == source.location:
         raise ValueError("the target must be another folder: a stop after the drop would leave no rows to copy")
     inputs = {spec: source.read(spec) for spec in WAREHOUSE_TABLES}
-    side_by_side(spark, *(partial(enforce, rows, spec, _TOLERATED) for spec, rows in inputs.items()))
+    tolerated = () if strict else _TOLERATED
+    side_by_side(spark, *(partial(enforce, rows, spec, tolerated) for spec, rows in inputs.items()))
     _forget_earlier_loads(warehouse)
     copies = [partial(_recreate, warehouse.table(spec), rows) for spec, rows in inputs.items()]
     return union_all(side_by_side(spark, *copies))

@@ -1,11 +1,13 @@
 """Put typed rows into staging."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import Entity
+from tillhouse.model.tables import ROW_KEY
 from tillhouse.operators.constraints import enforce
 from tillhouse.operators.merge import unseen
 from tillhouse.sources.inserts import insert_numbered
@@ -24,13 +26,14 @@ def stage_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, run_time:
 def stage_batch(warehouse: Warehouse, entity: Entity, rows: DataFrame, batch_id: int, run_time: datetime) -> DataFrame:
     """Stage any DataFrame that has ``row_key`` and the entity's columns as one batch. Returns the rows added.
 
-    A repeated key, an over-long text or a value that doesn't fit its column refuses the whole batch.
+    A missing or repeated key, an over-long text or a value that doesn't fit its column refuses the whole batch.
     """
     sent = rows.select("row_key", *(field.name for field in entity.staging.payload))
     with Scratch(warehouse.spark) as scratch:
         # The source may be a live system, and what is staged must be what was checked.
         batch = scratch.materialize(sent).withColumn("row_batch_id", F.lit(batch_id))
-        enforce(batch, entity.staging)
+        keyed = tuple(replace(field, required=True) if field == ROW_KEY else field for field in entity.staging.fields)
+        enforce(batch, replace(entity.staging, fields=keyed))
         types = {field.name: field.type for field in entity.staging.fields}
         typed = batch.select([F.col(column).cast(types[column]) for column in batch.columns])
         return stage_rows(warehouse, entity, typed, run_time)

@@ -23,6 +23,7 @@ def _add_placeholders(warehouse: Warehouse, entity: Dimension, run_time: datetim
 
     if (highest := scalar(missing, F.max("id"))) is not None:
         values = {rule.column: F.lit(rule.replacement) for rule in entity.rules}
+        values["row_key"] = F.concat(F.lit("placeholder:"), "id")
         times = {"row_created": F.lit(run_time), "row_modified": F.lit(run_time)}
         completed = members.unionByName(missing.withColumns({**values, **times}), allowMissingColumns=True)
         dimension.overwrite(completed, last_id=max(highest, dimension.last_id()))
@@ -33,7 +34,7 @@ def add_placeholder_members(spark: SparkSession, location: str, *, target: str |
     """Add an ``n/a`` product or store for every id that facts hold and the dimension lacks, and list them.
 
     Reports then stop dropping those facts, and no later product or store can inherit them with the id.
-    A placeholder has no business key and takes the batch of its first fact.
+    A placeholder takes the batch of its first fact, and a business key that no staged fact can name.
     """
     warehouse = open_target(spark, location, target)
     steps = [partial(_add_placeholders, warehouse, entity, run_time_for(target)) for entity in DIMENSIONS]

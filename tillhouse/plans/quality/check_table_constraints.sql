@@ -20,11 +20,11 @@ declared(table_name, business_key, required, lengths) AS (
     ('error_log', NULL, ['id'], MAP {'ref_table': 20, 'ref_column': 20, 'error': 100})
 ),
 all_rows AS (
-    SELECT 'stg_product' AS table_name, row_batch_id || '|' || row_key AS business, * FROM stg_product
-    UNION ALL BY NAME SELECT 'stg_store' AS table_name, row_batch_id || '|' || row_key AS business, * FROM stg_store
-    UNION ALL BY NAME SELECT 'stg_sales' AS table_name, row_batch_id || '|' || row_key AS business, * FROM stg_sales
+    SELECT 'stg_product' AS table_name, concat(row_batch_id, '|' || row_key) AS business, * FROM stg_product
+    UNION ALL BY NAME SELECT 'stg_store' AS table_name, concat(row_batch_id, '|' || row_key) AS business, * FROM stg_store
+    UNION ALL BY NAME SELECT 'stg_sales' AS table_name, concat(row_batch_id, '|' || row_key) AS business, * FROM stg_sales
     UNION ALL BY NAME
-    SELECT 'stg_inventory' AS table_name, row_batch_id || '|' || row_key AS business, * FROM stg_inventory
+    SELECT 'stg_inventory' AS table_name, concat(row_batch_id, '|' || row_key) AS business, * FROM stg_inventory
     UNION ALL BY NAME SELECT 'dim_product' AS table_name, row_key AS business, * FROM dim_product
     UNION ALL BY NAME SELECT 'dim_store' AS table_name, row_key AS business, * FROM dim_store
     UNION ALL BY NAME SELECT 'dim_calendar' AS table_name, date::TEXT AS business, * FROM dim_calendar
@@ -45,6 +45,6 @@ checks(table_name, kind, columns, column_name) AS (
 SELECT table_name, kind, checks.columns,
        CASE kind WHEN 'required' THEN count(cells.column_name) - count(cell)
                  WHEN 'max_length' THEN count(*) FILTER (length(cell) > lengths[column_name])
-                 ELSE count(cell) - count(DISTINCT cell) END AS violations
+                 ELSE count(cells.column_name) - count(DISTINCT [cell]) FILTER (cells.column_name IS NOT NULL) END AS violations
 FROM checks JOIN declared USING (table_name) LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, kind, checks.columns
