@@ -1,16 +1,17 @@
 """Corrections and extracts change what they should in the stored tables, and no more."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import LONG_AGO, rows_of
 from tests.toy_shop import JAN_1, ONE_OF_EACH
 from tillhouse.model.tables import DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, TableSpec
-from tillhouse.plans import maintenance
+from tillhouse.plans import loading, maintenance, pricing
 from tillhouse.plans.maintenance.corrections import REMOVED_SALES
 from tillhouse.plans.maintenance.duplicates import PRODUCT_MERGES
-from tillhouse.plans.maintenance.extracts import SALES_EXPORT, SALES_SUMMARY, merge_into_summary
+from tillhouse.plans.maintenance.extracts import SALES_SUMMARY, merge_into_summary
 from tillhouse.plans.quality import check_table_constraints
 from tillhouse.plans.sales import units_sold
 from tillhouse.sources.warehouse import Warehouse
@@ -107,9 +108,26 @@ def test_the_summary_notices_that_merged_sales_were_corrected(spark, warehouse):
     assert rows_of(summary, "product_id", "lines", "units") == [(1, 1, 0), (4, 1, 3)]
 
 
-def test_the_export_is_plain_parquet_with_a_folder_per_month(spark, warehouse):
-    maintenance.export_sales_star(spark, warehouse.location, target=warehouse.location)
-    january = Path(folders(warehouse, SALES_EXPORT)["2023-01"].removeprefix("file:"))
-    assert january.name == "year_month=2023-01"
-    exported = rows_of(spark.read.parquet(str(january.parent)), "sale_id", "turnover")
-    assert exported == [(1, 10), (2, 6), (3, 20), (4, 25)]
+def test_the_summary_takes_in_sales_once_the_calendar_has_their_day(spark, tables, target):
+    sold = [(f"s{day}", 20230100 + day, "a", 1, 1, day, batch) for day, batch in ((1, 1), (2, 1), (3, 2))]
+    location = tables(**ONE_OF_EACH, fact_sales=sold)
+    for last_day, expected in ((1, (1, 1)), (2, (2, 3)), (2, (2, 3))):
+        loading.extend_calendar(spark, location, start=JAN_1, end=date(2023, 1, last_day), target=target)
+        assert rows_of(maintenance.refresh_sales_summary(spark, location, target=target), "lines", "units") == [expected]
+
+
+def test_any_reader_finds_each_sale_once_after_two_exports(spark, warehouse):
+    for _ in range(2):
+        maintenance.export_sales_star(spark, warehouse.location, target=warehouse.location)
+    export = Path(warehouse.location.removeprefix("file:"), "sales_export", "data")
+    assert sorted(folder.name for folder in export.glob("*/")) == ["year_month=2023-01", "year_month=2023-02"]
+    assert rows_of(spark.read.parquet(str(export)), "sale_id", "turnover") == [(1, 10), (2, 6), (3, 20), (4, 25)]
+
+
+def test_the_price_history_outlasts_a_load(spark, tables, target):
+    changes = [("1", "Puzzle", "Games", 2, price, price, LONG_AGO + timedelta(days=price)) for price in (6, 7)]
+    location = tables(**ONE_OF_EACH, stg_product=changes)
+    before = pricing.product_price_history(spark, location, target=target)
+    assert rows_of(before, "version", "price", "is_current") == [(1, 5, False), (2, 6, False), (3, 7, True)]
+    loading.run_warehouse_load(spark, location, target=target)
+    assert rows_of(pricing.product_price_history(spark, location, target=target)) == rows_of(before)

@@ -30,7 +30,8 @@ from tillhouse.plans.loading.initialize import create_tables
 from tillhouse.plans.loading.recovery import retry_rejected
 from tillhouse.plans.loading.staging import stage_batch
 from tillhouse.plans.maintenance.duplicates import PRODUCT_MERGES
-from tillhouse.plans.maintenance.extracts import SALES_EXPORT, SALES_SUMMARY
+from tillhouse.plans.maintenance.extracts import SALES_SUMMARY
+from tillhouse.plans.pricing.prices import PRICE_HISTORY
 from tillhouse.sources.warehouse import Warehouse
 
 WRITTEN_TABLES = {
@@ -43,7 +44,8 @@ WRITTEN_TABLES = {
     "apply_sales_corrections": [FACT_SALES],
     "merge_duplicate_products": [DIM_PRODUCT, FACT_SALES, FACT_INVENTORY, PRODUCT_MERGES],
     "add_placeholder_members": [DIM_PRODUCT, DIM_STORE],
-    "export_sales_star": [SALES_EXPORT],
+    "product_price_history": [PRICE_HISTORY],
+    "rejected_sales": [SALES.quarantine],
     "refresh_sales_summary": [SALES_SUMMARY],
 }
 

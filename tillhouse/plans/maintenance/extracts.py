@@ -1,14 +1,16 @@
 """Tables derived from the sales for others to read."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL
-from tillhouse.model.tables import FACT_SALES, Field, TableSpec, derived_table
-from tillhouse.operators.frames import distinct_values
+from tillhouse.model.tables import DIM_CALENDAR, FACT_SALES, Field, TableSpec, derived_table
+from tillhouse.operators.frames import distinct_values, literal_array
 from tillhouse.plans.star import Star
+from tillhouse.sources.filesystem import Folder, literal_path
 from tillhouse.sources.warehouse import Warehouse, open_target
 
 SALES_EXPORT = derived_table(
@@ -43,15 +45,22 @@ SALES_SUMMARY = TableSpec(
 def export_sales_star(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
     """Write the sales with all their attributes as one wide table with a folder per month, and read it back.
 
-    A new export replaces the one before only once it is complete.
+    Any Parquet reader finds the export, and nothing else, in ``sales_export/data``. A new one takes that
+    name only once it is complete. The one before is kept beside it as ``superseded-*``.
     """
     warehouse = open_target(spark, location, target)
     attributes = ["day", "year_month", "store_name", "city", "location", "product_name", "category", "cost", "price"]
     sales = Star(spark, warehouse.location).matched_sales(*attributes).withColumnRenamed("id", "sale_id")
     units = F.col("units_sold")
-    export = warehouse.table(SALES_EXPORT)
-    export.overwrite(sales.withColumns({"turnover": units * F.col("price"), "costs": units * F.col("cost")}))
-    return export.read()
+    valued = sales.withColumns({"turnover": units * F.col("price"), "costs": units * F.col("cost")})
+    rows = valued.select([F.col(field.name).cast(field.type) for field in SALES_EXPORT.fields])
+
+    exports, run = Folder(spark, f"{warehouse.location}/{SALES_EXPORT.name}"), uuid4().hex
+    rows.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(f"{exports.location}/draft-{run}")
+    if exports.has("data"):
+        exports.rename("data", f"superseded-{run}")
+    exports.rename(f"draft-{run}", "data")
+    return spark.read.schema(rows.schema).parquet(literal_path(f"{exports.location}/data")).select(rows.columns)
 
 
 def _summed(rows: DataFrame) -> DataFrame:
@@ -63,21 +72,33 @@ def _summed(rows: DataFrame) -> DataFrame:
     )
 
 
+def _months_of(warehouse: Warehouse, date_keys: Collection[int]) -> Mapping[int, str | None]:
+    """The calendar's month for each of the keys, of which there is one per day with sales."""
+    wanted = warehouse.spark.range(1).select(F.explode(literal_array(list(date_keys), "bigint")).alias("date_key"))
+    known = warehouse.read(DIM_CALENDAR).join(wanted, "date_key").select("date_key", "year_month")
+    return dict.fromkeys(date_keys) | dict(known.collect())
+
+
 def merge_into_summary(warehouse: Warehouse, batch_ids: Collection[int]) -> None:
     """Add batches to the monthly summary, reading only their sales and rewriting only their months.
 
-    The summary notes its batches in the same commit as its rows, so none is ever added twice. If one
-    of them has been corrected, added to or rolled back since, the summary is made again from scratch.
+    The summary notes its batches and the months of their days in the same commit as its rows, so no sale
+    is added twice, and one whose day the calendar lacked is added once it has it. If a batch has been
+    corrected, added to or rolled back since, or a day has changed its month, the summary is made anew.
     """
     summary, facts = warehouse.table(SALES_SUMMARY), warehouse.table(FACT_SALES)
-    merged = set(summary.note("batch_ids", []))
-    wanted = merged | set(batch_ids)
-    if merged and summary.note("fingerprint") != facts.fingerprint(merged):
+    merged, months_then = set(summary.note("batch_ids", [])), dict(summary.note("months", []))
+    wanted, months_now = merged | set(batch_ids), _months_of(warehouse, months_then)
+    changed_days = [date_key for date_key, month in months_then.items() if month != months_now[date_key]]
+    moved = any(months_then[date_key] is not None for date_key in changed_days)
+    if moved or (merged and summary.note("fingerprint") != facts.fingerprint(merged)):
         merged = set()
-    if wanted == merged:
+    if wanted == merged and not changed_days:
         return
 
-    sales = Star(warehouse.spark, warehouse.location).attach(facts.read(wanted - merged), "year_month")
+    added = facts.read(wanted - merged).unionByName(facts.read(merged).where(F.col("date_key").isin(changed_days)))
+    months_now = _months_of(warehouse, {*months_now, *distinct_values(added, "date_key")})
+    sales = Star(warehouse.spark, warehouse.location).attach(added, "year_month")
     rows = sales.where(F.isnotnull("year_month")).selectExpr(
         *_SUMMARY_KEY,
         "1 AS lines",
@@ -85,7 +106,7 @@ def merge_into_summary(warehouse: Warehouse, batch_ids: Collection[int]) -> None
         "row_batch_id AS first_batch_id",
         "row_batch_id AS last_batch_id",
     )
-    notes = {"batch_ids": sorted(wanted), "fingerprint": facts.fingerprint(wanted)}
+    notes = {"batch_ids": sorted(wanted), "fingerprint": facts.fingerprint(wanted), "months": list(months_now.items())}
     if merged:
         months = distinct_values(rows, "year_month")
         summary.replace_partitions(months, _summed(summary.read(months).unionByName(rows)), **notes)

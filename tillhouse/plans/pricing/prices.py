@@ -46,12 +46,15 @@ def product_price_history(spark: SparkSession, location: str, *, target: str | N
     """Store and return each product's versions of cost and price, with the period in which each held.
 
     The published row counts from its last change and each staged row from its arrival. At the same
-    instant a staged row beats the published one, and then the higher id wins.
+    instant a staged row beats the published one, and then the higher id wins. Versions that an earlier
+    run stored stay, so run this before each load, which takes the old amounts out of both tables.
     """
     warehouse = open_target(spark, location, target)
-    observations = last_per_key(_known_amounts(warehouse), ["row_key", "seen"], ["staged", "id"])
-    versions = validity_periods(observations, "row_key", "seen", ["cost", "price"])
     history = warehouse.table(PRICE_HISTORY)
+    stored = history.read().select("row_key", "cost", "price", F.col("valid_from").alias("seen"))
+    amounts = _known_amounts(warehouse).unionByName(stored, allowMissingColumns=True)
+    observations = last_per_key(amounts, ["row_key", "seen"], ["staged", "id"])
+    versions = validity_periods(observations, "row_key", "seen", ["cost", "price"])
     history.overwrite(versions.withColumn("is_current", F.isnull("valid_to")))
     return history.read()
 

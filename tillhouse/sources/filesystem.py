@@ -1,9 +1,17 @@
 """Small file operations through Hadoop, so that they reach every location that Spark can read."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, and not as a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on a local disk, on HDFS or in an object store. It need not exist yet."""
@@ -37,16 +45,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all. An existing file is an error."""
-        if self.has(name):
-            raise FileExistsError(f"{self.location}/{name}")
-        draft = self._path(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.location}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        if self.has(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name}")
 
 
 class TemporaryFolder(Folder):

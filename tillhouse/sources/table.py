@@ -12,7 +12,6 @@ A table has one writer at a time.
 """
 
 import hashlib
-import re
 from collections import defaultdict
 from collections.abc import Collection
 from typing import Any
@@ -24,12 +23,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.tables import Field, TableSpec
 from tillhouse.operators.frames import distinct_values, scalar, union_all
-from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.filesystem import Folder, literal_path
 from tillhouse.sources.versions import Part, Version, latest_version, save_version
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
 class Table:
@@ -155,7 +153,7 @@ class Table:
             return self.no_rows()
         paths_by_root = defaultdict(list)
         for part in parts:
-            paths_by_root[part.root].append(_GLOB_CHARACTER.sub(r"\\\g<0>", part.path))
+            paths_by_root[part.root].append(literal_path(part.path))
         return union_all(
             self._declared(self.spark.read.load(paths, "parquet", ddl, **({"basePath": root} if root else {})))
             for root, paths in paths_by_root.items()
