@@ -23,7 +23,7 @@ from tillhouse.model.tables import (
     STG_STORE,
 )
 from tillhouse.operators.constraints import ConstraintError
-from tillhouse.plans import legacy, loading
+from tillhouse.plans import legacy, loading, maintenance
 from tillhouse.plans.loading.clock import TRIAL_TIME
 from tillhouse.plans.loading.feeds import refused_lines
 from tillhouse.plans.loading.initialize import create_tables
@@ -102,6 +102,26 @@ def test_a_quarantined_sale_loads_once_its_product_comes(spark, tables, target):
     assert rows_of(warehouse.read(FACT_SALES), "row_key", "product_id", "units_sold") == [("s1", 2, 4)]
 
 
+def test_rejected_rows_are_listed_every_time_and_stored_once(spark, tables, target):
+    location = tables(**ONE_OF_EACH, stg_sales=[("s1", JAN_1, "a", 1, 7, 4, 1)])
+    for _ in range(2):
+        assert rows_of(loading.rejected_sales(spark, location, target=target)) == [(1, "s1", 1, "product")]
+    assert Warehouse(spark, target).read(SALES.quarantine).count() == 1
+
+
+def test_a_retry_brings_nothing_of_a_rolled_back_batch_back(spark, tables, target):
+    products = [(str(key), "Kite", "Outdoor", 1, 2, key) for key in (7, 8)]
+    location = tables(**ONE_OF_EACH, stg_product=products, stg_inventory=[(f"i{key}", 1, key, 4, 1) for key in (7, 8)])
+    loading.publish_inventory(spark, location, target=target)
+    warehouse = Warehouse(spark, target)
+    for batch_id, recovered in ((7, [("i7",)]), (8, [])):
+        loading.publish_products(spark, location, batch_ids=[batch_id], target=target)
+        assert rows_of(retry_rejected(warehouse, INVENTORY, TRIAL_TIME), "row_key") == recovered
+        maintenance.roll_back_fact_batch(spark, location, batch_id=1, target=target)
+    settled = rows_of(warehouse.read(INVENTORY.settled), "row_key", "settled_as")
+    assert settled == [("i7", "recovered"), ("i8", "rolled_back")]
+
+
 def test_a_key_that_repeats_within_a_batch_is_published_once(spark, tables):
     location = tables(**ONE_OF_EACH, stg_sales=[("s1", JAN_1, "a", 1, 1, units) for units in (None, 2, 3)])
     assert rows_of(loading.publish_sales(spark, location), "row_key", "units_sold") == [("s1", 2)]

@@ -38,6 +38,12 @@ class Entity:
         fields = (*self.staging.fields, Field("reasons", "string"))
         return TableSpec(f"rejected_{self.name}", fields, starts_empty=True)
 
+    @property
+    def settled(self) -> TableSpec:
+        """The rows that have left the quarantine, ``settled_as`` recovered or rolled back."""
+        fields = (*self.quarantine.fields, Field("settled_as", "string"))
+        return TableSpec(f"settled_{self.name}", fields, starts_empty=True)
+
 
 @dataclass(frozen=True)
 class Dimension(Entity):

@@ -21,7 +21,8 @@ _TOLERATED = ("max_length", "business_key")
 
 def _forget_earlier_loads(warehouse: Warehouse) -> None:
     """Empty the loading jobs' records, which would otherwise refer to rows that no longer exist."""
-    records = [spec for entity in ENTITIES for spec in (entity.quarantine, refused_lines(entity), staged_lines(entity))]
+    records = [spec for entity in ENTITIES for spec in (entity.quarantine, entity.settled)]
+    records += [spec for entity in ENTITIES for spec in (refused_lines(entity), staged_lines(entity))]
     for table in map(warehouse.table, [*records, *(entity.arrivals for entity in DIMENSIONS)]):
         if table.version():
             table.reset()

@@ -14,7 +14,7 @@ from tillhouse.plans.loading.clock import TRIAL_TIME, run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions
 from tillhouse.plans.loading.facts import fact_outcomes, insert_facts, publish_facts
 from tillhouse.plans.loading.load import Load, load_batches
-from tillhouse.plans.loading.outcomes import INSERTED, with_outcome
+from tillhouse.plans.loading.outcomes import INSERTED, settle, with_outcome
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.warehouse import Warehouse, open_target
@@ -57,11 +57,12 @@ def retry_rejected(warehouse: Warehouse, entity: Fact, run_time: datetime) -> Da
     """Publish the quarantined facts that can load by now, and return them with their ``earlier_reasons``.
 
     Only a rejected row can fare differently on a second try, so this equals publishing its batch
-    again, reads far less, and still works after the purge. The quarantine keeps its record.
+    again, reads far less, and still works after the purge. Recovered rows leave the quarantine.
     """
     waiting = warehouse.read(entity.quarantine).withColumnRenamed("reasons", "earlier_reasons")
     recovered = materialize(with_outcome(fact_outcomes(warehouse, entity, waiting), INSERTED))
     insert_facts(warehouse, entity, recovered, run_time)
+    settle(warehouse, entity, recovered, "recovered")
     return recovered.select(
         F.lit(entity.name).alias("entity"), "row_key", F.col("id").alias("staged_id"), "row_batch_id", "earlier_reasons"
     )

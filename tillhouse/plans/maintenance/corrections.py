@@ -12,6 +12,7 @@ from tillhouse.operators.frames import distinct_values, union_all
 from tillhouse.operators.merge import update
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.dimensions import latest_rows
+from tillhouse.plans.loading.outcomes import settle
 from tillhouse.plans.quality.published import double_loaded_sales
 from tillhouse.session import side_by_side
 from tillhouse.sources.inserts import insert_unseen
@@ -61,6 +62,7 @@ def remove_double_loaded_sales(spark: SparkSession, location: str, *, target: st
 def _roll_back(warehouse: Warehouse, fact: Fact, batch_ids: list[int]) -> DataFrame:
     table = warehouse.table(fact.table)
     removed = table.read(batch_ids).withColumn("removed", F.lit(True))
+    settle(warehouse, fact, warehouse.read(fact.quarantine).where(F.col("row_batch_id").isin(batch_ids)), "rolled_back")
     table.delete_batches(batch_ids)
     rows = removed.unionByName(table.read().withColumn("removed", F.lit(False)))
     totals = []
@@ -75,7 +77,8 @@ def roll_back_fact_batch(
 ) -> DataFrame:
     """Undo a bad load: delete one batch, by default the newest, from both fact tables.
 
-    Returns what each store lost and what it has left. The quarantine keeps its rows of the batch.
+    Returns what each store lost and what it has left. The batch's rows leave the quarantine too, so
+    that no retry brings part of it back.
     """
     warehouse = open_target(spark, location, target)
     batch_ids = warehouse.batch_ids(*(fact.table for fact in FACTS))[-1:] if batch_id is None else [batch_id]
