@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -22,6 +22,7 @@ def test_keyword_arguments_become_typed_options():
     parse = build_parser().parse_args
     assert parse(["publish_sales", "here", "--batch-ids", "1", "2"]).batch_ids == [1, 2]
     assert parse(["extend_calendar", "here", "--end", "2040-01-31"]).end == date(2040, 1, 31)
+    assert parse(["publish_stores", "here", "--run-time", "2040-01-31T06:00"]).run_time == datetime(2040, 1, 31, 6)
     assert parse(["smoothed_product_demand", "here"]).alpha == 0.2
     assert parse(["basket_averages", "here", "--exact-items"]).exact_items
 

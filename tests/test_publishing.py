@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from inspect import signature
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -56,12 +57,13 @@ def run_twice(request, spark, tmp_path_factory):
     location = write_tables(folder / "tables", **odd_rows(seed=3))
 
     def contents(name: str, at: str) -> list[list[tuple]]:
-        return [rows_of(Warehouse(spark, at).read(spec).drop("row_modified")) for spec in WRITTEN_TABLES[name]]
+        return [rows_of(Warehouse(spark, at).read(spec)) for spec in WRITTEN_TABLES[name]]
 
     def states(name: str) -> list:
         found = [contents(name, location)]
+        stamp = {"run_time": TRIAL_TIME} if "run_time" in signature(JOBS[name]).parameters else {}
         for _ in range(2):
-            JOBS[name](spark, location, target=str(folder / name))
+            JOBS[name](spark, location, target=str(folder / name), **stamp)
             found.append(contents(name, str(folder / name)))
         return found
 

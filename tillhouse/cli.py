@@ -31,7 +31,8 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, nargs="+", type=get_args(kind)[0], default=option.default)
     else:
         note = None if option.default is None else "default: %(default)s"
-        parser.add_argument(flag, type=date.fromisoformat if kind is date else kind, default=option.default, help=note)
+        parse = kind.fromisoformat if issubclass(kind, date) else kind
+        parser.add_argument(flag, type=parse, default=option.default, help=note)
 
 
 def _add_command(commands, action: Callable) -> argparse.ArgumentParser:

@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+GRAINS = ("year", "month", "week", "day")
+
+
+def checked_grain(grain: str) -> str:
+    """The name of a calendar grain, if it is one."""
+    if grain not in GRAINS:
+        raise ValueError(f"the grain must be one of {', '.join(GRAINS)}, not {grain}")
+    return grain
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:

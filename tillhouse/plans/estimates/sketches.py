@@ -18,6 +18,7 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 
 _HLL_PRECISION = 14
 _QUANTILE_ACCURACY = 5000
+_EXACT_AS_DOUBLE = 10**13
 _COUNTERS_PER_YEAR = 16384
 _SIGNATURE_BINS = 4096
 _SIGNATURES_PER_TILE = 16
@@ -51,7 +52,14 @@ def approx_basket_quantiles(spark: SparkSession, location: str) -> DataFrame:
     amounts = F.percentile_approx("turnover", [percent / 100 for percent in PERCENTS], _QUANTILE_ACCURACY)
     stores = baskets.rollup("store_id").agg(F.count("*").alias("baskets"), amounts.alias("amounts"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "amounts")).alias("percent", "amount")
-    return stores.select("*", by_percent).select("store_id", "percent", "baskets", "amount")
+
+    # The sketch holds doubles, so an amount of more than 15 digits is looked up again among the real ones.
+    huge = baskets.where(F.abs("turnover") >= _EXACT_AS_DOUBLE).withColumn("rounded", F.col("turnover").cast("double"))
+    real = huge.groupingSets([["store_id", "rounded"], ["rounded"]], "store_id", "rounded").agg(F.min("turnover"))
+    real = real.toDF("real_store_id", "rounded", "real_amount")
+    same = F.col("store_id").eqNullSafe(F.col("real_store_id")) & (F.col("amount").cast("double") == F.col("rounded"))
+    estimates = stores.select("*", by_percent).join(real, same, "left")
+    return estimates.select("store_id", "percent", "baskets", F.coalesce("real_amount", "amount").alias("amount"))
 
 
 def approx_best_sellers(spark: SparkSession, location: str, *, one_in: int = 500) -> DataFrame:

@@ -8,6 +8,11 @@ from datetime import datetime, timezone
 TRIAL_TIME = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
-def run_time_for(target: str | None) -> datetime:
-    """The present if the run's changes are kept. Trial runs get a fixed time, so that they can be compared."""
+def run_time_for(target: str | None, given: datetime | None) -> datetime:
+    """The ``given`` time, in UTC unless it names a zone; or else the present if the run's changes are kept.
+
+    Trial runs get a fixed time, so that they can be compared.
+    """
+    if given:
+        return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
     return datetime.now(timezone.utc) if target else TRIAL_TIME

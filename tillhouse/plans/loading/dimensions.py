@@ -77,20 +77,30 @@ def _publish(warehouse: Warehouse, entity: Dimension, batch_ids: Sequence[int] |
 
 
 def publish_products(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Publish staged products and return the product dimension.
 
     A missing name or category becomes ``n/a``; a missing or negative cost or price becomes 0.
     """
-    return _publish(open_target(spark, location, target), PRODUCT, batch_ids, run_time_for(target))
+    return _publish(open_target(spark, location, target), PRODUCT, batch_ids, run_time_for(target, run_time))
 
 
 def publish_stores(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Publish staged stores and return the store dimension.
 
     A missing name, city or location becomes ``n/a``.
     """
-    return _publish(open_target(spark, location, target), STORE, batch_ids, run_time_for(target))
+    return _publish(open_target(spark, location, target), STORE, batch_ids, run_time_for(target, run_time))

@@ -88,28 +88,48 @@ def stage_feed(warehouse: Warehouse, entity: Entity, batch_ids: Sequence[int] |
 
 
 def stage_product_feed(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Stage delivered product lines: ``row_key|name|category|cost|price``."""
-    return stage_feed(open_target(spark, location, target), PRODUCT, batch_ids, run_time_for(target))
+    return stage_feed(open_target(spark, location, target), PRODUCT, batch_ids, run_time_for(target, run_time))
 
 
 def stage_store_feed(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Stage delivered store lines: ``row_key|name|city|location``."""
-    return stage_feed(open_target(spark, location, target), STORE, batch_ids, run_time_for(target))
+    return stage_feed(open_target(spark, location, target), STORE, batch_ids, run_time_for(target, run_time))
 
 
 def stage_sales_feed(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Stage delivered sales lines: ``row_key|sale_date|receipt|store_key|product_key|units_sold``."""
-    return stage_feed(open_target(spark, location, target), SALES, batch_ids, run_time_for(target))
+    return stage_feed(open_target(spark, location, target), SALES, batch_ids, run_time_for(target, run_time))
 
 
 def stage_inventory_feed(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Stage delivered stock counts: ``row_key|store_key|product_key|in_stock``."""
-    return stage_feed(open_target(spark, location, target), INVENTORY, batch_ids, run_time_for(target))
+    return stage_feed(open_target(spark, location, target), INVENTORY, batch_ids, run_time_for(target, run_time))

@@ -6,7 +6,7 @@ sees only what had arrived by its own batch.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -141,35 +141,49 @@ def load_batches(warehouse: Warehouse, batch_ids: Sequence[int] | None, run_time
 
 
 def run_warehouse_load(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """The regular load: publish and purge the staged batches, and tell what became of their rows.
 
     Per entity and batch, ``staged`` is ``inserted`` plus ``matched`` (the key was already published)
     plus ``rejected`` (kept in quarantine with its reasons).
     """
-    return load_batches(open_target(spark, location, target), batch_ids, run_time_for(target))
+    return load_batches(open_target(spark, location, target), batch_ids, run_time_for(target, run_time))
 
 
 def load_delivered_feeds(
-    spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    batch_ids: Sequence[int] | None = None,
+    start: date = FIRST_DAY,
+    end: date = LAST_DAY,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Take delivered text all the way: stage the four feeds, fill the calendar and load all that waits."""
     warehouse = open_target(spark, location, target)
-    run_time = run_time_for(target)
+    run_time = run_time_for(target, run_time)
     feeds = [partial(stage_feed, warehouse, entity, batch_ids, run_time) for entity in ENTITIES]
-    side_by_side(spark, partial(add_missing_days, warehouse, FIRST_DAY, LAST_DAY), *feeds)
+    side_by_side(spark, partial(add_missing_days, warehouse, start, end), *feeds)
     return load_batches(warehouse, batch_ids, run_time)
 
 
-def load_and_report_turnover(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def load_and_report_turnover(
+    spark: SparkSession, location: str, *, run_time: datetime | None = None, target: str | None = None
+) -> DataFrame:
     """Bring products, stores and sales up to date, then store and return the figures per month.
 
     All dimension batches go first, so a sale loads even if its product came later. Staging is not
     purged. Renamed or repriced products show that way in past months as well.
     """
     warehouse = open_target(spark, location, target)
-    run_time = run_time_for(target)
+    run_time = run_time_for(target, run_time)
     # Taken before publishing: a new product or store may get the id that a stray old sale points to.
     old_sales = Star(spark, warehouse.location).matched_sales()
     publish_dimensions(warehouse, DIMENSIONS, None, run_time)

@@ -1,6 +1,6 @@
 """Pick up after things went wrong: a load that stopped, or facts that came before their dimension."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,25 +73,35 @@ def _retry_all(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return union_all(side_by_side(warehouse.spark, *retries))
 
 
-def retry_rejected_facts(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def retry_rejected_facts(
+    spark: SparkSession,
+    location: str,
+    *,
+    start: date = FIRST_DAY,
+    end: date = LAST_DAY,
+    run_time: datetime | None = None,
+    target: str | None = None,
+) -> DataFrame:
     """Load what is staged, fill the calendar, and then publish every quarantined fact that can load by now.
 
     Returns the recovered facts with the reasons for which each had been refused.
     """
     warehouse = open_target(spark, location, target)
-    run_time = run_time_for(target)
+    run_time = run_time_for(target, run_time)
     load_batches(warehouse, None, run_time)
-    add_missing_days(warehouse, FIRST_DAY, LAST_DAY)
+    add_missing_days(warehouse, start, end)
     return _retry_all(warehouse, run_time)
 
 
-def republish_skipped_facts(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def republish_skipped_facts(
+    spark: SparkSession, location: str, *, run_time: datetime | None = None, target: str | None = None
+) -> DataFrame:
     """Publish the staged facts, then the staged dimensions, then the facts that were waiting for those.
 
     Returns the recovered facts, and whether each waited for its ``product``, its ``store`` or ``both``.
     """
     warehouse = open_target(spark, location, target)
-    run_time = run_time_for(target)
+    run_time = run_time_for(target, run_time)
     first_tries = [partial(publish_facts, warehouse, fact, warehouse.read(fact.staging), run_time) for fact in FACTS]
     side_by_side(spark, *first_tries)
     publish_dimensions(warehouse, DIMENSIONS, None, run_time)

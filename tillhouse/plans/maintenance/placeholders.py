@@ -30,12 +30,15 @@ def _add_placeholders(warehouse: Warehouse, entity: Dimension, run_time: datetim
     return missing.select(F.lit(entity.name).alias("entity"), "*")
 
 
-def add_placeholder_members(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def add_placeholder_members(
+    spark: SparkSession, location: str, *, run_time: datetime | None = None, target: str | None = None
+) -> DataFrame:
     """Add an ``n/a`` product or store for every id that facts hold and the dimension lacks, and list them.
 
     Reports then stop dropping those facts, and no later product or store can inherit them with the id.
     A placeholder takes the batch of its first fact, and a business key that no staged fact can name.
     """
     warehouse = open_target(spark, location, target)
-    steps = [partial(_add_placeholders, warehouse, entity, run_time_for(target)) for entity in DIMENSIONS]
+    run_time = run_time_for(target, run_time)
+    steps = [partial(_add_placeholders, warehouse, entity, run_time) for entity in DIMENSIONS]
     return union_all(side_by_side(spark, *steps))

@@ -1,5 +1,7 @@
 """What to know about the waiting batches before publishing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,13 @@ from tillhouse.plans.loading.resolve import flag_known_products, keyed_rows
 from tillhouse.sources.warehouse import Warehouse
 
 
-def quality_gate(spark: SparkSession, location: str) -> DataFrame:
+def quality_gate(spark: SparkSession, location: str, *, batch_ids: Sequence[int] | None = None) -> DataFrame:
     """For each staged batch of products, stores and sales: does any of its rows break a rule?"""
     warehouse = Warehouse(spark, location)
     staged = {
-        PRODUCT: warehouse.read(PRODUCT.staging),
-        STORE: warehouse.read(STORE.staging),
-        SALES: flag_known_products(warehouse.read(SALES.staging), warehouse),
+        PRODUCT: warehouse.read(PRODUCT.staging, batch_ids),
+        STORE: warehouse.read(STORE.staging, batch_ids),
+        SALES: flag_known_products(warehouse.read(SALES.staging, batch_ids), warehouse),
     }
     rows = union_all(
         rows.select(F.lit(entity.staging.name).alias("table_name"), "row_batch_id", breaks(*entity.rules).alias("bad"))

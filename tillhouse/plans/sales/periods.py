@@ -4,14 +4,17 @@ These reports leave out a sale that lacks its store, product or calendar row. Th
 names of stores and products, so namesakes merge.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import checked_grain
 from tillhouse.functions.money import TOTAL, costs, exact_quotient, ratio, sales_measures, total, turnover
-from tillhouse.plans.star import Star
+from tillhouse.plans.star import STORE_PRODUCT, Star
 
 _NAMES = ["store_name", "product_name"]
-_PERIOD_ATTRIBUTES = ["year", "year_month", "year_week", "day"]
+_PERIODS = {"year": "year", "month": "year_month", "week": "year_week", "day": "day"}
 
 
 def _daily_sales(star: Star, *attributes: str) -> DataFrame:
@@ -51,25 +54,29 @@ def turnover_and_costs(spark: SparkSession, location: str) -> DataFrame:
     return daily_turnover(Star(spark, location))
 
 
-def _each_period() -> Column:
+def _each_period(grains: Collection[str] = tuple(_PERIODS)) -> Column:
     """One row of ``grain`` and ``period`` for each of a day's periods. Weeks don't nest in months."""
-    periods = zip(("year", "month", "week", "day"), _PERIOD_ATTRIBUTES)
-    return F.stack(
-        F.lit(len(_PERIOD_ATTRIBUTES)),
-        *(value for grain, attribute in periods for value in (F.lit(grain), F.col(attribute).cast("string"))),
-    ).alias("grain", "period")
+    periods = (value for grain in grains for value in (F.lit(grain), F.col(_PERIODS[grain]).cast("string")))
+    return F.stack(F.lit(len(grains)), *periods).alias("grain", "period")
+
 
+def sales_by_period(spark: SparkSession, location: str, *, grain: str | None = None) -> DataFrame:
+    """The figures of each store and product at all four calendar grains, for reports that drill down.
 
-def sales_by_period(spark: SparkSession, location: str) -> DataFrame:
-    """The figures of each store and product at all four calendar grains, for reports that drill down."""
-    sales = _daily_sales(Star(spark, location), *_PERIOD_ATTRIBUTES)
-    return sales.select("*", _each_period()).groupBy("grain", "period", *_NAMES).agg(*sales_measures())
+    A ``grain`` of year, month, week or day gives that one alone.
+    """
+    grains = tuple(_PERIODS) if grain is None else (checked_grain(grain),)
+    star = Star(spark, location)
+    dated = star.sales_with(*map(_PERIODS.get, grains)).select(*STORE_PRODUCT, "units_sold", _each_period(grains))
+    sold = dated.groupBy(*STORE_PRODUCT, "grain", "period").agg(F.sum("units_sold").alias("units_sold"))
+    named = star.attach_to_totals(sold, *_NAMES, "cost", "price")
+    return named.groupBy("grain", "period", *_NAMES).agg(*sales_measures())
 
 
 def avg_period_turnover(spark: SparkSession, location: str) -> DataFrame:
     """What the chain takes in an average year, month, week and day, counting only periods with sales."""
-    sales = Star(spark, location).matched_sales(*_PERIOD_ATTRIBUTES, "price")
-    days = sales.groupBy(_PERIOD_ATTRIBUTES).agg(turnover()).select("turnover", _each_period())
+    sales = Star(spark, location).matched_sales(*_PERIODS.values(), "price")
+    days = sales.groupBy(*_PERIODS.values()).agg(turnover()).select("turnover", _each_period())
     periods = days.groupBy("grain", "period").agg(total("turnover").alias("turnover"))
     grains = periods.groupBy("grain").agg(F.count("*").alias("periods"), total("turnover").alias("total_turnover"))
     return grains.withColumn("avg_turnover", exact_quotient(F.col("total_turnover"), F.col("periods")))

@@ -42,9 +42,10 @@ def stock_transfers(spark: SparkSession, location: str) -> DataFrame:
     """Propose moving stock from stores that have too much of a product to stores that run short of it.
 
     A store is short of what it sold in the last 28 days, and can spare what exceeds twice that.
-    The largest surplus serves the largest need first.
+    The largest surplus serves the largest need first. Unknown stores and products take no part.
     """
     counted = stock_cover(spark, location).where(F.isnotnull("in_stock"))
+    counted = Star(spark, location).attach_to_totals(counted, *STORE_PRODUCT)
     on_hand, pace = F.greatest("in_stock", F.lit(0)), F.greatest("units_28d", F.lit(0))
     balance = F.when(on_hand < pace, on_hand - pace).otherwise(F.greatest(on_hand - 2 * pace, F.lit(0)))
     transfers = allocate(counted.withColumn("balance", balance), "product_id", "store_id")

@@ -13,7 +13,8 @@ from tillhouse.plans.star import STORE_PRODUCT, Star
 def summed_stock(star: Star) -> DataFrame:
     """The sorted stock report of any star."""
     names = ["store_name", "product_name"]
-    return star.attach(star.counts, *names).groupBy(names).agg(F.sum("in_stock").alias("total_stock")).orderBy(names)
+    named = star.attach_to_totals(star.counts.groupBy(STORE_PRODUCT).agg(F.sum("in_stock").alias("in_stock")), *names)
+    return named.repartitionByRange(*names).groupBy(names).agg(F.sum("in_stock").alias("total_stock")).orderBy(names)
 
 
 def stock_levels(spark: SparkSession, location: str) -> DataFrame:

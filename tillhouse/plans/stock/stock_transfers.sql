@@ -7,6 +7,7 @@ shelves AS (
     SELECT store_id, product_id, greatest(in_stock, 0) AS on_hand, greatest(coalesce(units, 0), 0) AS pace,
            on_hand - 2 * pace AS spare, pace - on_hand AS short
     FROM latest_counts LEFT JOIN recent USING (store_id, product_id)
+    WHERE store_id IN (SELECT id FROM dim_store) AND product_id IN (SELECT id FROM dim_product)
 ),
 givers AS (
     SELECT *, sum(spare) OVER (PARTITION BY product_id ORDER BY spare DESC, store_id) AS reach

@@ -81,24 +81,34 @@ def stream_feed_intake(
 
 
 def stream_publish_sales(
-    spark: SparkSession, location: str, *, deliveries: int = DELIVERIES, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    deliveries: int = DELIVERIES,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Publish the staged sales as a stream of batches, each business key once, and return the new facts."""
     warehouse = open_target(spark, location, target)
     last_id_before = warehouse.table(SALES.table).last_id()
-    writer = partial(fact_writer, warehouse, SALES, partial(run_time_for, target))
+    writer = partial(fact_writer, warehouse, SALES, partial(run_time_for, target, run_time))
     replay(writer, in_batch_order(warehouse, SALES.staging, deliveries))
     new = warehouse.read(SALES.table).where(F.col("id") > last_id_before)
     return new.select("row_key", "id", *(field.name for field in SALES.table.payload), "row_batch_id")
 
 
 def stream_publish_products(
-    spark: SparkSession, location: str, *, deliveries: int = DELIVERIES, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    deliveries: int = DELIVERIES,
+    run_time: datetime | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Apply the staged products as a stream that is out of order, and return the product dimension."""
     warehouse = open_target(spark, location, target)
     products = warehouse.table(PRODUCT.table)
     last_id_before = products.last_id()
-    writer = partial(dimension_writer, warehouse, PRODUCT, partial(run_time_for, target))
+    writer = partial(dimension_writer, warehouse, PRODUCT, partial(run_time_for, target, run_time))
     replay(writer, in_any_order(warehouse, PRODUCT.staging, deliveries))
     return with_kept_id(products, last_id_before).drop("row_created", "row_modified")
