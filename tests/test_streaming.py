@@ -65,6 +65,7 @@ KILLS = {
         streaming.stream_sales_after_stockout,
     ),
 }
+KILLS["live_stockout_events"] = KILLS["live_sales_after_stockout"]
 
 
 class Inboxes:
@@ -115,7 +116,7 @@ def killed_and_resumed(request, spark, location, tmp_path_factory):
 @pytest.mark.parametrize("name", KILLS)
 def test_a_killed_query_loses_and_doubles_nothing(killed_and_resumed, location, name):
     *_, spec, job = KILLS[name]
-    stored = killed_and_resumed[name].result().read(spec).drop("id", "week")
+    stored = killed_and_resumed[name].result().read(spec).drop("id", "week", "month")
     expected = query(location, f"SELECT {', '.join(stored.columns)} FROM ({expected_sql(job)})")
     assert expected
     assert_same_rows(stored.collect(), expected)
@@ -162,14 +163,45 @@ def test_a_redelivered_line_is_dropped_however_late(spark, tables, target):
     assert rows_of(warehouse.read(FEED_LINES)) == rows_of(lines)
 
 
-def test_a_lateness_limit_lets_the_stockout_join_forget(spark, tables, tmp_path):
-    times = [LONG_AGO + timedelta(days=days) for days in (0, 100)]
-    counts = [(None, 1, 1, 0, 1, time) for time in times]
-    sold = [(None, None, None, 1, 1, 1, 1, time + timedelta(hours=1)) for time in times]
+def test_a_delivery_too_large_to_broadcast_stores_only_its_own_shelves(spark, tables, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.bloom.MAX_BROADCAST_KEYS", 0)
+    warehouse = Warehouse(spark, tables(stg_inventory=[("a", 1, 1, 5), ("b", 1, 1, 0), ("c", 1, 2, 7)]))
+    counts = warehouse.read(STG_INVENTORY)
+    replay(partial(stock.stock_position_writer, warehouse), [counts.where("id > 1"), counts.where("id = 1")])
+    assert rows_of(warehouse.read(stock.STOCK_POSITIONS), "product_key", "counts") == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_the_stockout_join_keeps_no_state_and_loses_no_late_pair(spark, tables, tmp_path):
+    week = timedelta(hours=168)
+    counts = [(None, 1, 1, 0, 1, LONG_AGO + weeks * week) for weeks in (0, 50)]
+    delays = [timedelta(0), week, week + timedelta(microseconds=1), 50.5 * week]
+    sold = [(None, None, None, 1, 1, 1, 1, LONG_AGO + delay) for delay in delays]
     warehouse = Warehouse(spark, tables(stg_inventory=counts, stg_sales=sold))
-    writer = partial(stock.stockout_writer, warehouse, max_lateness="1 day")
-    inboxes = Inboxes(spark, tmp_path, writer, [STG_INVENTORY, STG_SALES])
-    inboxes.deliver(warehouse.read(STG_INVENTORY), warehouse.read(STG_SALES))
-    progress = inboxes.run().recentProgress
-    assert sum(step["stateOperators"][0]["numRowsRemoved"] for step in progress) > 0
-    assert rows_of(warehouse.read(stock.SALES_AFTER_STOCKOUT), "count_id", "sale_id") == [(1, 1), (2, 2)]
+    inboxes = Inboxes(spark, tmp_path, partial(stock.stockout_writer, warehouse), [STG_INVENTORY, STG_SALES])
+    for count_id, sales_too in ((2, "true"), (1, "false")):
+        inboxes.deliver(warehouse.read(STG_INVENTORY).where(f"id = {count_id}"), warehouse.read(STG_SALES).where(sales_too))
+        assert inboxes.run().lastProgress["stateOperators"] == []
+    assert rows_of(warehouse.read(stock.SALES_AFTER_STOCKOUT), "count_id", "sale_id") == [(1, 2), (2, 4)]
+
+
+@pytest.mark.parametrize(
+    "writer, source, table",
+    [
+        (product_writer, STG_PRODUCT, DIM_PRODUCT),
+        (sales.daily_turnover_writer, STG_SALES, sales.DAILY_TURNOVER),
+        (sales.basket_writer, STG_SALES, sales.BASKET_CONTENTS),
+    ],
+)
+def test_one_late_row_rewrites_one_folder_of_a_long_history(spark, tables, writer, source, table):
+    times = [LONG_AGO + timedelta(days=31 * month) for month in (0, *range(10))]
+    location = tables(
+        dim_product=[("1", "Puzzle", "Games", 2, 5)],
+        stg_product=[(str(time.month), "Kite", "Outdoor", 1, 2, -number) for number, time in enumerate(times)],
+        stg_sales=[(f"s{number}", time.date(), "a", 1, 1, 1, 1, time) for number, time in enumerate(times)],
+    )
+    warehouse, folders = Warehouse(spark, location), []
+    for delivered in ("id > 1", "id = 1"):
+        replay(partial(writer, warehouse), [warehouse.read(source).where(delivered)])
+        folders.append(set(warehouse.table(table).version().parts))
+    before, after = folders
+    assert len(before) > 5 and len(before - after) == len(after - before) == 1

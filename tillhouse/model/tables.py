@@ -23,7 +23,8 @@ class TableSpec:
     """A table's columns, keys and folder layout.
 
     A table that ``starts_empty`` reads as no rows until it is first written. For any other table
-    that is an error, so that a mistyped location doesn't pass for an empty warehouse.
+    that is an error, so that a mistyped location doesn't pass for an empty warehouse. A table with
+    ``buckets`` has that many partitions, by a hash of ``row_key``.
     """
 
     name: str
@@ -32,6 +33,7 @@ class TableSpec:
     business_key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     starts_empty: bool = False
+    buckets: int = 0
 
     @property
     def columns(self) -> list[str]:

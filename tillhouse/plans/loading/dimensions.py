@@ -35,16 +35,22 @@ def upsert_dimension(dimension: Table, staged: DataFrame, run_time: datetime) ->
     """Write the latest of the ``staged`` rows, which need no more repair, into a dimension.
 
     A known key keeps its ``id`` and ``row_created`` and takes all else from the staged row, even if
-    that is unchanged or from an older batch. A new key gets the next id.
+    that is unchanged or from an older batch. A new key gets the next id. Of a dimension with buckets,
+    only those of the staged keys are read and written.
     """
-    current = dimension.read()
     attributes = [field.name for field in dimension.spec.payload]
     latest = latest_rows(staged).select("row_key", *attributes, "row_batch_id")
     with Scratch(dimension.spark) as scratch:
         changes = scratch.materialize(latest).withColumn("row_modified", F.lit(run_time))
+        buckets = dimension.partitions_of(changes) if dimension.spec.buckets else None
+        current = dimension.read(buckets)
         new = unseen(changes, current, "row_key").withColumn("row_created", F.lit(run_time))
         numbered, last_id = assign_ids(new, "row_key", dimension.last_id())
-        dimension.overwrite(update(current, changes, "row_key").unionByName(numbered), last_id=last_id)
+        merged = update(current, changes, "row_key").unionByName(numbered)
+        if buckets is None:
+            dimension.overwrite(merged, last_id=last_id)
+        else:
+            dimension.replace_partitions(buckets, merged, last_id=last_id)
 
 
 def publish_dimensions(

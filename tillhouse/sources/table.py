@@ -70,6 +70,10 @@ class Table:
             found.update(map(str, distinct_values(self._scan(mixed, version.ddl), self._partition())))
         return found
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions to which other rows would belong."""
+        return distinct_values(rows, self._partition())
+
     def batch_ids(self) -> list[int]:
         """The batches of a table that is partitioned by batch, in ascending order."""
         return sorted(map(int, self.partitions()))
@@ -138,8 +142,13 @@ class Table:
         return version or Version(0, self.spec.ddl, [], {})
 
     def _partition(self) -> Column:
+        if self.spec.buckets:
+            return F.pmod(F.xxhash64("row_key"), F.lit(self.spec.buckets))
         return F.col(self.spec.partition_by[-1])
 
+    def _folder_columns(self) -> tuple[str, ...]:
+        return ("bucket",) if self.spec.buckets else self.spec.partition_by
+
     def _declared(self, rows: DataFrame) -> DataFrame:
         def value(field: Field) -> str:
             # Empty text comes back from a folder name as null, which a required column cannot be.
@@ -161,21 +170,20 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[Part]:
         write = f"write=w{uuid4().hex}"
-        rows = self._declared(rows)
-        if self.spec.partition_by:
+        rows, folders = self._declared(rows), self._folder_columns()
+        if folders:
             # Gathers small partitions into few files and spreads a huge one over many tasks.
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        location = f"{self._warehouse.location}/{self.spec.name}/data/{write}"
-        rows.write.partitionBy(*self.spec.partition_by).parquet(location)
+            rows = rows.withColumn(folders[-1], self._partition()).hint("rebalance", *folders)
+        rows.write.partitionBy(*folders).parquet(f"{self._warehouse.location}/{self.spec.name}/data/{write}")
         return self._parts_of(write)
 
     def _parts_of(self, write: str) -> list[Part]:
         data = f"{self.spec.name}/data"
         root = f"{self._warehouse.location}/{data}"
-        if not self.spec.partition_by:
+        if not self._folder_columns():
             return [Part(f"{root}/{write}")]
         folders = [write]
-        for column in self.spec.partition_by:
+        for column in self._folder_columns():
             folders = [
                 f"{folder}/{name}"
                 for folder in folders

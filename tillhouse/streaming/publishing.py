@@ -10,17 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.model.entities import PRODUCT, SALES, Dimension, Fact
 from tillhouse.model.tables import FEED_LINES, derived_table
+from tillhouse.operators.bloom import narrow
 from tillhouse.operators.frames import distinct_values
-from tillhouse.operators.merge import unseen, upsert
+from tillhouse.operators.merge import unseen
 from tillhouse.operators.rules import repair
 from tillhouse.plans.loading.clock import run_time_for
 from tillhouse.plans.loading.dimensions import latest_rows, upsert_dimension, with_kept_id
 from tillhouse.plans.loading.facts import publish_facts
-from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse, open_target
 from tillhouse.streaming.replay import DELIVERIES, in_any_order, in_batch_order, replay
-from tillhouse.streaming.sinks import for_each_delivery
+from tillhouse.streaming.sinks import by_key_hash, for_each_delivery
 
 Clock = Callable[[], datetime]
 
@@ -55,18 +55,19 @@ def dimension_writer(warehouse: Warehouse, entity: Dimension, clock: Clock, stag
     The dimension's own ``row_batch_id`` cannot tell: a row published out of turn before the stream
     began must still give way. So the stream keeps its own record of what it applied to each key.
     """
-    marks = warehouse.table(derived_table(f"{entity.name}_stream_marks", _MARK_COLUMNS))
+    dimension = warehouse.table(by_key_hash(entity.table))
+    marks = warehouse.table(by_key_hash(derived_table(f"{entity.name}_stream_marks", _MARK_COLUMNS)))
 
     def apply_newer_rows(delivery: DataFrame, _: int) -> None:
-        applied = marks.read()
+        earlier = narrow(marks.read(marks.partitions_of(delivery)), delivery, ["row_key"])
+        applied = earlier.groupBy("row_key").agg(F.max("mark").alias("applied"))
         latest = latest_rows(delivery).withColumn("mark", F.array("row_batch_id", "id"))
-        compared = latest.join(applied.withColumnRenamed("mark", "applied"), "row_key", "left")
-        newer = compared.where(F.isnull("applied") | (F.col("mark") >= F.col("applied")))
-        side_by_side(
-            warehouse.spark,
-            lambda: upsert_dimension(warehouse.table(entity.table), repair(newer, entity.rules), clock()),
-            lambda: marks.overwrite(upsert(applied, newer.select(applied.columns), "row_key")),
-        )
+        newer = latest.join(applied, "row_key", "left").where(F.isnull("applied") | (F.col("mark") > F.col("applied")))
+        with Scratch(warehouse.spark) as scratch:
+            newer = scratch.materialize(newer)
+            # The marks go last: until they are in, a repeat of this delivery finds the same rows newer.
+            upsert_dimension(dimension, repair(newer, entity.rules), clock())
+            marks.append(newer)
 
     return for_each_delivery(staged, apply_newer_rows)
 

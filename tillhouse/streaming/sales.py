@@ -1,35 +1,39 @@
 """Live figures from arriving sale lines."""
 
 from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import seconds_after, utc_day, week_start
+from tillhouse.functions.dates import month_number, seconds_after, utc_day, week_start
 from tillhouse.functions.money import TOTAL, sales_measures
 from tillhouse.model.entities import NULL_UNITS, PRODUCT_LINK, SALES, UNKNOWN_PRODUCT
 from tillhouse.model.tables import STG_SALES, derived_table
-from tillhouse.operators.frames import scalar
+from tillhouse.operators.bloom import narrow
+from tillhouse.operators.frames import distinct_values
 from tillhouse.operators.history import widen_to_sessions
 from tillhouse.operators.merge import first_per_key, unseen, upsert
 from tillhouse.operators.rules import breaks
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.loading.resolve import flag_known_products, keyed_rows
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse, open_target
 from tillhouse.streaming.replay import DELIVERIES, in_any_order, in_batch_order, replay
-from tillhouse.streaming.sinks import for_each_delivery, progress_note
+from tillhouse.streaming.sinks import by_key_hash, for_each_delivery, progress_note
 
 BASKET_GAP_SECONDS = 30 * 60
 ALERT_PERCENT = 8
 
 _STORE_DAY = {"store_key": "bigint", "sale_date": "date"}
 _DAY_TOTALS = {"lines": "bigint", "units": "bigint", "turnover": TOTAL, "costs": TOTAL}
-DAILY_TURNOVER = derived_table("live_daily_turnover", {**_STORE_DAY, **_DAY_TOTALS})
-COUNTED_KEYS = derived_table("live_counted_keys", {"row_key": "string"})
+DAILY_TURNOVER = derived_table("live_daily_turnover", {**_STORE_DAY, **_DAY_TOTALS, "month": "int"}, ("month",))
+COUNTED_KEYS = by_key_hash(derived_table("live_counted_keys", {"row_key": "string"}))
 
+_RECEIPT = ["store_key", "receipt"]
 _BASKET = {"store_key": "bigint", "receipt": "string", "opened_at": "timestamp", "last_line_at": "timestamp"}
 _BASKET_TOTALS = {"lines": "bigint", "items": "bigint"}
 BASKETS = derived_table("live_baskets", {**_BASKET, **_BASKET_TOTALS, "products": "bigint", "week": "date"}, ("week",))
@@ -62,18 +66,23 @@ def _priced(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def daily_turnover_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
-    """Add each delivery to the totals per store and day, counting a business key the first time only."""
+    """Add each delivery to the totals per store and day, counting a business key the first time only.
+
+    Only the months that a delivery has sales for are rewritten.
+    """
     totals, counted = warehouse.table(DAILY_TURNOVER), warehouse.table(COUNTED_KEYS)
 
     def add_new_sales(delivery: DataFrame, number: int) -> None:
-        uncounted = _priced(unseen(delivery, counted.read(), "row_key"), warehouse)
+        uncounted = _priced(unseen(delivery, counted.read(counted.partitions_of(delivery)), "row_key"), warehouse)
         with Scratch(warehouse.spark) as scratch:
             new = scratch.materialize(first_per_key(uncounted, "row_key", ["row_batch_id", "id"]))
             # The keys go last: until they are in, a repeat of this delivery finds the same rows new.
             if note := progress_note(totals, number):
                 added = new.groupBy(*_STORE_DAY).agg(F.count("*").alias("lines"), *sales_measures())
-                days = totals.read().unionByName(added).groupBy(*_STORE_DAY)
-                totals.overwrite(days.agg(*_sums(_DAY_TOTALS)), **note)
+                added = added.withColumn("month", month_number("sale_date"))
+                months = totals.partitions_of(added)
+                days = totals.read(months).unionByName(added).groupBy(*_STORE_DAY, "month")
+                totals.replace_partitions(months, days.agg(*_sums(_DAY_TOTALS)), **note)
             counted.append(new)
 
     usable = sales.dropna(subset=["row_key", *_STORE_DAY, "units_sold"]).drop("receipt", "row_created")
@@ -82,34 +91,45 @@ def daily_turnover_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamW
 
 def merge_basket_pieces(pieces: DataFrame) -> DataFrame:
     """Join lines and parts of baskets into whole baskets, with one row per basket and product."""
-    widened = widen_to_sessions(pieces, ["store_key", "receipt"], "opened_at", "last_line_at", BASKET_GAP_SECONDS)
+    widened = widen_to_sessions(pieces, _RECEIPT, "opened_at", "last_line_at", BASKET_GAP_SECONDS)
     merged = widened.groupBy(*_BASKET, "product_key").agg(*_sums(_BASKET_TOTALS))
     return merged.withColumn("week", week_start(utc_day("last_line_at")))
 
 
+def _weeks_to_reopen(contents: Table, lines: DataFrame) -> set[date]:
+    """The weeks of the lines, and those of the stored baskets of their receipts that they may reach."""
+    weeks = set(distinct_values(lines, week_start(utc_day("opened_at"))))
+    if not weeks:
+        return weeks
+    spans = lines.groupBy(_RECEIPT).agg(
+        seconds_after(F.min("opened_at"), -BASKET_GAP_SECONDS).alias("since"),
+        seconds_after(F.max("opened_at"), BASKET_GAP_SECONDS).alias("until"),
+    )
+    recent = [week for week in contents.partitions() if week >= (min(weeks) - timedelta(weeks=1)).isoformat()]
+    stored = narrow(contents.read(recent), lines, _RECEIPT).select(*_BASKET, "week").distinct().join(spans, _RECEIPT)
+    return weeks.union(contents.partitions_of(stored.where("last_line_at >= since AND opened_at <= until")))
+
+
 def basket_writer(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     """Merge each delivery into baskets: a receipt's lines in one store with no pause above half an hour.
 
     A late line can extend a stored basket or bridge two. Baskets are stored by the week of their last
-    line, and a delivery reopens only the weeks from its own earliest line on: just the current one
-    while the stream is punctual.
+    line, and a delivery rewrites only its own weeks and those of the baskets that it can touch.
     """
     baskets, contents = warehouse.table(BASKETS), warehouse.table(BASKET_CONTENTS)
     totals = [*_sums(_BASKET_TOTALS), F.count("product_key").alias("products")]
 
     def merge_lines(delivery: DataFrame, number: int) -> None:
         note = progress_note(contents, number)
-        first_week = scalar(delivery, week_start(utc_day(seconds_after(F.min("opened_at"), -BASKET_GAP_SECONDS))))
-        if not note or first_week is None:
+        if not note or not (weeks := _weeks_to_reopen(contents, delivery)):
             return
-        weeks = [week for week in {*contents.partitions(), *baskets.partitions()} if week >= first_week.isoformat()]
         with Scratch(warehouse.spark) as scratch:
             merged = scratch.materialize(merge_basket_pieces(contents.read(weeks).drop("week").unionByName(delivery)))
             # The contents go last, because a repeat of this delivery starts from them.
             baskets.replace_partitions(weeks, merged.groupBy(*_BASKET, "week").agg(*totals))
             contents.replace_partitions(weeks, merged, **note)
 
-    lines = sales.dropna(subset=["store_key", "receipt"]).selectExpr(
+    lines = sales.dropna(subset=_RECEIPT).selectExpr(
         "store_key",
         "receipt",
         "row_created AS opened_at",

@@ -5,13 +5,23 @@ that by themselves. Anything that adds to a total needs :func:`progress_note`.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.model.tables import TableSpec
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.table import Table
 
+# Part of the stored layout: tables written with one number cannot be searched with another.
+_KEY_BUCKETS = 32
+
+
+def by_key_hash(spec: TableSpec) -> TableSpec:
+    """The table laid out by a hash of its key, so that a delivery reads and writes only its keys' buckets."""
+    return replace(spec, buckets=_KEY_BUCKETS)
+
 
 def for_each_delivery(stream: DataFrame, action: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """Call ``action`` with each micro-batch and its number.

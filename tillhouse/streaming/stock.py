@@ -10,12 +10,14 @@ from tillhouse.functions.dates import SECONDS_PER_HOUR, time_slot
 from tillhouse.model.tables import STG_INVENTORY, STG_SALES, derived_table
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.merge import last_per_key
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.warehouse import Warehouse, open_target
 from tillhouse.streaming.replay import DELIVERIES, in_any_order, replay
 from tillhouse.streaming.sinks import for_each_delivery, progress_note
 
 STOCKOUT_HOURS = 168
 
+_WEEK_SECONDS = STOCKOUT_HOURS * SECONDS_PER_HOUR
 _SHELF = ["store_key", "product_key"]
 
 STOCK_POSITIONS = derived_table(
@@ -28,6 +30,19 @@ STOCK_POSITIONS = derived_table(
         "counts": "bigint",
     },
 )
+STOCKOUT_EVENTS = derived_table(
+    "live_stockout_events",
+    {
+        "store_key": "bigint",
+        "product_key": "bigint",
+        "id": "bigint",
+        "at": "timestamp",
+        "is_sale": "boolean",
+        "units": "int",
+        "week": "bigint",
+    },
+    partition_by=("week",),
+)
 SALES_AFTER_STOCKOUT = derived_table(
     "live_sales_after_stockout",
     {
@@ -79,44 +94,38 @@ def stock_position_writer(warehouse: Warehouse, counts: DataFrame, compact_every
     return for_each_delivery(single, merge_counts)
 
 
-def sales_after_stockout(
-    counts: DataFrame, sales: DataFrame, max_lateness: str | None = None, slices: int = 8
-) -> DataFrame:
-    """Pair counts of no stock with the sales of that product in that store during the following week.
+def _sales_after_stockout(counts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Pair the counts among some events with the sales among others. The join is by shelf and week, not by shelf."""
+    empty = counts.where("NOT is_sale").selectExpr(
+        *_SHELF, "id AS count_id", "at AS counted_at", "units AS in_stock", "explode(array(week, week + 1)) AS week"
+    )
+    sold = sales.where("is_sale").selectExpr(*_SHELF, "week", "id", "at AS sold_at", "units AS units_sold")
+    in_time = (F.unix_micros("sold_at") - F.unix_micros("counted_at")).between(1, _WEEK_SECONDS * 1_000_000)
+    return lookup(sold, empty, [*_SHELF, "week"]).where(in_time).withColumnRenamed("id", "sale_id")
+
 
-    On streams, both sides are kept for good so that no late row misses its partner. Where lateness
-    has a known limit, such as ``"30 days"``, ``max_lateness`` lets Spark forget older rows.
+def stockout_writer(warehouse: Warehouse, counts: DataFrame, sales: DataFrame) -> DataStreamWriter:
+    """Pair counts of no stock with the sales of that product in that store during the following week.
 
-    Streaming joins are not rebalanced at run time, so the key itself is split: by week, and into
-    ``slices`` that share a best seller's sales and each get a copy of its counts.
+    Both kinds of event are filed by week, and a delivery is joined to its own and the neighbouring weeks.
+    So the query keeps no state, and a row finds its partners however late it comes.
     """
-    empty = counts.where("in_stock <= 0").withColumnsRenamed({"id": "count_id", "row_created": "counted_at"})
-    sold = sales.where("units_sold > 0").withColumnsRenamed({"id": "sale_id", "row_created": "sold_at"})
-    if max_lateness:
-        empty, sold = empty.withWatermark("counted_at", max_lateness), sold.withWatermark("sold_at", max_lateness)
-
-    seconds = STOCKOUT_HOURS * SECONDS_PER_HOUR
-    count_week, sale_week = time_slot("counted_at", seconds), time_slot("sold_at", seconds)
-    empty = empty.withColumn("week", F.explode(F.array(count_week, count_week + 1)))
-    empty = empty.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    sold = sold.withColumns({"week": sale_week, "slice": F.pmod(F.hash("sale_id"), F.lit(slices))})
-    same_key = [empty[column] == sold[column] for column in (*_SHELF, "week", "slice")]
-    # Spark derives what it may forget from intervals. Those follow the session's clock, hence the spare day.
-    soon_after = F.expr(f"sold_at > counted_at AND sold_at < counted_at + INTERVAL {STOCKOUT_HOURS + 24} HOURS")
-    in_time = F.unix_micros("sold_at") - F.unix_micros("counted_at") <= seconds * 1_000_000
-    pairs = empty.join(sold, [*same_key, soon_after, in_time])
-    return pairs.drop(*(sold[column] for column in _SHELF)).select(SALES_AFTER_STOCKOUT.columns)
-
-
-def stockout_writer(warehouse: Warehouse, counts: DataFrame, sales: DataFrame, **options) -> DataStreamWriter:
-    """Append the pairs of :func:`sales_after_stockout`, which gets the ``options``, as they are found."""
-    found = warehouse.table(SALES_AFTER_STOCKOUT)
-
-    def append_pairs(pairs: DataFrame, number: int) -> None:
-        if note := progress_note(found, number):
-            found.append(pairs, **note)
+    found, filed = warehouse.table(SALES_AFTER_STOCKOUT), warehouse.table(STOCKOUT_EVENTS)
 
-    return for_each_delivery(sales_after_stockout(counts, sales, **options), append_pairs)
+    def pair_and_file(delivery: DataFrame, number: int) -> None:
+        # The events go last: until they are in, a repeat of this delivery finds the same pairs.
+        if note := progress_note(found, number):
+            earlier = filed.read({week + step for week in filed.partitions_of(delivery) for step in (-1, 0, 1)})
+            with_new_counts = _sales_after_stockout(delivery, earlier.unionByName(delivery))
+            found.append(with_new_counts.unionByName(_sales_after_stockout(earlier, delivery)), **note)
+        if note := progress_note(filed, number):
+            filed.append(delivery, **note)
+
+    shared = (*_SHELF, "id", "row_created AS at")
+    empty = counts.where("in_stock <= 0").selectExpr(*shared, "false AS is_sale", "in_stock AS units")
+    sold = sales.where("units_sold > 0").selectExpr(*shared, "true AS is_sale", "units_sold AS units")
+    events = empty.unionByName(sold).dropna().withColumn("week", time_slot("at", _WEEK_SECONDS))
+    return for_each_delivery(events, pair_and_file)
 
 
 def stream_stock_positions(
