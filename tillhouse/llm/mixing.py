@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import once
-from tillhouse.operators.frames import literal_array, overall, scalar
+from tillhouse.operators.frames import literal_array, overall
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
+BLOCK_SIZE = 4
 MAX_PERIOD = 4096
 
 _BUCKETS_PER_TASK = 4
@@ -28,9 +29,13 @@ _RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position",
 
 
 def capped_weights(
-    documents: DataFrame, cap: float = 1.0, min_share: float = 1 / 256, source_column: str = "source"
+    documents: DataFrame,
+    cap: float = 1.0,
+    min_share: float = 1 / 256,
+    block_size: int = BLOCK_SIZE,
+    source_column: str = "source",
 ) -> tuple[dict[Hashable, int], int]:
-    """Weights that keep each source's number of documents, but at most ``cap`` times the mean source's.
+    """Weights that keep all blocks of each source, but at most ``cap`` times the mean source's.
 
     Returns the weights by source and one for all others: the sources below ``min_share`` of the documents
     count as one. So at most 1 / ``min_share`` + 1 rows are gathered, however many sources there are.
@@ -38,18 +43,27 @@ def capped_weights(
     counts = documents.groupBy(F.col(source_column).alias("source")).count()
     large = F.col("count") >= min_share * overall(counts, F.sum("count"))
     pooled = counts.select(large.alias("named"), F.when(large, F.col("source")).alias("source"), "count")
-    sizes = pooled.groupBy("named", "source").agg(F.sum("count")).collect()
+    sizes = pooled.groupBy("named", "source").agg(F.ceil(F.sum("count") / block_size)).collect()
     most = math.ceil(cap * sum(size for *_, size in sizes) / max(len(sizes), 1))
     weights = {source: min(size, most) for named, source, size in sizes if named}
     return weights, sum(min(size, most) for named, _, size in sizes if not named)
 
 
 def turns_per_period(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the ratio of positive weights, rounded if they'd exceed ``MAX_PERIOD``."""
+    """The smallest whole numbers in the ratio of positive weights.
+
+    Where those add up to more than ``MAX_PERIOD``, shares are rounded down to its turns, but to no less than one.
+    """
     exact = [Fraction(weight / max(weights)).limit_denominator() for weight in weights]
     shares = [weight / sum(exact) for weight in exact]
     period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD) if all(shares) else MAX_PERIOD
-    return [max(round(share * period), 1) for share in shares]
+    return [max(math.floor(share * period), 1) for share in shares]
+
+
+def _slot_count(blocks: Sequence[int], weights: Sequence[float], turns: Sequence[int]) -> int:
+    """The first deadline of a source's last block. A source too light for one turn runs out early, and ends nothing."""
+    heavy = [lane for lane, weight in enumerate(weights) if weight * MAX_PERIOD >= sum(weights)]
+    return min((-(-blocks[lane] * sum(turns) // turns[lane]) for lane in heavy), default=0)
 
 
 def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -87,10 +101,11 @@ def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
     return filled.select("chosen.lane", "chosen.turn", "offset")
 
 
-def _scheduled(blocks: DataFrame, schedule: DataFrame, turns: Sequence[int]) -> DataFrame:
+def _scheduled(blocks: DataFrame, turns: Sequence[int]) -> DataFrame:
     """Add the window and the slot of each ``lane`` and ``block``. The schedule has a row per slot of a period."""
     period, block, quota = sum(turns), F.col("block"), F.get(literal_array(turns, "bigint"), F.col("lane"))
-    placed = blocks.withColumn("turn", block % quota).join(F.broadcast(schedule), ["lane", "turn"], "left")
+    schedule = F.broadcast(_one_period(blocks.sparkSession, turns))
+    placed = blocks.withColumn("turn", block % quota).join(schedule, ["lane", "turn"], "left")
     return placed.withColumns(
         {
             "target_weight": F.try_divide(quota, F.lit(period)),
@@ -105,7 +120,7 @@ def mix_sources(
     documents: DataFrame,
     weights: Mapping[Hashable, float],
     others: float = 0,
-    block_size: int = 4,
+    block_size: int = BLOCK_SIZE,
     size_column: str | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -114,7 +129,7 @@ def mix_sources(
     """All documents with their place in the mix; sorting the ``selected`` ones by ``position`` gives the mix.
 
     Also adds ``target_weight`` and the document's ``block`` with its ``release``, ``deadline`` and ``slot``. The
-    mix ends at the first slot whose source has run out. Later documents keep their places but aren't selected.
+    mix ends when the first source has run out. Later documents keep their places but aren't selected.
 
     A block is ``block_size`` documents, and a source's last one may be short. With a ``size_column``, such
     as a number of tokens, blocks and weights are in that unit, and a document belongs to the block in which
@@ -127,8 +142,8 @@ def mix_sources(
     """
     sources = sorted(weights, key=str)
     wanted = [*(weights[source] for source in sources), others]
-    if len(sources) > MAX_PERIOD or min(wanted) < 0 or block_size < 1:
-        raise ValueError(f"give at most {MAX_PERIOD} weights, none negative, and a positive block size")
+    if len(sources) >= MAX_PERIOD or min(wanted) < 0 or block_size < 1:
+        raise ValueError(f"give fewer than {MAX_PERIOD} weights, none negative, and a positive block size")
     names = literal_array([[source] for source in sources], f"array<{dict(documents.dtypes)[source_column]}>")
     listed = F.array_position(names, F.array(source_column))
     draw = F.xxhash64(id_column, F.lit(seed))
@@ -146,11 +161,8 @@ def mix_sources(
     amounts = dict(totals.groupBy("entry").agg(F.sum("total")).collect())
     entries = [entry for entry in sorted(amounts) if wanted[entry] > 0]
     turns = turns_per_period([wanted[entry] for entry in entries])
-    schedule = materialize(_one_period(documents.sparkSession, turns))
-
-    block_counts = literal_array([-(-amounts[entry] // block_size) for entry in entries], "bigint")
-    missing = documents.sparkSession.range(1).select(F.posexplode(block_counts).alias("lane", "block"))
-    end_of_mix = scalar(_scheduled(missing, schedule, turns), F.min("slot"))
+    blocks = [-(-amounts[entry] // block_size) for entry in entries]
+    end_of_mix = _slot_count(blocks, [wanted[entry] for entry in entries], turns)
 
     earlier_buckets = F.sum("total").over(Window.partitionBy("entry").orderBy("bucket")) - F.col("total")
     in_bucket = Window.partitionBy("entry", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -159,10 +171,10 @@ def mix_sources(
     lanes = literal_array([entries.index(entry) if entry in entries else None for entry in range(len(wanted))], "int")
     ordered = rows.join(starts, ["entry", "bucket"]).withColumns({"start": start, "lane": lanes[F.col("entry")]})
     block = F.when(F.col("lane").isNotNull(), _whole_quotient(F.col("start"), block_size))
-    placed = _scheduled(ordered.withColumn("block", block), schedule, turns).withColumns(
+    placed = _scheduled(ordered.withColumn("block", block), turns).withColumns(
         {
             "position": F.col("slot") * block_size + F.col("start") % block_size,
-            "selected": F.coalesce(F.col("slot") < F.lit(end_of_mix), F.lit(False)),
+            "selected": F.coalesce(F.col("slot") < end_of_mix, F.lit(False)),
         }
     )
     return placed.select("document.*", *_RESULTS)
