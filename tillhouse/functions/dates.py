@@ -40,6 +40,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def period_start(day: Column, grain: str) -> Column:
+    """The first day of the year, month, week or day that holds a day. Weeks start on Monday."""
+    return day if checked_grain(grain) == "day" else F.trunc(day, grain)
+
+
 def month_number(day: Column | str) -> Column:
     """Months counted without a break at year ends, so that they can be subtracted."""
     return F.year(day) * 12 + F.month(day) - 1
