@@ -11,17 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import (
-    GOLDEN,
-    SLICE_BYTES,
-    expand,
-    mix,
-    offsets_of,
-    row_sums,
-    run_starts,
-    text_slices,
-    word_hashes,
-)
+from tillhouse.llm.arrays import GOLDEN, expand, mix, offsets_of, row_sums, run_starts, text_slices, word_hashes
 from tillhouse.llm.edit_distance import EditComparer
 from tillhouse.llm.frames import document_key, once, with_joined
 from tillhouse.llm.linking import BLOCK_BYTES, linked_groups
@@ -80,7 +70,7 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch], size: int) -> Iterator
     for documents in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         split = pc.split_pattern(documents["text"], "\n")
         lines, (rows, numbers) = split.flatten(), expand(pc.list_value_length(split).to_numpy())
-        for part in text_slices(lines, 2 * SLICE_BYTES):
+        for part in text_slices(lines):
             worded, digests, simhashes = fingerprints(lines[part], size)
             found = {
                 "key": documents["key"].take(rows[part]),

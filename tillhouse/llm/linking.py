@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import expand, run_starts, text_slices
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.graph import lowest_reachable
-from tillhouse.operators.skew import with_group_aggregates
+from tillhouse.operators.skew import HotKeys, with_group_aggregates
 from tillhouse.sources.scratch import Scratch
 
 # Given texts, a matcher returns a test that says for two arrays of positions which pairs are alike.
@@ -123,9 +123,9 @@ def _ring_tiles(candidates: DataFrame, block_bytes: int) -> DataFrame:
     return met.withColumns({"tile": F.xxhash64("crowd", "meeting"), "component": F.col("node")})
 
 
-def _mixed_buckets(members: DataFrame, label: Column) -> DataFrame:
+def _mixed_buckets(members: DataFrame, label: Column, probe: HotKeys | None = None) -> DataFrame:
     """The members of buckets that hold more than one ``label``, with the lowest as their ``crowd``."""
-    spans = with_group_aggregates(members, "bucket", {"crowd": F.min(label), "highest": F.max(label)})
+    spans = with_group_aggregates(members, "bucket", {"crowd": F.min(label), "highest": F.max(label)}, probe)
     return spans.where(F.col("crowd") < F.col("highest")).drop("highest")
 
 
@@ -168,7 +168,8 @@ def linked_groups(
     settled = _components(near_links, scratch)
 
     labelled = candidates.join(settled, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = _mixed_buckets(shared.drop("crowd").join(labelled, "node"), F.col("component"))
+    mates = shared.drop("crowd").join(labelled, "node")
+    unsettled = _mixed_buckets(mates, F.col("component"), HotKeys(shared, "bucket"))
     members = scratch.materialize(unsettled.select("crowd", "component", "node", "weight").distinct())
     tiled = _remaining_tiles(members, block_bytes, scratch).join(candidates, "node")
     links = settled.toDF("a", "b").unionByName(scratch.materialize(_verified_links(tiled, matcher)))
