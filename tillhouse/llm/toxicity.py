@@ -18,16 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tillhouse.llm.arrays import (
-    GOLDEN,
-    code_points,
-    expand,
-    list_array,
-    offsets_of,
-    run_starts,
-    surrounded,
-    text_slices,
-)
+from tillhouse.llm.arrays import code_points, list_array, run_starts, surrounded, text_slices
 from tillhouse.llm.frames import text_function, with_computed
 from tillhouse.operators.sizes import task_count
 from tillhouse.sources.scratch import Scratch
@@ -36,7 +27,8 @@ NGRAM_SIZES = (3, 5, 7)
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
-_SLICE_BYTES = 1 << 17
+_MULTIPLIER = np.uint32(0x9E3779B1)
+_SLICE_BYTES = 1 << 16
 _AS_SPACES = ".,;:?\"()\t\n\r"
 _FOLDED_ASCII = np.array([ord(" ") if chr(code) in _AS_SPACES else code for code in range(128)], np.uint32)
 # Weights are summed as integers, so that the order of the rows has no bearing on the ratios.
@@ -45,22 +37,26 @@ _PRIOR_WEIGHT = 2.5
 _MIN_EVIDENCE = 2.75
 
 
-def ngram_weights(texts: pa.Array, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash bucket and weight of each text's distinct n-grams. The weight is log(1 + count per 1,000 characters).
+def ngram_weights(
+    texts: pa.Array, sizes: tuple[int, ...], wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash bucket and weight of each text's distinct n-grams, in all buckets or those flagged as ``wanted``.
 
-    Density counts rather than presence, since any n-gram turns up in a long enough text.
+    The weight is log(1 + count per 1,000 characters). Density counts rather than presence, since any
+    n-gram turns up in a long enough text.
     """
     codes, offsets = code_points(surrounded(pc.utf8_lower(texts), " ", " "))
     codes = np.where(codes < 128, _FOLDED_ASCII.take(codes, mode="clip"), codes)
     lengths = np.diff(offsets)
-    rows, places = expand(lengths)
-    rows <<= _BUCKET_BITS
-    hashes, keys = np.zeros(len(codes), np.uint64), []
-    for back in range(max(sizes)):
-        hashes[back:] += codes[: max(len(codes) - back, 0)]
-        hashes *= GOLDEN
-        if back + 1 in sizes:
-            keys.append((rows | (hashes >> (64 - _BUCKET_BITS)).view(np.int64))[places >= back])
+    row_keys = np.repeat(np.arange(len(texts)) << _BUCKET_BITS, lengths)
+    hashes, keys = np.zeros(len(codes), np.uint32), []
+    for size in range(1, max(sizes) + 1):
+        last = codes[size - 1 :]
+        hashes = (hashes[: len(last)] + last) * _MULTIPLIER
+        if size in sizes:
+            buckets, in_one_text = hashes >> (32 - _BUCKET_BITS), row_keys[: len(last)] == row_keys[size - 1 :]
+            used = np.flatnonzero(in_one_text if wanted is None else in_one_text & wanted.take(buckets))
+            keys.append(row_keys[used] | buckets[used])
     keys = np.sort(np.concatenate(keys))
     starts = np.flatnonzero(run_starts(keys))
     rows, buckets = keys[starts] >> _BUCKET_BITS, keys[starts] & (_BUCKETS - 1)
@@ -111,17 +107,17 @@ def _scaled_features(
     batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], telling: np.ndarray, ratios: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Sparse vectors in the layout that MLlib stores them in."""
-    columns = np.full(_BUCKETS, -1, np.int32)
-    columns[telling] = np.arange(len(telling))
+    wanted = np.zeros(_BUCKETS, bool)
+    wanted[telling] = True
     for examples in _slices(batches):
-        rows, buckets, weights = ngram_weights(examples["text"], sizes)
-        used = np.flatnonzero(columns[buckets] >= 0)
-        indices, offsets = columns[buckets[used]], offsets_of(np.bincount(rows[used], minlength=len(examples)))
+        rows, buckets, weights = ngram_weights(examples["text"], sizes, wanted)
+        indices = np.searchsorted(telling, buckets).astype(np.int32)
+        offsets = np.searchsorted(rows, np.arange(len(examples) + 1))
         vectors = {
             "type": np.zeros(len(examples), np.int8),
             "size": np.full(len(examples), len(telling), np.int32),
             "indices": list_array(indices, offsets),
-            "values": list_array(weights[used] * ratios[indices], offsets),
+            "values": list_array(weights * ratios[indices], offsets),
         }
         yield pa.record_batch({"label": examples["label"], "features": pa.record_batch(vectors).to_struct_array()})
 
@@ -139,9 +135,10 @@ class ToxicityModel:
     def _scorer(self):
         factors = np.zeros(_BUCKETS, np.float32)
         factors[self.buckets] = self.ratios * self.coefficients
+        wanted = factors != 0
 
         def score(texts: pa.Array) -> dict:
-            rows, buckets, weights = ngram_weights(texts, self.sizes)
+            rows, buckets, weights = ngram_weights(texts, self.sizes, wanted)
             margins = np.bincount(rows, weights * factors[buckets], len(texts)) + self.intercept
             return {"score": np.exp(-np.logaddexp(0, -margins))}
 
