@@ -75,7 +75,8 @@ _FULL_NAME = regex.compile(
     rf"(?<![\w.-])(?:(?:(?P<title>{'|'.join(_TITLE_KINDS)})\.? )+|(?=(?:{_NAME_OPENERS}) ))"
     rf"(?P<first>{_NAME_WORD})(?: (?:\p{{Lu}}\. |(?P<middle>{_NAME_OPENERS}) )?(?P<last>{_NAME_WORD}))?"
 )
-_CHINESE_NAME = regex.compile(rf"[{SCRIPTS['CJK'].consonants}]\p{{Han}}{{0,2}}?(?=(先生|女士|小姐))")
+_CHINESE_TITLES = "先生|女士|小姐"
+_CHINESE_NAME = regex.compile(rf"[{SCRIPTS['CJK'].consonants}]\p{{Han}}{{0,2}}?(?=({_CHINESE_TITLES}))")
 _CAPITALISED = regex.compile(rf"(?<!\w){_NAME_WORD}")
 # Endings of Russian and Greek family names that show gender. They stay, and the stem is the entity.
 _FAMILY_STEM = regex.compile(r"(?i).{3,}?(?=(?:ов|ев|ин)а?$|ск(?:ий|ая)$|(?:ος|ου|ης|η|ας|α)$)|.+")
@@ -102,7 +103,7 @@ _STRUCTURED = regex.compile(
 
 # Every text with such an entity matches these cheap patterns, so the others need not be searched.
 STRUCTURED_HINT = rf"\p{{Nd}}|@|[a-fA-F]:[:a-fA-F]|{_SECRET_NAMES}|{_SECRET_PREFIXES}"
-NAME_HINT = _NAME_OPENERS
+NAME_HINT = rf"(?:{_NAME_OPENERS})\.? \p{{Lu}}|{_CHINESE_TITLES}"
 
 _LISTED_ATTEMPTS = 2
 _SAME_LENGTH_ATTEMPTS = 6
@@ -116,11 +117,11 @@ def _plain(kind: str, written: str) -> str:
     return written.lower()
 
 
-def structured_mentions(text: str) -> Iterator[Mention]:
-    """Addresses, numbers and secrets. Country codes and the prefixes of keys are not part of them."""
-    for match in _STRUCTURED.finditer(text):
+def structured_mentions(line: str, offset: int) -> Iterator[Mention]:
+    """Addresses, numbers and secrets in a line at an offset. Country codes and key prefixes are not part of them."""
+    for match in _STRUCTURED.finditer(line):
         kind = next(name for name, found in match.groupdict().items() if found)
-        yield Mention(*match.span(kind), kind, _plain(kind, match[kind]))
+        yield Mention(offset + match.start(kind), offset + match.end(kind), kind, _plain(kind, match[kind]))
 
 
 def name_mentions(text: str) -> Iterator[Mention]:

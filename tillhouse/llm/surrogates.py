@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import expand, offsets_of
 from tillhouse.llm.entities import (
     NAME_HINT,
     STRUCTURED_HINT,
@@ -30,11 +31,18 @@ _SPAN_FIELDS = "start int, stop int, kind string"
 _SPAN_TYPES = [("start", pa.int32()), ("stop", pa.int32()), ("kind", pa.string())]
 
 
+def _matching(texts: pa.Array, hint: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist()
+
+
 def _find(texts: pa.Array) -> dict:
-    found = [[] for _ in range(len(texts))]
-    for hint, detect in ((STRUCTURED_HINT, structured_mentions), (NAME_HINT, name_mentions)):
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
-            found[row] += detect(texts[row].as_py())
+    found, split = [[] for _ in range(len(texts))], pc.split_pattern(texts.fill_null(""), "\n")
+    lines, (rows, numbers) = split.flatten(), expand(pc.list_value_length(split).to_numpy())
+    starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    for line in _matching(lines, STRUCTURED_HINT):
+        found[rows[line]] += structured_mentions(lines[line].as_py(), int(starts[line] - starts[line - numbers[line]]))
+    for row in _matching(texts, NAME_HINT):
+        found[row] += name_mentions(texts[row].as_py())
     mentions = [list(map(tuple, without_overlaps(candidates))) for candidates in found]
     return {"mentions": pa.array(mentions, pa.list_(pa.struct([*_SPAN_TYPES, ("value", pa.string())])))}
 
