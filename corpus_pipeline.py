@@ -41,7 +41,10 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, none heavier than the mean source. What a heavier one has left over goes."""
+    """Interleave the sources, none heavier than the mean source. What a heavier one has left over goes.
+
+    Rows come in the order of the schedule, so every file of this stage and the next holds the sources in proportion.
+    """
     placed = mix_sources(_packed(docs, "doc_id", "source"), *capped_weights(docs))
     return placed.where("selected").orderBy("position").select("row.*")
 
