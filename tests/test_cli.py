@@ -5,11 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import rows_of
-from tests.toy_shop import TOY_SHOP
+from tests.toy_shop import ONE_OF_EACH, TOY_SHOP
 from tillhouse.cli import build_parser, main
 from tillhouse.jobs import JOBS
-from tillhouse.model.tables import DIM_STORE, WAREHOUSE_TABLES
+from tillhouse.model.tables import DIM_STORE, STG_SALES, WAREHOUSE_TABLES
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.sinks import by_key_hash
 
 
 def test_the_help_describes_every_job(capsys):
@@ -43,3 +44,13 @@ def test_a_result_can_be_written_as_csv(spark, tables, target):
 def test_a_new_warehouse_has_ten_empty_tables(spark, target):
     main(["create_tables", target])
     assert [Warehouse(spark, target).read(spec).count() for spec in WAREHOUSE_TABLES] == [0] * 10
+
+
+def test_a_purged_batch_is_listed_as_unused_and_nothing_else(spark, tables, capsys):
+    warehouse = Warehouse(spark, tables(**TOY_SHOP | ONE_OF_EACH))
+    for spec in (STG_SALES, by_key_hash(DIM_STORE)):
+        warehouse.table(spec).overwrite(warehouse.read(spec))
+    warehouse.table(STG_SALES).delete_batches([1])
+    main(["unused_folders", warehouse.location])
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.startswith(f"{warehouse.location}/stg_sales/data/") and folder.endswith("/row_batch_id=1")

@@ -113,7 +113,8 @@ def test_the_summary_takes_in_sales_once_the_calendar_has_their_day(spark, table
     location = tables(**ONE_OF_EACH, fact_sales=sold)
     for last_day, expected in ((1, (1, 1)), (2, (2, 3)), (2, (2, 3))):
         loading.extend_calendar(spark, location, start=JAN_1, end=date(2023, 1, last_day), target=target)
-        assert rows_of(maintenance.refresh_sales_summary(spark, location, target=target), "lines", "units") == [expected]
+        summary = maintenance.refresh_sales_summary(spark, location, target=target)
+        assert rows_of(summary, "lines", "units") == [expected]
 
 
 def test_any_reader_finds_each_sale_once_after_two_exports(spark, warehouse):

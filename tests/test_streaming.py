@@ -179,7 +179,8 @@ def test_the_stockout_join_keeps_no_state_and_loses_no_late_pair(spark, tables,
     warehouse = Warehouse(spark, tables(stg_inventory=counts, stg_sales=sold))
     inboxes = Inboxes(spark, tmp_path, partial(stock.stockout_writer, warehouse), [STG_INVENTORY, STG_SALES])
     for count_id, sales_too in ((2, "true"), (1, "false")):
-        inboxes.deliver(warehouse.read(STG_INVENTORY).where(f"id = {count_id}"), warehouse.read(STG_SALES).where(sales_too))
+        one_count = warehouse.read(STG_INVENTORY).where(f"id = {count_id}")
+        inboxes.deliver(one_count, warehouse.read(STG_SALES).where(sales_too))
         assert inboxes.run().lastProgress["stateOperators"] == []
     assert rows_of(warehouse.read(stock.SALES_AFTER_STOCKOUT), "count_id", "sale_id") == [(1, 2), (2, 4)]
 

@@ -64,7 +64,8 @@ def test_only_a_void_on_the_same_receipt_and_day_cancels(spark, shop):
 
 
 def test_growth_looks_back_exactly_one_and_twelve_months(spark, shop):
-    assert rows_of(sales.store_growth(spark, shop(fact_sales=[sale(-366, 2), sale(-1, 1), sale(0, 3), sale(59, 4)]))) == [
+    location = shop(fact_sales=[sale(-366, 2), sale(-1, 1), sale(0, 3), sale(59, 4)])
+    assert rows_of(sales.store_growth(spark, location)) == [
         (1, day(-366), 10, None, None, None, 10),
         (1, day(-31), 5, None, None, None, 15),
         (1, day(0), 15, 5, 10, 0.5, 15),
@@ -75,7 +76,8 @@ def test_growth_looks_back_exactly_one_and_twelve_months(spark, shop):
 def test_moving_totals_span_7_and_28_days(spark, shop):
     series = rows_of(sales.rolling_store_turnover(spark, shop(fact_sales=[sale(0, 1), sale(28, 2)])))
     assert [row[1] for row in series] == [day(number) for number in range(29)]
-    assert [series[number][2:] for number in (6, 7, 27, 28)] == [(0, 5, 5, 1), (0, 0, 5, 1), (0, 0, 5, 1), (10, 10, 10, 1)]
+    edges = {6: (0, 5, 5, 1), 7: (0, 0, 5, 1), 27: (0, 0, 5, 1), 28: (10, 10, 10, 1)}
+    assert {number: series[number][2:] for number in edges} == edges
 
 
 def test_an_unusual_day_has_five_peers_and_is_over_five_spreads_off(spark, shop):
@@ -171,7 +173,7 @@ def test_closed_books_outlast_new_prices_and_late_sales(spark, shop, target):
 
 
 def test_a_price_is_suspicious_from_a_factor_of_ten(spark, shop):
-    amounts = [("10", "49.99"), ("10", "50"), ("0.10", "0.51"), ("0.10", "0.50"), ("0.60", "6"), ("6", "6"), ("6.01", "6")]
+    amounts = [(10, "49.99"), (10, 50), ("0.10", "0.51"), ("0.10", "0.50"), ("0.60", 6), (6, 6), ("6.01", 6)]
     staged = [("1", "Puzzle", "Games", cost, price, batch) for batch, (cost, price) in enumerate(amounts)]
     found = pricing.suspicious_prices(spark, shop(stg_product=staged, fact_sales=[sale(0, 2)]))
     slips = [(2, "jump", 90), (4, "drop", -9), (5, "markup", 2), (7, "below_cost", 2)]
@@ -186,7 +188,8 @@ def test_keys_that_collide_or_are_no_integers(spark, shop):
         stg_inventory=[("i", 7, 7, 1)],
     )
     found = rows_of(quality.check_dimension_keys(spark, location), "id", "problem", "key_value", "blocked_rows")
-    assert found == [(1, "collision", 7, 2), (2, "collision", 7, 2), *((at, "not_integer", None, 0) for at in (3, 4, 5))]
+    no_integers = [(row_id, "not_integer", None, 0) for row_id in (3, 4, 5)]
+    assert found == [(1, "collision", 7, 2), (2, "collision", 7, 2), *no_integers]
 
 
 def test_a_fact_counts_under_each_broken_reference(spark, shop):
@@ -234,10 +237,8 @@ def test_the_gate_passes_zero_amounts_and_unknown_stores(spark, shop):
 
 
 def test_the_preview_shows_what_a_repair_would_overwrite(spark, shop):
-    location = shop(
-        dim_product=[(key, "Puzzle", "Games", 2, 5) for key in "123"],
-        stg_product=[("1", "Puzzle", "Games", 2, 5), ("2", "puzzle", "Games", 2, 6), ("3", "Puzzle", None, 2, 5), ("03",)],
-    )
+    staged = [("1", "Puzzle", "Games", 2, 5), ("2", "puzzle", "Games", 2, 6), ("3", "Puzzle", None, 2, 5), ("03",)]
+    location = shop(dim_product=[(key, "Puzzle", "Games", 2, 5) for key in "123"], stg_product=staged)
     assert rows_of(quality.preview_dimension_changes(spark, location)) == [
         ("product", "03", "insert", None, False),
         ("product", "1", "same", None, False),
@@ -254,19 +255,22 @@ def test_a_sale_is_late_from_the_second_day_after(spark, shop):
 
 
 def test_the_legacy_reading_takes_another_product_at_a_rounded_price(spark, shop):
-    location = shop(dim_product=[("2", "Kite", "x", 1, "9.99"), ("01", "Puzzle", "x", 1, "2.50")], fact_sales=[sale(0, 2)])
+    products = [("2", "Kite", "Outdoor", 1, "9.99"), ("01", "Puzzle", "Games", 1, "2.50")]
+    location = shop(dim_product=products, fact_sales=[sale(0, 2)])
     gaps = [("Kite", 2021, Decimal("19.98"), 0, Decimal("-19.98")), ("Puzzle", 2021, 0, 6, 6)]
     assert rows_of(legacy.turnover_literal_gap(spark, location)) == gaps
 
 
 def test_a_best_seller_is_on_one_line_in_500(spark, shop):
     lines = [sale(0, 1)] * 1496 + [sale(0, 1, product=2)] * 3 + [sale(0, units, product=3) for units in (9, 0, -1)]
-    assert rows_of(estimates.approx_best_sellers(spark, shop(fact_sales=lines))) == [(2021, 1, 1496, 1500), (2021, 2, 3, 1500)]
+    best = estimates.approx_best_sellers(spark, shop(fact_sales=lines))
+    assert rows_of(best) == [(2021, 1, 1496, 1500), (2021, 2, 3, 1500)]
 
 
 def test_a_percentile_is_a_real_amount_however_large(spark, shop):
-    location = shop(dim_product=[("1", "Moon", "x", 1, "1234567890123456.78")], fact_sales=[sale(0, 1)])
-    assert rows_of(estimates.approx_basket_quantiles(spark, location), "amount") == [(Decimal("1234567890123456.78"),)] * 12
+    price = Decimal("1234567890123456.78")
+    location = shop(dim_product=[("1", "Moon", "Outdoor", 1, price)], fact_sales=[sale(0, 1)])
+    assert rows_of(estimates.approx_basket_quantiles(spark, location), "amount") == [(price,)] * 12
 
 
 def test_a_trend_needs_three_months_and_counts_silent_ones(spark, shop):
@@ -286,7 +290,8 @@ def test_the_monthly_report_values_the_first_sending_at_the_last_price(spark, ta
 
 def test_republishing_tells_what_each_fact_waited_for(spark, shop):
     shelves = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)]
-    location = shop(stg_product=[("2",)], stg_store=[("2",)], stg_inventory=[(f"{shelf}", *shelf, 5) for shelf in shelves])
+    counts = [(f"{shelf}", *shelf, 5) for shelf in shelves]
+    location = shop(stg_product=[("2",)], stg_store=[("2",)], stg_inventory=counts)
     recovered = rows_of(loading.republish_skipped_facts(spark, location), "staged_id", "waited_for")
     assert recovered == [(2, "product"), (3, "store"), (4, "both")]
 

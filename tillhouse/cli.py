@@ -9,6 +9,7 @@ from typing import get_args, get_origin
 
 from tillhouse.jobs import JOBS
 from tillhouse.plans.loading.initialize import create_tables
+from tillhouse.plans.loading.purge import unused_folders
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -50,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.set_defaults(in_place=False)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     _add_command(commands, create_tables)
+    _add_command(commands, unused_folders)
     for job in JOBS.values():
         command = _add_command(commands, job)
         for option in _options(job):
@@ -66,6 +68,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.job == create_tables.__name__:
         create_tables(Warehouse(spark, arguments.location))
         return
+    if arguments.job == unused_folders.__name__:
+        print(*unused_folders(Warehouse(spark, arguments.location)), sep="\n")
+        return
 
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}

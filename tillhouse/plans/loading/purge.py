@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import STAGING_TABLES, TableSpec
+from tillhouse.model.tables import STAGING_TABLES, WAREHOUSE_TABLES, TableSpec
 from tillhouse.operators.frames import union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse, open_target
@@ -19,6 +19,15 @@ def delete_batches(warehouse: Warehouse, specs: Sequence[TableSpec], batch_ids:
     side_by_side(warehouse.spark, *(partial(warehouse.table(spec).delete_batches, batch_ids) for spec in specs))
 
 
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """List the folders that the ten tables wrote and no longer use, for a retention policy to remove.
+
+    They hold purged and rolled-back batches, old dimensions, and writes that failed or are still running.
+    Input files are never among them, but a branch may still read them.
+    """
+    return [folder for spec in WAREHOUSE_TABLES for folder in warehouse.table(spec).unused_folders()]
+
+
 def purge_batch(
     spark: SparkSession,
     location: str,
@@ -29,7 +38,7 @@ def purge_batch(
 ) -> DataFrame:
     """Delete one batch, by default the oldest, from staging and list the rows that remain.
 
-    The batch goes whether or not it was published.
+    The batch goes whether or not it was published. Its files stay; :func:`unused_folders` lists them.
     """
     if unknown := set(tables) - set(_STAGING_BY_NAME):
         raise ValueError(f"only staging tables can be purged, not {', '.join(sorted(unknown))}")

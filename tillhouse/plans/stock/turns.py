@@ -37,7 +37,8 @@ def stock_turns(spark: SparkSession, location: str) -> DataFrame:
     daily = star.dated_sales().groupBy(*STORE_PRODUCT, "day").agg(F.sum("units_sold").alias("units_sold"))
     covered = daily.join(first_counts, STORE_PRODUCT).where(F.col("day").between(F.col("first_day"), last_day))
     both = held.unionByName(covered.withColumn("year", F.year("day")), allowMissingColumns=True).fillna(0)
-    yearly = both.groupBy(*STORE_PRODUCT, "year").agg(*(F.sum(name).alias(name) for name in ("stock_days", "units_sold")))
+    sums = [F.sum(name).alias(name) for name in ("stock_days", "units_sold")]
+    yearly = both.groupBy(*STORE_PRODUCT, "year").agg(*sums)
 
     valued = star.attach_to_totals(yearly, "category", "cost", "price").groupBy("store_id", "category", "year")
     totals = valued.agg(total(F.col("stock_days") * F.col("cost")).alias("value_days"), turnover(), costs())

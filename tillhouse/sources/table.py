@@ -131,7 +131,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """This table's data folders that its current version doesn't name, for a retention policy."""
-        used = {part.path for part in self._current().parts}
+        # A stream may have laid the table out in buckets, and each of those keeps its write's folder in use.
+        used = {path for part in self._current().parts for path in (part.path, part.path.rpartition("/")[0])}
         writes = self._warehouse.names(f"{self.spec.name}/data")
         return [part.path for write in writes for part in self._parts_of(write) if part.path not in used]
 
