@@ -14,7 +14,8 @@ def ngram_counts(texts: list, order: int) -> Counter:
     counts = Counter()
     for words in filter(None, map(words_of, texts)):
         padded = [None] * order + words
-        counts.update(tuple(padded[end - size : end]) for end in range(order, len(padded) + 1) for size in range(order + 1))
+        for end in range(order, len(padded) + 1):
+            counts.update(tuple(padded[end - size : end]) for size in range(order + 1))
         counts[()] -= 1
     return counts
 
@@ -41,7 +42,8 @@ ROWS += [(None, "a b"), (100, None), (101, " \n"), (102, "a\tb c"), (102, "a\tb
 def test_each_document_is_scored_by_all_the_others(spark, order):
     rows = ROWS if order < 5 else ROWS[:-1]
     everything = ngram_counts([text for _, text in rows], order)
-    expected = [(key, len(words_of(text)), log_score(text, everything - ngram_counts([text], order), order)) for key, text in rows]
+    elsewhere = {text: everything - ngram_counts([text], order) for _, text in rows}
+    expected = [(key, len(words_of(text)), log_score(text, elsewhere[text], order)) for key, text in rows]
     with losing_shuffle_output(spark, times=2):
         documents = documents_of(spark, rows, "block", "n_words", "id")
         scored = backoff_scores(documents, order=order, block_bytes=500, partition_words=300)

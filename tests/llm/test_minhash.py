@@ -5,7 +5,13 @@ import pyarrow as pa
 
 from tests.llm.corpus import assert_matches_sql, components, documents_of, edited, prose, words_of
 from tests.support import losing_shuffle_output, rows_of
-from tillhouse.llm.minhash import CirculantMinHash, band_count, drop_near_duplicates, near_duplicate_groups, shingle_sets
+from tillhouse.llm.minhash import (
+    CirculantMinHash,
+    band_count,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    shingle_sets,
+)
 from tillhouse.llm.queries import near_duplicates
 
 

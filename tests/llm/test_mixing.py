@@ -23,7 +23,7 @@ def test_every_prefix_is_less_than_a_block_from_the_weights(spark, weights):
     assert max(Counter(row["source"] for row in selected).values()) == 240
     assert "Python" not in plan_of(mixed)
 
-    shares = {source: Fraction(weight / sum(weights.values())).limit_denominator() for source, weight in weights.items()}
+    shares = {source: Fraction(weights[source] / sum(weights.values())).limit_denominator() for source in weights}
     given = Counter()
     for slot, row in enumerate(selected[::3]):
         released = [source for source in weights if given[source] // shares[source] <= slot]

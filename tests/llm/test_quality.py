@@ -45,8 +45,8 @@ def test_a_document_may_lose_half_of_its_characters(spark):
 
 def test_statistics_at_their_bounds(spark):
     five, long = "a b c d e", prose(3, 100_000)
-    texts = [f"{five} {prose(1, 40)} {five}", f"{five} {prose(1, 39)} {five}", "x " * 6, prose(2, 9), prose(2, 10), None]
-    texts += ["😀#\n \n😀#\n \n<a>\v&\n😀# ", f"{long}\n{long}"]
+    texts = [f"{five} {prose(1, 40)} {five}", f"{five} {prose(1, 39)} {five}", "x " * 6, prose(2, 9), prose(2, 10)]
+    texts += [None, "😀#\n \n😀#\n \n<a>\v&\n😀# ", f"{long}\n{long}"]
     counted = text_statistics(documents_of(spark, enumerate(texts), "n_words"))
     assert rows_of(counted, "doc_id", "n_words", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed") == [
         (0, 50, 0, 0, 10, False),

@@ -13,11 +13,12 @@ from tillhouse.llm.surrogates import assign_surrogates, replace_personal_data
 from tillhouse.sources.scratch import Scratch
 
 KEY = b"made up for the test"
+SECRET = f"token = '{'c0fe' * 10}'"
 TEXTS = {
     "email": "Write to Jo.Doe7@mail.example.com, jo.doe7@mail.example.com or иван@почта.рф.",
     "phone": "Call +1 (411) 555-1507 or 411.555.1507, +44 20 7946 0958 or ٤١١-٥٥٥-١٥٠٧.",
     "card": "Paid by 4111 1111 1111 1111, that is 4111111111111111.",
-    "others": f"078-05-1120 at 10.200.3.44 or 2001:db8::8a2e:7334 has DE89 3704 0044 0532 0130 00; token = \"{'c0fe' * 10}\"",
+    "others": f"078-05-1120 at 10.200.3.44 or 2001:db8::8a2e:7334 has DE89 3704 0044 0532 0130 00; {SECRET}",
     "names": "Maria Schmidt met Mr. Peter Schmidt. Later Maria and SCHMIDT left with Mrs. Zoltana Quill.",
     "scripts": "Анна Иванова и Иван Иванов. Ελένη Παππά. 王小明先生来了，王小明说。",
     "clean": "Maria is no name alone. Version 1.2.3.4.5 of 2020-01-05 costs 1,234.50 at 12:30:45 in New York.",
@@ -32,7 +33,7 @@ def shape(text: str) -> str:
 def replaced(spark):
     """By the name of a text, its new form and the surrogates in it."""
     result = rows_of(replace_personal_data(documents_of(spark, enumerate(TEXTS.values())), KEY))
-    return {name: (text, [text[start:stop] for start, stop, _ in spans]) for name, (_, text, spans) in zip(TEXTS, result)}
+    return dict(zip(TEXTS, ((text, [text[start:stop] for start, stop, _ in spans]) for _, text, spans in result)))
 
 
 def test_formats_stay_and_values_go(replaced):
