@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from tests.llm.corpus import assert_matches_sql, components, documents_of, edited, prose, words_of
 from tests.support import losing_shuffle_output, rows_of
+from tillhouse.llm import linking
 from tillhouse.llm.minhash import (
     CirculantMinHash,
     band_count,
@@ -53,6 +54,19 @@ def test_crowds_near_the_threshold_match_brute_force_despite_lost_executors(spar
     assert rows_of(found) == [(at, len(sets[at]), lowest, at == lowest) for at, lowest in expected.items()]
 
 
+def test_documents_that_only_share_a_passage_never_meet_block_by_block(spark, monkeypatch):
+    tiled_rows, verify = [], linking._verified_links
+
+    def count_and_verify(tiled, matcher):
+        tiled_rows.append(tiled.count())
+        return verify(tiled, matcher)
+
+    monkeypatch.setattr(linking, "_verified_links", count_and_verify)
+    texts = [f"{prose(0, 70)} {prose(seed, 30)}" for seed in range(1, 1200)]
+    assert near_duplicate_groups(documents_of(spark, enumerate(texts)), block_bytes=4000).where("NOT kept").isEmpty()
+    assert sum(tiled_rows) < 3 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = prose(1, 104).split(), prose(2, 200_000)
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, "two\vwords "), (6, "É"), (7, "é"), (None, "é")]

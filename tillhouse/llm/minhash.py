@@ -24,6 +24,7 @@ from tillhouse.llm.arrays import (
     text_slices,
     word_hashes,
 )
+from tillhouse.llm.frames import text_function
 from tillhouse.llm.linking import BLOCK_BYTES, linked_groups
 from tillhouse.operators.skew import with_group_aggregates
 from tillhouse.sources.scratch import Scratch, materialize
@@ -124,6 +125,25 @@ def _jaccard_matcher(texts: pa.Array, width: int, threshold: Fraction) -> Callab
     return alike
 
 
+def _sharing_enough(texts: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The nodes that have at least the threshold's share of their shingles in common with other components.
+
+    No other can be linked to one. That clears the documents that only have a passage in common, without pairs.
+    """
+
+    def sets(some: pa.Array) -> dict:
+        shingles, offsets = shingle_sets(some, width)
+        return {"shingles": list_array(shingles.view(np.int64), offsets)}
+
+    found = text_function(lambda: sets, "shingles array<bigint>")(F.col("text"))["shingles"].alias("shingles")
+    stored = scratch.materialize(texts.select("node", "component", F.hash("text").alias("version"), found))
+    shingles = stored.select("node", "component", "version", F.explode("shingles").alias("shingle"))
+    spans = with_group_aggregates(shingles, "shingle", {"lowest": F.min("component"), "highest": F.max("component")})
+    shared = F.count_if(F.col("lowest") < F.col("highest"))
+    enough = threshold.denominator * shared >= threshold.numerator * F.count("*")
+    return spans.groupBy("node", "version").agg(enough.alias("enough")).where("enough").select("node")
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -151,7 +171,7 @@ def near_duplicate_groups(
         raise ValueError("the threshold must be above 0 and at most 1")
     bands = band_count(threshold, band_rows, miss_chance)
     sketch = partial(_sketch, width=shingle_words, bands=bands, band_rows=band_rows, seed=seed)
-    matcher = partial(_jaccard_matcher, width=shingle_words, threshold=Fraction(threshold).limit_denominator())
+    likeness = {"width": shingle_words, "threshold": Fraction(threshold).limit_denominator()}
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
 
     with Scratch(documents.sparkSession) as scratch:
@@ -164,7 +184,8 @@ def near_duplicate_groups(
 
         buckets = members.select("node", F.explode("bands").alias("bucket"))
         copies = members.where(F.col("id") != F.col("node")).select(F.col("id").alias("a"), F.col("node").alias("b"))
-        groups = linked_groups(buckets, texts.toDF("node", "text"), matcher, scratch, block_bytes, copies)
+        matcher, screen = partial(_jaccard_matcher, **likeness), partial(_sharing_enough, **likeness, scratch=scratch)
+        groups = linked_groups(buckets, texts.toDF("node", "text"), matcher, scratch, block_bytes, copies, screen)
         component = F.coalesce("component", "id")
         return materialize(
             members.join(groups.toDF("id", "component"), "id", "left").select(
