@@ -31,26 +31,34 @@ def test_edit_distances_match_the_full_table():
 
 def test_case_punctuation_and_spacing_are_normalised_away():
     lines = pa.array(["  «Ça va,\tMONDE» — 42!\r", "ça va monde 42", "monde va ça 42", "-- … --"])
-    worded, digests, _ = fingerprints(lines, 8)
+    worded, digests, _ = fingerprints(lines, 3, 1)
     assert normalised(lines).to_pylist() == ["ça va monde 42", "ça va monde 42", "monde va ça 42", ""]
     assert list(worded) == [True, True, True, False] and digests[0] == digests[1] != digests[2]
 
 
 def test_simhashes_differ_by_the_angle_between_the_sets_of_words():
     line = prose(1, 1001)
-    one, other = fingerprints(pa.array([line, edited(line, 1, 200)]), 512)[2]
+    one, other = fingerprints(pa.array([line, edited(line, 1, 200)]), 64, 8)[2]
     assert abs(np.unpackbits(one ^ other).mean() - np.arccos(0.8) / np.pi) < 0.03
 
 
+def test_lines_that_differ_in_one_word_share_a_block_and_strangers_do_not():
+    lines = [" ".join([prose(seed, 5 + seed % 60)] * (1 + seed % 2)) for seed in range(300)]
+    changed = [edited(line, seed + 1, 1) for seed, line in enumerate(lines)]
+    before, after = (fingerprints(pa.array(texts), 12, 4)[2] for texts in (lines, changed))
+    assert (before == after).all(axis=2).any(axis=1).all()
+    assert not (before[1:] == after[:-1]).all(axis=2).any()
+
+
 def test_groups_match_brute_force(spark, nothing_is_small):
     bases = [prose(seed, length) for seed, length in enumerate((9, 20, 60, 61))]
     lines = [edited(bases[seed % 4], seed, seed // 4 % 5) for seed in range(1, 241)]
     lines += [" ".join(reversed(bases[2].split()))] + [prose(seed, 12) for seed in range(10, 29)] + ["Buy now."] * 130
     random.Random(0).shuffle(lines)
-    plain, simhashes = normalised(pa.array(lines)).to_pylist(), fingerprints(pa.array(lines), 48)[2].view(np.uint32)
+    plain, simhashes = normalised(pa.array(lines)).to_pylist(), fingerprints(pa.array(lines), 12, 4)[2]
 
     def linked(one: int, other: int) -> bool:
-        differing = np.bitwise_count(simhashes[one] ^ simhashes[other])
+        differing = np.bitwise_count(simhashes[one] ^ simhashes[other]).sum(axis=1)
         longer = max(len(plain[one]), len(plain[other]))
         return differing.min() == 0 and differing.sum() <= 96 and 10 * levenshtein(plain[one], plain[other]) <= longer
 

@@ -19,7 +19,8 @@ from tillhouse.sources.scratch import Scratch, materialize
 
 _IN_WORD = np.array([byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
 _SEPARATORS_AS_SPACES = bytes(byte if _IN_WORD[byte] else ord(" ") for byte in range(256))
-_FEATURE_BITS = 36
+_SLOT_BITS, _ROW_SHIFT = 8, 44
+_MIN_WORDS_TO_ABSTAIN = 5
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
 _LINE_FIELDS = "line_no int, digest bigint, simhash binary"
 
@@ -35,55 +36,78 @@ def normalised(lines: pa.Array) -> pa.Array:
     return pa.array([b" ".join(line.translate(_SEPARATORS_AS_SPACES).split()) for line in folded], pa.string())
 
 
-def _simhash(words: np.ndarray, rows: np.ndarray, row_count: int, size: int) -> np.ndarray:
-    """``size`` bytes per row. Each bit is the majority's among the hashes of the row's distinct words."""
-    tagged = np.sort(rows.astype(np.uint64) << _FEATURE_BITS | words >> (64 - _FEATURE_BITS))
-    tagged = tagged[run_starts(tagged)]
-    features = tagged << (64 - _FEATURE_BITS)
-    voters = np.bincount((tagged >> _FEATURE_BITS).astype(np.int64), minlength=row_count)
+def _voters(words: np.ndarray, lengths: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and seat of each line's distinct words.
+
+    A line is cut into one slot more than there are blocks. A word's seat is 2s + 1 if it occurs in slot s only,
+    2s + 2 if also in the next, and 0 if more widely or in a short line.
+    """
+    rows, places = expand(lengths)
+    slots = ((places + 0.5) * ((blocks + 1) / np.maximum(lengths, 1))[rows]).astype(np.int64)
+    features = (words >> (64 - _ROW_SHIFT + _SLOT_BITS)).view(np.int64)
+    tagged = np.sort(rows << _ROW_SHIFT | features << _SLOT_BITS | slots)
+    firsts, slots = run_starts(tagged >> _SLOT_BITS), tagged & ((1 << _SLOT_BITS) - 1)
+    tagged, first, last = tagged[firsts], slots[firsts], slots[np.roll(firsts, -1)]
+    rows = tagged >> _ROW_SHIFT
+    seats = (first + last + 1) * ((last - first < 2) & (lengths >= _MIN_WORDS_TO_ABSTAIN)[rows])
+    return rows, (tagged >> _SLOT_BITS).view(np.uint64) << (64 - _ROW_SHIFT + _SLOT_BITS), seats
+
+
+def _simhash(words: np.ndarray, lengths: np.ndarray, blocks: int, block_size: int) -> np.ndarray:
+    """Per line, blocks of bytes in which each bit is the majority's among the hashes of the distinct words.
+
+    One changed word in eight flips a sixth of all bits, which leaves hardly a block intact. So in block b the
+    words of the slots b and b + 1 abstain: wherever a word changes, some block doesn't hear of it.
+    """
+    rows, features, seats = _voters(words, lengths, blocks)
+    seat_count, lanes = 2 * blocks + 2, -(-blocks * block_size // 8)
+    heard = np.abs(np.arange(seat_count)[:, None] - 2 * np.arange(blocks) - 2) > 1
+    masks = np.pad(np.repeat(heard, block_size, axis=1), ((0, 0), (0, -blocks * block_size % 8))) * np.uint8(255)
+    seated = np.bincount(rows * seat_count + seats, minlength=len(lengths) * seat_count).reshape(-1, seat_count)
+    voters = seated.sum(axis=1)
 
     # A 64-bit sum counts eight bit positions at once, as long as it has at most 255 terms.
     owner, step = expand(-(-voters // 255))
-    starts, lanes = offsets_of(voters)[owner] + 255 * step, -(-size // 8)
-    counters = np.zeros((len(starts), lanes, 8), np.uint64)
-    for lane in range(lanes):
-        bits = mix(features + np.uint64(lane))
+    starts = offsets_of(voters)[owner] + 255 * step
+    counts = np.zeros((len(starts), lanes, 8, 8), np.uint8)
+    for lane, mask in enumerate(masks.view(np.uint64).T):
+        bits = mix(features + np.uint64(lane)) & mask.take(seats)
         for shift in range(8):
-            counters[:, lane, shift] = np.add.reduceat(bits & _ONE_PER_BYTE, starts)
+            counts[:, lane, :, shift] = np.add.reduceat(bits & _ONE_PER_BYTE, starts).view(np.uint8).reshape(-1, 8)
             bits >>= 1
-    counts = counters.view(np.uint8).reshape(len(starts), 64 * lanes)
-    votes = np.zeros((row_count, 64 * lanes), np.int32)
+    counts = counts.reshape(-1, 64 * lanes)[:, : 8 * blocks * block_size].reshape(-1, blocks, 8 * block_size)
+    votes = np.zeros((len(lengths), blocks, 8 * block_size), np.int32)
     votes[owner[step == 0]] = counts[step == 0]
     np.add.at(votes, owner[step > 0], counts[step > 0])
-    return np.packbits(votes > (voters // 2).astype(np.int32)[:, None], axis=1)[:, :size]
+    return np.packbits(votes > (seated @ heard // 2).astype(np.int32)[:, :, None], axis=2)
 
 
-def fingerprints(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per line: whether it has a word, a hash of its normalised text, and its SimHash of ``size`` bytes."""
+def fingerprints(lines: pa.Array, blocks: int, block_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per line: whether it has a word, a hash of its normalised text, and its SimHash as blocks of bytes."""
     words, offsets = word_hashes(_folded(lines), _IN_WORD)
-    rows, places = expand(np.diff(offsets))
-    digests = row_sums(mix(words + places.astype(np.uint64) * GOLDEN), offsets).view(np.int64)
-    return np.diff(offsets) > 0, digests, np.ascontiguousarray(_simhash(words, rows, len(lines), size))
+    lengths = np.diff(offsets)
+    digests = row_sums(mix(words + expand(lengths)[1].view(np.uint64) * GOLDEN), offsets).view(np.int64)
+    return lengths > 0, digests, _simhash(words, lengths, blocks, block_size)
 
 
-def _fingerprint_lines(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _fingerprint_lines(batches: Iterator[pa.RecordBatch], blocks: int, block_size: int) -> Iterator[pa.RecordBatch]:
+    size = blocks * block_size
     for documents in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         split = pc.split_pattern(documents["text"], "\n")
         lines, (rows, numbers) = split.flatten(), expand(pc.list_value_length(split).to_numpy())
         for part in text_slices(lines):
-            worded, digests, simhashes = fingerprints(lines[part], size)
+            worded, digests, simhashes = fingerprints(lines[part], blocks, block_size)
             found = {
                 "key": documents["key"].take(rows[part]),
                 "line_no": numbers[part].astype(np.int32),
                 "digest": pa.array(digests, mask=~worded),
-                "simhash": pa.array(simhashes.view(f"S{size}").ravel(), pa.binary(size), ~worded).cast(pa.binary()),
+                "simhash": pa.array(simhashes.ravel().view(f"S{size}"), pa.binary(size), ~worded).cast(pa.binary()),
             }
             yield pa.record_batch(found)
 
 
 def _edit_matcher(lines: pa.Array, blocks: int, block_size: int, similarity: Fraction) -> Callable:
-    simhashes = fingerprints(lines, blocks * block_size)[2]
-    padded = np.pad(simhashes.reshape(len(lines), blocks, block_size), ((0, 0), (0, 0), (0, 8 - block_size)))
+    padded = np.pad(fingerprints(lines, blocks, block_size)[2], ((0, 0), (0, 0), (0, 8 - block_size)))
     block_values, comparer = padded.view(np.uint64)[:, :, 0], EditComparer(normalised(lines))
     slack, a_quarter_of_the_bits = 1 - similarity, 2 * blocks * block_size
 
@@ -126,16 +150,16 @@ def remove_repeated_lines(
     chance for many more. Candidates are linked if 1 - edits / the longer length reaches ``similarity``. Of each
     connected group the first line by id and position stays, as it was written.
 
-    A line that differs in a tenth of its words is found far less often than one that differs in a
-    hundredth. More or narrower blocks find more; keep ``block_bits`` above log2 of the number of lines.
+    Lines of five words or more that differ in one word share a block for sure. With edits in several places it is
+    a matter of chance. More or narrower blocks find more; keep ``block_bits`` above log2 of the number of lines.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines, a text that loses
     all lines becomes empty, and lines of any length count in full. A null id comes before all others. Rows
     with the same id and text are one document and get the same result; different texts under one id are
     ordered by their hash. No rows give no rows.
     """
-    if block_bits % 8 or not 8 <= block_bits <= 64:
-        raise ValueError("a block has 8 to 64 bits, in whole bytes")
+    if block_bits not in range(8, 65, 8) or blocks not in range(1, 1 << _SLOT_BITS):
+        raise ValueError("give 1 to 255 blocks of 8 to 64 bits, in whole bytes")
     block_size, key = block_bits // 8, document_key(id_column, text_column)
     threshold = Fraction(similarity).limit_denominator()
     matcher = partial(_edit_matcher, blocks=blocks, block_size=block_size, similarity=threshold)
@@ -145,7 +169,7 @@ def remove_repeated_lines(
     node, first = F.xxhash64("key", "line_no"), F.min(F.struct("key", "line_no")).alias("first")
 
     with Scratch(documents.sparkSession) as scratch:
-        lines = texts.mapInArrow(partial(_fingerprint_lines, size=blocks * block_size), schema)
+        lines = texts.mapInArrow(partial(_fingerprint_lines, blocks=blocks, block_size=block_size), schema)
         equal_lines = lines.groupBy(F.coalesce("digest", node), "simhash").agg(first)
         distinct = scratch.materialize(equal_lines.select("first.*", "simhash")).withColumn("node", node)
 
