@@ -171,7 +171,7 @@ def stream_daily_turnover(
     """Replay the staged sales into running totals for each store's day, ahead of the next load."""
     warehouse = open_target(spark, location, target)
     replay(partial(daily_turnover_writer, warehouse), in_batch_order(warehouse, STG_SALES, deliveries))
-    return warehouse.read(DAILY_TURNOVER)
+    return warehouse.read(DAILY_TURNOVER).drop("month")
 
 
 def stream_baskets(
