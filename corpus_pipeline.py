@@ -21,8 +21,8 @@ def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that the model takes to be toxic."""
-    model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    """Learn from the folder's labelled documents, and drop all that the model takes to be toxic."""
+    model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.score(_packed(docs, "text")).where(F.col("predicted") == 0).select("row.*")
 
 
