@@ -19,7 +19,7 @@ def model():
 
 
 def test_decoding_gives_back_every_text(spark, model):
-    rows = [*enumerate([*TEXTS, prose(1, 200_000), "ab" * 3000]), (None, "no key"), (50, "twice"), (50, "twice")]
+    rows = [*enumerate([*TEXTS, prose(1, 200_000), "ab" * 300_000]), (None, "no key"), (50, "twice"), (50, "twice")]
     encoded = encode(documents_of(spark, rows, "ids", "found"), model)
     assert rows_of(decode(encoded.drop("text"), model), "doc_id", "text") == in_order(rows)
 

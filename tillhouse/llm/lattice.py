@@ -3,6 +3,7 @@
 A segmentation is drawn with a chance in proportion to the product of its pieces' weights. The lattice falls
 apart wherever no piece holds the two bytes around a position. Each distinct stretch between such cuts,
 usually a word, is filtered once, and each of its occurrences is then sampled on its own.
+A run without any such position, like a million spaces, is cut every 4,096 bytes.
 """
 
 from typing import NamedTuple
@@ -10,9 +11,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import GOLDEN, mix, offsets_of, row_sums, run_starts
+from tillhouse.llm.arrays import GOLDEN, expand, mix, offsets_of, row_sums, run_starts
 
 _DEAD, _ROOT = 0, 1
+_LONGEST_STRETCH = 4096
 
 
 class PieceTrie(NamedTuple):
@@ -60,10 +62,7 @@ class LatticeSampler:
         """The piece ids of texts, given as bytes, and their offsets. A text's ids depend on it and its seed alone."""
         if not len(data):
             return np.zeros(0, np.int32), offsets
-        cut = np.ones(len(data) + 1, bool)
-        cut[1:-1] = ~self._joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
+        cuts = self._cuts(data, offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         _, bounds, distinct = stretches.dictionary.buffers()
@@ -77,6 +76,15 @@ class LatticeSampler:
         ends = ending_at >= 0
         return ending_at[ends], offsets_of(row_sums(ends, offsets))
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = ~self._joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        overlong = np.flatnonzero(np.diff(cuts) > _LONGEST_STRETCH)
+        run, step = expand((cuts[overlong + 1] - cuts[overlong] - 1) // _LONGEST_STRETCH)
+        return np.insert(cuts, overlong[run] + 1, cuts[overlong[run]] + _LONGEST_STRETCH * (step + 1))
+
     def _filter_forward(self, data: np.ndarray, bounds: np.ndarray) -> _Edges:
         """Read all stretches in step, following each partial match with the weight of all that came before it."""
         lengths = np.diff(bounds)
