@@ -45,7 +45,8 @@ def test_each_stage_drops_what_it_is_there_for(outputs):
     assert set(ids["toxicity"] - ids["line_dedup"]) == {300}
     assert set(ids["line_dedup"] - ids["near_dedup"]) == {301}
     assert ids["mixing"] == ids["sentencepiece"]
-    assert rows_of(outputs["mixing"].groupBy("source").count()) == [(None, 6), ("hot", 36), ("s0", 20), ("s1", 20)]
+    # The sources have 2, 20, 5 and 5 blocks of four documents, so the mean source has 8.
+    assert rows_of(outputs["mixing"].groupBy("source").count()) == [(None, 6), ("hot", 32), ("s0", 20), ("s1", 20)]
 
 
 def test_stages_keep_the_columns_and_their_meaning(outputs):

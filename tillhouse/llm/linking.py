@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import expand, run_starts, text_slices
+from tillhouse.llm.arrays import expand, text_slices
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.graph import lowest_reachable
 from tillhouse.operators.skew import HotKeys, lookup, with_group_aggregates

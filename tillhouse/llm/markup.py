@@ -22,8 +22,8 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q s samp small "
+    "span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_THE_NEXT = frozenset("a dd dt li option p td th tr".split())
@@ -92,7 +92,7 @@ def _events(page: str) -> Iterator[tuple[str, _Place, str | None]]:
             close(tag)
         elif tag and tag not in _VOID and not written.endswith(("\"/", "'/", " /")) and written != "/":
             attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(written.lower())}
-            if ends_block and tag not in ("button", "select", "svg"):
+            if ends_block and tag not in ("select", "svg"):
                 close("p")
             if tag in _CLOSED_BY_THE_NEXT and stack[-1].tag == tag:
                 close(tag)
