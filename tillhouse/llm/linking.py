@@ -7,7 +7,7 @@ task compares those that aren't connected yet and returns one link per merge. Th
    that form a ring, so near copies become one component for work in proportion to their number.
 2. Buckets that still span components are settled in full: every two blocks meet, unless both lie in
    the same component. So no link between bucket mates is lost, however large the bucket. Since that
-   grows with the square of a crowd, a screen first rids large crowds of texts that provably link no further.
+   grows with the square of a crowd, a screen first takes out the texts that provably link no further.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import expand, text_slices
 from tillhouse.operators.bloom import narrow
 from tillhouse.operators.graph import lowest_reachable
-from tillhouse.operators.skew import HotKeys, lookup, with_group_aggregates
+from tillhouse.operators.skew import HotKeys, with_group_aggregates
 from tillhouse.sources.scratch import Scratch
 
 # Given texts, a matcher returns a test that says for two arrays of positions which pairs are alike.
@@ -132,18 +132,6 @@ def _mixed_buckets(members: DataFrame, label: Column, probe: HotKeys | None = No
     return spans.where(F.col("crowd") < F.col("highest")).drop("highest")
 
 
-def _screened(members: DataFrame, texts: DataFrame, screen: Screen, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """All members of the crowds that fit in a tile, and those of larger ones that pass the screen."""
-    crowds = members.groupBy("crowd").agg(F.sum("weight").alias("total"))
-    large = scratch.materialize(crowds.where(F.col("total") > 2 * block_bytes))
-    if large.isEmpty():
-        return members
-    probe = HotKeys(members, "crowd")
-    crowded, others = (lookup(members, large, "crowd", how, probe) for how in ("left_semi", "left_anti"))
-    passing = screen(crowded.select("node", "component").distinct().join(texts, "node"))
-    return scratch.materialize(crowded.join(passing, "node", "left_semi").unionByName(others))
-
-
 def _remaining_tiles(members: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Tiles in which every two members of a crowd meet, unless they share a component of over a block."""
     weighed = with_group_aggregates(members, ["crowd", "component"], {"component_weight": F.sum("weight")})
@@ -188,7 +176,8 @@ def linked_groups(
     unsettled = _mixed_buckets(mates, F.col("component"), HotKeys(shared, "bucket"))
     members = scratch.materialize(unsettled.select("crowd", "component", "node", "weight").distinct())
     if screen:
-        members = _screened(members, candidates, screen, block_bytes, scratch)
+        passing = screen(members.select("node", "component").distinct().join(candidates, "node"))
+        members = scratch.materialize(members.join(passing, "node", "left_semi"))
     tiled = _remaining_tiles(members, block_bytes, scratch).join(candidates, "node")
     links = settled.toDF("a", "b").unionByName(scratch.materialize(_verified_links(tiled, matcher)))
     return _components(links if known_links is None else links.unionByName(known_links), scratch)
