@@ -29,12 +29,14 @@ _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 16
+_TASK_BYTES = 32 << 20
 _AS_SPACES = ".,;:?\"()\t\n\r"
 _FOLDED_ASCII = np.array([ord(" ") if chr(code) in _AS_SPACES else code for code in range(128)], np.uint32)
 # Weights are summed as integers, so that the order of the rows has no bearing on the ratios.
 _WEIGHT_UNIT = 4096
 _PRIOR_WEIGHT = 2.5
 _MIN_EVIDENCE = 2.75
+_MIN_RATIO = 0.5
 
 
 def ngram_weights(
@@ -68,6 +70,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
 
 
+def _in_large_tasks(rows: DataFrame) -> DataFrame:
+    """A task sends its sums or its gradient in full however little it read, so each should read much."""
+    return rows.coalesce(task_count(rows, _TASK_BYTES))
+
+
 def _sum_by_class(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     """One row per bucket that a task has seen, however many texts it read."""
     sums, texts = np.zeros(2 * _BUCKETS, np.int64), np.zeros(_BUCKETS, np.int32)
@@ -82,7 +89,10 @@ def _sum_by_class(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) ->
 
 
 def _log_count_ratios(examples: DataFrame, sizes: tuple[int, ...], scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
-    """The telling buckets and their ratios: those of two texts or more that pass a likelihood-ratio test."""
+    """The telling buckets and their ratios: those of two texts or more that pass a likelihood-ratio test.
+
+    With enough rows every common n-gram passes, so a ratio close to 0 doesn't count as telling either.
+    """
     seen = examples.mapInArrow(partial(_sum_by_class, sizes=sizes), "bucket long, clean long, toxic long, texts int")
     sums = [(F.sum(name) / _WEIGHT_UNIT).alias(name) for name in ("toxic", "clean")]
     counts = scratch.materialize(seen.groupBy("bucket").agg(*sums, F.sum("texts").alias("texts")))
@@ -98,8 +108,9 @@ def _log_count_ratios(examples: DataFrame, sizes: tuple[int, ...], scratch: Scra
     def log_rate(name: str) -> Column:
         return F.log(F.col(name) / shares[name] + _PRIOR_WEIGHT)
 
-    telling = counts.where((F.col("texts") > 1) & (surprise("toxic") + surprise("clean") > _MIN_EVIDENCE))
-    ratios = telling.select("bucket", log_rate("toxic") - log_rate("clean")).toArrow().sort_by("bucket")
+    evidence, ratio = surprise("toxic") + surprise("clean"), log_rate("toxic") - log_rate("clean")
+    telling = counts.where((F.col("texts") > 1) & (evidence > _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
+    ratios = telling.select("bucket", ratio).toArrow().sort_by("bucket")
     return ratios[0].to_numpy(), ratios[1].to_numpy()
 
 
@@ -175,7 +186,7 @@ def fit_toxicity(
         examples = labelled.select(label.alias("label"), text.alias("text")).where(F.col("label").isin(0, 1))
         examples = scratch.materialize(examples)
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        telling, ratios = _log_count_ratios(examples, sizes, scratch)
+        telling, ratios = _log_count_ratios(_in_large_tasks(examples), sizes, scratch)
         if not len(telling):
             return ToxicityModel(sizes, telling, ratios, ratios, math.log((toxic + 0.1) / (count - toxic + 0.9)))
 
@@ -183,5 +194,5 @@ def fit_toxicity(
         schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
         vectors = scratch.materialize(examples.mapInArrow(vectorise, schema))
         learner = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=60, tol=1e-4)
-        fitted = learner.fit(vectors.coalesce(task_count(vectors, 4 << 20)))
+        fitted = learner.fit(_in_large_tasks(vectors))
         return ToxicityModel(sizes, telling, ratios, fitted.coefficients.toArray(), fitted.intercept)
