@@ -21,7 +21,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import Scratch, materialize
 
 _NGRAMS = "block bigint, scored boolean, part bigint, ngrams array<bigint>, counts array<int>"
-_JOINED = "block bigint, part bigint, counts array<bigint>"
+_JOINED = "block bigint, part bigint, counts binary, large_counts array<bigint>"
+_LARGE = 255
 _SUMS = "n_words bigint, n_unknown_words bigint, n_backoffs bigint, log_score double"
 
 
@@ -61,8 +62,23 @@ def _count_and_join(partition: pa.Table) -> pa.Table:
     ngrams = partition["ngrams"].combine_chunks()
     entries = ngrams.flatten().dictionary_encode().indices.to_numpy()
     count_table = np.bincount(entries, partition["counts"].combine_chunks().flatten().to_numpy()).astype(np.int64)
-    joined = list_array(count_table[entries], ngrams.offsets.to_numpy())
-    return partition.select(["block", "part"]).append_column("counts", joined).filter(partition["scored"])
+    counts, offsets = count_table[entries], ngrams.offsets.to_numpy()
+    # Nearly all counts fit in a byte. The others are marked there and listed beside it.
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.minimum(counts, _LARGE).astype(np.uint8))]
+    large = np.flatnonzero(counts >= _LARGE)
+    joined = {
+        "block": partition["block"],
+        "part": partition["part"],
+        "counts": pa.Array.from_buffers(pa.binary(), len(partition), buffers),
+        "large_counts": list_array(counts[large], np.searchsorted(large, offsets)),
+    }
+    return pa.table(joined).filter(partition["scored"])
+
+
+def _unpacked_counts(joined: pa.Table) -> np.ndarray:
+    counts = np.frombuffer(b"".join(joined["counts"].to_pylist()), np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = joined["large_counts"].combine_chunks().flatten().to_numpy()
+    return counts
 
 
 def _occurrence_counts(ngrams: np.ndarray, rows: np.ndarray, joined: np.ndarray, leave_out: bool) -> np.ndarray:
@@ -79,10 +95,9 @@ def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float,
     hashes, offsets = word_hashes(block["text"][0].values)
     lengths, leave_out = np.diff(offsets), block["counted"][0].as_py()
     rows, places = expand(lengths)
-    joined = joined.sort_by("part")
 
     def counts_of(size: int) -> np.ndarray:
-        found = joined["counts"].filter(joined["order"].to_numpy() == size).combine_chunks().flatten().to_numpy()
+        found = _unpacked_counts(joined.filter(joined["order"].to_numpy() == size).sort_by("part"))
         return _occurrence_counts(ngram_hashes(hashes, places, size), rows, found, leave_out)
 
     counts = counts_of(1)
