@@ -17,9 +17,16 @@ from tillhouse.operators.bloom import narrow
 
 SURROGATE_SECRET_SETTING = "spark.tillhouse.surrogate.secret"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``, in a session that is fit for whole texts.
+
+    Unless the session names a size, Arrow batches are cut from 64 to 4 MB, since a task holds several copies of one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
