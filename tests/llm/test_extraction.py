@@ -1,6 +1,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.extraction import extract_main_text
 from tillhouse.llm.markup import text_blocks
 from tillhouse.llm.queries import main_text, read_table
-from tillhouse.llm.suffix_array import repeat_support, suffix_array
+from tillhouse.llm.suffix_array import substring_support, suffix_array
 
 
 def pages_of(spark, rows):
@@ -32,13 +33,10 @@ def test_suffixes_and_repeats_match_brute_force(seed):
     tokens = sum(streams, [])
     assert suffix_array(np.array(tokens, int)).tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
-    substrings = [[stream[at : at + 4] for at in range(len(stream) - 3)] for stream in streams]
-    expected = [
-        max((sum(part in others for others in substrings) for part in own[max(at - 3, 0) : at + 1]), default=0)
-        for stream, own in zip(streams, substrings)
-        for at in range(len(stream))
-    ]
-    assert repeat_support(np.array(tokens, int), offsets_of(list(map(len, streams))), 4).tolist() == expected
+    substrings = [{tuple(stream[at : at + 4]) for at in range(len(stream) - 3)} for stream in streams]
+    expected = Counter(part for own in substrings for part in own)
+    starts, support = substring_support(np.array(tokens, int), offsets_of(list(map(len, streams))), 4)
+    assert [(tuple(tokens[at : at + 4]), count) for at, count in zip(starts, support)] == sorted(expected.items())
 
 
 @pytest.mark.parametrize(
@@ -68,6 +66,26 @@ def test_repetition_alone_finds_the_template_of_a_host_of_any_size(spark, nothin
         assert {row["page_id"]: (row["text"], row["n_repeated_blocks"]) for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [900, 60_000, 10**9])
+def test_repeats_are_counted_exactly_across_shards(spark, shard_bytes):
+    """Of 200 distinct pages, ten are just the share that makes a passage boilerplate. Copies add nothing."""
+    in_ten, in_nine = prose(3, 12), prose(4, 12)
+    passages = {key: [in_ten] for key in range(10)} | {key: [in_nine] for key in range(10, 19)}
+    pages = [unmarked(prose(100 + key, 40), *passages.get(key, [])) for key in range(200)]
+    originals = [*range(200), *[10] * 60, *range(100, 140)]
+    rows = [(key, f"//a.example/{key}", pages[original]) for key, original in enumerate(originals)]
+    expected = [" ".join([prose(100 + key, 40), *[in_nine] * (10 <= key < 19)]) for key in originals]
+    found = extract_main_text(pages_of(spark, rows), shard_bytes=shard_bytes)
+    assert rows_of(found, "page_id", "text") == list(enumerate(expected))
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, chain):
+    found = main_text(spark, chain)
+    found.collect()
+    executed = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("ArrowEvalPython") == 1
+
+
 def test_an_article_keeps_quotes_and_copies_but_not_the_template(spark):
     quote, plea = prose(3, 20), prose(4, 10)
     texts = [f"{prose(10 + key // 2, 50)}</p><p>{quote if key < 5 else key}" for key in range(10)]

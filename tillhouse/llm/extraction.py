@@ -7,7 +7,6 @@ the long substrings that distinct pages share. Blocks covered by those are boile
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import expand, list_array, offsets_of, row_sums, word_hashes
+from tillhouse.llm.arrays import list_array, offsets_of, row_sums
 from tillhouse.llm.frames import text_function
+from tillhouse.llm.host_repeats import Streams, host_repeats, per_shard
 from tillhouse.llm.markup import BLOCK_FIELDS, Block, text_blocks
-from tillhouse.llm.suffix_array import repeat_support
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -61,41 +60,21 @@ def _parser():
     return parse
 
 
-class _Repeats:
-    """How many of a host's pages share the surroundings of each word. ``bounds`` are the pages' first blocks."""
-
-    def __init__(self, blocks: pa.StructArray, bounds: np.ndarray, min_tokens: int):
-        tags_then_text = np.arange(2 * len(blocks)).reshape(2, -1).T.ravel()
-        parts = pa.concat_arrays([blocks.field("tags"), blocks.field("text")]).take(tags_then_text)
-        tokens, self._offsets = word_hashes(parts)
-        self.words = np.diff(self._offsets)[1::2]
-
-        # Pages with the same stream are one page that was fetched twice, and no evidence of a template.
-        streams, numbers = [tokens[start:stop].tobytes() for start, stop in pairwise(self._offsets[2 * bounds])], {}
-        originals = np.array([numbers.setdefault(stream, len(numbers)) for stream in streams])
-        lengths = np.array([len(stream) // tokens.itemsize for stream in numbers])
-        support = repeat_support(np.frombuffer(b"".join(numbers), tokens.dtype), offsets_of(lengths), min_tokens)
-        pages, places = expand(lengths[originals])
-        self._support, self._pages = support[offsets_of(lengths)[originals][pages] + places], np.count_nonzero(lengths)
-
-    def covered(self, coverage: float, min_pages: int, share: float) -> np.ndarray:
-        """Flags for the blocks that lie in substrings of at least so many pages and such a share of them."""
-        shared = self._support >= max(min_pages, math.ceil(share * self._pages))
-        return row_sums(shared, self._offsets)[1::2] >= coverage * self.words
-
-
-def _main_texts(pages: pa.Table, rules: Boilerplate) -> pa.Table:
-    lists = pages["blocks"].combine_chunks()
-    blocks, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy()
-    bounds = offsets_of(sizes)
-    repeats = _Repeats(blocks, bounds, rules.min_tokens)
-    covered = partial(repeats.covered, rules.coverage)
+def _main_texts(pages: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.Table:
+    streams = Streams(pages)
+    blocks, bounds = streams.blocks, streams.bounds
+    support, host_pages = streams.support(repeats, rules.min_tokens), pc.max(repeats["pages"]).as_py() or 0
     furniture, in_article, mostly_links = (
         np.array(blocks.field(name), bool) & rules.trust_markup for name in ("furniture", "in_article", "mostly_links")
     )
 
+    def covered(min_pages: int, share: float) -> np.ndarray:
+        """Flags for the blocks that lie in substrings of at least so many pages and such a share of the host's."""
+        shared = support >= max(min_pages, math.ceil(share * host_pages))
+        return streams.flagged_words(shared) >= rules.coverage * streams.words
+
     def page_words(chosen: np.ndarray) -> np.ndarray:
-        return np.repeat(row_sums(repeats.words * chosen, bounds), sizes)
+        return np.repeat(row_sums(streams.words * chosen, bounds), np.diff(bounds))
 
     def unique_runs(content: np.ndarray, repeated: np.ndarray) -> np.ndarray:
         """If next to nothing is unique, the page is a copy of an article, which is for deduplication to remove."""
@@ -124,8 +103,8 @@ def extract_main_text(
     The text is the blocks that aren't :class:`Boilerplate`, in page order and joined by single spaces, with
     character references decoded. Scripts, styles and the title are never part of it.
 
-    A host of over ``shard_bytes`` is dealt by hash into shards with a suffix array each. The thresholds are
-    shares of pages, so a shard judges like the whole host, and no task holds a large host.
+    Hosts are dealt by hash into shards of about ``shard_bytes``, so no task holds a large host. Repeats are
+    counted over all of a host's shards, and the result is the same for any size of shard.
 
     Null or empty HTML gives an empty text, and a page of any length is read in full. Pages with a null or
     hostless url form one host. Ids are only handed on, so they may be null or repeat; equal pages count as
@@ -137,14 +116,15 @@ def extract_main_text(
     hosts = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / shard_bytes).alias("shards"))
     large_hosts = materialize(hosts.where(F.col("shards") > 1))
 
-    shard = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard")
+    shards = F.coalesce("shards", F.lit(1)).alias("shards")
+    shard = F.pmod(F.xxhash64("id", "url", "html"), shards).alias("shard")
     blocks = text_function(_parser, f"blocks array<struct<{BLOCK_FIELDS}>>")(F.col("html"))["blocks"].alias("blocks")
-    parsed = lookup(hosted, large_hosts, "host", "left").select("host", shard, "id", "url", blocks)
-
-    def main_texts(group: pa.Table) -> pa.Table:
-        return _main_texts(group, rules)
+    parsed = lookup(hosted, large_hosts, "host", "left").select("host", shards, shard, "id", "url", blocks)
+    digest = F.when(F.size("blocks") > 0, F.xxhash64("blocks.tags", "blocks.text"))
+    sharded = parsed.withColumn("digest", digest).repartition("host", "shard")
 
+    repeats = host_repeats(sharded, rules.min_tokens, min(rules.page_share, rules.template_share))
     schema = f"id {named.schema['id'].dataType.simpleString()}, url string, text string, repeated bigint"
-    found = parsed.groupBy("host", "shard").applyInArrow(main_texts, schema)
+    found = per_shard(sharded, repeats, partial(_main_texts, rules=rules), schema)
     sized = found.select("id", "url", "text", F.length("text").cast("bigint"), "repeated")
     return sized.toDF(id_column, url_column, "text", "n_chars", "n_repeated_blocks")

@@ -20,27 +20,21 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_support(tokens: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token of concatenated streams, the most streams that share a substring around it.
+def substring_support(tokens: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct substring of ``length`` tokens, and how many of the concatenated streams hold it.
 
-    Only substrings of at least ``min_length`` tokens within one stream count; a token in none has 0. Suffixes
-    with so long a common prefix are neighbours in the suffix array, and each such interval is one substring.
+    A substring lies within one stream. Suffixes with so long a common prefix are neighbours in the suffix
+    array, and each such interval is one substring. A longer repeat is a run of overlapping ones.
     """
     lengths = np.diff(offsets)
     streams, places = expand(lengths)
     order = suffix_array(tokens)
-    order = order[(lengths[streams] - places >= min_length)[order]]
+    order = order[(lengths[streams] - places >= length)[order]]
     continuing = np.arange(1, len(order))
-    for step in reversed(range(min_length)):
+    for step in reversed(range(length)):
         continuing = continuing[tokens[order[continuing] + step] == tokens[order[continuing - 1] + step]]
     opens = np.ones(len(order), bool)
     opens[continuing] = False
-    intervals = np.cumsum(opens)
-
-    sightings = np.sort(intervals * len(lengths) + streams[order])
-    starting = np.zeros(len(tokens), np.int64)
-    starting[order] = np.bincount(sightings[run_starts(sightings)] // max(len(lengths), 1))[intervals]
-    support = starting.copy()
-    for step in range(1, min_length):
-        np.maximum(support[step:], starting[:-step], out=support[step:])
-    return support
+
+    sightings = np.sort((np.cumsum(opens) - 1) * len(lengths) + streams[order])
+    return order[opens], np.bincount(sightings[run_starts(sightings)] // max(len(lengths), 1))
