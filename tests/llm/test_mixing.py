@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
-from tillhouse.llm.mixing import MAX_PERIOD, capped_weights, mix_sources, turns_per_period
+from tillhouse.llm.mixing import capped_weights, mix_sources, turns_per_period
 
 
 def sources_of(spark, sizes: dict):
@@ -33,6 +33,28 @@ def test_every_prefix_is_less_than_a_block_from_the_weights(spark, weights):
         assert all(abs(given[source] - share * (slot + 1)) < 1 for source, share in shares.items())
 
 
+@pytest.mark.parametrize("turns", [(7919, 4001, 1009, 997, 211, 29, 13), (999_999_999_989, 31_415_926_535, 10**11)])
+def test_frames_add_up_to_one_pass_at_the_exact_weights(spark, turns):
+    period, given, expected = sum(turns), [0] * len(turns), []
+    for slot in range(16_000):
+        released = [lane for lane, own in enumerate(turns) if given[lane] * period // own <= slot]
+        chosen = min(released, key=lambda lane: -(-(given[lane] + 1) * period // turns[lane]))
+        expected.append((slot, f"s{chosen}", given[chosen]))
+        given[chosen] += 1
+        assert all(abs(blocks * period - own * (slot + 1)) < period for blocks, own in zip(given, turns))
+
+    names = [f"s{lane}" for lane in range(len(turns))]
+    mixed = mix_sources(sources_of(spark, dict(zip(names, given))), dict(zip(names, turns)), block_size=1)
+    assert rows_of(mixed, "slot", "source", "block") == expected
+
+
+def test_sources_below_the_cap_lose_no_document(spark):
+    sizes = {"hot": 9001, "a": 2003, "b": 1511, "c": 67}
+    documents = sources_of(spark, sizes)
+    mixed = mix_sources(documents, *capped_weights(documents, block_size=1), block_size=1)
+    assert dict(mixed.where("selected").groupBy("source").count().collect()) == sizes | {"hot": 3146}
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     documents, weights = sources_of(spark, {"a": 100, "b": 50}), {"a": 2, "b": 1}
     first = rows_of(mix_sources(documents, weights))
@@ -80,4 +102,5 @@ def test_a_stray_document_does_not_end_a_mix_of_many_periods(spark):
 def test_weights_become_whole_turns():
     assert turns_per_period([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert turns_per_period([1e12, 2e12, 4e12]) == [1, 2, 4]
-    assert turns_per_period([1, 1e-9]) == [MAX_PERIOD, 1]
+    assert turns_per_period([1, 1e-9]) == [4096, 1]
+    assert turns_per_period([999_999_999_989, 300_000_007]) == [999_999_999_989, 300_000_007]

@@ -5,8 +5,9 @@ each. With weight w, block k (from 0) is released at slot floor(k / w) and due b
 Each slot takes the released block with the earliest deadline. No deadline is missed, so at every point of
 the mix each source is less than one block away from its share.
 
-Weights are whole turns per period, after which the schedule repeats. One period is scheduled, and every
-block finds its slot from that by a join. All of it is built-in DataFrame functions.
+Weights are whole turns per period, after which the schedule repeats. One period is scheduled, in frames that
+don't wait for each other, and every block finds its slot from that by a join. All of it is built-in
+DataFrame functions.
 """
 
 import math
@@ -22,8 +23,11 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 4
-MAX_PERIOD = 4096
+MIN_SHARE = Fraction(1, 4096)
 
+_RATIO_PRECISION = 10**12
+_MAX_PERIOD = 10**17
+_FRAME_SLOTS = 512
 _BUCKETS_PER_TASK = 4
 _RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -52,17 +56,22 @@ def capped_weights(
 def turns_per_period(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in the ratio of positive weights.
 
-    Where those add up to more than ``MAX_PERIOD``, shares are rounded down to its turns, but to no less than one.
+    A weight below ``MIN_SHARE`` of their sum is raised to about that. Whole weights of up to twelve digits keep
+    their ratio exactly, and others to twelve places.
     """
-    exact = [Fraction(weight / max(weights)).limit_denominator() for weight in weights]
-    shares = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD) if all(shares) else MAX_PERIOD
-    return [max(math.floor(share * period), 1) for share in shares]
+    if not weights:
+        return []
+    ratios = [(Fraction(weight) / Fraction(max(weights))).limit_denominator(_RATIO_PRECISION) for weight in weights]
+    least = Fraction(1, math.ceil(1 / (MIN_SHARE * sum(ratios))))
+    raised = [max(ratio, least) for ratio in ratios]
+    total = sum(raised)
+    period = min(math.lcm(*((ratio / total).denominator for ratio in raised)), _MAX_PERIOD)
+    return [math.floor(ratio / total * period) for ratio in raised]
 
 
 def _slot_count(blocks: Sequence[int], weights: Sequence[float], turns: Sequence[int]) -> int:
-    """The first deadline of a source's last block. A source too light for one turn runs out early, and ends nothing."""
-    heavy = [lane for lane, weight in enumerate(weights) if weight * MAX_PERIOD >= sum(weights)]
+    """The first deadline of a source's last block. A source whose weight was raised ends nothing."""
+    heavy = [lane for lane, weight in enumerate(weights) if weight >= MIN_SHARE * sum(weights)]
     return min((-(-blocks[lane] * sum(turns) // turns[lane]) for lane in heavy), default=0)
 
 
@@ -70,17 +79,39 @@ def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _product(one: Column, other: Column | int) -> Column:
+    """As a decimal, since a slot times a period can pass 64 bits."""
+    return one.cast("decimal(18,0)") * F.lit(other).cast("decimal(18,0)")
+
+
 def _release(block: Column, turns: Column, period: int) -> Column:
-    return _whole_quotient(block * period, turns)
+    return _whole_quotient(_product(block, period), turns)
 
 
 def _deadline(block: Column, turns: Column, period: int) -> Column:
-    return _whole_quotient((block + 1) * period + turns - 1, turns)
+    return _whole_quotient(_product(block + 1, period) + turns - 1, turns)
 
 
-def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
-    """Earliest deadline first: for each ``lane`` and ``turn``, its ``offset`` in the period. Low lanes win ties."""
+def _first_slots(spark: SparkSession, turns: Sequence[int], count: int) -> DataFrame:
+    """Earliest deadline first: the ``lane`` and ``turn`` at each ``offset`` below ``count``. Low lanes win ties.
+
+    A frame starts the longest window ahead of its first slot. The blocks that wait at that point are all due
+    before the frame, so only their number bears on it, and that follows from the weights. The frames therefore
+    add up to the very schedule that a single pass would give.
+    """
     period, quota = sum(turns), literal_array(turns, "bigint")
+    lead = -(-period // min(turns, default=1))
+    width = max(lead, _FRAME_SLOTS)
+
+    def given_before(slot: Column) -> Column:
+        """All blocks released so far, but for those that found no slot, which are put down to the first lane."""
+
+        def less_waiting(released: Column) -> Column:
+            waiting = F.aggregate(released, -slot, lambda total, blocks: total + blocks)
+            return F.transform(released, lambda blocks, lane: F.when(lane == 0, blocks - waiting).otherwise(blocks))
+
+        released = F.transform(quota, lambda own: _whole_quotient(_product(slot, own) + period - 1, period))
+        return once(released, less_waiting)
 
     def fill_slot(state: Column, slot: Column) -> Column:
         def offer(block: Column, lane: Column) -> Column:
@@ -95,17 +126,22 @@ def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
         return once(F.array_min(F.transform(state["given"], offer)), take)
 
     no_slots = literal_array([], "struct<due:bigint,lane:int,turn:bigint>")
-    start = F.struct(literal_array([0] * len(turns), "bigint").alias("given"), no_slots.alias("slots"))
-    slots = F.aggregate(literal_array(list(range(period)), "int"), start, fill_slot)["slots"]
-    filled = spark.range(1, numPartitions=1).select(F.posexplode(slots).alias("offset", "chosen"))
-    return filled.select("chosen.lane", "chosen.turn", "offset")
+    start = F.struct(given_before(F.col("begin")).alias("given"), no_slots.alias("slots"))
+    slots = F.aggregate(F.sequence("begin", F.least(F.col("id") + width, F.lit(count)) - 1), start, fill_slot)["slots"]
+    frames = spark.range(0, count, width, min(count // width + 1, shuffle_partitions(spark)))
+    frames = frames.withColumn("begin", F.greatest(F.col("id") - lead, F.lit(0)))
+    filled = frames.select("*", F.posexplode_outer(slots).alias("step", "chosen"))
+    offset = F.col("begin") + F.col("step")
+    return filled.where(offset >= F.col("id")).select("chosen.lane", "chosen.turn", offset.alias("offset"))
 
 
-def _scheduled(blocks: DataFrame, turns: Sequence[int]) -> DataFrame:
-    """Add the window and the slot of each ``lane`` and ``block``. The schedule has a row per slot of a period."""
+def _scheduled(blocks: DataFrame, turns: Sequence[int], counts: Sequence[int]) -> DataFrame:
+    """Add the window and the slot of each ``lane`` and ``block``, given the ``counts`` of blocks per lane."""
     period, block, quota = sum(turns), F.col("block"), F.get(literal_array(turns, "bigint"), F.col("lane"))
-    schedule = F.broadcast(_one_period(blocks.sparkSession, turns))
-    placed = blocks.withColumn("turn", block % quota).join(schedule, ["lane", "turn"], "left")
+    last_deadline = max((-(-count * period // own) for count, own in zip(counts, turns)), default=0)
+    schedule = materialize(_first_slots(blocks.sparkSession, turns, min(period, last_deadline)))
+    # Documents without a lane match nothing, and their draws spread them over the join's partitions.
+    placed = blocks.withColumn("turn", F.coalesce(block % quota, "draw")).join(schedule, ["lane", "turn"], "left")
     return placed.withColumns(
         {
             "target_weight": F.try_divide(quota, F.lit(period)),
@@ -135,6 +171,9 @@ def mix_sources(
     as a number of tokens, blocks and weights are in that unit, and a document belongs to the block in which
     it begins; a size that is null or below 1 counts as 1.
 
+    The bound of one block holds for the weights as given, however long the mix. Only a weight below
+    ``MIN_SHARE`` of their sum is changed: it is raised, and ``target_weight`` shows the share that applies.
+
     Null is a source like any other. All sources that ``weights`` doesn't name share the weight ``others``.
     A source without documents is left out of the ratio. Documents of weight 0 have nulls and aren't selected.
     Equal deadlines go to the source whose name sorts first. Rows with an equal or null id take neighbouring
@@ -142,8 +181,8 @@ def mix_sources(
     """
     sources = sorted(weights, key=str)
     wanted = [*(weights[source] for source in sources), others]
-    if len(sources) >= MAX_PERIOD or min(wanted) < 0 or block_size < 1:
-        raise ValueError(f"give fewer than {MAX_PERIOD} weights, none negative, and a positive block size")
+    if len(sources) >= 1 / MIN_SHARE or min(wanted) < 0 or block_size < 1:
+        raise ValueError(f"give fewer than {1 / MIN_SHARE} weights, none negative, and a positive block size")
     names = literal_array([[source] for source in sources], f"array<{dict(documents.dtypes)[source_column]}>")
     listed = F.array_position(names, F.array(source_column))
     draw = F.xxhash64(id_column, F.lit(seed))
@@ -171,7 +210,7 @@ def mix_sources(
     lanes = literal_array([entries.index(entry) if entry in entries else None for entry in range(len(wanted))], "int")
     ordered = rows.join(starts, ["entry", "bucket"]).withColumns({"start": start, "lane": lanes[F.col("entry")]})
     block = F.when(F.col("lane").isNotNull(), _whole_quotient(F.col("start"), block_size))
-    placed = _scheduled(ordered.withColumn("block", block), turns).withColumns(
+    placed = _scheduled(ordered.withColumn("block", block), turns, blocks).withColumns(
         {
             "position": F.col("slot") * block_size + F.col("start") % block_size,
             "selected": F.coalesce(F.col("slot") < end_of_mix, F.lit(False)),
