@@ -7,6 +7,7 @@ from tests.llm.corpus import components, documents_of, edited, prose
 from tests.support import rows_of
 from tillhouse.llm.edit_distance import EditComparer
 from tillhouse.llm.fuzzy_lines import fingerprints, normalised, remove_repeated_lines
+from tillhouse.llm.spelling import spelling_simhashes
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -31,9 +32,9 @@ def test_edit_distances_match_the_full_table():
 
 def test_case_punctuation_and_spacing_are_normalised_away():
     lines = pa.array(["  «Ça va,\tMONDE» — 42!\r", "ça va monde 42", "monde va ça 42", "-- … --"])
-    worded, digests, _ = fingerprints(lines, 3, 1)
+    words, digests, _ = fingerprints(lines, 3, 1)
     assert normalised(lines).to_pylist() == ["ça va monde 42", "ça va monde 42", "monde va ça 42", ""]
-    assert list(worded) == [True, True, True, False] and digests[0] == digests[1] != digests[2]
+    assert list(words) == [4, 4, 4, 0] and digests[0] == digests[1] != digests[2]
 
 
 def test_simhashes_differ_by_the_angle_between_the_sets_of_words():
@@ -50,6 +51,25 @@ def test_lines_that_differ_in_one_word_share_a_block_and_strangers_do_not():
     assert not (before[1:] == after[:-1]).all(axis=2).any()
 
 
+def test_any_one_edit_leaves_a_block_of_the_spelling_and_strangers_share_none():
+    lines = [prose(length, 20)[:length] for length in range(9, 60)]
+    changes = [("字", 0), ("字", 1), ("", 1)]
+    edits = [(line, at, *change) for line in lines for at in range(len(line) + 1) for change in changes]
+    before = spelling_simhashes(pa.array([line for line, *_ in edits]), 12, 32)
+    after = spelling_simhashes(pa.array([line[:at] + new + line[at + old :] for line, at, new, old in edits]), 12, 32)
+    assert (before == after).any(axis=1).all()
+    strangers = spelling_simhashes(pa.array(lines), 12, 32)
+    assert not (strangers[1:] == strangers[:-1]).any()
+
+
+def test_headings_and_lines_without_spaces_match_after_an_edit(spark):
+    first = ["All rights reserved.", "今天的天气很好我们一起去公园散步", "Visit our online toyshop", "cat food", "Opening hours"]
+    # The misspellings are made up for the test.
+    second = ["All rights reservd", "今天的天气真好我们一起去公园散步", "Visit our online toy shop", "cat foot", "Opening times"]
+    cleaned = remove_repeated_lines(documents_of(spark, [(1, "\n".join(first)), (2, "\n".join(second))]))
+    assert rows_of(cleaned, "doc_id", "text") == [(1, "\n".join(first)), (2, "cat foot\nOpening times")]
+
+
 def test_groups_match_brute_force(spark, nothing_is_small):
     bases = [prose(seed, length) for seed, length in enumerate((9, 20, 60, 61))]
     lines = [edited(bases[seed % 4], seed, seed // 4 % 5) for seed in range(1, 241)]

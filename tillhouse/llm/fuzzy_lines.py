@@ -11,10 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, expand, mix, offsets_of, row_sums, run_starts, text_slices, word_hashes
+from tillhouse.llm.arrays import (
+    GOLDEN,
+    expand,
+    list_array,
+    mix,
+    offsets_of,
+    row_sums,
+    run_starts,
+    text_slices,
+    word_hashes,
+)
 from tillhouse.llm.edit_distance import EditComparer
 from tillhouse.llm.frames import document_key, once, with_joined
 from tillhouse.llm.linking import BLOCK_BYTES, linked_groups
+from tillhouse.llm.spelling import spelling_simhashes
 from tillhouse.sources.scratch import Scratch, materialize
 
 _IN_WORD = np.array([byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
@@ -22,7 +33,7 @@ _SEPARATORS_AS_SPACES = bytes(byte if _IN_WORD[byte] else ord(" ") for byte in r
 _SLOT_BITS, _ROW_SHIFT = 8, 44
 _MIN_WORDS_TO_ABSTAIN = 5
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
-_LINE_FIELDS = "line_no int, digest bigint, simhash binary"
+_LINE_FIELDS = "line_no int, digest bigint, simhash binary, spelling array<bigint>"
 
 
 def _folded(lines: pa.Array) -> pa.Array:
@@ -83,37 +94,57 @@ def _simhash(words: np.ndarray, lengths: np.ndarray, blocks: int, block_size: in
 
 
 def fingerprints(lines: pa.Array, blocks: int, block_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per line: whether it has a word, a hash of its normalised text, and its SimHash as blocks of bytes."""
+    """Per line: its number of words, a hash of its normalised text, and its SimHash as blocks of bytes."""
     words, offsets = word_hashes(_folded(lines), _IN_WORD)
     lengths = np.diff(offsets)
     digests = row_sums(mix(words + expand(lengths)[1].view(np.uint64) * GOLDEN), offsets).view(np.int64)
-    return lengths > 0, digests, _simhash(words, lengths, blocks, block_size)
+    return lengths, digests, _simhash(words, lengths, blocks, block_size)
 
 
-def _fingerprint_lines(batches: Iterator[pa.RecordBatch], blocks: int, block_size: int) -> Iterator[pa.RecordBatch]:
+def _spellings(
+    lines: pa.Array, words: np.ndarray, blocks: int, block_size: int, similarity: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """Flags for the lines of few words that are long enough to be alike after an edit, and their character blocks."""
+    short, slack = (words > 0) & (words <= _MIN_WORDS_TO_ABSTAIN), 1 - similarity
+    plain = normalised(lines.filter(short))
+    editable = (pc.utf8_length(plain).to_numpy().astype(np.int64) + 1) * slack.numerator >= slack.denominator
+    short[short] = editable
+    return short, spelling_simhashes(plain.filter(editable), blocks, 8 * block_size)
+
+
+def _fingerprint_lines(
+    batches: Iterator[pa.RecordBatch], blocks: int, block_size: int, similarity: Fraction
+) -> Iterator[pa.RecordBatch]:
     size = blocks * block_size
     for documents in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         split = pc.split_pattern(documents["text"], "\n")
         lines, (rows, numbers) = split.flatten(), expand(pc.list_value_length(split).to_numpy())
         for part in text_slices(lines):
-            worded, digests, simhashes = fingerprints(lines[part], blocks, block_size)
+            words, digests, simhashes = fingerprints(lines[part], blocks, block_size)
+            short, spellings = _spellings(lines[part], words, blocks, block_size, similarity)
+            worded = words > 0
             found = {
                 "key": documents["key"].take(rows[part]),
                 "line_no": numbers[part].astype(np.int32),
                 "digest": pa.array(digests, mask=~worded),
                 "simhash": pa.array(simhashes.ravel().view(f"S{size}"), pa.binary(size), ~worded).cast(pa.binary()),
+                "spelling": list_array(spellings.ravel(), offsets_of(short) * spellings.shape[1]),
             }
             yield pa.record_batch(found)
 
 
 def _edit_matcher(lines: pa.Array, blocks: int, block_size: int, similarity: Fraction) -> Callable:
-    padded = np.pad(fingerprints(lines, blocks, block_size)[2], ((0, 0), (0, 0), (0, 8 - block_size)))
+    words, _, simhashes = fingerprints(lines, blocks, block_size)
+    short, spellings = _spellings(lines, words, blocks, block_size, similarity)
+    spelling_of, padded = np.cumsum(short) - 1, np.pad(simhashes, ((0, 0), (0, 0), (0, 8 - block_size)))
     block_values, comparer = padded.view(np.uint64)[:, :, 0], EditComparer(normalised(lines))
     slack, a_quarter_of_the_bits = 1 - similarity, 2 * blocks * block_size
 
     def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         differing = np.bitwise_count(block_values[left] ^ block_values[right])
         close = (differing == 0).any(axis=1) & (differing.sum(axis=1) <= a_quarter_of_the_bits)
+        spelt = short[left] & short[right]
+        close[spelt] |= (spellings[spelling_of[left[spelt]]] == spellings[spelling_of[right[spelt]]]).any(axis=1)
         left, right = left[close], right[close]
         longer = np.maximum(comparer.lengths[left], comparer.lengths[right])
         close[close] = comparer.within(left, right, longer * slack.numerator // slack.denominator)
@@ -150,7 +181,8 @@ def remove_repeated_lines(
     chance for many more. Candidates are linked if 1 - edits / the longer length reaches ``similarity``. Of each
     connected group the first line by id and position stays, as it was written.
 
-    Lines of five words or more that differ in one word share a block for sure. With edits in several places it is
+    Lines of five words or more that differ in one word share a block for sure. Lines of up to five words also
+    have SimHashes of their characters, of which one is equal after any one edit. With edits in several places it is
     a matter of chance. More or narrower blocks find more; keep ``block_bits`` above log2 of the number of lines.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines, a text that loses
@@ -161,20 +193,21 @@ def remove_repeated_lines(
     if block_bits not in range(8, 65, 8) or blocks not in range(1, 1 << _SLOT_BITS):
         raise ValueError("give 1 to 255 blocks of 8 to 64 bits, in whole bytes")
     block_size, key = block_bits // 8, document_key(id_column, text_column)
-    threshold = Fraction(similarity).limit_denominator()
-    matcher = partial(_edit_matcher, blocks=blocks, block_size=block_size, similarity=threshold)
+    likeness = {"blocks": blocks, "block_size": block_size, "similarity": Fraction(similarity).limit_denominator()}
+    matcher = partial(_edit_matcher, **likeness)
     texts = documents.where(F.col(text_column).isNotNull())
     texts = texts.select(key.alias("key"), F.make_valid_utf8(text_column).alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, {_LINE_FIELDS}"
     node, first = F.xxhash64("key", "line_no"), F.min(F.struct("key", "line_no")).alias("first")
 
     with Scratch(documents.sparkSession) as scratch:
-        lines = texts.mapInArrow(partial(_fingerprint_lines, blocks=blocks, block_size=block_size), schema)
-        equal_lines = lines.groupBy(F.coalesce("digest", node), "simhash").agg(first)
-        distinct = scratch.materialize(equal_lines.select("first.*", "simhash")).withColumn("node", node)
+        lines = texts.mapInArrow(partial(_fingerprint_lines, **likeness), schema)
+        equal_lines = lines.groupBy(F.coalesce("digest", node), "simhash", "spelling").agg(first)
+        distinct = scratch.materialize(equal_lines.select("first.*", "simhash", "spelling")).withColumn("node", node)
 
         parts = [F.xxhash64(F.lit(at), F.substring("simhash", at * block_size + 1, block_size)) for at in range(blocks)]
-        buckets = distinct.dropna(subset="simhash").select("node", F.explode(F.array(*parts)).alias("bucket"))
+        keys = F.concat(F.array(*parts), F.transform("spelling", lambda block, at: F.xxhash64(at, block)))
+        buckets = distinct.dropna(subset="simhash").select("node", F.explode(keys).alias("bucket"))
         written = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         groups = linked_groups(buckets, written.select(node.alias("node"), "text"), matcher, scratch, block_bytes)
 

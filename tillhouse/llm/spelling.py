@@ -1,0 +1,30 @@
+"""SimHashes of characters, for lines with too few words to vote, such as headings and scripts without spaces."""
+
+import numpy as np
+import pyarrow as pa
+
+from tillhouse.llm.arrays import code_points, expand, mix, offsets_of
+
+
+def spelling_simhashes(lines: pa.Array, stretches: int, block_bits: int) -> np.ndarray:
+    """Per line, two blocks of bits for each stretch. Lines that are one edit apart have an equal block.
+
+    In each block one stretch of the line abstains. The characters before it vote with their place from the
+    start and those after it with their place from the end, so an edit inside it moves no vote. A line is cut
+    into stretches as if it had its own length, and as if it had one less, which is how a shorter line is cut.
+    """
+    codes, offsets = code_points(lines)
+    lengths = np.diff(offsets)
+    rows, places = expand(lengths)
+    voters = [mix(mix(codes) + place.view(np.uint64)) for place in (places, places - lengths[rows])]
+
+    even_and_odd = np.maximum(lengths[:, None] - (lengths[:, None] + [0, 1]) % 2, 0)[:, :, None]
+    cuts = even_and_odd * np.arange(stretches + 1) // stretches
+    starts, ends = offsets[:-1, None, None], offsets[1:, None, None]
+    head_ends, tail_starts = starts + cuts[:, :, :-1], ends - even_and_odd + cuts[:, :, 1:]
+
+    blocks = np.zeros(head_ends.shape, np.int64)
+    for bit in range(block_bits):
+        head, tail = (offsets_of(2 * (hashes >> bit & 1).view(np.int64) - 1) for hashes in voters)
+        blocks = blocks << 1 | (head[head_ends] - head[starts] + tail[ends] - tail[tail_starts] > 0)
+    return blocks.reshape(len(lines), 2 * stretches)
