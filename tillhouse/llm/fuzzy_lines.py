@@ -188,7 +188,7 @@ def remove_repeated_lines(
     Lines without a letter or digit always stay. A null text stays null and has no lines, a text that loses
     all lines becomes empty, and lines of any length count in full. A null id comes before all others. Rows
     with the same id and text are one document and get the same result; different texts under one id are
-    ordered by their hash. No rows give no rows.
+    ordered by their hash. Columns named like the two counts are replaced, and no rows give no rows.
     """
     if block_bits not in range(8, 65, 8) or blocks not in range(1, 1 << _SLOT_BITS):
         raise ValueError("give 1 to 255 blocks of 8 to 64 bits, in whole bytes")

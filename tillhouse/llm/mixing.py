@@ -177,7 +177,8 @@ def mix_sources(
     Null is a source like any other. All sources that ``weights`` doesn't name share the weight ``others``.
     A source without documents is left out of the ratio. Documents of weight 0 have nulls and aren't selected.
     Equal deadlines go to the source whose name sorts first. Rows with an equal or null id take neighbouring
-    places in their source. Texts are not read, and no rows give no rows.
+    places in their source. Texts are not read, a column named like a result is replaced, and no rows give
+    no rows.
     """
     sources = sorted(weights, key=str)
     wanted = [*(weights[source] for source in sources), others]

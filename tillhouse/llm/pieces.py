@@ -101,7 +101,8 @@ def encode(
     and another seed gives another epoch. Texts are not normalised; unknown characters become byte pieces.
 
     A null text has null ids, an empty text has none, and a long text is encoded in full. Null is a key like
-    any other, and rows with the same key and text get the same ids. No rows give no rows.
+    any other, and rows with the same key and text get the same ids. A column named like a result is replaced,
+    and no rows give no rows.
     """
     if not 0 <= alpha <= 1:
         raise ValueError("alpha must be from 0 to 1")

@@ -110,7 +110,8 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), text_colum
     kept if a word is left and it lost at most ``rules.max_loss`` of its characters, line breaks aside.
 
     A null text counts as empty: it loses nothing and isn't kept. Texts of any length count in full. Each
-    row is judged alone, so ids, repeated rows and an empty table need no care.
+    row is judged alone, so ids, repeated rows and an empty table need no care. A column named like a result
+    is replaced.
     """
     lines = F.split(F.coalesce(text_column, F.lit("")), "\n")
     judged = F.transform(lines, lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("rule")))

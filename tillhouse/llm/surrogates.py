@@ -98,7 +98,8 @@ def replace_personal_data(
     The same secret ``key`` and corpus give the same result.
 
     A null or empty text, or one without such data, stays as it is and has no entities. Long texts are
-    searched in full. Ids may be null or repeat, and equal texts get equal results. No rows give no rows.
+    searched in full. Ids may be null or repeat, and equal texts get equal results. A column named
+    ``entities`` is replaced, and no rows give no rows.
     """
     if not key:
         raise ValueError("surrogates need a secret key")

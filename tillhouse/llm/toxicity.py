@@ -159,7 +159,8 @@ class ToxicityModel:
         """All documents with a ``score`` from 0 to 1, and ``predicted`` 1 from the ``threshold`` on, else 0.
 
         The score depends on the whole text and on nothing else, so equal texts tie. A null or empty text has
-        no n-grams and gets the score of the intercept. No rows give no rows.
+        no n-grams and gets the score of the intercept. A column named like a result is replaced, and no rows
+        give no rows.
         """
         scored = text_function(self._scorer, "score double", _SLICE_BYTES)(F.col(text_column))
         return with_computed(
