@@ -1,7 +1,8 @@
 """From raw documents to a training mix of piece ids.
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever their names. Every stage reads
+long texts in full, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,19 @@ def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labelled documents, and drop all that the model takes to be toxic."""
+    """Learn from the folder's labelled documents, and drop all that the model takes to be toxic.
+
+    Each row is judged by its text alone. A null or empty text gets the model's base score.
+    """
     model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.score(_packed(docs, "text")).where(F.col("predicted") == 0).select("row.*")
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each group of like lines. A document goes if that takes all its words; a blank one stays."""
+    """Keep one line of each group of like lines. A document goes if that takes all its words; a blank one stays.
+
+    So does a null text. The lowest id keeps a line, null first, and repeated rows are one document.
+    """
     without_text = F.col("row").withField("text", F.lit(""))
     cleaned = remove_repeated_lines(_packed(docs, "doc_id", "text").withColumn("row", without_text))
     left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
@@ -36,7 +43,10 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its 5-word shingles."""
+    """Keep the first document of each group that shares four fifths of its 5-word shingles.
+
+    Rows without words or without an id stay, and rows that repeat an id stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -44,13 +54,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, none heavier than the mean source. What a heavier one has left over goes.
 
     Rows come in the order of the schedule, so every file of this stage and the next holds the sources in proportion.
+    Null is a source like any other, and a repeated row counts each time.
     """
     placed = mix_sources(_packed(docs, "doc_id", "source"), *capped_weights(docs))
     return placed.where("selected").orderBy("position").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, each list with the proof that it decodes to the text."""
+    """Replace each text by sampled piece ids, each list with the proof that it decodes to the text.
+
+    A null text has null ids and an empty one has none. Columns named ``ids``, ``lossless`` or ``n_pieces`` are
+    replaced, and repeated rows get the same ids.
+    """
     encoded = encode(docs, PieceModel.load())
     return encoded.withColumn("n_pieces", F.coalesce(F.array_size("ids"), F.lit(0))).drop("text")
 
