@@ -1,13 +1,17 @@
 import random
+from collections import Counter
+from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import components, documents_of, edited, prose
 from tests.support import rows_of
 from tillhouse.llm.edit_distance import EditComparer
-from tillhouse.llm.fuzzy_lines import fingerprints, normalised, remove_repeated_lines
-from tillhouse.llm.spelling import spelling_simhashes
+from tillhouse.llm.fuzzy_lines import normalised, remove_repeated_lines
+from tillhouse.llm.segments import similar_roots
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -19,6 +23,26 @@ def levenshtein(one: str, other: str) -> int:
     return int(row[-1])
 
 
+def alike(one: str, other: str, similarity: Fraction = Fraction(9, 10)) -> bool:
+    allowed = (1 - similarity) * max(len(one), len(other))
+    # An edit breaks at most two pairs of neighbouring characters, which spares strangers the full table.
+    broken = (Counter(pairwise(one)) - Counter(pairwise(other))).total()
+    return max(abs(len(one) - len(other)), broken / 2) <= allowed and levenshtein(one, other) <= allowed
+
+
+def roots_of(lines: list[str], similarity: Fraction = Fraction(9, 10)) -> list[int]:
+    return similar_roots(pa.array(lines), *np.ones((2, len(lines)), bool), similarity).tolist()
+
+
+def mistyped(line: str, seed: int, edits: int) -> str:
+    """The line with evenly spread typing errors, which are made up for the test."""
+    generator, changes = random.Random(seed), [("字", 0), ("字", 1), ("", 1)]
+    for number in reversed(range(edits)):
+        at, (new, old) = (2 * number + 1) * len(line) // (2 * edits), [*changes, generator.choice(changes)][seed % 4]
+        line = line[:at] + new + line[at + old :]
+    return line
+
+
 def test_edit_distances_match_the_full_table():
     generator = random.Random(1)
     texts = ["".join(generator.choices("ab😀", k=generator.randint(0, 12))) for _ in range(40)]
@@ -30,36 +54,44 @@ def test_edit_distances_match_the_full_table():
     assert not comparer.within(right, left, distances - 1).any()
 
 
-def test_case_punctuation_and_spacing_are_normalised_away():
+def test_case_punctuation_and_spacing_are_normalised_away(spark):
     lines = pa.array(["  «Ça va,\tMONDE» — 42!\r", "ça va monde 42", "monde va ça 42", "-- … --"])
-    words, digests, _ = fingerprints(lines, 3, 1)
     assert normalised(lines).to_pylist() == ["ça va monde 42", "ça va monde 42", "monde va ça 42", ""]
-    assert list(words) == [4, 4, 4, 0] and digests[0] == digests[1] != digests[2]
+    cleaned = remove_repeated_lines(documents_of(spark, enumerate(lines.to_pylist())), similarity=1)
+    assert rows_of(cleaned, "doc_id", "n_removed_lines") == [(0, 0), (1, 1), (2, 0), (3, 0)]
+
+
+def test_scattered_edits_are_found_down_to_the_similarity(spark):
+    lines = [prose(seed, 3 + seed) for seed in range(100)]
+    changed = [mistyped(line, seed, len(line) // 10 + seed % 3 // 2) for seed, line in enumerate(lines)]
+    expected = [int(alike(*pair)) for pair in zip(lines, normalised(pa.array(changed)).to_pylist())]
+    assert 60 < sum(expected) < 95
+    cleaned = remove_repeated_lines(documents_of(spark, enumerate(lines + changed)), block_bytes=8000)
+    assert rows_of(cleaned, "doc_id", "n_removed_lines") == list(enumerate([0] * 100 + expected))
 
 
-def test_simhashes_differ_by_the_angle_between_the_sets_of_words():
-    line = prose(1, 1001)
-    one, other = fingerprints(pa.array([line, edited(line, 1, 200)]), 64, 8)[2]
-    assert abs(np.unpackbits(one ^ other).mean() - np.arccos(0.8) / np.pi) < 0.03
+@pytest.mark.parametrize("similarity", ["3/10", "1/2", "2/3", "4/5", "87/100", "9/10", "19/20"])
+def test_segments_miss_no_pair_at_any_similarity(similarity):
+    similarity = Fraction(similarity)
+    for seed in range(200):
+        line = prose(seed, 30)[: 4 + seed % 101]
+        other = mistyped(line, seed, int(len(line) * (1 - similarity)) + seed % 3) or "x"
+        assert roots_of([line, other], similarity) == [0, int(not alike(line, other, similarity))]
 
 
-def test_lines_that_differ_in_one_word_share_a_block_and_strangers_do_not():
+def test_lines_that_differ_in_one_word_are_linked_if_alike_and_strangers_are_not():
     lines = [" ".join([prose(seed, 5 + seed % 60)] * (1 + seed % 2)) for seed in range(300)]
     changed = [edited(line, seed + 1, 1) for seed, line in enumerate(lines)]
-    before, after = (fingerprints(pa.array(texts), 12, 4)[2] for texts in (lines, changed))
-    assert (before == after).all(axis=2).any(axis=1).all()
-    assert not (before[1:] == after[:-1]).all(axis=2).any()
+    expected = [at if alike(lines[at], changed[at]) else 300 + at for at in range(300)]
+    assert roots_of(lines + changed) == [*range(300), *expected]
 
 
-def test_any_one_edit_leaves_a_block_of_the_spelling_and_strangers_share_none():
+def test_any_one_edit_is_found_and_strangers_stay_apart():
     lines = [prose(length, 20)[:length] for length in range(9, 60)]
     changes = [("字", 0), ("字", 1), ("", 1)]
     edits = [(line, at, *change) for line in lines for at in range(len(line) + 1) for change in changes]
-    before = spelling_simhashes(pa.array([line for line, *_ in edits]), 12, 32)
-    after = spelling_simhashes(pa.array([line[:at] + new + line[at + old :] for line, at, new, old in edits]), 12, 32)
-    assert (before == after).any(axis=1).all()
-    strangers = spelling_simhashes(pa.array(lines), 12, 32)
-    assert not (strangers[1:] == strangers[:-1]).any()
+    changed = [line[:at] + new + line[at + old :] for line, at, new, old in edits]
+    assert roots_of(lines + changed, Fraction(8, 9)) == [*range(len(lines)), *(lines.index(line) for line, *_ in edits)]
 
 
 def test_headings_and_lines_without_spaces_match_after_an_edit(spark):
@@ -75,14 +107,8 @@ def test_groups_match_brute_force(spark, nothing_is_small):
     lines = [edited(bases[seed % 4], seed, seed // 4 % 5) for seed in range(1, 241)]
     lines += [" ".join(reversed(bases[2].split()))] + [prose(seed, 12) for seed in range(10, 29)] + ["Buy now."] * 130
     random.Random(0).shuffle(lines)
-    plain, simhashes = normalised(pa.array(lines)).to_pylist(), fingerprints(pa.array(lines), 12, 4)[2]
-
-    def linked(one: int, other: int) -> bool:
-        differing = np.bitwise_count(simhashes[one] ^ simhashes[other]).sum(axis=1)
-        longer = max(len(plain[one]), len(plain[other]))
-        return differing.min() == 0 and differing.sum() <= 96 and 10 * levenshtein(plain[one], plain[other]) <= longer
-
-    firsts = set(components(range(len(lines)), linked).values())
+    plain = normalised(pa.array(lines)).to_pylist()
+    firsts = set(components(range(len(lines)), lambda one, other: alike(plain[one], plain[other])).values())
     assert 30 < len(firsts) < len(set(lines)) - 50
     starts = range(0, len(lines), 10)
     documents = documents_of(spark, [(start, "\n".join(lines[start : start + 10])) for start in starts])

@@ -1,39 +1,31 @@
-"""Corpus-wide removal of lines that repeat, even with small edits: SimHash, pigeonhole blocks, edit similarity."""
+"""Corpus-wide removal of lines that repeat, even with small edits: pigeonhole segments and edit similarity."""
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import (
-    GOLDEN,
-    expand,
-    list_array,
-    mix,
-    offsets_of,
-    row_sums,
-    run_starts,
-    text_slices,
-    word_hashes,
-)
-from tillhouse.llm.edit_distance import EditComparer
+from tillhouse.llm.arrays import SLICE_BYTES, expand, text_slices
 from tillhouse.llm.frames import document_key, once, with_joined
-from tillhouse.llm.linking import BLOCK_BYTES, linked_groups
-from tillhouse.llm.spelling import spelling_simhashes
+from tillhouse.llm.linking import groups_in_tiles
+from tillhouse.llm.segments import edit_limit, similar_roots
+from tillhouse.operators.frames import literal_array
 from tillhouse.sources.scratch import Scratch, materialize
 
+BLOCK_BYTES = 24 << 20
+
 _IN_WORD = np.array([byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
 _SEPARATORS_AS_SPACES = bytes(byte if _IN_WORD[byte] else ord(" ") for byte in range(256))
-_SLOT_BITS, _ROW_SHIFT = 8, 44
-_MIN_WORDS_TO_ABSTAIN = 5
-_ONE_PER_BYTE = np.uint64(0x0101010101010101)
-_LINE_FIELDS = "line_no int, digest bigint, simhash binary, spelling array<bigint>"
+_LINE_OVERHEAD_BYTES = 32
+_GRADES_PER_DOUBLING = 128
+_PROBING_BLOCKS = 3
+_ROUTE = "struct<grade:bigint,own:boolean,first_tile:int,blocks:int,shares:int>"
 
 
 def _folded(lines: pa.Array) -> pa.Array:
@@ -47,110 +39,71 @@ def normalised(lines: pa.Array) -> pa.Array:
     return pa.array([b" ".join(line.translate(_SEPARATORS_AS_SPACES).split()) for line in folded], pa.string())
 
 
-def _voters(words: np.ndarray, lengths: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and seat of each line's distinct words.
-
-    A line is cut into one slot more than there are blocks. A word's seat is 2s + 1 if it occurs in slot s only,
-    2s + 2 if also in the next, and 0 if more widely or in a short line.
-    """
-    rows, places = expand(lengths)
-    slots = ((places + 0.5) * ((blocks + 1) / np.maximum(lengths, 1))[rows]).astype(np.int64)
-    features = (words >> (64 - _ROW_SHIFT + _SLOT_BITS)).view(np.int64)
-    tagged = np.sort(rows << _ROW_SHIFT | features << _SLOT_BITS | slots)
-    firsts, slots = run_starts(tagged >> _SLOT_BITS), tagged & ((1 << _SLOT_BITS) - 1)
-    tagged, first, last = tagged[firsts], slots[firsts], slots[np.roll(firsts, -1)]
-    rows = tagged >> _ROW_SHIFT
-    seats = (first + last + 1) * ((last - first < 2) & (lengths >= _MIN_WORDS_TO_ABSTAIN)[rows])
-    return rows, (tagged >> _SLOT_BITS).view(np.uint64) << (64 - _ROW_SHIFT + _SLOT_BITS), seats
-
-
-def _simhash(words: np.ndarray, lengths: np.ndarray, blocks: int, block_size: int) -> np.ndarray:
-    """Per line, blocks of bytes in which each bit is the majority's among the hashes of the distinct words.
-
-    One changed word in eight flips a sixth of all bits, which leaves hardly a block intact. So in block b the
-    words of the slots b and b + 1 abstain: wherever a word changes, some block doesn't hear of it.
-    """
-    rows, features, seats = _voters(words, lengths, blocks)
-    seat_count, lanes = 2 * blocks + 2, -(-blocks * block_size // 8)
-    heard = np.abs(np.arange(seat_count)[:, None] - 2 * np.arange(blocks) - 2) > 1
-    masks = np.pad(np.repeat(heard, block_size, axis=1), ((0, 0), (0, -blocks * block_size % 8))) * np.uint8(255)
-    seated = np.bincount(rows * seat_count + seats, minlength=len(lengths) * seat_count).reshape(-1, seat_count)
-    voters = seated.sum(axis=1)
-
-    # A 64-bit sum counts eight bit positions at once, as long as it has at most 255 terms.
-    owner, step = expand(-(-voters // 255))
-    starts = offsets_of(voters)[owner] + 255 * step
-    counts = np.zeros((len(starts), lanes, 8, 8), np.uint8)
-    for lane, mask in enumerate(masks.view(np.uint64).T):
-        bits = mix(features + np.uint64(lane)) & mask.take(seats)
-        for shift in range(8):
-            counts[:, lane, :, shift] = np.add.reduceat(bits & _ONE_PER_BYTE, starts).view(np.uint8).reshape(-1, 8)
-            bits >>= 1
-    counts = counts.reshape(-1, 64 * lanes)[:, : 8 * blocks * block_size].reshape(-1, blocks, 8 * block_size)
-    votes = np.zeros((len(lengths), blocks, 8 * block_size), np.int32)
-    votes[owner[step == 0]] = counts[step == 0]
-    np.add.at(votes, owner[step > 0], counts[step > 0])
-    return np.packbits(votes > (seated @ heard // 2).astype(np.int32)[:, :, None], axis=2)
-
-
-def fingerprints(lines: pa.Array, blocks: int, block_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per line: its number of words, a hash of its normalised text, and its SimHash as blocks of bytes."""
-    words, offsets = word_hashes(_folded(lines), _IN_WORD)
-    lengths = np.diff(offsets)
-    digests = row_sums(mix(words + expand(lengths)[1].view(np.uint64) * GOLDEN), offsets).view(np.int64)
-    return lengths, digests, _simhash(words, lengths, blocks, block_size)
-
-
-def _spellings(
-    lines: pa.Array, words: np.ndarray, blocks: int, block_size: int, similarity: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """Flags for the lines of few words that are long enough to be alike after an edit, and their character blocks."""
-    short, slack = (words > 0) & (words <= _MIN_WORDS_TO_ABSTAIN), 1 - similarity
-    plain = normalised(lines.filter(short))
-    editable = (pc.utf8_length(plain).to_numpy().astype(np.int64) + 1) * slack.numerator >= slack.denominator
-    short[short] = editable
-    return short, spelling_simhashes(plain.filter(editable), blocks, 8 * block_size)
-
-
-def _fingerprint_lines(
-    batches: Iterator[pa.RecordBatch], blocks: int, block_size: int, similarity: Fraction
-) -> Iterator[pa.RecordBatch]:
-    size = blocks * block_size
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for documents in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         split = pc.split_pattern(documents["text"], "\n")
         lines, (rows, numbers) = split.flatten(), expand(pc.list_value_length(split).to_numpy())
         for part in text_slices(lines):
-            words, digests, simhashes = fingerprints(lines[part], blocks, block_size)
-            short, spellings = _spellings(lines[part], words, blocks, block_size, similarity)
-            worded = words > 0
-            found = {
-                "key": documents["key"].take(rows[part]),
-                "line_no": numbers[part].astype(np.int32),
-                "digest": pa.array(digests, mask=~worded),
-                "simhash": pa.array(simhashes.ravel().view(f"S{size}"), pa.binary(size), ~worded).cast(pa.binary()),
-                "spelling": list_array(spellings.ravel(), offsets_of(short) * spellings.shape[1]),
-            }
-            yield pa.record_batch(found)
-
-
-def _edit_matcher(lines: pa.Array, blocks: int, block_size: int, similarity: Fraction) -> Callable:
-    words, _, simhashes = fingerprints(lines, blocks, block_size)
-    short, spellings = _spellings(lines, words, blocks, block_size, similarity)
-    spelling_of, padded = np.cumsum(short) - 1, np.pad(simhashes, ((0, 0), (0, 0), (0, 8 - block_size)))
-    block_values, comparer = padded.view(np.uint64)[:, :, 0], EditComparer(normalised(lines))
-    slack, a_quarter_of_the_bits = 1 - similarity, 2 * blocks * block_size
-
-    def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        differing = np.bitwise_count(block_values[left] ^ block_values[right])
-        close = (differing == 0).any(axis=1) & (differing.sum(axis=1) <= a_quarter_of_the_bits)
-        spelt = short[left] & short[right]
-        close[spelt] |= (spellings[spelling_of[left[spelt]]] == spellings[spelling_of[right[spelt]]]).any(axis=1)
-        left, right = left[close], right[close]
-        longer = np.maximum(comparer.lengths[left], comparer.lengths[right])
-        close[close] = comparer.within(left, right, longer * slack.numerator // slack.denominator)
-        return close
-
-    return alike
+            places = {"key": documents["key"].take(rows[part]), "line_no": numbers[part].astype(np.int32)}
+            yield pa.record_batch({**places, "text": normalised(lines[part])})
+
+
+def _wordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The normalised lines, once for each slice that has them, so that a common line floods no tile."""
+    for lines in _numbered_lines(batches):
+        yield pa.record_batch({"text": lines["text"].unique()})
+
+
+def _grade(length: Column) -> Column:
+    """A narrow range of lengths. There are fewer than 4,000 of them, whatever the corpus."""
+    return F.floor(F.log2(length) * _GRADES_PER_DOUBLING)
+
+
+def _routes(grades: list[Row], similarity: Fraction, block_bytes: int) -> tuple[list[dict], int]:
+    """The tiles that the lines of each grade go to, and the number of all tiles.
+
+    Neighbouring grades form a band of about one block, and a heavier grade is dealt into several ``blocks``. Each
+    block meets all lines that are short enough and long enough to be like one of its own, in bounded ``shares``.
+    """
+    bands, room = [], 0
+    for grade in sorted(grades):
+        if grade["weight"] > room:
+            bands.append([])
+            room = block_bytes
+        bands[-1].append(grade)
+        room -= grade["weight"]
+
+    routes, tiles = [], 0
+    for band in bands:
+        shortest = band[0]["shortest"] - edit_limit(band[0]["shortest"], similarity)
+        met = [grade for grade in grades if grade["longest"] >= shortest and grade["grade"] <= band[-1]["grade"]]
+        blocks = -(-sum(grade["weight"] for grade in band) // block_bytes)
+        shares = -(-sum(grade["weight"] for grade in met) // (_PROBING_BLOCKS * block_bytes))
+        layout = {"first_tile": tiles, "blocks": blocks, "shares": shares}
+        routes += [{"grade": grade["grade"], "own": grade["grade"] >= band[0]["grade"], **layout} for grade in met]
+        tiles += blocks * shares
+    return routes, tiles
+
+
+def _in_tiles(lines: DataFrame, routes: list[dict]) -> DataFrame:
+    """Each line in the tiles of its block, where it is ``indexed``, and of its share, where it is ``probing``."""
+    table = lines.sparkSession.range(1).select(F.inline(literal_array(routes, _ROUTE)))
+    routed = lines.withColumn("grade", _grade(F.length("text"))).join(F.broadcast(table), "grade")
+    blocks, shares, tile = F.col("blocks"), F.col("shares"), F.col("tile")
+    block, share = F.pmod(F.hash("node"), blocks), F.pmod(F.hash("node", "node"), shares)
+    of_block = F.when(F.col("own"), F.sequence(block * shares, (block + 1) * shares - 1)).otherwise(F.array())
+    of_share = F.sequence(share, blocks * shares - 1, shares)
+    return routed.withColumn("tile", F.explode(F.array_union(of_block, of_share))).select(
+        "node",
+        "text",
+        F.array_contains(of_block, tile).alias("indexed"),
+        F.array_contains(of_share, tile).alias("probing"),
+        (F.col("first_tile") + tile).alias("tile"),
+    )
+
+
+def _connect(tile: pa.RecordBatch, similarity: Fraction) -> np.ndarray:
+    return similar_roots(tile["text"], np.array(tile["indexed"], bool), np.array(tile["probing"], bool), similarity)
 
 
 def _rebuilt(text_column: str, found: Column) -> dict[str, Column]:
@@ -167,49 +120,46 @@ def _rebuilt(text_column: str, found: Column) -> dict[str, Column]:
 def remove_repeated_lines(
     documents: DataFrame,
     similarity: float = 0.9,
-    blocks: int = 12,
-    block_bits: int = 32,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """All documents with their repeated lines taken out of the text, plus ``n_lines`` and ``n_removed_lines``.
 
-    Lines are compared in their :func:`normalised` form, and equal ones are always one group. Others are
-    candidates if their SimHashes agree in one of the ``blocks`` and in three quarters of all bits. By the
-    pigeonhole principle that holds for every pair that differs in fewer bits than there are blocks, and by
-    chance for many more. Candidates are linked if 1 - edits / the longer length reaches ``similarity``. Of each
-    connected group the first line by id and position stays, as it was written.
+    Lines are compared in their :func:`normalised` form, and equal ones are always one group. Others are linked
+    if 1 - edits / the longer length reaches ``similarity``. Every such pair is found, wherever its edits lie. Of
+    each connected group the first line by id and position stays, as it was written.
 
-    Lines of five words or more that differ in one word share a block for sure. Lines of up to five words also
-    have SimHashes of their characters, of which one is equal after any one edit. With edits in several places it is
-    a matter of chance. More or narrower blocks find more; keep ``block_bits`` above log2 of the number of lines.
+    Lines of like length meet in tiles, each of which indexes about ``block_bytes`` characters at most. The result
+    is the same for any size. The number of tiles grows with the square of the text in lines of like length.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines, a text that loses
     all lines becomes empty, and lines of any length count in full. A null id comes before all others. Rows
     with the same id and text are one document and get the same result; different texts under one id are
     ordered by their hash. Columns named like the two counts are replaced, and no rows give no rows.
     """
-    if block_bits not in range(8, 65, 8) or blocks not in range(1, 1 << _SLOT_BITS):
-        raise ValueError("give 1 to 255 blocks of 8 to 64 bits, in whole bytes")
-    block_size, key = block_bits // 8, document_key(id_column, text_column)
-    likeness = {"blocks": blocks, "block_size": block_size, "similarity": Fraction(similarity).limit_denominator()}
-    matcher = partial(_edit_matcher, **likeness)
+    likeness, key = Fraction(similarity).limit_denominator(), document_key(id_column, text_column)
+    if not 0 < likeness <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
     texts = documents.where(F.col(text_column).isNotNull())
     texts = texts.select(key.alias("key"), F.make_valid_utf8(text_column).alias("text"))
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, {_LINE_FIELDS}"
-    node, first = F.xxhash64("key", "line_no"), F.min(F.struct("key", "line_no")).alias("first")
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, line_no int, text string"
+    length, first = F.col("length"), F.min(F.struct("key", "line_no")).alias("first")
+    wording = {"node": F.xxhash64("text"), "length": F.length("text").cast("bigint")}
+    editable = (length > 0) & ((length + 1) * (1 - likeness).numerator >= (1 - likeness).denominator)
 
     with Scratch(documents.sparkSession) as scratch:
-        lines = texts.mapInArrow(partial(_fingerprint_lines, **likeness), schema)
-        equal_lines = lines.groupBy(F.coalesce("digest", node), "simhash", "spelling").agg(first)
-        distinct = scratch.materialize(equal_lines.select("first.*", "simhash", "spelling")).withColumn("node", node)
-
-        parts = [F.xxhash64(F.lit(at), F.substring("simhash", at * block_size + 1, block_size)) for at in range(blocks)]
-        keys = F.concat(F.array(*parts), F.transform("spelling", lambda block, at: F.xxhash64(at, block)))
-        buckets = distinct.dropna(subset="simhash").select("node", F.explode(keys).alias("bucket"))
-        written = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        groups = linked_groups(buckets, written.select(node.alias("node"), "text"), matcher, scratch, block_bytes)
+        lines = texts.mapInArrow(_numbered_lines, schema).withColumns(wording)
+        node = F.when(length > 0, F.col("node")).otherwise(F.xxhash64("key", "line_no")).alias("node")
+        distinct = scratch.materialize(lines.groupBy(node, "length").agg(first).select("first.*", "node", "length"))
+
+        sizes = F.min(length).alias("shortest"), F.max(length).alias("longest")
+        graded = distinct.where(editable).groupBy(_grade(length).alias("grade"))
+        grades = graded.agg(*sizes, F.sum(length + _LINE_OVERHEAD_BYTES).alias("weight")).collect()
+        per_core = sum(grade["weight"] for grade in grades) // documents.sparkSession.sparkContext.defaultParallelism
+        routes, tiles = _routes(grades, likeness, min(block_bytes, max(per_core, SLICE_BYTES)))
+        worded = texts.mapInArrow(_wordings, "text string").withColumns(wording).where(editable)
+        groups = groups_in_tiles(_in_tiles(worded, routes), tiles, partial(_connect, similarity=likeness), scratch)
 
         staying = distinct.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
         kept = staying.select("first.*").groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))

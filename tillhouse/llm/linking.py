@@ -37,7 +37,7 @@ _LINKS_PER_TASK = 1_000_000
 _LINK_SCHEMA = "a bigint, b bigint"
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: afterwards each entry of ``roots`` is the lowest of its set."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
@@ -82,7 +82,7 @@ def _link_tiles(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator
             right, labels = left + gap + step, roots[components]
             apart = np.flatnonzero(labels[left] != labels[right])
             linked = apart[alike(left[apart], right[apart])]
-            roots = _unite(roots, labels[left[linked]], labels[right[linked]])
+            roots = unite(roots, labels[left[linked]], labels[right[linked]])
             gap += gaps
         yield _links(names, roots)
 
@@ -96,7 +96,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count += len(batch)
         ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in share])
         names, nodes = np.unique(ends, return_inverse=True)
-        yield _links(names, _unite(np.arange(len(names)), nodes[:count], nodes[count:]))
+        yield _links(names, unite(np.arange(len(names)), nodes[:count], nodes[count:]))
 
 
 def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -147,6 +147,24 @@ def _remaining_tiles(members: DataFrame, block_bytes: int, scratch: Scratch) ->
     return blocked.join(meetings.select("block", tile.alias("tile")), "block")
 
 
+def groups_in_tiles(
+    tiled: DataFrame, tiles: int, connect: Callable[[pa.RecordBatch], np.ndarray], scratch: Scratch
+) -> DataFrame:
+    """As :func:`linked_groups`, for rows of ``node`` and ``text`` whose ``tile`` is given, as a number below ``tiles``.
+
+    ``connect`` gets one row for each node of a tile, and returns the lowest position that each is connected to.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            names, firsts = np.unique(rows["node"].to_numpy(), return_index=True)
+            rows = rows.take(firsts)
+            yield _links(names, connect(rows))
+
+    links = tiled.repartitionById(max(tiles, 1), "tile").mapInArrow(link, _LINK_SCHEMA)
+    return _components(scratch.materialize(links), scratch)
+
+
 def linked_groups(
     buckets: DataFrame,
     texts: DataFrame,
