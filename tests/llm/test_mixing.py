@@ -86,9 +86,24 @@ def test_no_rows_give_no_rows(spark):
     assert mix_sources(nothing, *capped_weights(nothing)).collect() == []
 
 
-def test_a_large_source_is_capped_and_tiny_ones_are_pooled(spark):
-    documents = sources_of(spark, {"hot": 296, None: 60, "b": 40, "x": 1, "y": 3})
-    assert capped_weights(documents, min_share=0.01) == ({"hot": 25, None: 15, "b": 10}, 1)
+def test_a_large_source_is_capped_at_the_mean_of_all_sources(spark):
+    quotas, others = capped_weights(sources_of(spark, {"hot": 296, None: 60, "b": 40, "x": 1, "y": 3}))
+    assert (dict(quotas.collect()), others) == ({"hot": 21, None: 15, "b": 10, "x": 1, "y": 1}, 0)
+
+
+def test_a_thousand_small_sources_keep_their_documents_and_their_own_windows(spark):
+    sizes = {"hot": 6600, None: 200, **{f"s{number}": 8 + number % 5 for number in range(1000)}}
+    documents = sources_of(spark, sizes)
+    for cap, most in ((1, 17), (10, 168)):
+        mixed = mix_sources(documents, *capped_weights(documents, cap, block_size=1), block_size=1)
+        rows = sorted(mixed.where("selected").collect(), key=lambda row: row["position"])
+        quotas, given = {source: min(size, most) for source, size in sizes.items()}, Counter()
+        assert Counter(row["source"] for row in rows) == quotas
+        for slot, row in enumerate(rows):
+            block, share = given[row["source"]], Fraction(quotas[row["source"]], len(rows))
+            assert (row["block"], row["target_weight"]) == (block, float(share))
+            assert block // share == row["release"] <= row["slot"] == slot < row["deadline"] == -((block + 1) // -share)
+            given[row["source"]] += 1
 
 
 def test_a_stray_document_does_not_end_a_mix_of_many_periods(spark):

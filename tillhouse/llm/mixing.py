@@ -8,11 +8,16 @@ the mix each source is less than one block away from its share.
 Weights are whole turns per period, after which the schedule repeats. One period is scheduled, in frames that
 don't wait for each other, and every block finds its slot from that by a join. All of it is built-in
 DataFrame functions.
+
+The schedule has a lane for each source. Only in a table of quotas, which may list any number of sources, do n small
+ones of equal quota share a lane of n times their weight and take its blocks in turn. The lane's blocks kn to
+kn + n - 1 all lie in the window of each member's block k, so the bound holds for every one of them.
 """
 
 import math
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,29 +33,24 @@ MIN_SHARE = Fraction(1, 4096)
 _RATIO_PRECISION = 10**12
 _MAX_PERIOD = 10**17
 _FRAME_SLOTS = 512
+_OWN_LANES = 256
+_LANE = "struct<group:bigint,seats:bigint,lane:int>"
 _BUCKETS_PER_TASK = 4
 _RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
 
 def capped_weights(
-    documents: DataFrame,
-    cap: float = 1.0,
-    min_share: float = 1 / 256,
-    block_size: int = BLOCK_SIZE,
-    source_column: str = "source",
-) -> tuple[dict[Hashable, int], int]:
+    documents: DataFrame, cap: float = 1.0, block_size: int = BLOCK_SIZE, source_column: str = "source"
+) -> tuple[DataFrame, int]:
     """Weights that keep all blocks of each source, but at most ``cap`` times the mean source's.
 
-    Returns the weights by source and one for all others: the sources below ``min_share`` of the documents
-    count as one. So at most 1 / ``min_share`` + 1 rows are gathered, however many sources there are.
+    Returns ``weights`` and ``others`` for :func:`mix_sources`: a table of every ``source`` with its ``quota`` of
+    blocks, and 0, since no source is left out. The table is never gathered, however many sources there are.
     """
-    counts = documents.groupBy(F.col(source_column).alias("source")).count()
-    large = F.col("count") >= min_share * overall(counts, F.sum("count"))
-    pooled = counts.select(large.alias("named"), F.when(large, F.col("source")).alias("source"), "count")
-    sizes = pooled.groupBy("named", "source").agg(F.ceil(F.sum("count") / block_size)).collect()
-    most = math.ceil(cap * sum(size for *_, size in sizes) / max(len(sizes), 1))
-    weights = {source: min(size, most) for named, source, size in sizes if named}
-    return weights, sum(min(size, most) for named, _, size in sizes if not named)
+    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+    sizes = materialize(documents.groupBy(F.col(source_column).alias("source")).agg(blocks))
+    most = overall(sizes, F.ceil(F.try_divide(cap * F.sum("blocks"), F.count("*"))))
+    return sizes.select("source", F.least("blocks", most).alias("quota")), 0
 
 
 def turns_per_period(weights: Sequence[float]) -> list[int]:
@@ -135,26 +135,88 @@ def _first_slots(spark: SparkSession, turns: Sequence[int], count: int) -> DataF
     return filled.where(offset >= F.col("id")).select("chosen.lane", "chosen.turn", offset.alias("offset"))
 
 
-def _scheduled(blocks: DataFrame, turns: Sequence[int], counts: Sequence[int]) -> DataFrame:
-    """Add the window and the slot of each ``lane`` and ``block``, given the ``counts`` of blocks per lane."""
-    period, block, quota = sum(turns), F.col("block"), F.get(literal_array(turns, "bigint"), F.col("lane"))
-    last_deadline = max((-(-count * period // own) for count, own in zip(counts, turns)), default=0)
-    schedule = materialize(_first_slots(blocks.sparkSession, turns, min(period, last_deadline)))
+def _scheduled(blocks: DataFrame, turns: Sequence[int], slots: int) -> DataFrame:
+    """Add the window and the slot of each ``block``, whose source has one ``seat`` of the ``seats`` in its ``lane``.
+
+    Only the first ``slots`` of a period are scheduled.
+    """
+    period, own = sum(turns), F.get(literal_array(turns, "bigint"), F.col("lane"))
+    first = F.col("block") * F.col("seats")
+    in_lane = first + F.col("seat")
+    schedule = materialize(_first_slots(blocks.sparkSession, turns, min(period, slots)))
     # Documents without a lane match nothing, and their draws spread them over the join's partitions.
-    placed = blocks.withColumn("turn", F.coalesce(block % quota, "draw")).join(schedule, ["lane", "turn"], "left")
+    placed = blocks.withColumn("turn", F.coalesce(in_lane % own, "draw")).join(schedule, ["lane", "turn"], "left")
     return placed.withColumns(
         {
-            "target_weight": F.try_divide(quota, F.lit(period)),
-            "release": _release(block, quota, period),
-            "deadline": _deadline(block, quota, period),
-            "slot": _whole_quotient(block, quota) * period + F.col("offset"),
+            "target_weight": F.try_divide(own / F.col("seats"), F.lit(period)),
+            "release": _release(first, own, period),
+            "deadline": _deadline(first + F.col("seats") - 1, own, period),
+            "slot": _whole_quotient(in_lane, own) * period + F.col("offset"),
         }
     )
 
 
+def _in_blocks(rows: DataFrame, totals: DataFrame, block_size: int) -> DataFrame:
+    """Add each row's ``start`` in its ``entry``, the columns of its bucket's ``totals``, and its ``block``."""
+    earlier_buckets = F.sum("total").over(Window.partitionBy("entry").orderBy("bucket")) - F.col("total")
+    in_bucket = Window.partitionBy("entry", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
+    starts = totals.withColumn("earlier", earlier_buckets).hint("shuffle_hash")
+    start = F.col("earlier") + F.sum("size").over(in_bucket) - F.col("size")
+    block = F.when(F.col("lane").isNotNull(), _whole_quotient(F.col("start"), block_size))
+    return rows.join(starts, ["entry", "bucket"]).withColumn("start", start).withColumn("block", block)
+
+
+def _at_weights(rows: DataFrame, totals: DataFrame, wanted: Sequence[float], block_size: int) -> DataFrame:
+    """Schedule rows whose ``entry`` is the number of their weight, and select until the first has run out."""
+    amounts = dict(totals.groupBy("entry").agg(F.sum("total")).collect())
+    entries = [entry for entry in sorted(amounts) if wanted[entry] > 0]
+    turns = turns_per_period([wanted[entry] for entry in entries])
+    blocks = [-(-amounts[entry] // block_size) for entry in entries]
+    end_of_mix = _slot_count(blocks, [wanted[entry] for entry in entries], turns)
+    last_deadline = max((-(-count * sum(turns) // own) for count, own in zip(blocks, turns)), default=0)
+
+    lanes = literal_array([entries.index(entry) if entry in entries else None for entry in range(len(wanted))], "int")
+    seated = totals.withColumns({"lane": lanes[F.col("entry")], "seat": F.lit(0), "seats": F.lit(1)})
+    placed = _scheduled(_in_blocks(rows, seated, block_size), turns, last_deadline)
+    return placed.withColumn("selected", F.col("slot") < end_of_mix)
+
+
+def _at_quotas(rows: DataFrame, totals: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
+    """Schedule rows whose ``entry`` holds their source, and select each source's quota.
+
+    One row per lane is gathered. A mix of n blocks has fewer different quotas than the square root of 2n.
+    """
+    quota = F.col("quota").cast("bigint")
+    listed = quotas.where(quota > 0).select(F.struct("source").alias("entry"), quota.alias("quota"))
+    present = materialize(listed.join(totals, "entry", "left_semi"))
+    large = _OWN_LANES * quota >= overall(present, F.sum("quota"))
+    digest = F.shiftrightunsigned(F.xxhash64("entry"), 1)
+    grouped = present.withColumns({"group": F.when(large, digest).otherwise(-quota), "row": F.shiftright(digest, 55)})
+    grouped = materialize(grouped)
+    sizes = F.count("*").alias("seats"), F.sum("quota").alias("blocks")
+    groups = grouped.groupBy("group").agg(F.min("entry.source").alias("name"), *sizes).collect()
+    groups.sort(key=lambda group: (group["group"] < 0, str(group["name"]), group["group"]))
+
+    least = math.ceil(MIN_SHARE * sum(group["blocks"] for group in groups))
+    raised = [max(group["blocks"], least) for group in groups]
+    common = math.gcd(*raised)
+    turns = [blocks // common for blocks in raised]
+    lanes = [{"group": group["group"], "seats": group["seats"], "lane": lane} for lane, group in enumerate(groups)]
+    lanes = rows.sparkSession.range(1).select(F.inline(literal_array(lanes, _LANE)))
+
+    # A lane's sources sit in rows by their hash, so no window holds them all.
+    earlier_rows = F.sum("count").over(Window.partitionBy("group").orderBy("row")) - F.col("count")
+    starts = grouped.groupBy("group", "row").count().withColumn("first", earlier_rows)
+    seat = F.col("first") + F.row_number().over(Window.partitionBy("group", "row").orderBy("entry")) - 1
+    members = grouped.join(starts, ["group", "row"]).withColumn("seat", seat).join(F.broadcast(lanes), "group")
+    members = members.select("entry", "quota", "lane", "seats", "seat")
+    placed = _scheduled(_in_blocks(rows, totals.join(members, "entry", "left"), block_size), turns, sum(turns))
+    return placed.withColumn("selected", F.col("block") < quota)
+
+
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[Hashable, float],
+    weights: Mapping[Hashable, float] | DataFrame,
     others: float = 0,
     block_size: int = BLOCK_SIZE,
     size_column: str | None = None,
@@ -167,6 +229,9 @@ def mix_sources(
     Also adds ``target_weight`` and the document's ``block`` with its ``release``, ``deadline`` and ``slot``. The
     mix ends when the first source has run out. Later documents keep their places but aren't selected.
 
+    ``weights`` may also be a table with one row for each ``source`` and its ``quota`` of blocks, as
+    :func:`capped_weights` gives. Then each source's blocks are selected up to its quota, and ``others`` must be 0.
+
     A block is ``block_size`` documents, and a source's last one may be short. With a ``size_column``, such
     as a number of tokens, blocks and weights are in that unit, and a document belongs to the block in which
     it begins; a size that is null or below 1 counts as 1.
@@ -176,20 +241,26 @@ def mix_sources(
 
     Null is a source like any other. All sources that ``weights`` doesn't name share the weight ``others``.
     A source without documents is left out of the ratio. Documents of weight 0 have nulls and aren't selected.
-    Equal deadlines go to the source whose name sorts first. Rows with an equal or null id take neighbouring
-    places in their source. Texts are not read, a column named like a result is replaced, and no rows give
-    no rows.
+    Equal deadlines go to the source whose name sorts first, and to shared lanes last. Rows with an equal or null id
+    take neighbouring places in their source. Texts are not read, a column named like a result is replaced, and no
+    rows give no rows.
     """
-    sources = sorted(weights, key=str)
-    wanted = [*(weights[source] for source in sources), others]
-    if len(sources) >= 1 / MIN_SHARE or min(wanted) < 0 or block_size < 1:
-        raise ValueError(f"give fewer than {1 / MIN_SHARE} weights, none negative, and a positive block size")
-    names = literal_array([[source] for source in sources], f"array<{dict(documents.dtypes)[source_column]}>")
-    listed = F.array_position(names, F.array(source_column))
+    if isinstance(weights, DataFrame):
+        if others or block_size < 1:
+            raise ValueError("with a table of quotas, give no weight for others, and a positive block size")
+        entry, place = F.struct(F.col(source_column).alias("source")), partial(_at_quotas, quotas=weights)
+    else:
+        sources = sorted(weights, key=str)
+        wanted = [*(weights[source] for source in sources), others]
+        if len(sources) >= 1 / MIN_SHARE or min(wanted) < 0 or block_size < 1:
+            raise ValueError(f"give fewer than {1 / MIN_SHARE} weights, none negative, and a positive block size")
+        names = literal_array([[source] for source in sources], f"array<{dict(documents.dtypes)[source_column]}>")
+        listed = F.array_position(names, F.array(source_column))
+        entry, place = F.pmod(listed - 1, F.lit(len(wanted))).cast("int"), partial(_at_weights, wanted=wanted)
     draw = F.xxhash64(id_column, F.lit(seed))
     rows = documents.select(
         F.struct(*(documents[f"`{name}`"] for name in documents.drop(*_RESULTS).columns)).alias("document"),
-        F.pmod(listed - 1, F.lit(len(wanted))).cast("int").alias("entry"),
+        entry.alias("entry"),
         draw.alias("draw"),
         F.greatest(F.col(size_column) if size_column else F.lit(1), F.lit(1)).cast("bigint").alias("size"),
     )
@@ -198,23 +269,6 @@ def mix_sources(
     buckets = _BUCKETS_PER_TASK * shuffle_partitions(documents.sparkSession)
     rows = rows.withColumn("bucket", F.shiftright(F.shiftright("draw", 32) * buckets, 32))
     totals = materialize(rows.groupBy("entry", "bucket").agg(F.sum("size").alias("total")))
-    amounts = dict(totals.groupBy("entry").agg(F.sum("total")).collect())
-    entries = [entry for entry in sorted(amounts) if wanted[entry] > 0]
-    turns = turns_per_period([wanted[entry] for entry in entries])
-    blocks = [-(-amounts[entry] // block_size) for entry in entries]
-    end_of_mix = _slot_count(blocks, [wanted[entry] for entry in entries], turns)
-
-    earlier_buckets = F.sum("total").over(Window.partitionBy("entry").orderBy("bucket")) - F.col("total")
-    in_bucket = Window.partitionBy("entry", "bucket").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
-    starts = totals.withColumn("earlier", earlier_buckets).hint("shuffle_hash")
-    start = F.col("earlier") + F.sum("size").over(in_bucket) - F.col("size")
-    lanes = literal_array([entries.index(entry) if entry in entries else None for entry in range(len(wanted))], "int")
-    ordered = rows.join(starts, ["entry", "bucket"]).withColumns({"start": start, "lane": lanes[F.col("entry")]})
-    block = F.when(F.col("lane").isNotNull(), _whole_quotient(F.col("start"), block_size))
-    placed = _scheduled(ordered.withColumn("block", block), turns, blocks).withColumns(
-        {
-            "position": F.col("slot") * block_size + F.col("start") % block_size,
-            "selected": F.coalesce(F.col("slot") < end_of_mix, F.lit(False)),
-        }
-    )
+    position, selected = F.col("slot") * block_size + F.col("start") % block_size, F.coalesce("selected", F.lit(False))
+    placed = place(rows, totals, block_size=block_size).withColumns({"position": position, "selected": selected})
     return placed.select("document.*", *_RESULTS)
