@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import pairwise
@@ -54,6 +55,27 @@ def test_edit_distances_match_the_full_table():
     assert not comparer.within(right, left, distances - 1).any()
 
 
+def test_bit_vectors_match_the_full_table(monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.edit_distance._COLUMNS_PER_CELL", 1 << 30)
+    generator = random.Random(2)
+    texts = ["".join(generator.choices("ab😀\0", k=size)) for size in (1, 5, 63, 64, 65, 127, 128, 129, 200, 400)]
+    texts += [mistyped(prose(1, 40), seed, 5 * seed) for seed in range(12)]
+    texts += [f"{prose(2, 5)} {prose(seed, 3 * seed)} {prose(3, 10)}" for seed in range(4, 12)]
+    left, right = np.triu_indices(len(texts), 1)
+    distances = np.array([levenshtein(texts[one], texts[other]) for one, other in zip(left, right)])
+    comparer = EditComparer(pa.array(texts))
+    for limits in (distances, distances - 1, distances // 3, distances + 7):
+        assert comparer.within(left, right, limits).tolist() == (distances <= limits).tolist()
+
+
+def test_lines_that_share_a_long_refrain_are_told_apart_quickly():
+    lines = [prose(seed, 60)[:280] + " la di" * 300 for seed in range(200)]
+    lines += [mistyped(line, seed, 100) for seed, line in enumerate(lines[:8])]
+    started = time.process_time()
+    assert roots_of(lines) == [*range(200), *range(8)]
+    assert time.process_time() - started < 20
+
+
 def test_case_punctuation_and_spacing_are_normalised_away(spark):
     lines = pa.array(["  «Ça va,\tMONDE» — 42!\r", "ça va monde 42", "monde va ça 42", "-- … --"])
     assert normalised(lines).to_pylist() == ["ça va monde 42", "ça va monde 42", "monde va ça 42", ""]
