@@ -16,7 +16,8 @@ from tillhouse.functions.money import TOTAL, sales_measures
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, FACTS, SALES, Dimension, Entity, Fact
 from tillhouse.model.tables import STAGING_TABLES, derived_table
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import HotKeys
+from tillhouse.operators.sizes import summary_tasks
+from tillhouse.operators.skew import HotKeys, summarise
 from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
 from tillhouse.plans.loading.clock import run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions, with_reasons
@@ -189,8 +190,9 @@ def load_and_report_turnover(
     publish_dimensions(warehouse, DIMENSIONS, None, run_time)
     new_sales = publish_facts(warehouse, SALES, warehouse.read(SALES.staging), run_time)
 
-    groups = ["store_name", "product_name", "year_month"]
-    sales = Star(spark, warehouse.location).attach(old_sales.unionByName(new_sales), *groups, "cost", "price")
+    star, groups = Star(spark, warehouse.location), ["store_name", "product_name", "year_month"]
+    sales = star.attach_priced(old_sales.unionByName(new_sales), "store_name", "year_month")
+    tasks, probe = summary_tasks(star.sales), star.hot_groups(groups)
     report = warehouse.table(MONTHLY_TURNOVER)
-    report.overwrite(sales.groupBy(groups).agg(*sales_measures()))
+    report.overwrite(summarise(sales, groups, lambda rows: rows.groupBy(groups).agg(*sales_measures()), tasks, probe))
     return report.read()

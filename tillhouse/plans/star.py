@@ -13,7 +13,10 @@ from tillhouse.operators.skew import HotKeys, lookup
 from tillhouse.sources.warehouse import Warehouse
 
 STORE_PRODUCT = ["store_id", "product_id"]
+PRICED_PRODUCT = ["product_name", "cost", "price"]
 
+# The share of the sales that is joined for a probe. It steers plans and has no bearing on any result.
+_PROBED_SHARE = 0.1
 _DIMENSIONS = {
     "store_id": ("stores", ("store_name", "city", "location")),
     "date_key": ("calendar", ("day", "year", "month_no", "month_name", "year_month", "week", "year_week")),
@@ -66,6 +69,10 @@ class Star:
             facts = lookup(facts, dimension, key, probe=probe)
         return facts
 
+    def attach_priced(self, facts: DataFrame, *attributes: str) -> DataFrame:
+        """As :meth:`attach`, after the product's name and amounts: their join may shuffle, so it gets narrow rows."""
+        return self.attach(self.attach(facts, *PRICED_PRODUCT), *attributes)
+
     def attach_to_totals(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
         """Add attributes to totals per product, in which a best seller has no more rows than any other."""
         for key, dimension in self._dimensions(attributes):
@@ -84,6 +91,10 @@ class Star:
         """The sales to which the calendar gives a ``day``."""
         return self.sales_with("day", *attributes).where(F.col("day").isNotNull())
 
+    def hot_groups(self, attributes: Sequence[str]) -> HotKeys:
+        """A probe of the sales by these attributes, in which namesakes count together."""
+        return HotKeys(self.attach_to_totals(self.sales.sample(_PROBED_SHARE, seed=1), *attributes), attributes)
+
     def last_sale_day(self) -> Column:
         """The chain's latest day with a sale. Finding it reads one column of the sales."""
         return overall(self.dated_sales(), F.max("day"))
