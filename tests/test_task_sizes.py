@@ -58,3 +58,10 @@ def test_the_monthly_report_is_summed_in_bounded_tasks(spark, lopsided):
     report = writes.call_args.args[1]
     report.collect()
     assert_bounded_tasks(report)
+
+
+def test_a_sale_is_shuffled_once_for_all_four_grains(spark, lopsided):
+    report = assert_matches_sql(spark, sales.sales_by_period, lopsided)
+    sold = spark.read.parquet(f"{lopsided}/fact_sales.parquet").count()
+    assert sum(rows for rows, _ in shuffles(report)) < 0.6 * sold
+    assert_bounded_tasks(report)

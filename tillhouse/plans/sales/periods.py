@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import checked_grain
 from tillhouse.functions.money import TOTAL, costs, exact_quotient, ratio, sales_measures, total, turnover
-from tillhouse.plans.star import STORE_PRODUCT, Star
+from tillhouse.operators.sizes import summary_tasks
+from tillhouse.operators.skew import summarise
+from tillhouse.plans.star import Star
 
 _NAMES = ["store_name", "product_name"]
 _PERIODS = {"year": "year", "month": "year_month", "week": "year_week", "day": "day"}
@@ -67,10 +69,15 @@ def sales_by_period(spark: SparkSession, location: str, *, grain: str | None = N
     """
     grains = tuple(_PERIODS) if grain is None else (checked_grain(grain),)
     star = Star(spark, location)
-    dated = star.sales_with(*map(_PERIODS.get, grains)).select(*STORE_PRODUCT, "units_sold", _each_period(grains))
-    sold = dated.groupBy(*STORE_PRODUCT, "grain", "period").agg(F.sum("units_sold").alias("units_sold"))
-    named = star.attach_to_totals(sold, *_NAMES, "cost", "price")
-    return named.groupBy("grain", "period", *_NAMES).agg(*sales_measures())
+
+    def per_period(sales: DataFrame) -> DataFrame:
+        dated = star.attach(sales, *map(_PERIODS.get, grains))
+        periods = dated.select(*_NAMES, "units_sold", "cost", "price", _each_period(grains))
+        return periods.groupBy("grain", "period", *_NAMES).agg(*sales_measures())
+
+    # A sale is shuffled once, and only then repeated for each grain.
+    named = star.attach_priced(star.sales, "store_name")
+    return summarise(named, _NAMES, per_period, summary_tasks(star.sales, len(grains)), star.hot_groups(_NAMES))
 
 
 def avg_period_turnover(spark: SparkSession, location: str) -> DataFrame:
