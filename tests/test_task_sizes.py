@@ -65,3 +65,7 @@ def test_a_sale_is_shuffled_once_for_all_four_grains(spark, lopsided):
     sold = spark.read.parquet(f"{lopsided}/fact_sales.parquet").count()
     assert sum(rows for rows, _ in shuffles(report)) < 0.6 * sold
     assert_bounded_tasks(report)
+
+
+def test_the_legacy_daily_report_is_summed_in_bounded_tasks(spark, lopsided):
+    assert_bounded_tasks(assert_matches_sql(spark, legacy.turnover_and_costs_literal, lopsided))

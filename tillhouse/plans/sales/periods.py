@@ -13,23 +13,26 @@ from tillhouse.functions.dates import checked_grain
 from tillhouse.functions.money import TOTAL, costs, exact_quotient, ratio, sales_measures, total, turnover
 from tillhouse.operators.sizes import summary_tasks
 from tillhouse.operators.skew import summarise
-from tillhouse.plans.star import Star
+from tillhouse.plans.star import PRICED_PRODUCT, STORE_PRODUCT, Star
 
 _NAMES = ["store_name", "product_name"]
 _PERIODS = {"year": "year", "month": "year_month", "week": "year_week", "day": "day"}
 
 
-def _daily_sales(star: Star, *attributes: str) -> DataFrame:
+def _daily_sales(star: Star, tasks: int | None, *attributes: str) -> DataFrame:
     """``units_sold`` per store, product and day, summed by ids: a narrow shuffle that also flattens hot keys."""
-    sold = star.sales.groupBy("store_id", "product_id", "date_key").agg(F.sum("units_sold").alias("units_sold"))
-    return star.attach_to_totals(sold, *_NAMES, *attributes, "cost", "price")
+    ids, units = [*STORE_PRODUCT, "date_key"], F.sum("units_sold").alias("units_sold")
+    sold = summarise(star.sales, ids, lambda sales: sales.groupBy(ids).agg(units), tasks)
+    return star.attach_to_totals(star.attach_to_totals(sold, *PRICED_PRODUCT), "store_name", *attributes)
 
 
 def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:
     """The sorted measures per day. Namesakes are merged within the range partitions that the sort needs anyway."""
     calendar = ["year", month, "week", "day"]
-    groups = [*_NAMES, *calendar]
-    return _daily_sales(star, *calendar).repartitionByRange(*groups).groupBy(groups).agg(*measures).orderBy(groups)
+    groups, tasks = [*_NAMES, *calendar], summary_tasks(star.sales)
+    days = _daily_sales(star, tasks, *calendar)
+    ranged = days.repartitionByRange(tasks, *groups) if tasks else days.repartitionByRange(*groups)
+    return ranged.groupBy(groups).agg(*measures).orderBy(groups)
 
 
 def daily_units(star: Star) -> DataFrame:
