@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_matches_sql, read_tables, settings, write_tables
+from tests.support import assert_matches_sql, in_order, read_tables, settings, write_tables
 from tillhouse.operators import sizes
 from tillhouse.plans import baskets, legacy, loading, sales
 from tillhouse.sources.table import Table
@@ -69,3 +69,10 @@ def test_a_sale_is_shuffled_once_for_all_four_grains(spark, lopsided):
 
 def test_the_legacy_daily_report_is_summed_in_bounded_tasks(spark, lopsided):
     assert_bounded_tasks(assert_matches_sql(spark, legacy.turnover_and_costs_literal, lopsided))
+
+
+def test_the_daily_report_stays_sorted_across_bounded_tasks(spark, lopsided):
+    report = assert_matches_sql(spark, sales.turnover_and_costs, lopsided)
+    assert_bounded_tasks(report)
+    keys = [tuple(row)[:6] for row in report.collect()]
+    assert keys == in_order(keys)
