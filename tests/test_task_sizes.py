@@ -76,3 +76,7 @@ def test_the_daily_report_stays_sorted_across_bounded_tasks(spark, lopsided):
     assert_bounded_tasks(report)
     keys = [tuple(row)[:6] for row in report.collect()]
     assert keys == in_order(keys)
+
+
+def test_baskets_are_summed_in_bounded_tasks(spark, lopsided):
+    assert_bounded_tasks(assert_matches_sql(spark, baskets.basket_totals, lopsided))

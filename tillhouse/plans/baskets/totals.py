@@ -7,6 +7,8 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import MEAN, exact_quotient, total, turnover
 from tillhouse.model.tables import derived_table
 from tillhouse.operators.quantiles import medians
+from tillhouse.operators.sizes import summary_tasks
+from tillhouse.operators.skew import HotKeys, summarise
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import open_target
@@ -25,17 +27,18 @@ BASKET_SAMPLE = derived_table(
 )
 
 
+def _per_receipt(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("receipt").agg(
+        turnover().alias("basket_turnover"),
+        F.sum("units_sold").alias("total_items"),
+        F.count_distinct("product_id").alias("unique_products_in_basket"),
+    )
+
+
 def receipt_totals(star: Star) -> DataFrame:
     """Turnover, items and different products per receipt number."""
-    return (
-        star.sales_with("price")
-        .groupBy("receipt")
-        .agg(
-            turnover().alias("basket_turnover"),
-            F.sum("units_sold").alias("total_items"),
-            F.count_distinct("product_id").alias("unique_products_in_basket"),
-        )
-    )
+    probe = HotKeys(star.sales, "receipt")
+    return summarise(star.sales_with("price"), "receipt", _per_receipt, summary_tasks(star.sales), probe)
 
 
 def average_basket(baskets: DataFrame, exact_items: bool = False) -> DataFrame:
