@@ -80,3 +80,7 @@ def test_the_daily_report_stays_sorted_across_bounded_tasks(spark, lopsided):
 
 def test_baskets_are_summed_in_bounded_tasks(spark, lopsided):
     assert_bounded_tasks(assert_matches_sql(spark, baskets.basket_totals, lopsided))
+
+
+def test_control_totals_tell_ids_and_keys_apart_in_bounded_tasks(spark, lopsided):
+    assert_bounded_tasks(assert_matches_sql(spark, loading.resume_stopped_load, lopsided))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.model.entities import DIMENSIONS, FACTS, SALES, Fact
 from tillhouse.model.tables import STAGING_TABLES
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sizes import summary_tasks
+from tillhouse.operators.skew import HotKeys, summarise
 from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
 from tillhouse.plans.loading.clock import TRIAL_TIME, run_time_for
 from tillhouse.plans.loading.dimensions import publish_dimensions
@@ -20,21 +22,29 @@ from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.warehouse import Warehouse, open_target
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per fact table and batch: rows, distinct ids, distinct keys (null being one) and the quantity."""
-    return union_all(
-        warehouse.read(entity.table)
+def _batch_totals(facts: DataFrame, entity: Fact) -> DataFrame:
+    """Ids and keys are told apart in a pass each. Two distinct counts in one aggregate would triple its rows."""
+    sums = F.count("*").alias("row_count"), F.sum(entity.quantity).alias("quantity")
+    tasks, probe = summary_tasks(facts), HotKeys(facts, "id", "row_key")
+    ids = summarise(facts, "id", lambda rows: rows.groupBy("row_batch_id", "id").agg(*sums), tasks, probe)
+    keys = summarise(facts, "row_key", lambda rows: rows.select("row_batch_id", "row_key").distinct(), tasks, probe)
+    return (
+        ids.unionByName(keys.select("row_batch_id", F.lit(True).alias("is_key")), allowMissingColumns=True)
         .groupBy(F.lit(entity.table.name).alias("table_name"), "row_batch_id")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            (F.count_distinct("row_key") + F.max(F.isnull("row_key").cast("int"))).alias("distinct_keys"),
-            F.sum(entity.quantity).alias("quantity"),
+            F.sum("row_count").alias("row_count"),
+            F.count("id").alias("distinct_ids"),
+            F.count("is_key").alias("distinct_keys"),
+            F.sum("quantity").alias("quantity"),
         )
-        for entity in FACTS
     )
 
 
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per fact table and batch: rows, distinct ids, distinct keys (null being one) and the quantity."""
+    return union_all(_batch_totals(warehouse.read(entity.table), entity) for entity in FACTS)
+
+
 def resume_stopped_load(spark: SparkSession, location: str) -> DataFrame:
     """Drill a restart on a branch, and return control totals that show no row was lost or doubled.
 
