@@ -3,6 +3,7 @@ import time
 from collections import Counter
 from fractions import Fraction
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import components, documents_of, edited, prose
 from tests.support import rows_of
+from tillhouse.llm import edit_distance, segments
 from tillhouse.llm.edit_distance import EditComparer
 from tillhouse.llm.fuzzy_lines import normalised, remove_repeated_lines
 from tillhouse.llm.segments import similar_roots
@@ -68,6 +70,54 @@ def test_bit_vectors_match_the_full_table(monkeypatch):
         assert comparer.within(left, right, limits).tolist() == (distances <= limits).tolist()
 
 
+@pytest.mark.parametrize("costly", ["_BAND_OVERHEAD", "_COLUMN_OVERHEAD"])
+def test_strips_and_whole_bands_each_match_the_full_table(monkeypatch, costly):
+    for name, value in {costly: 1 << 24, "_COLUMNS_PER_CELL": 1 << 40, "_BAND_COLUMNS": 7}.items():
+        monkeypatch.setattr(edit_distance, name, value)
+    generator = random.Random(3)
+    texts = ["".join(generator.choices("ab😀\0", k=size)) for size in (1, 2, 6, 7, 8, 14, 15, 64, 65, 130)]
+    texts += [mistyped(prose(1, 30), seed, 4 * seed) for seed in range(8)] + [prose(1, 30)[20:] + prose(2, 4)]
+    left, right = np.triu_indices(len(texts), 1)
+    distances = np.array([levenshtein(texts[one], texts[other]) for one, other in zip(left, right)])
+    comparer = EditComparer(pa.array(texts))
+    for limits in (distances, distances - 1, distances // 3, distances + 7):
+        assert comparer.within(left, right, limits).tolist() == (distances <= limits).tolist()
+
+
+def test_a_few_long_lines_at_the_limit_are_settled_quickly():
+    lines = [prose(seed, 9000)[:30_000] for seed in (1, 2)]
+    lines += [mistyped(lines[0], 1, 3000), mistyped(lines[1], 1, 3001)]
+    started = time.process_time()
+    assert roots_of(lines) == [0, 1, 0, 3]
+    assert time.process_time() - started < 3
+
+
+def test_strangers_that_share_one_segment_are_seldom_compared():
+    generator = random.Random(4)
+    lines = ["123456789" + "".join(generator.choices("abcdef", k=390)) for _ in range(100)]
+    index = segments._SegmentIndex
+    with patch.object(index, "_like_pieces", autospec=True, side_effect=index._like_pieces) as comparisons:
+        assert roots_of(lines) == list(range(100))
+    assert sum(len(call.args[1]) for call in comparisons.call_args_list) < 100 * 99 // 20
+
+
+@pytest.mark.parametrize(
+    "limits", [{}, {"_MATCHES_PER_COUNT": 300}, {"_ENTRIES_PER_CHARACTER": 0}, {"_CHARACTERS_PER_PASS": 9000}]
+)
+def test_edits_that_move_a_line_as_far_as_they_can_are_found_in_narrow_zones(monkeypatch, limits):
+    for name, value in {"_CHARACTERS_PER_ZONE": 0, **limits}.items():
+        monkeypatch.setattr(segments, name, value)
+    generator = random.Random(5)
+    lines, changed = ["".join(generator.choices("abcdéю字😀", k=10 + 3 * number)) for number in range(160)], []
+    for number, line in enumerate(lines):
+        edits = len(line) // 10 + number % 5 // 4
+        moved = [line[edits // 2 :] + "x" * (edits // 2), "x" * (edits // 2) + line[: len(line) - edits // 2]]
+        spoilt = "".join("x" if at % 9 == 0 and at < 9 * edits else letter for at, letter in enumerate(line))
+        changed.append([line[edits:], line[:-edits], *moved, spoilt, mistyped(line, number, edits)][number % 6])
+    expected = [at if alike(lines[at], changed[at]) else 160 + at for at in range(160)]
+    assert roots_of(lines + changed) == [*range(160), *expected]
+
+
 def test_lines_that_share_a_long_refrain_are_told_apart_quickly():
     lines = [prose(seed, 60)[:280] + " la di" * 300 for seed in range(200)]
     lines += [mistyped(line, seed, 100) for seed, line in enumerate(lines[:8])]
