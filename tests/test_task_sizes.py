@@ -4,10 +4,12 @@ from collections.abc import Iterator
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, in_order, read_tables, settings, write_tables
 from tillhouse.operators import sizes
 from tillhouse.plans import baskets, legacy, loading, sales
+from tillhouse.plans.star import Star
 from tillhouse.sources.table import Table
 
 GROUPS_PER_TASK = 1500
@@ -78,6 +80,23 @@ def test_the_daily_report_stays_sorted_across_bounded_tasks(spark, lopsided):
     assert keys == in_order(keys)
 
 
+def test_dimensions_too_large_to_broadcast_join_the_daily_report_in_bounded_tasks(spark, lopsided):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = assert_matches_sql(spark, sales.turnover_and_costs, lopsided)
+        keys = [tuple(row)[:6] for row in report.collect()]
+    assert_bounded_tasks(report)
+    assert keys == in_order(keys)
+
+
+def test_a_best_seller_is_spread_over_the_tasks_of_its_join(spark, lopsided):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        star = Star(spark, lopsided)
+        named = star.attach_in_tasks(star.sales, sizes.summary_tasks(star.sales), "product_name")
+        shares = [row["count"] for row in named.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == star.attach_to_totals(star.sales, "product_name").count()
+    assert max(shares) < 3 * GROUPS_PER_TASK
+
+
 def test_baskets_are_summed_in_bounded_tasks(spark, lopsided):
     assert_bounded_tasks(assert_matches_sql(spark, baskets.basket_totals, lopsided))
 

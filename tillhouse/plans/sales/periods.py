@@ -23,7 +23,7 @@ def _daily_sales(star: Star, tasks: int | None, *attributes: str) -> DataFrame:
     """``units_sold`` per store, product and day, summed by ids: a narrow shuffle that also flattens hot keys."""
     ids, units = [*STORE_PRODUCT, "date_key"], F.sum("units_sold").alias("units_sold")
     sold = summarise(star.sales, ids, lambda sales: sales.groupBy(ids).agg(units), tasks)
-    return star.attach_to_totals(star.attach_to_totals(sold, *PRICED_PRODUCT), "store_name", *attributes)
+    return star.attach_in_tasks(star.attach_in_tasks(sold, tasks, *PRICED_PRODUCT), tasks, "store_name", *attributes)
 
 
 def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:

@@ -79,6 +79,16 @@ class Star:
             totals = totals.join(dimension, key, how)
         return totals
 
+    def attach_in_tasks(self, totals: DataFrame, tasks: int | None, *attributes: str) -> DataFrame:
+        """Add attributes to totals that are nearly as many as the sales. Any join that shuffles runs in ``tasks``."""
+        if tasks is None:
+            return self.attach_to_totals(totals, *attributes)
+        dimensions = dict(self._dimensions(attributes))
+        probe = HotKeys(self.sales, *dimensions, tasks=tasks)
+        for key, dimension in dimensions.items():
+            totals = lookup(totals, dimension, key, probe=probe)
+        return totals
+
     def sales_with(self, *attributes: str) -> DataFrame:
         """The sales that have a row in the dimensions of the given attributes."""
         return self.attach(self.sales, *attributes)
