@@ -44,7 +44,8 @@ def upsert_dimension(dimension: Table, staged: DataFrame, run_time: datetime) ->
         changes = scratch.materialize(latest).withColumn("row_modified", F.lit(run_time))
         buckets = dimension.partitions_of(changes) if dimension.spec.buckets else None
         current = dimension.read(buckets)
-        new = unseen(changes, current, "row_key").withColumn("row_created", F.lit(run_time))
+        # Numbering reads its rows twice, and would match them against the dimension each time.
+        new = scratch.materialize(unseen(changes, current, "row_key")).withColumn("row_created", F.lit(run_time))
         numbered, last_id = assign_ids(new, "row_key", dimension.last_id())
         merged = update(current, changes, "row_key").unionByName(numbered)
         if buckets is None:

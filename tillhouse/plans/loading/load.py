@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, sales_measures
 from tillhouse.model.entities import DIMENSIONS, ENTITIES, FACTS, SALES, Dimension, Entity, Fact
 from tillhouse.model.tables import STAGING_TABLES, derived_table
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import overall, union_all
 from tillhouse.operators.sizes import summary_tasks
 from tillhouse.operators.skew import HotKeys, summarise
 from tillhouse.plans.loading.calendar import FIRST_DAY, LAST_DAY, add_missing_days
@@ -56,10 +56,11 @@ MONTHLY_TURNOVER = derived_table(
 )
 
 
-def _account(entity: Entity, decided: DataFrame, rows_before: int) -> DataFrame:
+def _account(entity: Entity, decided: DataFrame, table_before: DataFrame) -> DataFrame:
+    """The counts per batch. They stay a plan, so that only a run that gets to its journal counts the table."""
     outcomes = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (INSERTED, MATCHED, REJECTED)]
     batches = decided.groupBy("row_batch_id").agg(F.count("*").alias("staged"), *outcomes)
-    return batches.withColumns({"entity": F.lit(entity.name), "rows_before": F.lit(rows_before)})
+    return batches.withColumns({"entity": F.lit(entity.name), "rows_before": overall(table_before, F.count("*"))})
 
 
 class Load:
@@ -115,17 +116,17 @@ class Load:
         published = published_keys(self._warehouse, entity, staged)
         decided = self._scratch.materialize(decide(staged, published, HotKeys(staged, "row_key")))
         self._warehouse.table(entity.arrivals).append(with_outcome(decided, INSERTED))
-        return _account(entity, decided, self._warehouse.read(entity.table).count())
+        return _account(entity, decided, self._warehouse.read(entity.table))
 
     def _unpurged_arrivals(self, entity: Dimension) -> DataFrame:
         waiting = self._warehouse.table(entity.staging).batch_ids()
         return self._warehouse.read(entity.arrivals).where(F.col("row_batch_id").isin(waiting))
 
     def _publish_fact(self, entity: Fact, arrivals: Mapping[str, DataFrame]) -> DataFrame:
-        rows_before = self._warehouse.read(entity.table).count()
+        table_before = self._warehouse.read(entity.table)
         decided = self._scratch.materialize(fact_outcomes(self._warehouse, entity, self._staged(entity), arrivals))
         store_outcomes(self._warehouse, entity, decided, self._run_time)
-        return _account(entity, decided, rows_before)
+        return _account(entity, decided, table_before)
 
 
 def load_batches(warehouse: Warehouse, batch_ids: Sequence[int] | None, run_time: datetime) -> DataFrame:

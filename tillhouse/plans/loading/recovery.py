@@ -22,10 +22,10 @@ from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.warehouse import Warehouse, open_target
 
 
-def _batch_totals(facts: DataFrame, entity: Fact) -> DataFrame:
+def _batch_totals(facts: DataFrame, entity: Fact, row_count: int | None) -> DataFrame:
     """Ids and keys are told apart in a pass each. Two distinct counts in one aggregate would triple its rows."""
     sums = F.count("*").alias("row_count"), F.sum(entity.quantity).alias("quantity")
-    tasks, probe = summary_tasks(facts), HotKeys(facts, "id", "row_key")
+    tasks, probe = summary_tasks(facts, row_count=row_count), HotKeys(facts, "id", "row_key")
     ids = summarise(facts, "id", lambda rows: rows.groupBy("row_batch_id", "id").agg(*sums), tasks, probe)
     keys = summarise(facts, "row_key", lambda rows: rows.select("row_batch_id", "row_key").distinct(), tasks, probe)
     return (
@@ -40,9 +40,13 @@ def _batch_totals(facts: DataFrame, entity: Fact) -> DataFrame:
     )
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per fact table and batch: rows, distinct ids, distinct keys (null being one) and the quantity."""
-    return union_all(_batch_totals(warehouse.read(entity.table), entity) for entity in FACTS)
+def control_totals(warehouse: Warehouse, journal: DataFrame | None = None) -> DataFrame:
+    """Per fact table and batch: rows, distinct ids, distinct keys (null being one) and the quantity.
+
+    The ``journal`` of the latest load saves counting the tables to size the tasks. No total is taken from it.
+    """
+    sizes = {} if journal is None else dict(journal.groupBy("entity").max("table_rows").collect())
+    return union_all(_batch_totals(warehouse.read(entity.table), entity, sizes.get(entity.name)) for entity in FACTS)
 
 
 def resume_stopped_load(spark: SparkSession, location: str) -> DataFrame:
@@ -59,8 +63,8 @@ def resume_stopped_load(spark: SparkSession, location: str) -> DataFrame:
         stopped.publish_facts([SALES])
 
     reopened = Warehouse(spark, warehouse.location)
-    load_batches(reopened, None, TRIAL_TIME)
-    return control_totals(reopened)
+    journal = load_batches(reopened, None, TRIAL_TIME)
+    return control_totals(reopened, journal)
 
 
 def retry_rejected(warehouse: Warehouse, entity: Fact, run_time: datetime) -> DataFrame:
