@@ -11,28 +11,39 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import checked_grain
 from tillhouse.functions.money import TOTAL, costs, exact_quotient, ratio, sales_measures, total, turnover
+from tillhouse.operators.codes import Codes
 from tillhouse.operators.sizes import summary_tasks
-from tillhouse.operators.skew import summarise
+from tillhouse.operators.skew import SALT, HotKeys, summarise
 from tillhouse.plans.star import PRICED_PRODUCT, STORE_PRODUCT, Star
 
 _NAMES = ["store_name", "product_name"]
 _PERIODS = {"year": "year", "month": "year_month", "week": "year_week", "day": "day"}
 
 
-def _daily_sales(star: Star, tasks: int | None, *attributes: str) -> DataFrame:
-    """``units_sold`` per store, product and day, summed by ids: a narrow shuffle that also flattens hot keys."""
+def _daily_sales(star: Star, tasks: int | None, *attributes: Codes) -> DataFrame:
+    """``units_sold`` per store, product and day, summed by ids. One narrow shuffle serves the product join too."""
     ids, units = [*STORE_PRODUCT, "date_key"], F.sum("units_sold").alias("units_sold")
-    sold = summarise(star.sales, ids, lambda sales: sales.groupBy(ids).agg(units), tasks)
-    return star.attach_in_tasks(star.attach_in_tasks(sold, tasks, *PRICED_PRODUCT), tasks, "store_name", *attributes)
+    probe = HotKeys(star.sales, ids, "product_id", tasks=tasks, fine=True)
+
+    def priced(sales: DataFrame) -> DataFrame:
+        return star.attach_in_tasks(sales.groupBy(*ids, SALT).agg(units), tasks, *PRICED_PRODUCT, salted_by=probe)
+
+    sold = summarise(star.sales, ids, priced, tasks, probe, along="product_id")
+    return star.attach_in_tasks(sold, tasks, *attributes)
 
 
 def _daily_report(star: Star, month: str, *measures: Column) -> DataFrame:
     """The sorted measures per day. Namesakes are merged within the range partitions that the sort needs anyway."""
-    calendar = ["year", month, "week", "day"]
-    groups, tasks = [*_NAMES, *calendar], summary_tasks(star.sales)
-    days = _daily_sales(star, tasks, *calendar)
+    calendar, tasks = ["year", month, "week", "day"], summary_tasks(star.sales)
+    stores, dates = star.codes("store_name"), star.codes(*calendar)
+    groups = [*stores.columns, "product_name", *dates.columns]
+    # Neighbouring rows share their product, so its columns compress best side by side at the end.
+    days = _daily_sales(star, tasks, stores, dates)
+    days = days.select(*stores.columns, *dates.columns, "units_sold", *PRICED_PRODUCT)
     ranged = days.repartitionByRange(tasks, *groups) if tasks else days.repartitionByRange(*groups)
-    return ranged.groupBy(groups).agg(*measures).orderBy(groups)
+    totals = ranged.groupBy(groups).agg(*measures)
+    report = stores.decode(dates.decode(totals)).orderBy(groups)
+    return report.select(*_NAMES, *calendar, *totals.drop(*groups).columns)
 
 
 def daily_units(star: Star) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FACT_SALES
+from tillhouse.operators.codes import Codes
 from tillhouse.operators.frames import overall
 from tillhouse.operators.merge import last_per_key
 from tillhouse.operators.skew import HotKeys, lookup
@@ -54,12 +55,18 @@ class Star:
     def calendar(self) -> DataFrame:
         return self.warehouse.read(DIM_CALENDAR).withColumnRenamed("date", "day")
 
-    def _dimensions(self, attributes: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+    def _dimensions(self, attributes: Sequence[str | Codes]) -> Iterator[tuple[str, DataFrame]]:
         """The key and the needed columns of each dimension that has one of the attributes, or is named by its key."""
         for key, (name, available) in _DIMENSIONS.items():
             wanted = [attribute for attribute in attributes if attribute in available]
             if wanted or key in attributes:
                 yield key, getattr(self, name).select(key, *wanted)
+        yield from ((codes.key, codes.table) for codes in attributes if isinstance(codes, Codes))
+
+    def codes(self, *attributes: str) -> Codes:
+        """A narrow stand-in for all that a report needs of one dimension, to be attached in place of the attributes."""
+        ((key, dimension),) = self._dimensions(attributes)
+        return Codes(dimension, key)
 
     def attach(self, facts: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to single facts, among which a product or store may be hot."""
@@ -73,20 +80,25 @@ class Star:
         """As :meth:`attach`, after the product's name and amounts: their join may shuffle, so it gets narrow rows."""
         return self.attach(self.attach(facts, *PRICED_PRODUCT), *attributes)
 
-    def attach_to_totals(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+    def attach_to_totals(self, totals: DataFrame, *attributes: str | Codes, how: str = "inner") -> DataFrame:
         """Add attributes to totals per product, in which a best seller has no more rows than any other."""
         for key, dimension in self._dimensions(attributes):
             totals = totals.join(dimension, key, how)
         return totals
 
-    def attach_in_tasks(self, totals: DataFrame, tasks: int | None, *attributes: str) -> DataFrame:
-        """Add attributes to totals that are nearly as many as the sales. Any join that shuffles runs in ``tasks``."""
+    def attach_in_tasks(
+        self, totals: DataFrame, tasks: int | None, *attributes: str | Codes, salted_by: HotKeys | None = None
+    ) -> DataFrame:
+        """Add attributes to totals that are nearly as many as the sales. Any join that shuffles runs in ``tasks``.
+
+        Totals summed along one dimension's key meet it where they are, given the probe that they were ``salted_by``.
+        """
         if tasks is None:
             return self.attach_to_totals(totals, *attributes)
         dimensions = dict(self._dimensions(attributes))
-        probe = HotKeys(self.sales, *dimensions, tasks=tasks)
+        probe = salted_by or HotKeys(self.sales, *dimensions, tasks=tasks)
         for key, dimension in dimensions.items():
-            totals = lookup(totals, dimension, key, probe=probe)
+            totals = lookup(totals, dimension, key, probe=probe, salted=salted_by is not None)
         return totals
 
     def sales_with(self, *attributes: str) -> DataFrame:
