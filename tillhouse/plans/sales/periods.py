sales_by_period: shuffle each product's sales together

Symptom: The report shuffled 165 MB to summarise about 48 MB of sales and products.
Evidence: 104 MB came from the shuffle by store and product name, which scattered each product's name and amounts over all tasks, where they compressed badly.
Fix: Deal the sales by product name, with best sellers sliced by store, and carry a number in place of the store name while the store table is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 918 s, shuffle 1.58 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 841 -> 807 MB; at 6 GB of input CPU 4244 -> 3902 s, shuffle 10.09 -> 6.65 GB, spill 0.72 -> 0.45 GB, read 3.03 -> 3.03 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1279 -> 1179 MB; with hot keys, at 1 GB of input CPU 961 -> 888 s, shuffle 1.49 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 843 -> 776 MB.

@@ -83,15 +83,20 @@ def sales_by_period(spark: SparkSession, location: str, *, grain: str | None = N
     """
     grains = tuple(_PERIODS) if grain is None else (checked_grain(grain),)
     star = Star(spark, location)
+    stores, tasks = star.codes("store_name"), summary_tasks(star.sales, len(grains))
+    groups = [*stores.columns, "product_name"]
 
     def per_period(sales: DataFrame) -> DataFrame:
         dated = star.attach(sales, *map(_PERIODS.get, grains))
-        periods = dated.select(*_NAMES, "units_sold", "cost", "price", _each_period(grains))
-        return periods.groupBy("grain", "period", *_NAMES).agg(*sales_measures())
-
-    # A sale is shuffled once, and only then repeated for each grain.
-    named = star.attach_priced(star.sales, "store_name")
-    return summarise(named, _NAMES, per_period, summary_tasks(star.sales, len(grains)), star.hot_groups(_NAMES))
+        periods = dated.select(*groups, SALT, "units_sold", "cost", "price", _each_period(grains))
+        return periods.groupBy("grain", "period", *groups, SALT).agg(*sales_measures())
+
+    # A sale is shuffled once, and only then repeated for each grain. The sales of a product travel
+    # together, so that its name and amounts compress to almost nothing.
+    named = star.attach_priced(star.sales, stores)
+    probe = star.hot_groups([stores, "product_name"], along="product_name", tasks=tasks)
+    totals = summarise(named, groups, per_period, tasks, probe, along="product_name")
+    return stores.decode(totals).select("grain", "period", *_NAMES, "units", "turnover", "costs")
 
 
 def avg_period_turnover(spark: SparkSession, location: str) -> DataFrame:

@@ -68,7 +68,7 @@ class Star:
         ((key, dimension),) = self._dimensions(attributes)
         return Codes(dimension, key)
 
-    def attach(self, facts: DataFrame, *attributes: str) -> DataFrame:
+    def attach(self, facts: DataFrame, *attributes: str | Codes) -> DataFrame:
         """Add attributes to single facts, among which a product or store may be hot."""
         dimensions = dict(self._dimensions(attributes))
         probe = HotKeys(facts, *dimensions)
@@ -76,7 +76,7 @@ class Star:
             facts = lookup(facts, dimension, key, probe=probe)
         return facts
 
-    def attach_priced(self, facts: DataFrame, *attributes: str) -> DataFrame:
+    def attach_priced(self, facts: DataFrame, *attributes: str | Codes) -> DataFrame:
         """As :meth:`attach`, after the product's name and amounts: their join may shuffle, so it gets narrow rows."""
         return self.attach(self.attach(facts, *PRICED_PRODUCT), *attributes)
 
@@ -113,9 +113,16 @@ class Star:
         """The sales to which the calendar gives a ``day``."""
         return self.sales_with("day", *attributes).where(F.col("day").isNotNull())
 
-    def hot_groups(self, attributes: Sequence[str]) -> HotKeys:
-        """A probe of the sales by these attributes, in which namesakes count together."""
-        return HotKeys(self.attach_to_totals(self.sales.sample(_PROBED_SHARE, seed=1), *attributes), attributes)
+    def hot_groups(
+        self, attributes: Sequence[str | Codes], along: str | None = None, tasks: int | None = None
+    ) -> HotKeys:
+        """A probe of the sales by these attributes, in which namesakes count together.
+
+        For a summary that is dealt to ``tasks`` ``along`` one of the attributes, it is a fine probe of that one too.
+        """
+        sales = self.attach_to_totals(self.sales.sample(_PROBED_SHARE, seed=1), *attributes)
+        key = [column for each in attributes for column in (each.columns if isinstance(each, Codes) else [each])]
+        return HotKeys(sales, key, along, tasks=tasks, fine=True) if along else HotKeys(sales, key)
 
     def last_sale_day(self) -> Column:
         """The chain's latest day with a sale. Finding it reads one column of the sales."""
